@@ -42,8 +42,9 @@ def stream_alert_delivery(
 
     def flush(alerts: DataFrame, batch: Batch) -> None:
         enriched = enriched_alerts(alerts.drop("details").distinct(), USER_ACCOUNTS.load(spark, accounts))
-        fresh = insert_new(history, enriched, ALERT_EVENTS.identity, batch)
-        publish(fresh.where("queued").drop("queued"), f"{target}/outbox", f"{batch.stream_id}-{batch.number:010d}")
+        insert_new(history, enriched, ALERT_EVENTS.identity, batch)
+        queued = history.added_by(batch).where("queued").drop("queued")
+        publish(queued, f"{target}/outbox", f"{batch.stream_id}-{batch.number:010d}")
 
     run_stream(ALERT_EVENTS.stream(spark, source), flush, checkpoint, pace)
     return history.read()

@@ -57,9 +57,9 @@ def stream_fund_transfers(
     def flush(checked: DataFrame, batch: Batch) -> None:
         with cached(checked):
             insert_new(rejects, QUARANTINE.pick(checked), QUARANTINE.identity, batch)
-            fresh = insert_new(reports, REPORTS.pick(checked), REPORTS.identity, batch)
+            insert_new(reports, REPORTS.pick(checked), REPORTS.identity, batch)
         # Reports of one transfer can differ in time, so its row may move to another month.
-        upsert(transfers, _as_transfers(fresh), TRANSFER_KEY, _collapse, batch, keys_move=True)
+        upsert(transfers, _as_transfers(reports.added_by(batch)), TRANSFER_KEY, _collapse, batch, keys_move=True)
 
     run_stream(check_transfers(FUND_TRANSFERS.stream(spark, source)), flush, checkpoint, pace)
     return transfers.read().drop("own_id")

@@ -94,7 +94,8 @@ def stream_order_state(
     orders = Table(spark, f"{target}/orders", by_hash(f"order_id div {ORDER_IDS_PER_RUN}", "order_id", buckets=buckets))
 
     def flush(events: DataFrame, batch: Batch) -> None:
-        states = insert_new(seen, events, USER_ORDERS.identity, batch).selectExpr(
+        insert_new(seen, events, USER_ORDERS.identity, batch)
+        states = seen.added_by(batch).selectExpr(
             "order_id",
             f"struct(event_time, event_id, {', '.join(STATE_COLUMNS)}) AS last",
             "event_time AS created_at",

@@ -2,7 +2,8 @@ WITH calls AS (
     SELECT failed, duration_ns,
            regexp_replace(span_attributes['db.statement'], '''([^'']|'''')*''', '?', 'g') AS no_strings,
            regexp_replace(no_strings, '\b\d+(\.\d+)?\b', '?', 'g') AS no_numbers,
-           lower(trim(regexp_replace(no_numbers, '[\t-\r ]+', ' ', 'g'), ' ')) AS plain
+           trim(regexp_replace(no_numbers, '[\t-\r ]+', ' ', 'g'), ' ') AS spaced,
+           translate(spaced, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
     FROM $distinct_spans
     WHERE duration_ns >= 0 AND no_strings IS NOT NULL
 )

@@ -20,6 +20,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site costs several JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same few dozen stages for every batch; the default of 100 classes is too few.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# On one machine, listing a folder and starting a task cost next to nothing.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
 
@@ -32,7 +41,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under `spark-submit`, which supplies it."""
-    builder = SparkSession.builder.appName("tickwarden").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tickwarden").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return configure(builder.getOrCreate())
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -26,9 +26,10 @@ def not_stored(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFr
     return lookup(distinct, known, identity, "left_anti")
 
 
-def insert_new(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch | None = None) -> DataFrame:
-    """Append the rows that are `not_stored`, and return them."""
-    return table.append(not_stored(table, rows, identity), batch)
+def insert_new(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch | None = None) -> None:
+    """Append the rows that are `not_stored`."""
+    if not table.holds(batch):
+        table.append(not_stored(table, rows, identity), batch)
 
 
 def restate(

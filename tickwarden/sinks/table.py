@@ -108,13 +108,14 @@ class Table:
         partitions = [partition for partition in self.partitions if start and partition >= start]
         return self.read(partitions).where(f"{self.layout.time} >= timestamp_micros({first})")
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows, and return them as stored. A replayed batch returns what it added before."""
-        if self.holds(batch):
-            load = self._current.streams[batch.stream_id]["load"]
-        else:
-            load = self._write(rows, (), batch)
-        return self._read_folders([name for name in self._folders() if name.startswith(load)])
+    def added_by(self, batch: Batch) -> DataFrame:
+        """The rows that a stream's latest micro-batch wrote. They are the same when it is replayed."""
+        load = self._current.streams[batch.stream_id]["load"]
+        return self._read_folders([f"{load}/{name}" for name in self._folder.names_in(load)])
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, unless they come from a `batch` that has been written already."""
+        self.replace(rows, (), batch)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None
@@ -136,7 +137,7 @@ class Table:
         stored = {f"{load}/{name}" for load in loads for name in self._folder.names_in(load)}
         return [self._folder.child(name) for name in sorted(stored - set(self._folders()))]
 
-    def _write(self, rows: DataFrame, emptied: Collection[str], batch: Batch | None) -> str:
+    def _write(self, rows: DataFrame, emptied: Collection[str], batch: Batch | None) -> None:
         layout, load = self.layout, f"load-{uuid.uuid4().hex[:12]}"
         layout.arrange(rows).write.save(
             self._folder.child(load), layout.format, partitionBy=layout.partition, **layout.options
@@ -150,7 +151,6 @@ class Table:
         if batch:
             streams[batch.stream_id] = {"batch": batch.number, "load": load}
         self._commit(_Version(self.version + 1, rows.schema.jsonValue(), layout.expression, loads, streams))
-        return load
 
     def _commit(self, version: _Version) -> None:
         try:

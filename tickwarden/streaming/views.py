@@ -7,6 +7,7 @@ Each micro-batch adds its new facts there and recomputes only the results that t
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -45,10 +46,12 @@ class View(ABC):
 
     def open(self, spark: SparkSession, target: str) -> "StoredView":
         """The view's two tables under `target`, whether or not they exist yet."""
-        facts = by_day(self.fact_time, *self.keys, self.fact_time)
-        results = self.partitioning(self.result_time, *self.keys, self.result_time)
+        facts_layout = by_day(self.fact_time, *self.keys, self.fact_time)
+        results_layout = self.partitioning(self.result_time, *self.keys, self.result_time)
         return StoredView(
-            self, Table(spark, f"{target}/{self.facts_name}", facts), Table(spark, f"{target}/{self.results_name}", results)
+            self,
+            facts=Table(spark, f"{target}/{self.facts_name}", facts_layout),
+            results=Table(spark, f"{target}/{self.results_name}", results_layout),
         )
 
     def run(self, stream: DataFrame, target: str, checkpoint: str, pace: Pace = DRAIN) -> DataFrame:
@@ -70,11 +73,12 @@ class StoredView:
 
     def absorb(self, facts: DataFrame, batch: Batch) -> None:
         """Take in one micro-batch of facts, which may hold copies and may be a replay."""
-        fresh = insert_new(self.facts, facts, self.view.identity, batch)
+        with cached(facts) if self.facts.exists else nullcontext():
+            insert_new(self.facts, facts, self.view.identity, batch)
         if not self.results.exists:
             self.results.replace(self.view.summarize(self.facts.read()), batch=batch)
         elif not self.results.holds(batch):
-            self.view.refresh(fresh, self.facts, self.results, batch)
+            self.view.refresh(self.facts.added_by(batch), self.facts, self.results, batch)
 
 
 @dataclass(frozen=True, kw_only=True)
