@@ -106,7 +106,7 @@ def test_a_second_replay_adds_nothing(spark, landing, tmp_path):
     late, on_time = date(2026, 2, 28), date(2026, 3, 1)
     assert rows_of(replay_trades(table, retained, START)) == [(late, 0, 1, 1, 6.0), (on_time, 1, 1, 2, 12.0)]
     assert column(replay_trades(table, retained, START), "rows_added") == [0, 0]
-    assert list(table.partitions) == ["202602", "202603"]
+    assert table.partitions == ["202602", "202603"]
 
 
 def test_retention_drops_trims_and_leaves_partitions(spark, tmp_path):

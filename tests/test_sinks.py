@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, column, rows_of
-from tickwarden.plans.upkeep.retention import compact
 from tickwarden.sinks.layout import by_day, by_month
 from tickwarden.sinks.merge import insert_new, upsert
 from tickwarden.sinks.outbox import publish
@@ -33,7 +32,7 @@ def rows(spark):
 def test_rows_are_partitioned_and_sorted(either_spark, tmp_path):
     table = Table(either_spark, tmp_path, LAYOUT)
     table.append(either_spark.range(100).selectExpr("-id AS id", "timestamp_seconds(id % 2 * 86400) AS time"))
-    assert list(table.partitions) == ["19700101", "19700102"]
+    assert table.partitions == ["19700101", "19700102"]
     files = [pq.read_table(path, columns=["id"])["id"].to_pylist() for path in tmp_path.glob("load-*/day=*/*.parquet")]
     assert sum(map(len, files)) == 100 and all(ids == sorted(ids) for ids in files)
 
@@ -100,12 +99,13 @@ def test_upsert_rewrites_only_partitions_with_a_match(table, rows):
     assert untouched < set(table.read().inputFiles())
 
 
-def test_compaction_joins_scattered_loads(table, rows):
-    for id_ in range(3):
-        table.append(rows((id_, 0, ""), *([(9, 1, "")] if id_ == 0 else [])))
-    assert compact(table, max_loads=2) == ["20260301"]
-    assert table.partitions == {"20260301": 1, "20260302": 1}
-    assert column(table.read(), "id") == [0, 1, 2, 9]
+def test_small_loads_are_compacted_as_they_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr("tickwarden.sinks.table.LOADS_PER_COMPACTION", 3)
+    for number in range(6):
+        table.append(rows((number, 0, "")), Batch("a", number))
+    assert len(table.read().inputFiles()) == 2
+    assert column(table.read(), "id") == list(range(6))
+    assert column(table.added_by(Batch("a", 5)), "id") == [5]
 
 
 def test_a_parcel_is_published_once(rows, tmp_path: Path):

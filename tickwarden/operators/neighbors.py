@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.clustering import as_matrix, sample_centres, squared_distances
@@ -25,6 +26,7 @@ MAX_CHILDREN = 256
 SPLIT_FACTOR = 4
 TRAINING_VECTORS = 32 * MAX_CHILDREN
 VISITS_PER_TASK = 4096
+FINDINGS_SCHEMA = "point bigint, neighbor array<bigint>, similarity array<double>"
 
 
 def nearest_neighbors(items: DataFrame, count: int, cell_size: int = 512, probes: int = 24) -> DataFrame:
@@ -36,20 +38,25 @@ def nearest_neighbors(items: DataFrame, count: int, cell_size: int = 512, probes
     items = items.select("id", F.col("vector").cast("array<float>"))
     # Equal vectors search once, and a few of their ids are all that any neighbour list can need.
     points = top(items, ["vector"], ["id"], count + 1, "twin").groupBy("vector").agg(
-        *sql_columns("min(id) AS point", "collect_list(id) AS ids")
+        *sql_columns("min(id) AS point", "sort_array(collect_list(id)) AS ids")
     )
     visits = _route(points, cell_size, max(probes, count + 1))
     residents = visits.where("ids IS NOT NULL")
-    found = _per_cell(
-        visits, residents, partial(_search, count + 1), "point bigint, neighbor bigint, similarity double"
+    best = _merge_findings(_per_cell(visits, residents, partial(_search, count + 1), FINDINGS_SCHEMA), count + 1)
+    return (
+        lookup(items, residents.select("point", "vector").join(best, "point"), ["vector"], "inner")
+        .selectExpr("id", "posexplode(filter(best, other -> other.neighbor != id)) AS (place, other)")
+        .selectExpr("id", "place + 1 AS rank", "other.neighbor", "other.similarity")
+        .where(F.col("rank") <= count)
     )
-    best = top(found, ["point"], [F.desc("similarity"), "neighbor"], count + 1, "place").groupBy("point").agg(
-        F.expr("sort_array(collect_list(struct(place, neighbor, similarity))) AS best")
-    )
-    answers = lookup(items, residents.select("point", "vector").join(best, "point"), ["vector"], "inner")
-    return answers.selectExpr(
-        "id", f"posexplode(slice(filter(best, other -> other.neighbor != id), 1, {count})) AS (place, other)"
-    ).selectExpr("id", "place + 1 AS rank", "other.neighbor", "other.similarity")
+
+
+def _merge_findings(findings: DataFrame, count: int) -> DataFrame:
+    """Each point's `count` best neighbours, in order. They lie in its `count` most rewarding cells."""
+    rewarding = top(findings, ["point"], [F.col("similarity")[0].desc(), F.col("neighbor")[0]], count, "place")
+    candidates = rewarding.selectExpr("point", "inline(arrays_zip(neighbor, similarity))")
+    best = top(candidates, ["point"], [F.desc("similarity"), "neighbor"], count, "place")
+    return best.groupBy("point").agg(F.expr("sort_array(collect_list(struct(place, neighbor, similarity))) AS best"))
 
 
 def _route(points: DataFrame, cell_size: int, probes: int) -> DataFrame:
@@ -74,10 +81,11 @@ def _route(points: DataFrame, cell_size: int, probes: int) -> DataFrame:
         visits = levels.save(nearest.drop("probe"))
 
 
-def _per_cell(visits: DataFrame, contents: DataFrame, work: Callable, schema) -> DataFrame:
+def _per_cell(visits: DataFrame, contents: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """Run `work` on each cell's bounded `contents` with its visitors, a bounded share of them at a time."""
     shares = visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {VISITS_PER_TASK}) AS shares"))
     visitors = lookup(visits, shares, ["cell"]).withColumn("share", F.expr("pmod(xxhash64(point), shares)"))
+    # Fresh aliases keep the two sides apart when the contents are themselves visits.
     copies = lookup(contents, shares, ["cell"], "inner").selectExpr(
         *(f"{name} AS {name}" for name in contents.columns), "explode(sequence(0, shares - 1)) AS share"
     )
@@ -109,17 +117,23 @@ def _descend(probes: int, visitors: pa.Table, children: pa.Table) -> pa.Table:
 
 
 def _search(count: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """The `count` residents most similar to each visitor, best first."""
     residents = residents.sort_by("point")
     ids = residents["ids"].combine_chunks()
     queries = as_matrix(visitors["vector"])
     targets = as_matrix(residents["vector"])[pc.list_parent_indices(ids).to_numpy()]
-    kept = min(count, len(targets))
-    nearest = np.argpartition(queries @ targets.T, -kept, axis=1)[:, -kept:].ravel()
-    visitor = np.repeat(np.arange(len(queries)), kept)
+    scores = queries.astype(np.float32) @ targets.astype(np.float32).T
+    nearest = np.empty((len(queries), min(count, len(targets))), np.int64)
+    # For a handful of winners, repeated maxima are several times faster than a partial sort.
+    for winners in nearest.T:
+        winners[:] = scores.argmax(axis=1)
+        scores[np.arange(len(queries)), winners] = -np.inf
+    similarity = np.einsum("qd,qnd->qn", queries, targets[nearest]).clip(-1, 1)
+    offsets = pa.array(range(0, nearest.size + 1, nearest.shape[1]), pa.int32())
     return pa.table(
         {
-            "point": visitors["point"].take(visitor),
-            "neighbor": ids.flatten().take(nearest),
-            "similarity": (queries[visitor] * targets[nearest]).sum(axis=1).clip(-1, 1),
+            "point": visitors["point"],
+            "neighbor": pa.ListArray.from_arrays(offsets, ids.flatten().take(nearest.ravel())),
+            "similarity": pa.ListArray.from_arrays(offsets, similarity.ravel()),
         }
     )

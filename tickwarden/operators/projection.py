@@ -10,4 +10,5 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into every filter that it pushes down, which would parse a
     payload again for each check on it. It does not look inside a generator, here one of a single row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    computed = rows.withColumn("_once", F.struct(*(value.alias(name) for name, value in columns.items())))
+    return computed.selectExpr("* EXCEPT (_once)", "inline(array(_once))")

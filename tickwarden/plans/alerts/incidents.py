@@ -55,6 +55,8 @@ def suppression_view(cooldown: timedelta = DEFAULT_COOLDOWN) -> ReplayedView:
         keys=SUBJECT,
         fact_time="emitted_at",
         result_time="emitted_at",
+        run_start="emitted_at",
+        reach=cooldown,
     )
 
 

@@ -88,7 +88,13 @@ def gap_sessions_view(gap: timedelta = DEFAULT_GAP) -> ReplayedView:
         )
 
     return ReplayedView(
-        select=user_events, identity=FRONTEND_ACTIONS.identity, summarize=sessions, keys=["user_id"], result_time="started_at"
+        select=user_events,
+        identity=FRONTEND_ACTIONS.identity,
+        summarize=sessions,
+        keys=["user_id"],
+        result_time="ended_at",
+        run_start="started_at",
+        reach=gap,
     )
 
 

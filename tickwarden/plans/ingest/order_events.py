@@ -1,9 +1,14 @@
 """Futures order create and cancel messages, from two topics into one monthly table."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tickwarden.functions.json_values import DECIMAL_NUMBER, is_absent, object_fields, strict_json
+from tickwarden.functions.json_values import DECIMAL_NUMBER, strict_json
 from tickwarden.functions.times import best_effort_time
 from tickwarden.functions.values import first_failure
 from tickwarden.operators.projection import with_columns_once
@@ -15,30 +20,60 @@ from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 UINT32_MAX = 2**32 - 1
 INT64_MAX = 2**63 - 1
+NUMBER = rf"^{DECIMAL_NUMBER}\z"
+
+
+class FieldType(NamedTuple):
+    """`read` turns a field's text into its value, or null if it is invalid. `default` is SQL."""
+
+    name: str
+    read: Callable[[Column], Column]
+    default: str
+
+
+def _finite_number(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
 
-# The fields of an order message: column name, then payload name and type.
+
+def _integer_up_to(limit: int, text: Column) -> Column:
+    exact = text.try_cast("decimal(38,18)")
+    # Plain digits are by far the usual form, and need no decimal arithmetic.
+    integer = F.when(text.rlike(r"^\d++\z"), text.try_cast("bigint")).when(
+        text.rlike(NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
+    )
+    return F.when(integer.between(0, limit), integer)
+
+
+TEXT = FieldType("text", lambda text: text, "''")
+AMOUNT = FieldType("finite number", _finite_number, "0D")
+ID = FieldType("63-bit integer", partial(_integer_up_to, INT64_MAX), "0L")
+COUNT = FieldType("32-bit unsigned integer", partial(_integer_up_to, UINT32_MAX), "0L")
+TIME = FieldType("readable time", best_effort_time, "NULL")
+
+# The fields of an order message: column name, then payload name and type. Only creates carry an action
+# and a leverage, so these stay null where other missing fields get a default.
 ORDER_FIELDS = {
-    "order_id": ("orderId", "text"),
-    "user_id": ("userId", "id"),
-    "symbol": ("symbol", "text"),
-    "engine_action": ("engineAction", "text"),
-    "engine_side": ("engineSide", "text"),
-    "engine_type": ("engineType", "text"),
-    "engine_stop": ("engineStop", "text"),
-    "engine_price": ("enginePrice", "number"),
-    "engine_amount": ("engineAmount", "number"),
-    "engine_funds": ("engineFunds", "number"),
-    "engine_stop_price": ("engineStopPrice", "number"),
-    "fee": ("fee", "number"),
-    "fee_asset_id": ("feeAssetId", "count"),
-    "quote_asset_id": ("quoteAssetId", "count"),
-    "leverage": ("leverage", "count"),
-    "margin_amount": ("marginAmount", "number"),
-    "event_time": ("timestamp", "time"),
+    "order_id": ("orderId", TEXT),
+    "user_id": ("userId", ID),
+    "symbol": ("symbol", TEXT),
+    "engine_action": ("engineAction", TEXT._replace(default="NULL")),
+    "engine_side": ("engineSide", TEXT),
+    "engine_type": ("engineType", TEXT),
+    "engine_stop": ("engineStop", TEXT),
+    "engine_price": ("enginePrice", AMOUNT),
+    "engine_amount": ("engineAmount", AMOUNT),
+    "engine_funds": ("engineFunds", AMOUNT),
+    "engine_stop_price": ("engineStopPrice", AMOUNT),
+    "fee": ("fee", AMOUNT),
+    "fee_asset_id": ("feeAssetId", COUNT),
+    "quote_asset_id": ("quoteAssetId", COUNT),
+    "leverage": ("leverage", COUNT._replace(default="NULL")),
+    "margin_amount": ("marginAmount", AMOUNT),
+    "event_time": ("timestamp", TIME),
 }
-# Only creates carry these, so they stay null where other missing fields get a default.
-CREATE_ONLY = ("engine_action", "leverage")
-DEFAULTS = {"text": "''", "number": "0D", "id": "0L", "count": "0L", "time": "NULL"}
+# Numbers may be quoted, so every field is read as text first.
+MESSAGE_SCHEMA = StructType([StructField(name, StringType()) for name, _ in ORDER_FIELDS.values()])
 
 ORDERS = Route(
     "orders",
@@ -47,10 +82,7 @@ ORDERS = Route(
     accepted(
         "message_id",
         "topic",
-        *(
-            column if column in CREATE_ONLY else f"coalesce({column}, {DEFAULTS[kind]}) AS {column}"
-            for column, (_, kind) in ORDER_FIELDS.items()
-        ),
+        *(f"coalesce({column}, {kind.default}) AS {column}" for column, (_, kind) in ORDER_FIELDS.items()),
     ),
 )
 QUARANTINE = quarantine("received_at", RAW_MESSAGES.identity, "topic", "payload")
@@ -59,35 +91,19 @@ QUARANTINE = quarantine("received_at", RAW_MESSAGES.identity, "topic", "payload"
 def check_order_events(messages: DataFrame) -> DataFrame:
     """The messages of both order topics, with typed fields and the `reason` to reject them, if any."""
     messages = messages.where(F.col("topic").isin(ORDER_CREATE_TOPIC, ORDER_CANCEL_TOPIC))
-    names = [name for name, _ in ORDER_FIELDS.values()]
-    parsed = with_columns_once(messages, sent=object_fields(strict_json("payload"), names))
-    typed = with_columns_once(
-        parsed, **{column: _typed(F.col(f"sent.{name}"), kind) for column, (name, kind) in ORDER_FIELDS.items()}
-    )
+    parsed = with_columns_once(messages, sent=strict_json("payload").try_cast(MESSAGE_SCHEMA))
+    sent = F.col("sent")
+    typed = parsed.withColumns({column: kind.read(sent[name]) for column, (name, kind) in ORDER_FIELDS.items()})
     checks = {
         "payload is not one JSON object": F.expr("sent IS NOT NULL"),
-        "timestamp is missing or unreadable": F.expr("event_time IS NOT NULL"),
+        "timestamp is missing": F.expr("sent.timestamp IS NOT NULL"),
+        **{
+            f"{name} is not a {kind.name}": F.expr(f"sent.{name} IS NULL OR {column} IS NOT NULL")
+            for column, (name, kind) in ORDER_FIELDS.items()
+            if kind.name != TEXT.name
+        },
     }
-    for column, (name, kind) in ORDER_FIELDS.items():
-        if kind not in ("text", "time"):
-            checks[f"{name} is not a valid {kind}"] = F.col(column).isNotNull() | is_absent(F.col(f"sent.{name}"))
-    return typed.withColumn("reason", first_failure(checks)).drop("sent")
-
-
-def _typed(value: Column, kind: str) -> Column:
-    """The value as its declared type, or null if it is not one. Numbers may be quoted."""
-    text = value.try_cast("string")
-    if kind == "text":
-        return text
-    if kind == "time":
-        return best_effort_time(text)
-    digits = F.regexp_extract(text, rf"^{DECIMAL_NUMBER}\z", 0)
-    if kind == "number":
-        number = digits.try_cast("double")
-        return F.when(F.abs(number) < float("inf"), number)
-    exact = digits.try_cast("decimal(38,18)")
-    fits = exact.between(0, INT64_MAX if kind == "id" else UINT32_MAX) & (exact % 1 == 0)
-    return F.when(fits, exact.try_cast("bigint"))
+    return with_columns_once(typed, reason=first_failure(checks)).drop("sent")
 
 
 def order_events(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from tickwarden.functions.times import MINUTE, SECOND, interval, window_start
 from tickwarden.operators.selection import latest
 from tickwarden.operators.sweeps import keep_changes
 from tickwarden.operators.temporal import asof_join
-from tickwarden.plans.market.book_replay import BEST_FIRST, DEFAULT_DEPTH, level_changes, replay_quotes, usable_updates
+from tickwarden.plans.market.book_replay import (
+    BEST_FIRST,
+    DEFAULT_DEPTH,
+    level_changes,
+    replay_quotes,
+    snapshots_and_deltas,
+)
 from tickwarden.plans.market.trades import taker_trades
 from tickwarden.sources.feeds import BOOK_UPDATES, TRADES
 
@@ -18,17 +24,18 @@ MID_PRICE = "((best_bid + best_ask) / 2)"
 
 def snapshot_depth(updates: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """The best levels of every full snapshot, one row each, with the quantity up to that level."""
-    # Copies of a snapshot fall into the same groups, so they need no step of their own.
-    levels = (
-        level_changes(usable_updates(updates.where("update_type = 'snapshot'")))
-        .groupBy("update_id", "side", "symbol", "event_time", "price")
+    # Dropping copies partitions by update, which serves the later steps too: levels are never shuffled.
+    snapshots = snapshots_and_deltas(updates.where("update_type = 'snapshot'")).dropDuplicates(["update_id"])
+    best_first = Window.partitionBy("update_id", "side").orderBy("sort_key")
+    return (
+        level_changes(snapshots)
+        .groupBy("update_id", "side", "symbol", "event_time", "price", F.expr(BEST_FIRST).alias("sort_key"))
         .agg(F.max_by("qty", "list_no").alias("qty"))
         .where("qty > 0")
+        .withColumns({"level_no": F.row_number().over(best_first), "cumulative_qty": F.sum("qty").over(best_first)})
+        .where(F.col("level_no") <= depth)
+        .select("update_id", "side", "level_no", "symbol", "event_time", "price", "qty", "cumulative_qty")
     )
-    best_first = Window.partitionBy("update_id", "side").orderBy(F.expr(BEST_FIRST))
-    best = levels.withColumn("level_no", F.row_number().over(best_first)).where(F.col("level_no") <= depth)
-    cumulative_qty = F.sum("qty").over(best_first).alias("cumulative_qty")
-    return best.select("update_id", "side", "level_no", "symbol", "event_time", "price", "qty", cumulative_qty)
 
 
 def notable_book_states(updates: DataFrame, threshold: float = 0.25, depth: int = DEFAULT_DEPTH) -> DataFrame:

@@ -8,6 +8,7 @@ walks its slice once, holding nothing but the current book.
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import compress, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,33 +17,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickwarden.functions.values import sql_columns
+from tickwarden.functions.values import is_non_negative, is_positive, sql_columns
 from tickwarden.operators.ordered import SLICE, Ordered
 
 DEFAULT_DEPTH = 10
 POSITION = "struct(event_time, update_id)"
-IS_BOOK_UPDATE = "update_type IN ('snapshot', 'delta')"
-IS_USABLE_LEVEL = "level.price > 0 AND level.price < double('inf') AND level.qty >= 0 AND level.qty < double('inf')"
 # Sorting by this puts the best level of either side first.
 BEST_FIRST = "if(side = 'bid', -price, price)"
 
 
-def usable_updates(updates: DataFrame) -> DataFrame:
-    """Snapshots and deltas, copies included, without levels that lack a sound price or quantity."""
-    return updates.where(IS_BOOK_UPDATE).selectExpr(
-        "symbol",
-        "event_time",
-        "update_id",
-        "update_type = 'snapshot' AS is_snapshot",
-        *(f"filter(coalesce({side}, array()), level -> {IS_USABLE_LEVEL}) AS {side}" for side in ("bids", "asks")),
+def snapshots_and_deltas(updates: DataFrame) -> DataFrame:
+    """The updates that change a book, copies included."""
+    return updates.where("update_type IN ('snapshot', 'delta')").selectExpr(
+        "symbol", "event_time", "update_id", "update_type = 'snapshot' AS is_snapshot", "bids", "asks"
     )
 
 
 def level_changes(updates: DataFrame) -> DataFrame:
-    """One row per listed level of `usable_updates`, with its `side` and its place `list_no` in the list."""
-    sides = updates.selectExpr("* EXCEPT (bids, asks)", "stack(2, 'bid', bids, 'ask', asks) AS (side, levels)")
-    listed = sides.selectExpr("* EXCEPT (levels)", "posexplode(levels) AS (list_no, level)")
-    return listed.selectExpr("* EXCEPT (level)", "level.price", "level.qty")
+    """One row per listed level with a sound price and quantity, with its `side` and its place `list_no`."""
+    return (
+        updates.selectExpr("* EXCEPT (bids, asks)", "stack(2, 'bid', bids, 'ask', asks) AS (side, levels)")
+        .selectExpr("* EXCEPT (levels)", "posexplode(levels) AS (list_no, level)")
+        .selectExpr("* EXCEPT (level)", "level.price", "level.qty")
+        .where(is_positive("price") & is_non_negative("qty"))
+    )
 
 
 def replay_quotes(updates: DataFrame, period: Column | None = None, depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -66,22 +64,36 @@ def replay_levels(updates: DataFrame, period: Column | None = None, depth: int =
 class _Side:
     """One side of a book, as parallel lists by rising price."""
 
-    def __init__(self):
+    def __init__(self) -> None:
         self.prices: list[float] = []
         self.qtys: list[float] = []
 
-    def apply(self, levels: list[tuple[float, float]]) -> None:
+    def follow(self, listed: pa.ListArray, clears: list[bool]) -> Iterator[None]:
+        """Apply a batch of updates to this side, pausing after each."""
         prices, qtys = self.prices, self.qtys
-        for price, qty in levels:
-            index = bisect_left(prices, price)
-            if index < len(prices) and prices[index] == price:
-                if qty:
-                    qtys[index] = qty
-                else:
-                    del prices[index], qtys[index]
-            elif qty:
-                prices.insert(index, price)
-                qtys.insert(index, qty)
+        levels, counts = _sound_levels(listed)
+        for clear, count in zip(clears, counts):
+            if clear:
+                del prices[:], qtys[:]
+            for price, qty in islice(levels, count):
+                index = bisect_left(prices, price)
+                if index < len(prices) and prices[index] == price:
+                    if qty:
+                        qtys[index] = qty
+                    else:
+                        del prices[index], qtys[index]
+                elif qty:
+                    prices.insert(index, price)
+                    qtys.insert(index, qty)
+            yield
+
+
+def _sound_levels(listed: pa.ListArray) -> tuple[Iterator[tuple[float, float]], list[int]]:
+    """The price and quantity of all sound levels in some lists, and how many each list has."""
+    prices, qtys = (values.to_numpy(zero_copy_only=False) for values in listed.flatten().flatten())
+    sound = np.isfinite(prices) & np.isfinite(qtys) & (prices > 0) & (qtys >= 0)
+    owners = np.repeat(np.arange(len(listed)), listed.value_lengths().fill_null(0))
+    return zip(prices[sound].tolist(), qtys[sound].tolist()), np.bincount(owners[sound], minlength=len(listed)).tolist()
 
 
 class _Reading(NamedTuple):
@@ -91,8 +103,8 @@ class _Reading(NamedTuple):
     fields: pa.Schema
 
 
-TIMESTAMP = pa.timestamp("us", "UTC")
-UPDATE_FIELDS = pa.schema({"symbol": pa.string(), "period": TIMESTAMP, "event_time": TIMESTAMP, "update_id": pa.int64()})
+TIME = pa.timestamp("us", "UTC")
+UPDATE_FIELDS = pa.schema({"symbol": pa.string(), "period": TIME, "event_time": TIME, "update_id": pa.int64()})
 COUNT_FIELDS = pa.schema(dict.fromkeys(["updates", "snapshots"], pa.int64()))
 QUOTE_FIELDS = pa.schema(dict.fromkeys(["best_bid", "best_ask", "bid_volume", "ask_volume"], pa.float64()))
 LEVEL_FIELDS = pa.schema(dict.fromkeys(["bid_prices", "bid_qtys", "ask_prices", "ask_qtys"], pa.list_(pa.float64())))
@@ -110,7 +122,8 @@ def _levels(depth: int, bids: _Side, asks: _Side) -> tuple:
 
 
 def _replay(updates: DataFrame, period: Column | None, reading: _Reading) -> DataFrame:
-    feed = Ordered.of(usable_updates(updates.dropDuplicates(["update_id"])), ["symbol"], ["event_time", "update_id"])
+    distinct = snapshots_and_deltas(updates).dropDuplicates(["update_id"])
+    feed = Ordered.of(distinct, ["symbol"], ["event_time", "update_id"])
     steps = feed.sliced
     if feed.is_split:
         # Opening levels are deltas without a time, which sort ahead of the slice's own updates.
@@ -160,34 +173,21 @@ def _opening_levels(feed: Ordered) -> DataFrame:
 def _walk(
     reading: _Reading, schema: pa.Schema, every_update: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    current_part = bids = asks = None
+    bids, asks, last_part = _Side(), _Side(), None
     for batch in batches:
         slices, symbols, periods, is_snapshot = (
             batch[name].to_numpy(zero_copy_only=False) for name in (SLICE, "symbol", "period", "is_snapshot")
         )
+        changes_part = (slices[1:] != slices[:-1]) | (symbols[1:] != symbols[:-1])
+        clears = (is_snapshot | np.append((slices[0], symbols[0]) != last_part, changes_part)).tolist()
+        last_part = slices[-1], symbols[-1]
         is_update = batch["update_id"].is_valid().to_numpy(zero_copy_only=False)
-        ends_period = (slices[1:] != slices[:-1]) | (symbols[1:] != symbols[:-1]) | (periods[1:] != periods[:-1])
-        is_wanted = is_update & (every_update | np.append(ends_period, True))
-
-        readings = []
-        parts = zip(slices.tolist(), symbols)
-        changes = zip(_level_lists(batch["bids"]), _level_lists(batch["asks"]))
-        for part, clears, (new_bids, new_asks), wanted in zip(parts, is_snapshot, changes, is_wanted):
-            if clears or part != current_part:
-                current_part, bids, asks = part, _Side(), _Side()
-            bids.apply(new_bids)
-            asks.apply(new_asks)
-            if wanted:
-                readings.append(reading.read(bids, asks))
+        is_wanted = is_update & (every_update | np.append(changes_part | (periods[1:] != periods[:-1]), True))
 
+        steps = zip(bids.follow(batch["bids"], clears), asks.follow(batch["asks"], clears))
+        readings = [reading.read(bids, asks) for _ in compress(steps, is_wanted.tolist())]
         if readings:
             counts = [np.diff(np.cumsum(flags)[is_wanted], prepend=0) for flags in (is_update, is_snapshot)]
             values = [pa.array(column, field.type) for column, field in zip(zip(*readings), reading.fields)]
             updates = batch.select(UPDATE_FIELDS.names).filter(is_wanted)
             yield pa.record_batch([*updates.columns, *counts, *values], schema=schema)
-
-
-def _level_lists(column: pa.ListArray) -> Iterator[list[tuple[float, float]]]:
-    levels = list(zip(*(values.to_numpy().tolist() for values in column.values.flatten())))
-    offsets = column.offsets.to_numpy().tolist()
-    return (levels[start:end] for start, end in zip(offsets, offsets[1:]))

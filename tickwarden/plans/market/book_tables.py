@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import window_start
+from tickwarden.functions.times import DAY, window_start
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.ordered import Ordered
@@ -16,7 +16,7 @@ from tickwarden.plans.market.book_replay import (
     POSITION,
     level_changes,
     replay_levels,
-    usable_updates,
+    snapshots_and_deltas,
 )
 from tickwarden.sinks.layout import by_day, by_hash
 from tickwarden.sinks.merge import upsert
@@ -26,6 +26,8 @@ from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 from tickwarden.streaming.views import ReplayedView, WindowedView
 
 DEFAULT_WIDTH = timedelta(milliseconds=100)
+# Feeds normally send a snapshot far more often than this.
+SNAPSHOT_REACH = DAY
 BOOK_LAYOUT = by_hash("symbol", "symbol", "side", "price")
 
 
@@ -50,6 +52,8 @@ def top_of_book_view(width: timedelta = DEFAULT_WIDTH, depth: int = DEFAULT_DEPT
         identity=BOOK_UPDATES.identity,
         summarize=compress,
         keys=["symbol"],
+        run_start="window_start",
+        reach=SNAPSHOT_REACH,
         resumes_at="update_type = 'snapshot'",
         facts_name="archive",
         results_name="top_of_book",
@@ -66,7 +70,7 @@ def net_deltas_view(width: timedelta = DEFAULT_WIDTH) -> WindowedView:
         )
 
     return WindowedView(
-        select=lambda updates: usable_updates(updates.where("update_type = 'delta'")),
+        select=lambda updates: snapshots_and_deltas(updates.where("update_type = 'delta'")),
         identity=BOOK_UPDATES.identity,
         summarize=net_changes,
         keys=["symbol"],
@@ -77,9 +81,9 @@ def net_deltas_view(width: timedelta = DEFAULT_WIDTH) -> WindowedView:
 
 def _book_entries(updates: DataFrame) -> DataFrame:
     """Level changes, and for each snapshot a row without a side that marks when the book was cleared."""
-    usable = usable_updates(updates)
-    clearings = usable.where("is_snapshot").select("symbol", "event_time", "update_id")
-    return level_changes(usable.drop("is_snapshot")).unionByName(clearings, allowMissingColumns=True)
+    changing = snapshots_and_deltas(updates)
+    clearings = changing.where("is_snapshot").select("symbol", "event_time", "update_id")
+    return level_changes(changing.drop("is_snapshot")).unionByName(clearings, allowMissingColumns=True)
 
 
 def _standing_entries(entries: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Expiry of old rows, and compaction of the small loads that streams leave."""
+"""Expiry of old rows: facts are kept for 30 days and telemetry for 72 hours."""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -28,7 +28,7 @@ def expire_tables(
 
     Returns the rows kept and expired per table and day. Tables without a lifetime are left alone.
     """
-    runs = [partial(_expire, name, table, clock - lifetimes[name]) for name, table in tables.items() if name in lifetimes]
+    runs = [partial(_expire, name, tables[name], clock - lifetimes[name]) for name in tables if name in lifetimes]
     return spark.createDataFrame([day for days in side_by_side(spark, runs) for day in days], REPORT_SCHEMA)
 
 
@@ -53,14 +53,6 @@ def _expire(name: str, table: Table, cutoff: datetime) -> list[tuple]:
     return [(name, row.day, kept.get(row.day, 0), row.rows - kept.get(row.day, 0)) for row in days]
 
 
-def compact(table: Table, max_loads: int = 8) -> list[str]:
-    """Rewrite the partitions that have more than `max_loads` loads as one sorted load; return them."""
-    scattered = [partition for partition, loads in table.partitions.items() if loads > max_loads]
-    if scattered:
-        table.replace(table.read(scattered), scattered)
-    return scattered
-
-
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What expires, as of the latest trade, from stored copies of the feeds."""
     folder = new_folder(spark, "retention")

@@ -13,6 +13,7 @@ The version file also notes the last micro-batch of each stream, which makes rep
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -26,6 +27,7 @@ from tickwarden.sinks.layout import Layout
 
 VERSIONS = "_versions"
 READER_GRACE_SECONDS = 3600.0
+LOADS_PER_COMPACTION = 16
 
 
 class Batch(NamedTuple):
@@ -37,10 +39,12 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
+    """`folders` names the folders in force, each with how often its rows have been compacted."""
+
     number: int = 0
     schema: dict | None = None
     partitioned_by: str | None = None
-    loads: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
     streams: dict[str, dict] = field(default_factory=dict)
 
 
@@ -69,9 +73,9 @@ class Table:
         return self._current.number
 
     @property
-    def partitions(self) -> dict[str, int]:
-        """The partitions that hold rows, each with its number of loads."""
-        return {partition: len(loads) for partition, loads in sorted(self._current.loads.items())}
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return sorted(set(map(_partition_of, self._current.folders)))
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this micro-batch has been written already."""
@@ -100,18 +104,16 @@ class Table:
             f"{self.layout.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         )
 
-    def read_since(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of a time-partitioned table from the earliest time in `rows` on."""
-        start, first = rows.selectExpr(
-            f"min({self.layout.expression})", f"nvl(min(unix_micros({self.layout.time})), 0)"
-        ).first()
+    def read_since(self, rows: DataFrame, time: str) -> DataFrame:
+        """The stored rows of a table partitioned by a time column, from the least `time` of `rows` on."""
+        earliest = rows.selectExpr(f"min({time}) AS {self.layout.time}")
+        start, first = earliest.selectExpr(self.layout.expression, f"nvl(unix_micros({self.layout.time}), 0)").first()
         partitions = [partition for partition in self.partitions if start and partition >= start]
         return self.read(partitions).where(f"{self.layout.time} >= timestamp_micros({first})")
 
     def added_by(self, batch: Batch) -> DataFrame:
         """The rows that a stream's latest micro-batch wrote. They are the same when it is replayed."""
-        load = self._current.streams[batch.stream_id]["load"]
-        return self._read_folders([f"{load}/{name}" for name in self._folder.names_in(load)])
+        return self._read_folders(self._current.streams[batch.stream_id]["folders"])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they come from a `batch` that has been written already."""
@@ -122,7 +124,8 @@ class Table:
     ) -> None:
         """Empty the given partitions, or all of them, and add `rows`, in one step."""
         if not self.holds(batch):
-            self._write(rows, self.partitions if partitions is None else partitions, batch)
+            self._write(rows, self._folders(partitions), batch)
+            self._compact()
 
     def release(self, grace_seconds: float = 0.0) -> None:
         """Remove the folders that this very object wrote and has since replaced."""
@@ -135,22 +138,30 @@ class Table:
         """Folders left by earlier runs that the table no longer reads, for its owner to clear."""
         loads = self._folder.names_in(".")
         stored = {f"{load}/{name}" for load in loads for name in self._folder.names_in(load)}
-        return [self._folder.child(name) for name in sorted(stored - set(self._folders()))]
+        return [self._folder.child(name) for name in sorted(stored - self._folders())]
 
-    def _write(self, rows: DataFrame, emptied: Collection[str], batch: Batch | None) -> None:
+    def _write(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, compactions: int = 0) -> None:
         layout, load = self.layout, f"load-{uuid.uuid4().hex[:12]}"
         layout.arrange(rows).write.save(
             self._folder.child(load), layout.format, partitionBy=layout.partition, **layout.options
         )
-        loads = {key: value for key, value in self._current.loads.items() if key not in emptied}
-        for name in self._folder.names_in(load):
-            partition = name.removeprefix(f"{layout.partition}=")
-            loads[partition] = [*loads.get(partition, ()), load]
-            self._own_folders.add(f"{load}/{name}")
+        written = [f"{load}/{name}" for name in self._folder.names_in(load)]
+        self._own_folders.update(written)
+        folders = {name: count for name, count in self._current.folders.items() if name not in replaced}
+        folders |= dict.fromkeys(written, compactions)
         streams = dict(self._current.streams)
         if batch:
-            streams[batch.stream_id] = {"batch": batch.number, "load": load}
-        self._commit(_Version(self.version + 1, rows.schema.jsonValue(), layout.expression, loads, streams))
+            streams[batch.stream_id] = {"batch": batch.number, "folders": written}
+        self._commit(_Version(self.version + 1, rows.schema.jsonValue(), layout.expression, folders, streams))
+
+    def _compact(self) -> None:
+        """Join the small loads that a stream leaves. Only loads of a kind are joined, so rows are seldom rewritten."""
+        alike = defaultdict(list)
+        for name, compactions in self._current.folders.items():
+            alike[_partition_of(name), compactions].append(name)
+        for (_, compactions), names in alike.items():
+            if len(names) >= LOADS_PER_COMPACTION:
+                self._write(self._read_folders(names), names, None, compactions + 1)
 
     def _commit(self, version: _Version) -> None:
         try:
@@ -159,7 +170,7 @@ class Table:
             self._current = self._latest_version()
             raise
         self._current = version
-        retired = self._own_folders - set(self._folders())
+        retired = self._own_folders - self._folders()
         self._own_folders -= retired
         self._retired_at.update(dict.fromkeys(retired, time.monotonic()))
         self.release(READER_GRACE_SECONDS)
@@ -170,15 +181,14 @@ class Table:
             return _Version()
         return _Version(**json.loads(self._folder.read_text(f"{VERSIONS}/{names[-1]}")))
 
-    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{load}/{self.layout.partition}={partition}"
-            for partition, loads in self._current.loads.items()
-            if partitions is None or partition in partitions
-            for load in loads
-        ]
+    def _folders(self, partitions: Collection[str] | None = None) -> set[str]:
+        return {name for name in self._current.folders if partitions is None or _partition_of(name) in partitions}
 
-    def _read_folders(self, names: list[str]) -> DataFrame:
+    def _read_folders(self, names: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self._current.schema)
-        paths = [self._folder.child(name) for name in names]
+        paths = [self._folder.child(name) for name in sorted(names)]
         return self.spark.read.load(paths, self.layout.format, schema, **self.layout.options)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]

@@ -119,28 +119,40 @@ class WindowedView(View):
 
 @dataclass(frozen=True, kw_only=True)
 class ReplayedView(View):
-    """For results that divide a key's facts into consecutive runs, each dated at or before its first fact.
+    """For results that divide a key's facts into consecutive runs, where a fact can change all later runs.
 
-    A fresh fact can change every run after it. So its key is replayed from a run that owes nothing to the
-    past: the last one up to that fact that meets the SQL condition `resumes_at`, or else the first.
+    A run begins at its column `run_start`, and no fact later than `reach` after its `result_time` joins
+    it. A key is replayed from the run that its earliest fresh fact falls in.
+
+    If runs build on those before them, the SQL condition `resumes_at` picks the ones that do not. The
+    replay then starts from the last of those, which is looked for within `reach` first.
     """
 
-    resumes_at: str = "true"
+    run_start: str
+    reach: timedelta
+    resumes_at: str | None = None
 
     def refresh(self, fresh: DataFrame, facts: Table, results: Table, batch: Batch) -> None:
         touched = fresh.groupBy(*self.keys).agg(F.min(self.fact_time).alias("_fresh_at"))
-        resumed = f"max({self.result_time}) FILTER (WHERE ({self.resumes_at}) AND {self.result_time} <= _fresh_at)"
-        start = F.expr(f"coalesce({resumed}, min(least({self.result_time}, _fresh_at))) AS _start")
-        runs = lookup(results.read(), touched, self.keys, "inner").unionByName(touched, allowMissingColumns=True)
-        with cached(renamed_keys(runs.groupBy(*self.keys).agg(start), self.keys)) as scope:
-            of_fact, of_result = (
-                same_keys(self.keys) & F.expr(f"{time} >= _start") for time in (self.fact_time, self.result_time)
-            )
-            stored_facts, stored_results = (
-                table.read_since(scope.selectExpr(f"_start AS {table.layout.time}")) for table in (facts, results)
-            )
-            rows = self.summarize(stored_facts.join(scope, of_fact, "left_semi"))
-            restate(results, rows, stored_results, scope, of_result, batch)
+        starts = self._starts(touched, results.read_since(touched, f"_fresh_at - {interval(self.reach)}"))
+        if self.resumes_at and not starts.where("_resumed_at IS NULL").isEmpty():
+            starts = self._starts(touched, results.read())
+        with cached(renamed_keys(starts, self.keys)) as scope:
+            of_fact = same_keys(self.keys) & F.expr(f"{self.fact_time} >= _start")
+            of_result = same_keys(self.keys) & F.expr(f"{self.run_start} >= _start")
+            rows = self.summarize(facts.read_since(scope, "_start").join(scope, of_fact, "left_semi"))
+            restate(results, rows, results.read_since(scope, "_start"), scope, of_result, batch)
+
+    def _starts(self, touched: DataFrame, runs: DataFrame) -> DataFrame:
+        """Where to replay each key from: the last of `runs` that allows it, or else the key's very first."""
+        earlier = lookup(runs, touched, self.keys, "inner").where(f"{self.run_start} <= _fresh_at")
+        resumed_at = f"max({self.run_start}) FILTER (WHERE {self.resumes_at or 'true'})"
+        first = f"min(least({self.run_start}, _fresh_at))"
+        return (
+            earlier.unionByName(touched, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(F.expr(f"{resumed_at} AS _resumed_at"), F.expr(f"coalesce({resumed_at}, {first}) AS _start"))
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
