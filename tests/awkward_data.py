@@ -125,7 +125,8 @@ class _Rows:
         )
 
     def tagged_value(self, depth: int = 0) -> dict:
-        plain = {"stringValue": self.pick("", "a", 'é"\n')}, {"intValue": "42"}, {"doubleValue": 0.5}, {"boolValue": True}
+        text = self.pick("", "a", 'é"\n')
+        plain = {"stringValue": text}, {"intValue": "42"}, {"doubleValue": 0.5}, {"boolValue": True}
         if depth > 2 or self.random.random() < 0.6:
             return self.pick(*plain)
         listed = {"arrayValue": {"values": [self.tagged_value(depth + 1)]}}
@@ -190,6 +191,8 @@ class _Rows:
         }
 
     def user_orders(self) -> dict:
+        # Some events belong to short-lived, unfilled orders of the busiest user.
+        brief = {"order_id": 300 + self.key(40), "user_id": 0, "event_time": at(30 * self.key(4)), "filled_quantity": 0}
         return {
             "event_id": self.id(),
             "event_time": self.time(),
@@ -200,10 +203,12 @@ class _Rows:
             "order_type": self.pick("LIMIT", None),
             **{name: self.mostly(100.0, *BAD_NUMBERS) for name in ("price", "quantity", "filled_quantity")},
             "status": self.mostly(self.pick("NEW", "NEW", "CANCELED", "PARTIALLY_FILLED"), "new", None),
+            **self.pick({}, {}, brief),
         }
 
     def frontend_actions(self) -> dict:
         properties = '{"page":"/a","perf":{"load_ms":12}}', '{"page":7,"perf":{"load_ms":1.5e1}}', '{"Page":"/b"}'
+        odd_properties = None, "[]", '{"page":"/a"} x', '{"perf":{"load_ms":"3"}}'
         kinds = "login", "login", "page_view", "order_form", "order_submit", "error"
         return {
             "event_id": self.id(),
@@ -211,7 +216,7 @@ class _Rows:
             "session_id": self.mostly(f"s{self.key(60)}", "", None),
             "user_id": self.mostly(self.key(60), None),
             "event_type": self.mostly(self.pick(*kinds), "", None),
-            "properties": self.mostly(self.pick(*properties), None, "[]", '{"page":"/a"} x', '{"perf":{"load_ms":"3"}}'),
+            "properties": self.mostly(self.pick(*properties), *odd_properties),
             "metadata": self.pick('{"device":"phone"}', '{"device":null}', "{", None),
             "client_ip": self.mostly(f"192.0.2.{self.key(150)}", "", None),
         }
@@ -289,7 +294,9 @@ class _Rows:
             "trace_id": self.mostly(f"t{self.key(14)}", "", None),
             "span_id": self.mostly(f"p{self.key(200)}", "", None),
             "resource_attributes": self.attributes(
-                service__name="ledger", deployment__environment=self.pick("production", "Staging"), http__status_code="503"
+                service__name="ledger",
+                deployment__environment=self.pick("production", "Staging"),
+                http__status_code="503",
             ),
             "log_attributes": self.attributes(
                 note="it's \\ \"so\"", client__id=f"c{self.key(30)}", http__status_code=self.pick("200", "250")
@@ -310,7 +317,9 @@ class _Rows:
             "span_kind": self.pick("Server", "Client", None),
             "status_code": self.mostly("Ok", "Error", "Error", "error", None),
             "resource_attributes": self.attributes(host__name=f"h{self.key(3)}"),
-            "span_attributes": self.attributes(session__id=f"s{self.key(80)}", db__statement=self.pick(*STATEMENTS)),
+            "span_attributes": self.attributes(
+                session__id=f"s{self.key(80)}", db__statement=self.pick(*STATEMENTS), http__route=f"/r{self.key(8)}"
+            ),
         }
 
     def metric_points(self) -> dict:

@@ -24,10 +24,12 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark) -> SparkSession:
-    """A session that plans as if every input were huge: nothing is broadcast, and every key is sliced."""
+    """A session that treats every input as huge: no broadcasts, every key sliced, many batches per task."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     return session
 
 

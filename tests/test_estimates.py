@@ -36,7 +36,8 @@ def test_active_users(spark):
 
 def test_a_week_is_seven_calendar_days(spark, landing):
     landing.add(FRONTEND_ACTIONS, [{"user_id": day or None, "event_time": at(days=day)} for day in (0, 1, 7, 8)])
-    assert [(row[1], row[4]) for row in rows_of(approx_active_users(spark, landing.dir))] == [(0, 0), (1, 1), (1, 2), (1, 2)]
+    days = rows_of(approx_active_users(spark, landing.dir), "event_day", "active_users", "active_users_7d")
+    assert [row[1:] for row in days] == [(0, 0), (1, 1), (1, 2), (1, 2)]
 
 
 def test_latency_estimates(spark):
@@ -48,14 +49,16 @@ def test_latency_estimates(spark):
         "id AS duration_ns",
     )
     rows = rows_of(sketched_latencies(spans.union(spans)))
-    assert [(row[0], row[1], row[3]) for row in rows] == [("", "day", 100_000), ("", "hour", 50_000), ("", "hour", 50_000)]
+    assert [(row[1], row[3]) for row in rows] == [("day", 100_000), ("hour", 50_000), ("hour", 50_000)]
+    assert {row[0] for row in rows} == {""}
     for row in rows:
         assert row[4:] == pytest.approx((50_000, 95_000, 99_000), abs=200)
 
 
 def test_frequent_values_among_very_many(spark):
     logs = spark.range(300_000).selectExpr(
-        """map('client', CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'too rare' ELSE string(id) END,
+        """map('client', CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'too rare'
+                              ELSE string(id) END,
                'zone', if(id % 2 = 0, 'a', NULL)) AS log_attributes"""
     )
     assert rows_of(frequent_attribute_values(logs)) == [
@@ -71,7 +74,9 @@ def test_sample_is_exact_in_size_fair_and_repeatable(spark, spark_at_scale):
     sizes = Counter(token for token, *_ in population.values())
     drawn = rows_of(sample)
     assert Counter(row[1] for row in drawn) == {token: math.ceil(size / 10) for token, size in sizes.items()}
-    assert all(row[1:4] == population[row[0]] and row[4] == sizes[row[1]] / math.ceil(sizes[row[1]] / 10) for row in drawn)
+    for post_id, token, source, time, weight in drawn:
+        assert (token, source, time) == population[post_id]
+        assert weight == sizes[token] / math.ceil(sizes[token] / 10)
 
     median = sorted(time for *_, time in population.values())[len(population) // 2]
     early_share = sum(row[4] for row in drawn if row[3] < median) / len(population)

@@ -11,7 +11,8 @@ from tickwarden.plans.ingest import market_ticks, order_events
 from tickwarden.plans.ingest.frontend_actions import stream_frontend_actions
 from tickwarden.plans.ingest.fund_transfers import stream_fund_transfers
 from tickwarden.plans.ingest.social_sentiment import check_sentiment
-from tickwarden.sources.broker import ORDER_CANCEL_TOPIC, ORDER_CREATE_TOPIC, SENTIMENT_TOPIC, TICKER_TOPIC
+from tickwarden.plans.upkeep.rejects import rejected_message_report
+from tickwarden.sources.broker import LOG_TOPIC, ORDER_CANCEL_TOPIC, ORDER_CREATE_TOPIC, SENTIMENT_TOPIC, TICKER_TOPIC
 from tickwarden.sources.feeds import FRONTEND_ACTIONS, FUND_TRANSFERS, RAW_MESSAGES
 
 TICK = {"s": "AAA-USD", "E": 1772323200999, "c": "1", "o": "2", "h": "3", "l": "4"}
@@ -96,4 +97,18 @@ def test_an_earlier_report_moves_its_transfer_to_another_month(spark, landing, p
     report = {"kind": "onchain", "network": "n", "from_address": "a", "to_address": "b", "asset": "A", "amount": 1.0}
     stream_fund_transfers(spark, landing.add(FUND_TRANSFERS, [report], transfer_id=9, tx_hash="0xAB"), *places)
     source = landing.add(FUND_TRANSFERS, [report] * 2, transfer_id=3, tx_hash="0xab", event_time=at(-1))
-    assert rows_of(stream_fund_transfers(spark, source, *places), "transfer_id", "event_time", "reports") == [(3, at(-1), 2)]
+    transfers = stream_fund_transfers(spark, source, *places)
+    assert rows_of(transfers, "transfer_id", "event_time", "reports") == [(3, at(-1), 2)]
+
+
+def test_rejects_are_reported_by_topic_and_reason(spark, landing):
+    land_messages(landing, ORDER_CREATE_TOPIC, [{"timestamp": "1772323200"}, {}, {}, {"timestamp": "soon"}])
+    land_messages(landing, TICKER_TOPIC, [[TICK, {**TICK, "c": None}]])
+    land_messages(landing, SENTIMENT_TOPIC, [{"event_time": 0, "sentiment_label": 0}])
+    landing.add(RAW_MESSAGES, [{}, {}], message_id=99, topic=LOG_TOPIC)
+    assert rows_of(rejected_message_report(spark, landing.dir).drop("event_day")) == [
+        (ORDER_CREATE_TOPIC, "timestamp is missing", 2, 0.5, 2),
+        (ORDER_CREATE_TOPIC, "timestamp is not a readable time", 1, 0.25, 4),
+        (TICKER_TOPIC, "c is not a finite number", 1, 0.5, 5),
+        (LOG_TOPIC, "payload is not one JSON object", 1, 1.0, 99),
+    ]

@@ -39,19 +39,23 @@ def test_bodies_extend_attributes(spark, landing):
     deep = '{"n":' * 30 + "1" + "}" * 30
     cases = [
         ('{"order":{"legs":2},"open":false}', {}, {"order.legs": "2", "open": "false"}),
-        ('{"fee":0.50,"big":1e3,"id":12345678901234567890}', {}, {"fee": "0.5", "big": "1000", "id": "12345678901234567890"}),
+        ('{"fee":0.50,"big":1e3}', {}, {"fee": "0.5", "big": "1000"}),
+        ('{"id":12345678901234567890}', {}, {"id": "12345678901234567890"}),
         ('before {"side":"buy"}', {"kept": True}, {"side": "buy", "kept": "true"}),
         ('{"side":"buy"} after', {}, {"side": "buy"}),
         ('} {\nfirst {"a":\r1} here\n{"b":2}', {}, {"a": "1"}),
         ('{"a":1,"a":2,"A":null,"none":{}}', {"none": "gone"}, {"a": "2", "A": ""}),
-        ('{"list":[1.0,{"z":1,"é":"\\u00e9"}],"text":"{\\"a\\":1}"}', {}, {"list": '[1,{"z":1,"é":"é"}]', "text": '{"a":1}'}),
+        ('{"list":[1.0,{"z":1,"é":"\\u00e9"}]}', {}, {"list": '[1,{"z":1,"é":"é"}]'}),
+        ('{"text":"{\\"a\\":1}"}', {}, {"text": '{"a":1}'}),
         ('{"http":{"code":1}}', {"http": {"verb": "GET"}, "http.code": "old"}, {"http.code": "1"}),
         ('{"peer.zone":"new"}', {"peer": {"zone": "old", "port": 1}}, {"peer.zone": "new", "peer.port": "1"}),
         (deep, {}, {".".join("n" * 30): "1"}),
-        ({"http": {"code": 1}, "ok": True}, {"http": {"verb": "GET"}}, {"http": '{"code":1}', "http.verb": "GET", "ok": "true"}),
+        ({"http": {"code": 1}}, {"http": {"verb": "GET"}}, {"http": '{"code":1}', "http.verb": "GET"}),
+        ({"user-id": "7", "ok": True}, {"ok": False}, {"user-id": "7", "ok": "true"}),
         (404, {"peer": {"zone": "a"}}, {"peer.zone": "a"}),
     ]
-    not_json = ["[tag] plain", "{tag} plain", "{'a':1}", '{"a":1} and {"b":2}', '{"a":1},{"b":2}', '{\n"a":1\n}', '{"a":NaN}']
+    not_json = ["[tag] plain", "{tag} plain", "a {b {c} d", "{'a':1}", '{"a":NaN}']
+    not_json += ['{"a":1} and {"b":2}', '{"a":1},{"b":2}', '{\n"a":1\n}']
     cases += [(body, {"own": "x"}, {"own": "x"}) for body in [*not_json, '{"n":' * 5000 + "1" + "}" * 5000]]
     land_records(landing, [{"body": tagged(body), "attributes": attributes(own)} for body, own, _ in cases])
     lifted = column(extract_log_attributes(spark, landing.dir), "log_attributes", "record_no")
@@ -85,8 +89,8 @@ def test_records_are_routed_before_they_are_transformed(spark, landing, places):
     land_records(landing, [{"body": body, "timeUnixNano": "1999"}, replay], {"rr-web.event": "in the resource"})
     source = landing.add(RAW_MESSAGES, [{"payload": "[]"}, {"payload": None}, {"payload": "{}"}], topic=LOG_TOPIC)
 
-    stored = logs.stream_logs(spark, source, *places).selectExpr("record_no", "severity_text", "unix_micros(event_time)")
-    assert rows_of(stored) == [(0, "error", 1)]
+    stored = logs.stream_logs(spark, source, *places)
+    assert rows_of(stored.selectExpr("record_no", "severity_text", "unix_micros(event_time)")) == [(0, "error", 1)]
     sessions = logs.SESSIONS.table(spark, places[0]).read()
     assert rows_of(sessions, "record_no", "replay_event", "severity_text", "log_attributes") == [
         (1, "", "Info", (("a", '{"b":1}'), ("rr-web.event", "")))
@@ -138,7 +142,8 @@ def read_by_hand(folder: str) -> dict[tuple, tuple]:
             groups = json.loads(message["payload"]).get("resourceLogs", [])
         except (TypeError, ValueError, AttributeError):
             continue
-        listed = [(g, record) for g in groups for scope in g.get("scopeLogs", []) for record in scope.get("logRecords", [])]
+        scopes = [(group, scope) for group in groups for scope in group.get("scopeLogs", [])]
+        listed = [(group, record) for group, scope in scopes for record in scope.get("logRecords", [])]
         for number, (group, record) in enumerate(listed):
             resource, own = (
                 plain({"kvlistValue": {"values": holder.get("attributes", [])}})
@@ -162,5 +167,7 @@ def test_log_queries_match_a_reading_by_hand(spark, awkward_dir, use_sample):
     columns = *logs.IDENTITY, "time_unix_nano", "service_name", "resource_attributes", "body", "log_attributes"
     assert rows_of(unpack_log_exports(spark, folder), *columns) == sent
     assert rows_of(extract_log_attributes(spark, folder)) == [(*row[:2], row[-1]) for row in lifted]
-    assert rows_of(logs.ingest_logs(spark, folder), *columns) == [r for r, replay in zip(lifted, is_replay) if not replay]
-    assert rows_of(logs.ingest_session_replays(spark, folder), *columns) == [r for r, replay in zip(sent, is_replay) if replay]
+    ordinary = [row for row, replay in zip(lifted, is_replay) if not replay]
+    assert rows_of(logs.ingest_logs(spark, folder), *columns) == ordinary
+    replays = [row for row, replay in zip(sent, is_replay) if replay]
+    assert rows_of(logs.ingest_session_replays(spark, folder), *columns) == replays

@@ -33,7 +33,8 @@ def test_topics(spark, tmp_path):
     assert (to_means.argmin(axis=1) == topics).mean() > 0.99
     assert (distances**2).sum() < 0.5 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
-    assert column(assign_topics(posts, str(tmp_path / "centres")), "topic_no", "post_id") == list(to_means.argmin(axis=1))
+    assigned = assign_topics(posts, str(tmp_path / "centres"))
+    assert column(assigned, "topic_no", "post_id") == list(to_means.argmin(axis=1))
     assert_same_rows(learn_topics(posts.union(posts).repartition(5), str(tmp_path / "again")), result)
 
 
@@ -82,7 +83,8 @@ def test_fraud_model_without_a_known_fraud(spark, tmp_path, split, expected):
 def test_an_odd_combination_of_ordinary_figures_ranks_first(spark):
     usual = [(user, date(2026, 3, 1), user % 20, user % 20, 0) for user in range(1, 300)]
     profiles = spark.createDataFrame(
-        [*usual, (0, date(2026, 3, 1), 1, 19, 0)], "user_id long, event_day date, logins long, withdrawals long, fills long"
+        [*usual, (0, date(2026, 3, 1), 1, 19, 0)],
+        "user_id long, event_day date, logins long, withdrawals long, fills long",
     )
     assert column(unusual_days(profiles), "user_id", "anomaly_rank")[0] == 0
 

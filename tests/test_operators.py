@@ -66,7 +66,9 @@ def test_trailing_frames(either_spark):
 def test_asof_join(either_spark, forward):
     rows, versions, reach = skewed_rows(3), skewed_rows(4, 60), timedelta(seconds=3)
     left, right = (either_spark.createDataFrame(side, SCHEMA) for side in (rows, versions))
-    result = asof_join(left, right, ["key"], at="time", order=["time", "id"], name="match", within=reach, forward=forward)
+    result = asof_join(
+        left, right, ["key"], at="time", order=["time", "id"], name="match", within=reach, forward=forward
+    )
 
     def match(key, time):
         first, last = (time, time + reach) if forward else (time - reach, time)
@@ -105,7 +107,8 @@ def test_connected_components(either_spark):
     random = Random(6)
     nodes = random.sample(range(-5000, 5000), 700)
     chain, star, pair = nodes[:400], nodes[400:698], nodes[698:]
-    edges = [*zip(chain, chain[1:]), *((leaf, max(star)) for leaf in star), tuple(pair), tuple(pair[::-1]), (9999, 9999)]
+    edges = [*zip(chain, chain[1:]), *((leaf, max(star)) for leaf in star)]
+    edges += [tuple(pair), tuple(pair[::-1]), (9999, 9999)]
     random.shuffle(edges)
     result = connected_components(either_spark.createDataFrame(edges, "a bigint, b bigint"))
     expected = sorted((node, min(group), len(group)) for group in (chain, star, pair) for node in group)
@@ -120,7 +123,7 @@ def test_forests(spark_at_scale, max_nodes_in_task):
     parents |= {("big", node): random.randrange(node) for node in range(45, 150)}
     parents |= {("small", 1): 0, ("small", 2): 1}
     nodes = spark_at_scale.createDataFrame(
-        [(*node, parent, 1) for node, parent in parents.items()], "tree string, node bigint, parent bigint, weight bigint"
+        [(*node, parent, 1) for node, parent in parents.items()], "tree string, node long, parent long, weight long"
     )
 
     paths = {}

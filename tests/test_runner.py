@@ -3,12 +3,14 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from queue import Queue
 
 import pytest
 
 from tests.support import START, at, column, rows_of
 from tickwarden.plans.ingest.trading import stream_trades
+from tickwarden.plans.market.book_tables import stream_current_book
 from tickwarden.sources import broker
 from tickwarden.sources.feeds import RAW_MESSAGES, TRADES, Source
 from tickwarden.streaming.runner import Pace, run_stream
@@ -83,6 +85,13 @@ def test_a_source_without_files_gives_empty_tables_that_fill_later(spark, tmp_pa
     assert column(stream_trades(spark, source, *places), "event_id") == [7]
 
 
+def test_book_levels_in_json_are_pairs(spark, tmp_path, places):
+    update = {"update_id": 1, "event_time": START.isoformat(), "symbol": "A", "update_type": "snapshot"}
+    (tmp_path / "book.json").write_text(json.dumps({**update, "bids": [[9.5, 2], [9]], "asks": [[10, 1]]}))
+    book = stream_current_book(spark, Source(str(tmp_path / "book.json"), "json"), *places)
+    assert rows_of(book, "side", "price", "qty") == [("ask", 10.0, 1.0), ("bid", 9.5, 2.0)]
+
+
 def test_a_lost_checkpoint_doubles_nothing(spark, landing, places):
     target, checkpoint = places
     stream_trades(spark, landing.add(TRADES, [TRADE]), target, checkpoint)
@@ -90,7 +99,7 @@ def test_a_lost_checkpoint_doubles_nothing(spark, landing, places):
 
 
 def test_broker_records_get_one_id_per_position(spark):
-    positions = [(topic, partition, offset) for topic in broker.TOPICS for partition in (0, 11) for offset in (0, 2**40)]
+    positions = list(product(broker.TOPICS, (0, 11), (0, 2**40)))
     records = spark.createDataFrame([("é".encode(), *position, START) for position in positions * 2], RECORD_SCHEMA)
     messages = broker.as_messages(records)
     assert messages.dtypes == spark.createDataFrame([], RAW_MESSAGES.schema).dtypes

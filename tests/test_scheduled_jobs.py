@@ -75,7 +75,8 @@ def test_an_invalid_search_rule_stops_all_of_them(spark, awkward_dir, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("build", "definition"), [(build_daily_profiles, "daily_user_risk_profile"), (build_feature_store, "user_feature_store")]
+    ("build", "definition"),
+    [(build_daily_profiles, "daily_user_risk_profile"), (build_feature_store, "user_feature_store")],
 )
 def test_rebuilding_a_day_leaves_the_others_untouched(spark, awkward_dir, tmp_path, build, definition):
     before = set(build(spark, awkward_dir, tmp_path).inputFiles())

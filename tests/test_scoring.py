@@ -18,7 +18,8 @@ from tickwarden.sources.feeds import SOCIAL_POSTS
 
 
 def test_lexicon():
-    assert lexicon_scorer(["", "flat", "RALLY!", "not good", "crash, scam and fraud", "good bad"]) == [0, 0, 0.5, -0.5, -0.75, 0]
+    scores = {"": 0, "flat": 0, "RALLY!": 0.5, "not good": -0.5, "crash, scam and fraud": -0.75, "good bad": 0}
+    assert lexicon_scorer(list(scores)) == list(scores.values())
 
 
 def test_scores_follow_those_of_the_outside_model(spark):
@@ -37,7 +38,8 @@ def test_a_scorer_gets_bounded_batches_of_redacted_text(either_spark, landing):
         return [len(texts) / 1000 if text == "ask <email>" else -1 for text in texts]
 
     rows = [{}] * 1100 + [{"token_symbol": "BBB"}, {"event_time": at(60)}]
-    posts = SOCIAL_POSTS.load(either_spark, landing.add(SOCIAL_POSTS, rows, text="ask  a@b.example", token_symbol="AAA"))
+    source = landing.add(SOCIAL_POSTS, rows, text="ask  a@b.example", token_symbol="AAA")
+    posts = SOCIAL_POSTS.load(either_spark, source)
     scores = column(score_posts(posts, tell_batch_size), "sentiment_score", "post_id")
     assert scores == [0.5] * 1000 + [0.1] * 100 + [0.001] * 2
 
@@ -69,7 +71,8 @@ def test_requests_are_spaced_and_retried(spark, landing, tmp_path):
             raise TimeoutError
         return [Annotation(0.0, int(time.monotonic() * 1000), [])]
 
-    posts = SOCIAL_POSTS.load(spark, landing.add(SOCIAL_POSTS, [{"event_time": at(minutes=n)} for n in range(4)], text="x"))
+    source = landing.add(SOCIAL_POSTS, [{"event_time": at(minutes=n)} for n in range(4)], text="x")
+    posts = SOCIAL_POSTS.load(spark, source)
     limits = Limits(requests_per_minute=600, connections=1, retry_seconds=0)
     times = column(annotate_posts(posts, tmp_path / "t", tell_time, limits), "tokens_count")
     assert len(times) == 4 and np.diff(times).min() >= 95

@@ -44,7 +44,9 @@ def test_property_search(spark, landing, search, found):
     assert column(LOG_RECORDS.load(spark, source).where(matches_properties(search)), "time_unix_nano") == found
 
 
-@pytest.mark.parametrize("search", ["", "level", "level:", ":err", "a:b OR", "AND a:b", "(a:b", "a:b)", 'a:"b', "-", "()"])
+@pytest.mark.parametrize(
+    "search", ["", "level", "level:", ":err", "a:b OR", "AND a:b", "(a:b", "a:b)", 'a:"b', "-", "()"]
+)
 def test_malformed_searches_are_refused(spark, search):
     with pytest.raises(SearchError):
         matches_properties(search)

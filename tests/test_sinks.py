@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import at, column, rows_of
 from tickwarden.sinks.layout import by_day, by_month
 from tickwarden.sinks.merge import insert_new, upsert
-from tickwarden.sinks.outbox import publish
+from tickwarden.sinks.outbox import outbox_records, publish
 from tickwarden.sinks.table import Batch, Table
 
 LAYOUT = by_day("time", "id")
@@ -113,3 +113,13 @@ def test_a_parcel_is_published_once(rows, tmp_path: Path):
     publish(rows((2, 0, None)), tmp_path, "first")
     lines = [json.loads(line) for path in tmp_path.glob("*/*.json") for line in path.read_text().splitlines()]
     assert lines == [{"id": 1, "time": "2026-03-01T00:00:00.000000Z", "note": None}]
+
+
+def test_an_outbox_streams_as_keyed_records_without_its_drafts(spark, rows, tmp_path, places):
+    target, checkpoint = places
+    publish(rows((1, 0, "sent")), tmp_path / "outbox", "first")
+    rows((2, 0, "unfinished")).write.json(str(tmp_path / "outbox" / "_draft"))
+    writer = outbox_records(spark, tmp_path / "outbox", ["note", "id"]).writeStream.trigger(availableNow=True)
+    writer.start(target, "parquet", checkpointLocation=checkpoint).awaitTermination()
+    ((key, value),) = spark.read.parquet(target).collect()
+    assert key == '["sent","1"]' and json.loads(value)["id"] == 1

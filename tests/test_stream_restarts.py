@@ -2,15 +2,17 @@
 
 import json
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Landing, assert_same_rows, defined_result
+from tests.support import Landing, assert_same_rows, at, column, defined_result
 from tickwarden.catalog import QUERIES, STREAMS
+from tickwarden.plans.alerts.live import ORDER_BURSTS, stream_bursts
 from tickwarden.plans.definitions import sql_definitions
-from tickwarden.sources.feeds import FEEDS
+from tickwarden.sources.feeds import FEEDS, USER_ORDERS
 
 # For each query: the stream behind it, the feeds that it streams, and the feeds that it only looks up.
 CASES = {
@@ -107,5 +109,20 @@ class TestRestart:
             assert sorted(sent) == sorted(row["alert_id"] for row in expected.to_pylist() if row["queued"])
 
 
-def test_every_stream_has_a_case():
-    assert {job for job, _, _ in CASES.values()} == set(STREAMS)
+def test_the_fast_path_keeps_counts_across_a_restart_and_closes_old_windows(spark, landing, places):
+    rule = replace(ORDER_BURSTS, max_events=2)
+
+    def run(*rows):
+        source = landing.add(USER_ORDERS, rows, user_id=7, status="NEW")
+        return column(stream_bursts(spark, source, *places, rule=rule), "events")
+
+    assert run({"event_id": 101}, {"event_id": 102}, {"event_id": 102}) == []
+    assert run({"event_id": 101}, {"event_id": 103}) == [3]
+    assert run({"event_id": 104}, {"event_time": at(hours=1)}) == [4]
+    assert run({"event_id": 105}) == [4]
+    (parcel,) = Path(places[0]).glob("outbox/*/*.json")
+    assert json.loads(parcel.read_text())["events"] == 3
+
+
+def test_every_other_stream_has_a_case():
+    assert {job for job, _, _ in CASES.values()} == STREAMS.keys() - {"stream_bursts"}

@@ -7,8 +7,14 @@ from tickwarden.plans.alerts.delivery import (
     stream_alert_compaction,
     stream_alert_delivery,
 )
-from tickwarden.plans.alerts.incidents import escalate_alert_incidents, stream_alert_suppression, suppress_alerts
+from tickwarden.plans.alerts.incidents import (
+    alert_rule_performance,
+    escalate_alert_incidents,
+    stream_alert_suppression,
+    suppress_alerts,
+)
 from tickwarden.plans.alerts.liquidity import liquidity_drop_alerts
+from tickwarden.plans.alerts.live import live_order_bursts, stream_bursts
 from tickwarden.plans.alerts.operations import saved_search_alerts, system_warnings
 from tickwarden.plans.alerts.order_flow import (
     aggressive_cancels,
@@ -42,6 +48,7 @@ from tickwarden.plans.ingest.trading import ingest_trades, ingest_user_orders, s
 from tickwarden.plans.market.book_analysis import (
     book_changes_beyond_threshold,
     book_top_levels,
+    crossed_book_periods,
     sample_book_snapshots,
     trade_price_vs_book,
 )
@@ -70,8 +77,10 @@ from tickwarden.plans.risk.orders import (
     stream_order_state,
     upsert_order_state,
 )
+from tickwarden.plans.risk.positions import daily_user_positions
 from tickwarden.plans.risk.profiles import daily_user_risk_profile, user_feature_store
 from tickwarden.plans.risk.scores import token_risk_scores, user_risk_scores
+from tickwarden.plans.risk.spoofing import spoofed_orders
 from tickwarden.plans.risk.wash_trading import self_matched_trades, wash_trade_round_trips, wash_trading_rings
 from tickwarden.plans.social.buzz import (
     buzz_volume,
@@ -87,6 +96,7 @@ from tickwarden.plans.social.labels import harmonize_sentiment_labels
 from tickwarden.plans.social.redaction import redact_social_posts
 from tickwarden.plans.social.scoring import score_social_posts, stream_post_scoring
 from tickwarden.plans.social.selection import batch_posts_for_scoring, prioritize_posts, sample_posts
+from tickwarden.plans.telemetry.charts import chart_route_latency, chart_top_groups
 from tickwarden.plans.telemetry.latency import (
     approx_latency_quantiles,
     db_query_patterns,
@@ -97,8 +107,8 @@ from tickwarden.plans.telemetry.latency import (
 from tickwarden.plans.telemetry.log_exports import extract_log_attributes, unpack_log_exports
 from tickwarden.plans.telemetry.logs import (
     approx_frequent_attribute_values,
-    chart_top_groups,
     live_tail_logs,
+    log_patterns,
     stream_log_tail,
 )
 from tickwarden.plans.telemetry.metrics import counter_rates, gauge_last_values, histogram_quantiles, stream_gauges
@@ -106,12 +116,14 @@ from tickwarden.plans.telemetry.search import search_logs_by_property, search_te
 from tickwarden.plans.telemetry.severity import infer_log_severity
 from tickwarden.plans.telemetry.traces import (
     correlate_logs_with_spans,
+    operation_self_time,
     service_dependencies,
     slow_spans_host_load,
     span_tree,
 )
 from tickwarden.plans.upkeep.backfill import backfill_trades
 from tickwarden.plans.upkeep.exports import export_logs_csv, export_trades_json_lines
+from tickwarden.plans.upkeep.rejects import rejected_message_report
 from tickwarden.plans.upkeep.retention import apply_retention
 from tickwarden.plans.upkeep.topics import (
     ingest_health,
@@ -133,7 +145,9 @@ QUERIES = _by_name(
     compact_alerts,
     suppress_alerts,
     escalate_alert_incidents,
+    alert_rule_performance,
     liquidity_drop_alerts,
+    live_order_bursts,
     system_warnings,
     saved_search_alerts,
     order_velocity_alerts,
@@ -160,6 +174,7 @@ QUERIES = _by_name(
     book_changes_beyond_threshold,
     sample_book_snapshots,
     trade_price_vs_book,
+    crossed_book_periods,
     compress_order_book,
     book_deltas_100ms,
     rebuild_order_book,
@@ -176,10 +191,12 @@ QUERIES = _by_name(
     upsert_order_state,
     reconcile_order_fills,
     open_leverage_exposure,
+    daily_user_positions,
     daily_user_risk_profile,
     user_feature_store,
     user_risk_scores,
     token_risk_scores,
+    spoofed_orders,
     self_matched_trades,
     wash_trade_round_trips,
     wash_trading_rings,
@@ -197,6 +214,8 @@ QUERIES = _by_name(
     batch_posts_for_scoring,
     prioritize_posts,
     sample_posts,
+    chart_top_groups,
+    chart_route_latency,
     list_slowest_spans,
     service_performance,
     approx_latency_quantiles,
@@ -205,7 +224,7 @@ QUERIES = _by_name(
     unpack_log_exports,
     extract_log_attributes,
     live_tail_logs,
-    chart_top_groups,
+    log_patterns,
     approx_frequent_attribute_values,
     gauge_last_values,
     counter_rates,
@@ -215,11 +234,13 @@ QUERIES = _by_name(
     infer_log_severity,
     span_tree,
     service_dependencies,
+    operation_self_time,
     correlate_logs_with_spans,
     slow_spans_host_load,
     backfill_trades,
     export_logs_csv,
     export_trades_json_lines,
+    rejected_message_report,
     apply_retention,
     ingest_health,
     peek_topics,
@@ -232,6 +253,7 @@ STREAMS = _by_name(
     stream_alert_delivery,
     stream_alert_compaction,
     stream_alert_suppression,
+    stream_bursts,
     stream_order_velocity,
     stream_aggressive_cancels,
     stream_excessive_executions,

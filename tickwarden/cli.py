@@ -35,8 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inputs", nargs="+", help="the job's source, then any further Parquet inputs it takes")
     stream.add_argument("--target", required=True, help="folder for the job's tables")
     stream.add_argument("--checkpoint", required=True, help="folder for the job's read positions")
-    stream.add_argument("--format", choices=["parquet", "json", "kafka"], default="parquet", help="of the source")
-    stream.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="of the source")
+    source = stream.add_argument_group("how the source is read")
+    source.add_argument("--format", choices=["parquet", "json", "kafka"], default="parquet")
+    source.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
     stream.add_argument("--follow", action="store_true", help="run until interrupted, not just until caught up")
     stream.add_argument("--flush-rows", type=int, default=Pace.flush_rows)
     stream.add_argument("--flush-seconds", type=float, default=Pace.flush_seconds)

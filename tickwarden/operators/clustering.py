@@ -43,7 +43,9 @@ def sample_centres(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     return centres
 
 
-def kmeans(items: DataFrame, count: int, max_moved_share: float = 0.005, max_passes: int = 50) -> tuple[DataFrame, np.ndarray]:
+def kmeans(
+    items: DataFrame, count: int, max_moved_share: float = 0.005, max_passes: int = 50
+) -> tuple[DataFrame, np.ndarray]:
     """Divide `items` (`id`, `vector`) into `count` non-empty clusters, or one per distinct vector if fewer.
 
     Returns the items with their `cluster`, numbered from 0 by smallest id, and the clusters' means.

@@ -48,7 +48,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min(links.parent).alias("lowest"))
+    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest")).withColumnRenamed("node", "parent")
     return lookup(links, lowest, ["parent"]).selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that tolerate hot keys."""
+"""Joins that tolerate hot keys."""
 
 from collections.abc import Sequence
 
@@ -25,3 +25,15 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     """
     joined = rows.join(renamed_keys(entries, keys), same_keys(keys), how)
     return joined.drop(*(f"_right_{key}" for key in keys))
+
+
+def salted_join(rows: DataFrame, few: DataFrame, keys: Sequence[str], salts: int = 32) -> DataFrame:
+    """An inner join in which each key's matches are spread over up to `salts` tasks, by copying `few`.
+
+    It is for keys that can have many rows on both sides. Adaptive execution sees only the size of a
+    join's input, and would leave a modest input with a huge output in one task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.selectExpr("*", f"pmod(hash(*), {salts}) AS _salt").repartition(tasks, *keys, "_salt")
+    copied = few.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt").repartition(tasks, *keys, "_salt")
+    return spread.join(copied, [*keys, "_salt"]).drop("_salt")

@@ -105,14 +105,12 @@ class Ordered:
             return replace(self, sliced=local)
 
         carried = {name: f"_carried_{name}" for name in aggregates}
-        totals = self.border_rows().groupBy(*self.part).agg(
-            *(item.aggregate(item.value).alias(name) for name, item in aggregates.items())
-        )
+        own_totals = [item.aggregate(item.value).alias(name) for name, item in aggregates.items()]
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carries = totals.select(
-            *self.part,
-            *(item.aggregate(F.col(name)).over(earlier).alias(carried[name]) for name, item in aggregates.items()),
-        )
+        earlier_totals = [
+            item.aggregate(F.col(name)).over(earlier).alias(carried[name]) for name, item in aggregates.items()
+        ]
+        carries = self.border_rows().groupBy(*self.part).agg(*own_totals).select(*self.part, *earlier_totals)
         merged = lookup(local, F.broadcast(carries), self.part).withColumns(
             {name: item.merge(F.col(carried[name]), F.col(name)) for name, item in aggregates.items()}
         )

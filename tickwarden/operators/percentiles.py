@@ -18,9 +18,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares:
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, F.expr(value).alias("_value")).count()
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("_size"))
     ranked = Ordered.of(counts, keys, ["_value"]).running(_through=total("count")).rows
-    return lookup(ranked, sizes, keys).groupBy(*keys).agg(
-        *(_interpolated(share).alias(name) for name, share in shares.items())
-    )
+    percentiles = [_interpolated(share).alias(name) for name, share in shares.items()]
+    return lookup(ranked, sizes, keys).groupBy(*keys).agg(*percentiles)
 
 
 def _interpolated(share: float) -> Column:

@@ -1,4 +1,7 @@
-"""Projections of expensive expressions."""
+"""Reshaping that needs no shuffle."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +15,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     computed = rows.withColumn("_once", F.struct(*(value.alias(name) for name, value in columns.items())))
     return computed.selectExpr("* EXCEPT (_once)", "inline(array(_once))")
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name, with nulls for the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

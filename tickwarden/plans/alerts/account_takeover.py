@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.times import DAY, HOUR, interval, seconds_between, window_start
 from tickwarden.functions.values import sql_columns
-from tickwarden.operators.joins import lookup
+from tickwarden.operators.joins import lookup, salted_join
 from tickwarden.operators.selection import top
 from tickwarden.plans.risk.activity import LARGE_WITHDRAWAL_USD, large_withdrawals, logins
 from tickwarden.sources.feeds import FRONTEND_ACTIONS, FUND_TRANSFERS, Source
@@ -36,23 +36,19 @@ class TakeoverRule:
 
     def alerts(self, events: DataFrame) -> DataFrame:
         """One row per new login and large withdrawal that follows it, among distinct `events`."""
-        new_logins = self._new_logins(events.where("client_ip IS NOT NULL")).select(
-            F.col("event_id").alias("login_event_id"),
-            *ADDRESS,
-            F.col("event_time").alias("login_time"),
-            F.explode(
-                F.array(*(window_start(f"event_time + {n} * {interval(self.within)}", self.within) for n in (0, 1)))
-            ).alias("window_start"),
+        next_window = window_start(f"login_time + {interval(self.within)}", self.within)
+        new_logins = (
+            self._new_logins(events.where("client_ip IS NOT NULL"))
+            .selectExpr("event_id AS login_event_id", *ADDRESS, "event_time AS login_time")
+            .withColumn("window", F.explode(F.array(window_start("login_time", self.within), next_window)))
         )
-        large = events.where("transfer_id IS NOT NULL").select(
-            "transfer_id",
-            "user_id",
-            F.col("event_time").alias("withdrawal_time"),
-            "usd_value",
-            window_start("event_time", self.within),
+        large = (
+            events.where("transfer_id IS NOT NULL")
+            .selectExpr("transfer_id", "user_id", "event_time AS withdrawal_time", "usd_value")
+            .withColumn("window", window_start("withdrawal_time", self.within))
         )
         return (
-            new_logins.join(large, ["user_id", "window_start"])
+            salted_join(new_logins, large, ["user_id", "window"])
             .where(f"withdrawal_time >= login_time AND withdrawal_time < login_time + {interval(self.within)}")
             .select("login_event_id", "transfer_id", *ADDRESS, "login_time", "withdrawal_time", "usd_value")
             .withColumn("gap_seconds", seconds_between("login_time", "withdrawal_time"))
@@ -96,7 +92,9 @@ def stream_takeover_alerts(
     rule: TakeoverRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Keep the rule's alerts current under `target`. A late login can add or withdraw an alert."""
-    view = KeyedView(identity=["event_id", "transfer_id"], summarize=rule.alerts, keys=["user_id"], result_time="login_time")
+    view = KeyedView(
+        identity=["event_id", "transfer_id"], summarize=rule.alerts, keys=["user_id"], result_time="login_time"
+    )
     events = rule.events(FRONTEND_ACTIONS.stream(spark, actions), FUND_TRANSFERS.stream(spark, transfers))
     return view.run(events, target, checkpoint, pace)
 

@@ -7,7 +7,8 @@ WITH linked AS (
     WINDOW by_time AS (PARTITION BY rule_name, entity ORDER BY emitted_at, alert_id)
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (joins IS NOT TRUE) OVER (PARTITION BY rule_name, entity ORDER BY emitted_at, alert_id) AS run
+           count(*) FILTER (joins IS NOT TRUE) OVER (PARTITION BY rule_name, entity ORDER BY emitted_at, alert_id)
+               AS run
     FROM linked
     WHERE alert_state = 'firing'
 )

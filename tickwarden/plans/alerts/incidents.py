@@ -5,15 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import MINUTE, interval
+from tickwarden.functions.times import MINUTE, interval, seconds_between
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.forests import climb
 from tickwarden.operators.ordered import Ordered, greatest, total
+from tickwarden.operators.percentiles import exact_percentiles
+from tickwarden.operators.projection import stack
 from tickwarden.operators.temporal import asof_join
 from tickwarden.plans.alerts.delivery import ALERT_ORDER, SUBJECT
 from tickwarden.sources.feeds import ALERT_EVENTS, Source
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 from tickwarden.streaming.views import ReplayedView
+from tickwarden.workspace import materialize
 
 DEFAULT_COOLDOWN = 10 * MINUTE
 
@@ -28,12 +31,16 @@ def notifications(firing: DataFrame, cooldown: timedelta = DEFAULT_COOLDOWN) ->
     if cooldown <= timedelta(0):
         raise ValueError("the cooldown must be longer than nothing")
     pause = interval(cooldown)
-    instants = firing.groupBy(*SUBJECT, "emitted_at").agg(*sql_columns("min(alert_id) AS alert_id", "count(*) AS alerts"))
+    instants = firing.groupBy(*SUBJECT, "emitted_at").agg(
+        *sql_columns("min(alert_id) AS alert_id", "count(*) AS alerts")
+    )
     # A made-up instant without alerts, one cooldown ahead of the first, marks where the path starts.
     origins = firing.groupBy(*SUBJECT).agg(F.expr(f"min(emitted_at) - {pause} AS emitted_at"))
-    timeline = Ordered.of(instants.unionByName(origins, allowMissingColumns=True), SUBJECT, [F.desc("emitted_at")])
+    timeline = Ordered.of(stack([instants, origins]), SUBJECT, [F.desc("emitted_at")])
     counted = timeline.running(from_here=total("alerts")).rows
-    linked = asof_join(counted, counted, SUBJECT, at=f"emitted_at + {pause}", order=["emitted_at"], name="next", forward=True)
+    linked = asof_join(
+        counted, counted, SUBJECT, at=f"emitted_at + {pause}", order=["emitted_at"], name="next", forward=True
+    )
     nodes = linked.selectExpr(
         *SUBJECT,
         "emitted_at AS node",
@@ -99,6 +106,21 @@ def incidents(alerts: DataFrame, max_gap: timedelta = 30 * MINUTE, patience: tim
     )
 
 
+def rule_performance(incident_rows: DataFrame) -> DataFrame:
+    """Per rule: how noisy its `incidents` are, how many escalate, and how soon they are resolved."""
+    totals = incident_rows.groupBy("rule_name").agg(
+        *sql_columns(
+            "count(*) AS incidents",
+            "avg(alerts) AS alerts_per_incident",
+            "count(escalated_at) / count(*) AS escalated_share",
+            "count(resolved_at) / count(*) AS resolved_share",
+        )
+    )
+    waits = incident_rows.withColumn("seconds", seconds_between("opened_at", "resolved_at"))
+    shares = {"p50_resolve_seconds": 0.5, "p95_resolve_seconds": 0.95}
+    return totals.join(exact_percentiles(waits, ["rule_name"], "seconds", shares), "rule_name", "left")
+
+
 def suppress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts sent under a ten-minute cooldown, each with the number it silenced."""
     return run_once(stream_alert_suppression, spark, ALERT_EVENTS.location(data_dir))
@@ -107,3 +129,8 @@ def suppress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def escalate_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts grouped into incidents, with when each was resolved and escalated."""
     return incidents(ALERT_EVENTS.read(spark, data_dir))
+
+
+def alert_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noise and time to resolution per alert rule, to see which rules need tuning."""
+    return rule_performance(materialize(escalate_alert_incidents(spark, data_dir)))

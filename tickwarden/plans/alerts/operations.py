@@ -5,7 +5,6 @@ import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.times import HOUR, MINUTE, interval, window_start
 from tickwarden.functions.values import or_empty, sql_columns
+from tickwarden.operators.projection import stack
 from tickwarden.plans.alerts.recording import record_alerts
 from tickwarden.plans.telemetry.severity import IS_ERROR, IS_FATAL
-from tickwarden.plans.telemetry.spans import HAS_FAILED, IS_TIMED, LATENCY_MS, distinct_spans
+from tickwarden.plans.telemetry.spans import HAS_FAILED, LATENCY_MS, distinct_spans
 from tickwarden.sources.feeds import LOG_RECORDS, TRACE_SPANS
 from tickwarden.workspace import new_folder
 
@@ -25,7 +25,11 @@ COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": oper
 
 
 def service_warnings(
-    spans: DataFrame, logs: DataFrame, min_spans: int = 20, max_failed_share: float = 0.05, width: timedelta = 5 * MINUTE
+    spans: DataFrame,
+    logs: DataFrame,
+    min_spans: int = 20,
+    max_failed_share: float = 0.05,
+    width: timedelta = 5 * MINUTE,
 ) -> DataFrame:
     """The windows in which a service fails too many of its spans or logs something fatal; both is critical."""
     calls = (
@@ -89,14 +93,17 @@ class SearchRule:
         )
 
     def _with_silent_windows(self, observed: DataFrame) -> DataFrame:
-        windows = F.expr(f"sequence(min(window_start), max(window_start), {interval(self.window)}) AS windows")
-        grid = observed.groupBy("service_name").agg(windows).selectExpr("service_name", "explode(windows) AS window_start")
+        grid = (
+            observed.groupBy("service_name")
+            .agg(*sql_columns("min(window_start) AS first", "max(window_start) AS last"))
+            .selectExpr("service_name", f"explode(sequence(first, last, {interval(self.window)})) AS window_start")
+        )
         return grid.join(observed, SERVICE_WINDOW, "left").fillna(0.0, ["observed"])
 
 
 SEARCH_RULES = (
     SearchRule("error_burst", "logs", IS_ERROR, "count(*)", 5 * MINUTE, ">=", 3),
-    SearchRule("slow_calls", "spans", f"span_kind = 'Server' AND {IS_TIMED}", f"avg({LATENCY_MS})", 5 * MINUTE, ">", 50),
+    SearchRule("slow_calls", "spans", "span_kind = 'Server'", f"avg({LATENCY_MS})", 5 * MINUTE, ">", 50),
     SearchRule("silent_service", "logs", "true", "count(*)", HOUR, "<", 1, watch_silence=True),
 )
 
@@ -110,8 +117,7 @@ def run_search_rules(
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and each its own name")
-    planned = [rule.alerts(sources[rule.source]) for rule in rules]
-    alerts = reduce(lambda upper, lower: upper.unionByName(lower), planned)
+    alerts = stack(rule.alerts(sources[rule.source]) for rule in rules)
     return record_alerts(alerts, ["rule_name", *SERVICE_WINDOW], target)
 
 

@@ -40,7 +40,9 @@ def order_velocity_view(max_orders: int = 10, width: timedelta = MINUTE) -> Wind
     )
 
 
-def aggressive_cancels_view(min_cancels: int = 5, min_ratio: float = 0.75, width: timedelta = 5 * MINUTE) -> WindowedView:
+def aggressive_cancels_view(
+    min_cancels: int = 5, min_ratio: float = 0.75, width: timedelta = 5 * MINUTE
+) -> WindowedView:
     """The windows in which a user cancels many futures orders, and nearly as many as they create."""
 
     def order_actions(messages: DataFrame) -> DataFrame:
@@ -124,7 +126,8 @@ def stream_excessive_executions(
     stored = excessive_executions_view(**limits).open(spark, target)
 
     def flush(trades: DataFrame, batch: Batch) -> None:
-        traded = lookup(USER_ORDERS.load(spark, orders), trades.select("order_id").distinct(), ["order_id"], "left_semi")
+        order_ids = trades.select("order_id").distinct()
+        traded = lookup(USER_ORDERS.load(spark, orders), order_ids, ["order_id"], "left_semi")
         stored.absorb(stored.view.select(user_fills(trades, traded)), batch)
 
     run_stream(TRADES.stream(spark, source), flush, checkpoint, pace)

@@ -1,8 +1,8 @@
-"""Stores the findings of a scheduled rule, and announces each alert once."""
+"""Stores the findings of a rule, and announces each alert once."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.sinks.layout import by_month
@@ -11,25 +11,45 @@ from tickwarden.sinks.outbox import publish
 from tickwarden.sinks.table import Table
 
 
-def record_alerts(alerts: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    """Upsert alerts into `target/alerts`, put those not seen before in `target/outbox`, and return the table.
+class AlertRecorder:
+    """Keeps one row per alert in `target/alerts`, and puts each in `target/outbox` when it first appears.
 
-    `keys` must include `window_start`. Each alert is stored with the run that first found it, and the
-    outbox has one parcel per run. A run that stopped between the two steps is completed by the next.
+    `keys` must include `window_start`. An alert is stored with the run that first found it, and the outbox
+    has one parcel per run. A run that stopped between the two steps is completed by the next.
     """
-    table = Table(alerts.sparkSession, f"{target}/alerts", by_month("window_start", *keys))
-
-    def newest_figures(versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*alerts.columns), "first_run").alias("alert")
-        return versions.groupBy(*keys).agg(newest, F.min("first_run").alias("first_run")).select("alert.*", "first_run")
-
-    def announce(run: int) -> None:
-        publish(table.read().where(F.col("first_run") == run).drop("first_run"), f"{target}/outbox", f"run-{run:010d}")
-
-    last_run = table.read().agg(F.max("first_run")).first()[0] if table.exists else None
-    if last_run:
-        announce(last_run)
-    run = table.version + 1
-    upsert(table, alerts.withColumn("first_run", F.lit(run)), keys, newest_figures)
-    announce(run)
-    return table.read().drop("first_run")
+
+    def __init__(self, spark: SparkSession, target: str, keys: Sequence[str]):
+        self._table = Table(spark, f"{target}/alerts", by_month("window_start", *keys))
+        self._outbox = f"{target}/outbox"
+        self._keys = keys
+
+    @property
+    def has_run(self) -> bool:
+        return self._table.exists
+
+    def alerts(self) -> DataFrame:
+        return self._table.read().drop("first_run")
+
+    def record(self, alerts: DataFrame) -> None:
+        """Add new alerts, and update the figures of those already stored."""
+        if self.has_run and (last_run := self._table.read().agg(F.max("first_run")).first()[0]):
+            self._announce(last_run)
+        run = self._table.version + 1
+        upsert(self._table, alerts.withColumn("first_run", F.lit(run)), self._keys, self._newest_figures)
+        self._announce(run)
+
+    def _newest_figures(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.drop("first_run").columns), "first_run")
+        merged = versions.groupBy(*self._keys).agg(newest.alias("alert"), F.min("first_run").alias("first_run"))
+        return merged.select("alert.*", "first_run")
+
+    def _announce(self, run: int) -> None:
+        found = self._table.read().where(F.col("first_run") == run)
+        publish(found.drop("first_run"), self._outbox, f"run-{run:010d}")
+
+
+def record_alerts(alerts: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+    """Record the alerts of one scheduled run with an `AlertRecorder`, and return all stored alerts."""
+    recorder = AlertRecorder(alerts.sparkSession, target, keys)
+    recorder.record(alerts)
+    return recorder.alerts()

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.functions.times import MINUTE, window_start
 from tickwarden.functions.values import sql_columns
+from tickwarden.operators.projection import stack
 from tickwarden.plans.alerts.account_takeover import TakeoverRule, takeover_alerts
 from tickwarden.plans.alerts.liquidity import liquidity_drops
 from tickwarden.plans.alerts.order_flow import order_velocity_view
@@ -122,7 +122,7 @@ def run_risk_rules(
         )
 
     alerts = (
-        reduce(lambda upper, lower: upper.union(lower), map(findings, rules))
+        stack(map(findings, rules))
         .groupBy("rule_name", "entity_type", "entity_id", window_start("found_at", MINUTE))
         .agg(*sql_columns("count(*) AS findings", "max(value) AS observed"))
     )

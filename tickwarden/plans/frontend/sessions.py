@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.functions.times import MINUTE, interval, seconds_between, window_start
+from tickwarden.functions.times import MINUTE, interval, window_start
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.ordered import Ordered, greatest
@@ -24,43 +24,50 @@ def _session_events(actions: DataFrame) -> DataFrame:
 
 
 def session_summaries(actions: DataFrame) -> DataFrame:
-    """Each session's user, length and activity, and its `funnel_step` toward an order.
-
-    The steps are login, page view, order form and submit, in that order. They are matched from both
-    ends with two aggregations, so a robot's endless session is never gathered in one place: the first
-    view after the first login has to precede the last form before the last submit.
-    """
+    """Each session's user, length and activity, and its `funnel_step` toward an order, from 0 to 4."""
     events = _session_events(actions)
-    summaries = events.distinct().groupBy("session_id").agg(
-        *sql_columns(FIRST_USER, "min(event_time) AS started_at", "max(event_time) AS ended_at"),
-        seconds_between("min(event_time)", "max(event_time)").alias("duration_seconds"),
+    sessions = events.distinct().groupBy("session_id")
+    summaries = sessions.agg(
         *sql_columns(
+            FIRST_USER,
+            "min(event_time) AS started_at",
+            "max(event_time) AS ended_at",
+            "(unix_micros(max(event_time)) - unix_micros(min(event_time))) / 1e6 AS duration_seconds",
             "count(*) AS event_count",
             "count_if(event_type = 'error') AS errors",
             f"min_by(event_type, {POSITION}) AS first_event",
             f"max_by(event_type, {POSITION}) AS last_event",
             "bool_or(event_type = 'login') AS logged_in",
-        ),
+        )
     )
-    ends = events.where("event_type IN ('login', 'order_submit')").groupBy("session_id").agg(
+    return summaries.join(_funnel_marks(events), "session_id", "left").selectExpr(
+        *summaries.drop("logged_in").columns,
+        """CASE WHEN submitted_form > first_view THEN 4 WHEN last_form > first_view THEN 3
+                WHEN first_view IS NOT NULL THEN 2 WHEN logged_in THEN 1 ELSE 0 END AS funnel_step""",
+    )
+
+
+def _funnel_marks(events: DataFrame) -> DataFrame:
+    """The positions that decide how far a session got through login, page view, order form and submit.
+
+    The steps are matched from both ends: the first view after the first login has to precede the last
+    form before the last submit. That takes two aggregations, and never gathers a robot's endless session.
+    """
+    outer_steps = events.where("event_type IN ('login', 'order_submit')")
+    ends = outer_steps.groupBy("session_id").agg(
         *sql_columns(
             f"min({POSITION}) FILTER (WHERE event_type = 'login') AS login",
             f"max({POSITION}) FILTER (WHERE event_type = 'order_submit') AS submit",
         )
     )
-    between = lookup(events.where("event_type IN ('page_view', 'order_form')"), ends, ["session_id"], "inner")
-    middles = between.groupBy("session_id").agg(
+    inner_steps = lookup(events.where("event_type IN ('page_view', 'order_form')"), ends, ["session_id"], "inner")
+    return inner_steps.groupBy("session_id").agg(
         *sql_columns(
             f"min({POSITION}) FILTER (WHERE event_type = 'page_view' AND {POSITION} > login) AS first_view",
             f"max({POSITION}) FILTER (WHERE event_type = 'order_form') AS last_form",
             f"max({POSITION}) FILTER (WHERE event_type = 'order_form' AND {POSITION} < submit) AS submitted_form",
         )
     )
-    return summaries.join(middles, "session_id", "left").selectExpr(
-        *summaries.drop("logged_in").columns,
-        """CASE WHEN submitted_form > first_view THEN 4 WHEN last_form > first_view THEN 3
-                WHEN first_view IS NOT NULL THEN 2 WHEN logged_in THEN 1 ELSE 0 END AS funnel_step""",
-    )
 
 
 def gap_sessions_view(gap: timedelta = DEFAULT_GAP) -> ReplayedView:
@@ -83,7 +90,9 @@ def gap_sessions_view(gap: timedelta = DEFAULT_GAP) -> ReplayedView:
         )
         return assigned.rows.groupBy("user_id", "started_at").agg(
             *sql_columns(
-                "max(last_time) AS ended_at", "sum(events) AS event_count", "count(DISTINCT session_id) AS browser_sessions"
+                "max(last_time) AS ended_at",
+                "sum(events) AS event_count",
+                "count(DISTINCT session_id) AS browser_sessions",
             )
         )
 
@@ -112,19 +121,21 @@ def stream_gap_sessions(
 
 def backend_work(actions: DataFrame, spans: DataFrame, logs: DataFrame) -> DataFrame:
     """The traces, spans and errors behind each session. Every source is aggregated before it is joined."""
-    traces = distinct_spans(spans, "status_code").groupBy("trace_id").agg(
-        *sql_columns("count(*) AS spans", f"bool_or({HAS_FAILED}) AS failed")
-    )
+    outcomes = distinct_spans(spans, "status_code")
+    traces = outcomes.groupBy("trace_id").agg(*sql_columns("count(*) AS spans", f"bool_or({HAS_FAILED}) AS failed"))
     errors = logs.where(f"{IS_ERROR} AND trace_id IS NOT NULL").groupBy("trace_id").count()
-    caused = spans.selectExpr("span_attributes['session.id'] AS session_id", "trace_id").where("session_id != ''")
-    backend = lookup(caused.distinct(), traces.join(errors, "trace_id", "left"), ["trace_id"]).groupBy("session_id").agg(
+    links = spans.selectExpr("span_attributes['session.id'] AS session_id", "trace_id").where("session_id != ''")
+    caused = lookup(links.distinct(), traces.join(errors, "trace_id", "left"), ["trace_id"])
+    backend = caused.groupBy("session_id").agg(
         *sql_columns(
-            "count(*) AS traces", "sum(spans) AS spans", "count_if(failed) AS failed_traces", "sum(nvl(count, 0)) AS error_logs"
+            "count(*) AS traces",
+            "sum(spans) AS spans",
+            "count_if(failed) AS failed_traces",
+            "sum(nvl(count, 0)) AS error_logs",
         )
     )
-    browser = _session_events(actions).drop("event_type").distinct().groupBy("session_id").agg(
-        *sql_columns(FIRST_USER, "count(*) AS browser_events")
-    )
+    events = _session_events(actions).drop("event_type").distinct()
+    browser = events.groupBy("session_id").agg(*sql_columns(FIRST_USER, "count(*) AS browser_events"))
     return browser.join(backend, "session_id", "right").fillna(0, ["browser_events"])
 
 

@@ -14,16 +14,18 @@ SKETCH_BITS = 14
 
 def page_load_times(actions: DataFrame) -> DataFrame:
     """Views and load times per day, page and device, read by path from the events' JSON columns."""
-    views = with_columns_once(
+    parsed = with_columns_once(
         actions.where("event_type = 'page_view'"), facts=strict_json("properties"), context=strict_json("metadata")
-    ).select(
+    )
+    views = parsed.select(
         "event_id",
         F.to_date("event_time").alias("event_day"),
         as_string(F.try_variant_get("facts", "$.page", "variant")).alias("page"),
         as_string(F.try_variant_get("context", "$.device", "variant")).alias("device"),
         as_number(F.try_variant_get("facts", "$.perf.load_ms", "variant")).alias("load_ms"),
     )
-    return views.fillna("").distinct().groupBy("event_day", "page", "device").agg(
+    pages = views.fillna("").distinct().groupBy("event_day", "page", "device")
+    return pages.agg(
         *sql_columns(
             "count(*) AS page_views",
             "count(load_ms) AS timed_views",
@@ -42,7 +44,8 @@ def active_users(actions: DataFrame) -> DataFrame:
     days = actions.groupBy(F.to_date("event_time").alias("seen_on")).agg(
         *(F.expr(f"hll_sketch_agg({value}, {SKETCH_BITS}) AS {name}") for name, value in counted.items())
     )
-    weeks = days.withColumn("event_day", F.expr("explode(sequence(seen_on, seen_on + 6))")).groupBy("event_day").agg(
+    spread = days.withColumn("event_day", F.expr("explode(sequence(seen_on, seen_on + 6))"))
+    weeks = spread.groupBy("event_day").agg(
         *(F.expr(f"max(hll_sketch_estimate({name})) FILTER (WHERE seen_on = event_day) AS {name}") for name in counted),
         F.expr("hll_sketch_estimate(hll_union_agg(active_users)) AS active_users_7d"),
     )

@@ -3,7 +3,8 @@ SELECT metric_kind, metric_name, host_name, coalesce(series_labels, '') AS serie
 FROM metric_points
 WHERE metric_kind IN ('gauge', 'sum') AND isfinite(reading)
 UNION
-SELECT metric_kind, metric_name, host_name, coalesce(series_labels, ''), point_time, NULL, bucket_counts, explicit_bounds
+SELECT metric_kind, metric_name, host_name, coalesce(series_labels, ''), point_time,
+       NULL, bucket_counts, explicit_bounds
 FROM metric_points
 WHERE metric_kind = 'histogram'
   AND len(explicit_bounds) > 0

@@ -67,7 +67,7 @@ def _items(messages: DataFrame) -> DataFrame:
         with_columns_once(frames.where(~(is_object(frame) & is_absent(data))), items=items)
         .where("items IS NULL OR size(items) > 0")
         .withColumn("payload", F.expr("if(items IS NULL, payload, NULL)"))
-        .select("message_id", "received_at", "payload", F.posexplode_outer("items").alias("item_no", "item"))
+        .selectExpr("message_id", "topic", "received_at", "payload", "posexplode_outer(items) AS (item_no, item)")
     )
 
 

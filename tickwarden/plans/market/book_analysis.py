@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE, SECOND, interval, window_start
+from tickwarden.functions.values import sql_columns
+from tickwarden.operators.ordered import Ordered, greatest
 from tickwarden.operators.selection import latest
 from tickwarden.operators.sweeps import keep_changes
 from tickwarden.operators.temporal import asof_join
 from tickwarden.plans.market.book_replay import (
     BEST_FIRST,
     DEFAULT_DEPTH,
+    POSITION,
     level_changes,
     replay_quotes,
     snapshots_and_deltas,
@@ -97,6 +100,30 @@ def slippage(trades: DataFrame, updates: DataFrame, max_age: timedelta = MINUTE)
     )
 
 
+def crossed_periods(updates: DataFrame) -> DataFrame:
+    """The periods in which a book's best bid was at or above its best ask; `ended_at` is null if it still is.
+
+    Such orders would have traded, so a crossed book means that the feed lost or garbled an update.
+    """
+    states = replay_quotes(updates, depth=1).selectExpr(
+        "symbol", "event_time", "update_id", f"1e4 * (best_bid - best_ask) / {MID_PRICE} AS overlap_bps"
+    )
+    crossed = "nvl(overlap_bps >= 0, false)"
+    # A period and the sound state that ends it all follow the same earlier sound state.
+    ordered = Ordered.of(states, ["symbol"], ["event_time", "update_id"])
+    runs = ordered.before(last_sound=greatest(f"if({crossed}, NULL, {POSITION})")).rows
+    periods = runs.groupBy("symbol", "last_sound.update_id").agg(
+        *sql_columns(
+            f"min_by(update_id, {POSITION}) AS first_update_id",
+            "min(event_time) AS started_at",
+            f"max(event_time) FILTER (WHERE NOT {crossed}) AS ended_at",
+            f"count_if({crossed}) AS updates",
+            "max(overlap_bps) AS max_overlap_bps",
+        )
+    )
+    return periods.where("updates > 0").drop("update_id")
+
+
 def book_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best levels per side of every snapshot, with cumulative depth."""
     return snapshot_depth(BOOK_UPDATES.read(spark, data_dir))
@@ -115,3 +142,8 @@ def sample_book_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_price_vs_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade's slippage against the book of its moment."""
     return slippage(TRADES.read(spark, data_dir), BOOK_UPDATES.read(spark, data_dir))
+
+
+def crossed_book_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and for how long, the book feed showed an impossible market."""
+    return crossed_periods(BOOK_UPDATES.read(spark, data_dir))

@@ -20,12 +20,16 @@ def candles(tick_rows: DataFrame, grains: Mapping[str, timedelta] = GRAINS) -> D
     A tick's own open, high, low and volumes describe the past 24 hours, so a candle takes only its last
     tick's volumes. Ticks are aggregated once; the coarser candles are made from the finest.
     """
-    single = tick_rows.selectExpr(
+    tick = "struct(event_time, message_id, item_no, close_price, base_volume, quote_volume) AS tick"
+    distinct = tick_rows.selectExpr("symbol", tick).distinct()
+    single = distinct.selectExpr(
         "symbol",
-        "event_time AS window_start",
-        "struct(event_time, message_id, item_no, close_price, base_volume, quote_volume) AS first",
-    ).distinct().selectExpr(
-        "*", "first AS last", "first.close_price AS high_price", "first.close_price AS low_price", "1L AS ticks"
+        "tick.event_time AS window_start",
+        "tick AS first",
+        "tick AS last",
+        "tick.close_price AS high_price",
+        "tick.close_price AS low_price",
+        "1L AS ticks",
     )
     finest = _merge(single, window_start("window_start", min(grains.values())))
     windows = [

@@ -99,19 +99,17 @@ def volume_anomalies(hourly_bars: DataFrame, baseline_hours: int = 24, min_z_sco
         F.collect_list("volume").over(by_hour.rangeBetween(-span, -1)).alias("traded"),
         (hour - F.min(hour).over(by_hour) >= span).alias("has_history"),
     )
-    baselines = framed.withColumn("baseline", F.expr(f"traded || array_repeat(0D, {baseline_hours} - size(traded))"))
-    scored = baselines.where("has_history AND array_min(baseline) < array_max(baseline)").selectExpr(
-        "symbol",
-        "window_start",
-        "volume",
-        "aggregate(baseline, 0D, (sum, x) -> sum + x) / size(baseline) AS baseline_mean",
-        "baseline",
-    ).selectExpr(
-        "* EXCEPT (baseline)",
-        "sqrt(aggregate(baseline, 0D, (sum, x) -> sum + pow(x - baseline_mean, 2)) / size(baseline)) AS baseline_stddev",
-        "try_divide(volume - baseline_mean, baseline_stddev) AS z_score",
+    mean = "aggregate(baseline, 0D, (sum, x) -> sum + x) / size(baseline)"
+    variance = "aggregate(baseline, 0D, (sum, x) -> sum + pow(x - baseline_mean, 2)) / size(baseline)"
+    return (
+        framed.withColumn("baseline", F.expr(f"traded || array_repeat(0D, {baseline_hours} - size(traded))"))
+        .where("has_history AND array_min(baseline) < array_max(baseline)")
+        .withColumn("baseline_mean", F.expr(mean))
+        .withColumn("baseline_stddev", F.sqrt(F.expr(variance)))
+        .withColumn("z_score", F.expr("try_divide(volume - baseline_mean, baseline_stddev)"))
+        .where(F.col("z_score") > min_z_score)
+        .drop("traded", "has_history", "baseline")
     )
-    return scored.where(F.col("z_score") > min_z_score)
 
 
 def stream_trade_bars(

@@ -45,8 +45,10 @@ def account_groups(actions: DataFrame, transfers: DataFrame, max_users: int = 20
     # Linking each user to the identifier's first one connects them all without forming pairs.
     private = users.where(F.col("users").between(2, max_users))
     links = materialize(lookup(uses, private, identifier, "inner").selectExpr("user_id AS node", "first_user"))
-    return connected_components(links).join(links.groupBy("node").count(), "node").selectExpr(
-        "node AS user_id", "component AS group_id", "size AS group_size", "count AS shared_identifiers"
+    return (
+        connected_components(links)
+        .join(links.groupBy("node").count(), "node")
+        .selectExpr("node AS user_id", "component AS group_id", "size AS group_size", "count AS shared_identifiers")
     )
 
 
@@ -65,7 +67,8 @@ def fund_trails(transfers: DataFrame, min_usd: float = LARGE_WITHDRAWAL_USD) ->
     direct = starts.selectExpr(*address, "true AS is_direct").distinct()
     deposits = normal.where("kind = 'deposit'").selectExpr("transfer_id", "graph", "from_address AS node", "event_time")
     returns = lookup(deposits.distinct(), reached, address, "inner").where("event_time >= reached_at")
-    return reached.join(direct, address, "left").join(returns.groupBy(*address).count(), address, "left").selectExpr(
+    trails = reached.join(direct, address, "left").join(returns.groupBy(*address).count(), address, "left")
+    return trails.selectExpr(
         "graph AS network",
         "node AS address",
         "reached_at AS first_reached_at",

@@ -35,11 +35,8 @@ def landed_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_breaks(orders: DataFrame, trades: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """The orders whose reported filled quantity disagrees with their executions, and in which way."""
-    reported = orders.groupBy("order_id").agg(
-        F.coalesce(F.max(F.when(is_finite("filled_quantity"), F.col("filled_quantity"))), F.lit(0.0)).alias(
-            "reported_quantity"
-        )
-    )
+    filled = F.max(F.when(is_finite("filled_quantity"), F.col("filled_quantity")))
+    reported = orders.groupBy("order_id").agg(F.coalesce(filled, F.lit(0.0)).alias("reported_quantity"))
     fills = valid_fills(trades).where("order_id IS NOT NULL").select("event_id", "order_id", "quantity").distinct()
     executed = fills.groupBy("order_id").agg(*sql_columns("sum(quantity) AS executed_quantity", "count(*) AS fills"))
     compared = reported.join(executed, "order_id", "full").fillna(0, ["executed_quantity", "fills"])
@@ -58,7 +55,8 @@ def fill_breaks(orders: DataFrame, trades: DataFrame, tolerance: float = 1e-6) -
 def leverage_exposure(events: DataFrame, account_changes: DataFrame) -> DataFrame:
     """Margin and notional of the futures orders never cancelled, checked against each user's policy."""
     terms = "struct(user_id, symbol, leverage, margin_amount, engine_price * engine_amount AS notional)"
-    orders = events.where("order_id != ''").groupBy("order_id").agg(
+    identified = events.where("order_id != ''")
+    orders = identified.groupBy("order_id").agg(
         *sql_columns(f"min_by({terms}, message_id) AS terms", f"bool_or(topic = '{ORDER_CANCEL_TOPIC}') AS canceled")
     )
     policies = current_accounts(account_changes).selectExpr("user_id", "risk_config.max_leverage AS allowed")

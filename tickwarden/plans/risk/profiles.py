@@ -5,13 +5,13 @@ Both stack all kinds of activity into one list and aggregate it, so no kind mult
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime, time
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import DAY
 from tickwarden.functions.values import is_positive, sql_columns
+from tickwarden.operators.projection import stack
 from tickwarden.plans.risk.activity import logins, placements_and_cancels, withdrawals
 from tickwarden.plans.risk.orders import user_fills
 from tickwarden.sinks.layout import Layout, by_day
@@ -26,14 +26,15 @@ HISTORY_DAYS = 30
 
 def daily_profiles(orders: DataFrame, fills: DataFrame, transfers: DataFrame, actions: DataFrame) -> DataFrame:
     """Each user's orders, fills, fund movements and logins per active day. `fills` are `user_fills`."""
-    movements = transfers.where("kind IN ('deposit', 'withdrawal') AND user_id IS NOT NULL").select(
-        "transfer_id", "user_id", "event_time", "kind", F.when(is_positive("usd_value"), F.col("usd_value")).alias("usd")
-    )
-    activity = _stack(
-        placements_and_cancels(orders).drop("symbol").distinct(),
-        fills.selectExpr("user_id", "event_time", "price * quantity AS notional"),
-        movements.distinct(),
-        logins(actions).distinct().withColumn("kind", F.lit("login")),
+    usd = F.when(is_positive("usd_value"), F.col("usd_value")).alias("usd")
+    movements = transfers.where("kind IN ('deposit', 'withdrawal') AND user_id IS NOT NULL")
+    activity = stack(
+        [
+            placements_and_cancels(orders).drop("symbol").distinct(),
+            fills.selectExpr("user_id", "event_time", "price * quantity AS notional"),
+            movements.select("transfer_id", "user_id", "event_time", "kind", usd).distinct(),
+            logins(actions).distinct().withColumn("kind", F.lit("login")),
+        ]
     )
     return activity.groupBy("user_id", F.to_date("event_time").alias("event_day")).agg(
         *sql_columns(
@@ -57,16 +58,21 @@ def point_in_time_features(orders: DataFrame, transfers: DataFrame, actions: Dat
     Activity is reduced to one row per user and day first, so windows stay small for the busiest user.
     """
     order_rows, login_rows = placements_and_cancels(orders), logins(actions)
-    activity = _stack(
-        order_rows.drop("symbol").distinct(),
-        withdrawals(transfers).distinct(),
-        login_rows.drop("client_ip").distinct().withColumn("is_login", F.lit(True)),
-    ).withColumn("day", F.expr("unix_date(to_date(event_time))"))
-    days = _stack(
-        activity,
-        _distinct_count_changes(order_rows.where("is_placement"), "symbol"),
-        _distinct_count_changes(login_rows, "client_ip"),
-    ).groupBy("user_id", "day").agg(
+    events = stack(
+        [
+            order_rows.drop("symbol").distinct(),
+            withdrawals(transfers).distinct(),
+            login_rows.drop("client_ip").distinct().withColumn("is_login", F.lit(True)),
+        ]
+    )
+    activity = stack(
+        [
+            events.withColumn("day", F.expr("unix_date(to_date(event_time))")),
+            _distinct_count_changes(order_rows.where("is_placement"), "symbol"),
+            _distinct_count_changes(login_rows, "client_ip"),
+        ]
+    )
+    days = activity.groupBy("user_id", "day").agg(
         *sql_columns(
             "count(event_time) AS events",
             "count_if(is_placement AND hour(event_time) = 23) AS last_hour_orders",
@@ -112,10 +118,6 @@ def _distinct_count_changes(rows: DataFrame, value: str) -> DataFrame:
     return spans.selectExpr("user_id", f"stack(2, used, 1, ended, -1) AS (day, {value}_change)")
 
 
-def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def build_daily_profiles(
     spark: SparkSession, data_dir: str, target: str, days: Collection[date] | None = None
 ) -> DataFrame:

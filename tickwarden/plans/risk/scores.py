@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.values import sql_columns
+from tickwarden.operators.projection import stack
 from tickwarden.plans.alerts.account_takeover import takeover_alerts
 from tickwarden.plans.alerts.liquidity import liquidity_drops
 from tickwarden.plans.market.trades import TOKEN_OF_SYMBOL, taker_trades
@@ -39,13 +39,15 @@ def risk_score(weights: Mapping[str, float]) -> Column:
 def user_totals(orders: DataFrame, fills: DataFrame, transfers: DataFrame, actions: DataFrame) -> DataFrame:
     """Per active user: the daily profile summed up, `active_days`, and the signals of `USER_WEIGHTS`."""
     fills = materialize(fills)
-    days = daily_profiles(orders, fills, transfers, actions).drop("event_day").withColumn("active_days", F.lit(1))
-    findings = {"self_matches": self_matches(fills), "new_ip_withdrawals": takeover_alerts(actions, transfers)}
-    for name, rows in findings.items():
-        days = days.unionByName(rows.select("user_id", F.lit(1).alias(name)), allowMissingColumns=True)
-    totals = days.groupBy("user_id").agg(
-        *(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in days.drop("user_id").columns)
+    figures = stack(
+        [
+            daily_profiles(orders, fills, transfers, actions).selectExpr("* EXCEPT (event_day)", "1 AS active_days"),
+            self_matches(fills).selectExpr("user_id", "1 AS self_matches"),
+            takeover_alerts(actions, transfers).selectExpr("user_id", "1 AS new_ip_withdrawals"),
+        ]
     )
+    sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in figures.drop("user_id").columns]
+    totals = figures.groupBy("user_id").agg(*sums)
     return totals.selectExpr(
         "*",
         "nvl(try_divide(orders_canceled, orders_placed + orders_canceled), 0) AS cancel_share",
@@ -55,8 +57,12 @@ def user_totals(orders: DataFrame, fills: DataFrame, transfers: DataFrame, actio
 
 def landed_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The orders, user fills, transfers and browser actions under `data_dir`."""
-    orders, transfers, actions = (feed.read(spark, data_dir) for feed in (USER_ORDERS, FUND_TRANSFERS, FRONTEND_ACTIONS))
-    return orders, landed_fills(spark, data_dir), transfers, actions
+    return (
+        USER_ORDERS.read(spark, data_dir),
+        landed_fills(spark, data_dir),
+        FUND_TRANSFERS.read(spark, data_dir),
+        FRONTEND_ACTIONS.read(spark, data_dir),
+    )
 
 
 def token_signals(posts: DataFrame, trades: DataFrame, book_updates: DataFrame) -> DataFrame:
@@ -64,18 +70,22 @@ def token_signals(posts: DataFrame, trades: DataFrame, book_updates: DataFrame)
     keys = ["token_symbol", "event_day"]
     token, day = F.expr(f"{TOKEN_OF_SYMBOL} AS token_symbol"), F.expr("to_date(event_time) AS event_day")
     buzz = (
-        harmonized_labels(posts).where("label IS NOT NULL AND token_symbol != ''").distinct()
+        harmonized_labels(posts)
+        .where("label IS NOT NULL AND token_symbol != ''")
+        .distinct()
         .groupBy("token_symbol", day)
         .agg(F.expr("count_if(label = 'NEG') / count(*) AS negative_share"))
     )
     prices = (
-        taker_trades(trades).groupBy("symbol", day)
+        taker_trades(trades)
+        .groupBy("symbol", day)
         .agg(F.expr("(max(price) - min(price)) / min(price) AS price_range"))
         .groupBy(token, "event_day")
         .agg(F.max("price_range").alias("price_range"))
     )
     liquidity = (
-        liquidity_drops(book_updates).groupBy(token, F.to_date("window_start").alias("event_day"))
+        liquidity_drops(book_updates)
+        .groupBy(token, F.to_date("window_start").alias("event_day"))
         .agg(F.count("*").alias("liquidity_alerts"))
     )
     return buzz.join(prices, keys, "full").join(liquidity, keys, "full").fillna(0)

@@ -119,9 +119,8 @@ def trading_rings(fills: DataFrame) -> DataFrame:
     directions = _sales(fills).groupBy(*LOT, *pair).agg(F.expr("min(seller) != max(seller) AS both_ways"))
     links = materialize(directions.where("both_ways").select("user_id", "partner_id").distinct())
     partners = links.selectExpr("explode(array(user_id, partner_id)) AS node").groupBy("node").count()
-    return connected_components(links).join(partners, "node").selectExpr(
-        "node AS user_id", "component AS ring_id", "size AS ring_size", "count AS partners"
-    )
+    members = connected_components(links).join(partners, "node")
+    return members.selectExpr("node AS user_id", "component AS ring_id", "size AS ring_size", "count AS partners")
 
 
 def _sales(fills: DataFrame) -> DataFrame:

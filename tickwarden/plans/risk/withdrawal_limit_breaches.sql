@@ -1,6 +1,7 @@
 WITH withdrawals AS (
     SELECT transfer_id, user_id, event_time, usd_value,
-           sum(usd_value) OVER (PARTITION BY user_id, event_time::DATE ORDER BY event_time, transfer_id) AS day_total_usd
+           sum(usd_value) OVER (PARTITION BY user_id, event_time::DATE ORDER BY event_time, transfer_id)
+               AS day_total_usd
     FROM (SELECT DISTINCT * FROM fund_transfers)
     WHERE kind = 'withdrawal' AND isfinite(usd_value) AND usd_value > 0
 )

@@ -51,8 +51,10 @@ def negative_spikes_view(min_increase_pct: float = 200.0, width: timedelta = DEF
         return negative.select("post_id", "token_symbol", "event_time")
 
     def spikes(posts: DataFrame) -> DataFrame:
-        counts = posts.groupBy("token_symbol", window_start("event_time", width)).agg(F.count("*").alias("negative_posts"))
-        just_before = Window.partitionBy("token_symbol").orderBy(F.unix_micros("window_start")).rangeBetween(-micros(width), -1)
+        windows = posts.groupBy("token_symbol", window_start("event_time", width))
+        counts = windows.agg(F.count("*").alias("negative_posts"))
+        by_time = Window.partitionBy("token_symbol").orderBy(F.unix_micros("window_start"))
+        just_before = by_time.rangeBetween(-micros(width), -1)
         compared = counts.withColumn("previous_posts", F.sum("negative_posts").over(just_before))
         increase = F.expr("100 * (negative_posts - previous_posts) / previous_posts")
         return compared.withColumn("increase_pct", increase).where(F.col("increase_pct") > min_increase_pct)
@@ -89,7 +91,8 @@ def stream_negative_spikes(
 def sentiment_vs_returns(posts: DataFrame, trades: DataFrame, lags: Sequence[int] = (0, 1)) -> DataFrame:
     """Per symbol and lag, the Pearson correlation of daily sentiment with the return that many days later."""
     day = F.expr("unix_date(to_date(event_time)) AS day")
-    closes = taker_trades(trades).groupBy("symbol", day).agg(F.expr("max_by(price, struct(event_time, event_id)) AS close"))
+    last_price = F.expr("max_by(price, struct(event_time, event_id)) AS close")
+    closes = taker_trades(trades).groupBy("symbol", day).agg(last_price)
     day_before = Window.partitionBy("symbol").orderBy("day").rangeBetween(-1, -1)
     returns = (
         closes.withColumn("price_return", F.col("close") / F.max("close").over(day_before) - 1)

@@ -59,7 +59,8 @@ def predict_sentiment(texts: DataFrame, model_path: str) -> DataFrame:
 
 
 def _quality(test: DataFrame) -> DataFrame:
-    return test.groupBy("known_label", "predicted_label").count().selectExpr(
+    cells = test.groupBy("known_label", "predicted_label").count()
+    return cells.selectExpr(
         "sum(if(known_label = predicted_label, count, 0)) / sum(count) AS accuracy",
         "sort_array(collect_list(struct(known_label, predicted_label, count AS posts))) AS confusion",
     )

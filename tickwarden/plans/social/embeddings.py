@@ -23,7 +23,8 @@ VECTORS_LAYOUT = by_month("timestamp(event_day)", "vector_id")
 def unit_vectors(posts: DataFrame) -> DataFrame:
     """`id` and the `vector` of length 1 of each post that has a usable embedding."""
     embedded = posts.where(HAS_VECTOR).select("post_id", "embedding").distinct()
-    measured = with_columns_once(embedded, length=F.expr("sqrt(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))"))
+    length = F.expr("sqrt(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))")
+    measured = with_columns_once(embedded, length=length)
     return measured.selectExpr("post_id AS id", "transform(embedding, x -> x / length) AS vector")
 
 
@@ -61,10 +62,9 @@ def post_neighbors(posts: DataFrame, count: int = 5, **search) -> DataFrame:
 
 def learn_topics(posts: DataFrame, centres_path: str, topics: int = 8) -> DataFrame:
     """Cluster the embedded posts, save the topics' centres, and return each post's topic and distance."""
-    spark = posts.sparkSession
     clustered, means = kmeans(materialize(unit_vectors(posts)), topics)
     centres = F.lit(means.tolist()).cast("array<array<double>>")
-    spark.range(1, numPartitions=1).select(F.posexplode(centres).alias("topic_no", "centre")).write.parquet(centres_path)
+    posts.sparkSession.tvf.posexplode(centres).toDF("topic_no", "centre").write.parquet(centres_path)
     return clustered.withColumn("centre", F.get(centres, "cluster")).selectExpr(
         "id AS post_id", "cluster AS topic_no", f"{_distance('centre')} AS distance"
     )

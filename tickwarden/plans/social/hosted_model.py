@@ -121,12 +121,12 @@ def annotate_posts(posts: DataFrame, target: str, model: Model, limits: Limits =
 
     stored = table.read().drop("event_time", "token_symbol")
     every_post = clean.selectExpr("post_id", "event_time", "token_symbol", "clean_text = '' AS is_empty").distinct()
-    return every_post.join(stored, "post_id", "left").withColumns(
-        {
-            "sentiment_label": mapped(label_of_score(), LONG_LABELS),
-            "status": F.expr("nvl2(tokens_count, 'annotated', if(is_empty, 'empty', 'deferred'))"),
-        }
-    ).drop("is_empty")
+    return (
+        every_post.join(stored, "post_id", "left")
+        .withColumn("sentiment_label", mapped(label_of_score(), LONG_LABELS))
+        .withColumn("status", F.expr("nvl2(tokens_count, 'annotated', if(is_empty, 'empty', 'deferred'))"))
+        .drop("is_empty")
+    )
 
 
 def _within_budget(pending: DataFrame, table: Table, tokens_per_day: int) -> DataFrame:

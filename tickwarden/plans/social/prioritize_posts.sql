@@ -1,5 +1,6 @@
 WITH posts AS (
-    SELECT DISTINCT post_id, coalesce(token_symbol, '') AS token_symbol, date_trunc('minute', event_time) AS window_start,
+    SELECT DISTINCT post_id, coalesce(token_symbol, '') AS token_symbol,
+           date_trunc('minute', event_time) AS window_start,
            coalesce(engagement, 0) AS engagement, len(regexp_extract_all(text, '[^\t-\r\x{85}\p{Z}]+')) AS tokens_count
     FROM social_posts
 )

@@ -44,7 +44,8 @@ def score_posts(posts: DataFrame, scorer: Scorer = lexicon_scorer, batch_size: i
         .select("token_symbol", F.inline(F.arrays_zip("batch", "sentiment_score")))
         .select("token_symbol", "batch.*", "sentiment_score")
     )
-    return scored.select(*clean.columns, "sentiment_score", mapped(label_of_score(), LONG_LABELS).alias("sentiment_label"))
+    label = mapped(label_of_score(), LONG_LABELS).alias("sentiment_label")
+    return scored.select(*clean.columns, "sentiment_score", label)
 
 
 def stream_post_scoring(

@@ -21,7 +21,7 @@ def in_batches(posts: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     Posts are numbered before they are gathered, so a storm of them never meets in one place.
     """
     order = ["event_time", "post_id"]
-    timed = posts.withColumns({"token_symbol": or_empty("token_symbol"), "window_start": window_start("event_time", MINUTE)})
+    timed = posts.fillna("", ["token_symbol"]).select("*", window_start("event_time", MINUTE))
     numbered = Ordered.of(timed, TOKEN_MINUTE, order).numbered("post_no").rows
     post = F.struct(*order, *posts.drop("token_symbol", *order).columns)
     batches = numbered.groupBy(*TOKEN_MINUTE, F.expr(f"(post_no - 1) div {size} AS batch_no"))
@@ -42,13 +42,14 @@ def scoring_requests(posts: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFr
 
 def priority_posts(posts: DataFrame, count: int = 5) -> DataFrame:
     """The posts of each token and minute that reach most people, the shortest and thus cheapest first."""
-    candidates = posts.select(
+    measured = posts.select(
         "post_id",
         or_empty("token_symbol"),
         window_start("event_time", MINUTE),
         F.expr("nvl(engagement, 0) AS engagement"),
         count_tokens("text").alias("tokens_count"),
-    ).where("tokens_count > 0").distinct()
+    )
+    candidates = measured.where("tokens_count > 0").distinct()
     chosen = top(candidates, TOKEN_MINUTE, [F.desc("engagement"), "tokens_count", "post_id"], count, "priority")
     rivals = candidates.groupBy(*TOKEN_MINUTE).agg(F.count("*").alias("candidates"))
     return chosen.join(rivals, list(TOKEN_MINUTE)).select(
@@ -62,7 +63,7 @@ def stratified_sample(posts: DataFrame, one_in: int = 10, seed: int = 0) -> Data
     The draw goes by a hash of the post id, so the same posts always give the same sample.
     """
     distinct = posts.select("post_id", or_empty("token_symbol"), "source", "event_time").distinct()
-    strata = distinct.groupBy("token_symbol").count().withColumn("quota", F.expr(f"(count + {one_in - 1}) div {one_in}"))
+    strata = distinct.groupBy("token_symbol").count().selectExpr("*", f"(count + {one_in - 1}) div {one_in} AS quota")
     shuffled = Ordered.of(distinct, ["token_symbol"], [F.xxhash64("post_id", F.lit(seed)), "post_id"])
     drawn = lookup(shuffled.numbered("draw_no").rows, strata, ["token_symbol"]).where("draw_no <= quota")
     return drawn.selectExpr(*distinct.columns, "count / quota AS weight")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.json_values import strict_json
+from tickwarden.functions.values import first_failure
 from tickwarden.operators.projection import with_columns_once
 from tickwarden.plans.telemetry.attribute_text import attribute_entries, lifted_entries, value_text
 from tickwarden.sources.broker import LOG_TOPIC
@@ -17,30 +18,36 @@ RECORD_SCHEMA = """struct<
 REQUEST_SCHEMA = f"""struct<resourceLogs: array<struct<
     resource: struct<attributes: variant>,
     scopeLogs: array<struct<logRecords: array<{RECORD_SCHEMA}>>>>>>"""
+# All records of a request in one list, each with its resource's attributes.
+RECORDS_OF_REQUEST = """flatten(array_compact(transform(request.resourceLogs, logs -> transform(
+    flatten(array_compact(logs.scopeLogs.logRecords)),
+    record -> named_struct('resource', logs.resource.attributes, 'record', record)))))"""
 
 # From the first opening brace to the last closing one, on the first line that has both in that order.
 EMBEDDED_JSON = r"(?md)^[^{\n]*+(\{.*\})"
 
 
+def check_requests(messages: DataFrame) -> DataFrame:
+    """The messages of the log topic, with the parsed `request` or the `reason` why there is none."""
+    request = strict_json("payload").try_cast(REQUEST_SCHEMA)
+    parsed = with_columns_once(messages.where(F.col("topic") == LOG_TOPIC), request=request)
+    return parsed.withColumn("reason", first_failure({"payload is not one JSON object": F.expr("request IS NOT NULL")}))
+
+
 def log_records(messages: DataFrame) -> DataFrame:
     """One row per record of the log topic, and one with `payload` and `reason` per unreadable request.
 
     A record's own attributes are still JSON here; `with_own_attributes` or `with_lifted_attributes`
     turns them into `log_attributes`.
     """
-    requests = with_columns_once(
-        messages.where(F.col("topic") == LOG_TOPIC), request=strict_json("payload").try_cast(REQUEST_SCHEMA)
+    numbered = (
+        check_requests(messages)
+        .selectExpr("message_id", "received_at", "nvl2(reason, payload, NULL) AS payload", "reason", "request")
+        .selectExpr("* EXCEPT (request)", f"posexplode_outer({RECORDS_OF_REQUEST}) AS (record_no, entry)")
+        .where("record_no IS NOT NULL OR reason IS NOT NULL")
+        .select("*", "entry.*")
     )
-    numbered = requests.selectExpr(
-        "message_id",
-        "received_at",
-        "if(request IS NULL, payload, NULL) AS payload",
-        "if(request IS NULL, 'payload is not one JSON object', NULL) AS reason",
-        """flatten(array_compact(transform(request.resourceLogs, logs -> transform(
-            flatten(array_compact(logs.scopeLogs.logRecords)),
-            record -> named_struct('resource', logs.resource.attributes, 'record', record))))) AS entries""",
-    ).selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (record_no, entry)")
-    records = numbered.where("record_no IS NOT NULL OR reason IS NOT NULL").select("*", "entry.*").selectExpr(
+    records = numbered.selectExpr(
         "message_id",
         "record_no",
         "received_at",
@@ -89,10 +96,8 @@ def with_lifted_attributes(records: DataFrame) -> DataFrame:
 
 def landed_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable requests under `data_dir`, each request taken once."""
-    requests = RAW_MESSAGES.read(spark, data_dir).where(F.col("topic") == LOG_TOPIC)
-    return log_records(requests.select("message_id", "topic", "received_at", "payload").distinct()).where(
-        "record_no IS NOT NULL"
-    )
+    messages = RAW_MESSAGES.read(spark, data_dir).select("message_id", "topic", "received_at", "payload")
+    return log_records(messages.distinct()).where("record_no IS NOT NULL")
 
 
 def unpack_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:

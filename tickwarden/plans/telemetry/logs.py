@@ -1,11 +1,9 @@
-"""Views of stored logs: the live tail, volume charts and search facets."""
-
-from datetime import timedelta
+"""Views of stored logs: the live tail, message patterns and search facets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import HOUR, window_start
+from tickwarden.functions.text import squeeze_spaces
 from tickwarden.functions.values import or_empty, sql_columns
 from tickwarden.operators.selection import top
 from tickwarden.plans.telemetry.severity import IS_ERROR
@@ -16,7 +14,7 @@ from tickwarden.sources.feeds import LOG_RECORDS, Source
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 
 TAIL_LAYOUT = by_hash("service_name", "service_name", "recency")
-OTHER_SERIES = "(other)"
+VARIABLE_PARTS = r'"[^"]*+"|(?<!\w)[A-Za-z_]*+\d\w*+'
 # With this many counters a frequent-items sketch is off by less than 0.1% of its input.
 FACET_COUNTERS = 6000
 
@@ -50,31 +48,19 @@ def stream_log_tail(
     return tail.read()
 
 
-def chart_log_volume(
-    logs: DataFrame, attribute: str = "client.id", grain: timedelta = HOUR, series: int = 10
-) -> DataFrame:
-    """Log counts over time for an attribute's most common values, with all others as series 0.
+def message_patterns(logs: DataFrame) -> DataFrame:
+    """Each service's kinds of log line, with how often and when they occur.
 
-    Every series has a point, if only of zeros, in each window in which any has one.
+    A line's pattern is its whole body with quoted text, and every word that holds a digit, as `?`.
     """
-    tagged = logs.withColumn("value", F.col("log_attributes")[attribute]).where("value IS NOT NULL")
-    leaders = tagged.groupBy("value").count().orderBy(F.desc("count"), "value").take(series + 1)
-    values = [row.value for row in leaders[:series]]
-    first_series = 0 if len(leaders) > series else 1
-
-    series_no = F.array_position(F.lit(values).cast("array<string>"), F.col("value")).cast("int")
-    points = tagged.groupBy(series_no.alias("series_no"), window_start(LOG_RECORDS.time, grain)).agg(
-        F.expr(f"struct(count(*) AS logs, count_if({IS_ERROR}) AS error_logs, count(DISTINCT service_name) AS services)")
-        .alias("point")
-    )
-    windows = points.groupBy("window_start").agg(
-        F.map_from_entries(F.collect_list(F.struct("series_no", "point"))).alias("points")
-    )
-    return windows.withColumn("series_no", F.explode(F.sequence(F.lit(first_series), F.lit(len(values))))).select(
-        "series_no",
-        "window_start",
-        F.get(F.lit([OTHER_SERIES, *values]), "series_no").alias("series_name"),
-        *(F.expr(f"coalesce(points[series_no].{name}, 0) AS {name}") for name in ("logs", "error_logs", "services")),
+    masked = F.regexp_replace(squeeze_spaces("body"), VARIABLE_PARTS, "?").alias("pattern")
+    return logs.groupBy(or_empty("service_name"), masked).agg(
+        *sql_columns(
+            "count(*) AS logs",
+            f"count_if({IS_ERROR}) AS error_logs",
+            f"min({LOG_RECORDS.time}) AS first_seen",
+            f"max({LOG_RECORDS.time}) AS last_seen",
+        )
     )
 
 
@@ -99,9 +85,9 @@ def live_tail_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_once(stream_log_tail, spark, LOG_RECORDS.location(data_dir))
 
 
-def chart_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly log volume of the ten busiest clients and of all others."""
-    return chart_log_volume(LOG_RECORDS.read(spark, data_dir))
+def log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs boiled down to their patterns, in which a new kind of error stands out."""
+    return message_patterns(LOG_RECORDS.read(spark, data_dir))
 
 
 def approx_frequent_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:

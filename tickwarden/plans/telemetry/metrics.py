@@ -80,7 +80,9 @@ def merged_histograms(points: DataFrame, width: timedelta = HOUR) -> DataFrame:
     """Histograms with equal bounds added up over hosts per window, with percentiles read from them."""
     keys = ["metric_name", "series_labels", "explicit_bounds", "window_start"]
     buckets = (
-        METRICS["histogram"].pick(check_points(points)).distinct()
+        METRICS["histogram"]
+        .pick(check_points(points))
+        .distinct()
         .select(*keys[:-1], window_start("point_time", width), F.posexplode("bucket_counts").alias("bucket", "n"))
         .groupBy(*keys, "bucket")
         .agg(F.sum("n").alias("n"))
@@ -104,7 +106,8 @@ def _bucket_percentile(share: float) -> str:
     lower = "coalesce(get(explicit_bounds, bucket - 1), least(0D, explicit_bounds[0]))"
     upper = f"coalesce(get(explicit_bounds, bucket), {lower})"
     fraction = f"try_divide(double({target} - (through - n)), n)"
-    return f"max({lower} + {fraction} * ({upper} - {lower})) FILTER (WHERE {target} > through - n AND {target} <= through)"
+    reaches = f"{target} > through - n AND {target} <= through"
+    return f"max({lower} + {fraction} * ({upper} - {lower})) FILTER (WHERE {reaches})"
 
 
 def gauge_last_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from tickwarden.functions.times import MINUTE
 from tickwarden.functions.values import is_finite, or_empty, sql_columns
 from tickwarden.operators.forests import climb
 from tickwarden.operators.joins import lookup
+from tickwarden.operators.ordered import Ordered, greatest
+from tickwarden.operators.projection import stack
 from tickwarden.operators.temporal import asof_join
 from tickwarden.plans.telemetry.severity import IS_ERROR
-from tickwarden.plans.telemetry.spans import HAS_FAILED, LATENCY_MS, SLOW_NS, distinct_spans
+from tickwarden.plans.telemetry.spans import HAS_FAILED, IS_TIMED, LATENCY_MS, SLOW_NS, distinct_spans
 from tickwarden.sources.feeds import LOG_RECORDS, METRIC_POINTS, TRACE_SPANS
 
 
@@ -54,6 +56,41 @@ def service_map(spans: DataFrame) -> DataFrame:
     )
 
 
+def own_time(spans: DataFrame) -> DataFrame:
+    """Per operation, the time its spans take and the part of it not spent waiting for a child span.
+
+    Children may overlap, so each counts only for what it adds beyond those that started before it.
+    """
+    parent = ["trace_id", "parent_span_id"]
+    timed = distinct_spans(
+        spans.where(IS_TIMED), "parent_span_id", or_empty("service_name"), "span_name", "start_time", "duration_ns"
+    ).selectExpr("*", "unix_micros(start_time) AS began", "unix_micros(start_time) + duration_ns div 1000 AS ended")
+    parents = timed.selectExpr(
+        "trace_id", "span_id AS parent_span_id", "struct(service_name, span_name, began, ended) AS parent"
+    )
+    waits = lookup(timed.where("parent_span_id NOT IN ('', span_id)"), parents, parent, "inner").selectExpr(
+        *parent,
+        "parent.service_name",
+        "parent.span_name",
+        "greatest(began, parent.began) AS began",
+        "least(ended, parent.ended) AS ended",
+    )
+    covered = Ordered.of(waits, parent, ["began", "ended"]).before(covered_until=greatest("ended")).rows
+    parts = stack(
+        [
+            timed.selectExpr("service_name", "span_name", "ended - began AS taken"),
+            covered.selectExpr("service_name", "span_name", "ended - greatest(began, covered_until) AS waited"),
+        ]
+    )
+    return parts.groupBy("service_name", "span_name").agg(
+        *sql_columns(
+            "count(taken) AS spans",
+            "sum(taken) / 1e3 AS total_ms",
+            "(sum(taken) - sum(greatest(waited, 0))) / 1e3 AS own_ms",
+        )
+    )
+
+
 def link_logs_to_spans(logs: DataFrame, spans: DataFrame) -> DataFrame:
     """Logs counted per span id, with that span. `link` tells whether the span, or its trace, was found."""
     logged = (
@@ -107,6 +144,11 @@ def service_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_map(TRACE_SPANS.read(spark, data_dir))
 
 
+def operation_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where time is really spent: each operation's time without that of the calls it makes."""
+    return own_time(TRACE_SPANS.read(spark, data_dir))
+
+
 def correlate_logs_with_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs written in each span, including those whose span or trace is missing."""
     return link_logs_to_spans(LOG_RECORDS.read(spark, data_dir), TRACE_SPANS.read(spark, data_dir))

@@ -5,7 +5,8 @@ WITH fields AS (
             FOR e IN list_sort(map_entries(log_attributes))] AS entries,
            severity_text, body
     FROM log_records
-    WHERE resource_attributes['deployment.environment'] = 'production' AND resource_attributes['service.name'] = 'ledger'
+    WHERE resource_attributes['deployment.environment'] = 'production'
+      AND resource_attributes['service.name'] = 'ledger'
 ), lines AS (
     SELECT time_unix_nano,
            concat('"', replace(severity_text, '"', '""'), '",', number, ',"', replace(body, '"', '""'), '","{',

@@ -13,6 +13,7 @@ from tickwarden.sources.feeds import LOG_RECORDS, TRADES
 from tickwarden.workspace import new_folder
 
 DEFAULT_RESOURCE = {"deployment.environment": "production", "service.name": "ledger"}
+PATH_SAFE_SYMBOL = "replace(replace(url_encode(symbol), '*', '%2A'), '%', '~')"
 
 
 def csv_line() -> Column:
@@ -61,17 +62,18 @@ def write_trade_batches(trades: DataFrame, target: str, batch_rows: int = 1000)
     The export takes the place of an earlier one at `target` in one step.
     """
     fields = trades.drop("event_id", "received_at").columns
-    dated = trades.dropDuplicates(["event_id"]).selectExpr("event_id", *fields, "date_format(event_time, 'yyyyMM') AS event_month")
+    dated = trades.dropDuplicates(["event_id"]).withColumn("event_month", F.date_format("event_time", "yyyyMM"))
     numbered = Ordered.of(dated, ["symbol", "event_month"], ["event_time", "event_id"]).numbered("row_no").rows
+    batched = numbered.selectExpr("event_id", "event_month", f"(row_no - 1) div {batch_rows} AS batch_no", *fields)
     layout = _FilePerBatch(
         partition="series",
-        expression="concat(event_month, '-', replace(replace(url_encode(symbol), '*', '%2A'), '%', '~'))",
+        expression=f"concat(event_month, '-', {PATH_SAFE_SYMBOL})",
         order=("event_time", "event_id"),
         format="json",
         options={**JSON_OPTIONS, "maxRecordsPerFile": str(batch_rows)},
     )
     export = Table(trades.sparkSession, target, layout)
-    export.replace(numbered.selectExpr("event_id", "event_month", f"(row_no - 1) div {batch_rows} AS batch_no", *fields))
+    export.replace(batched)
     return export.read()
 
 

@@ -18,6 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site costs several JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream runs the same few dozen stages for every batch; the default of 100 classes is too few.

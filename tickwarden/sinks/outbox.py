@@ -1,8 +1,10 @@
 """Folders of JSON lines for consumers outside Spark, such as a webhook sender."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwarden.sinks.folder import Folder
 
@@ -10,13 +12,19 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNul
 
 
 def publish(rows: DataFrame, outbox: str, parcel: str) -> None:
-    """Write rows as JSON lines to `outbox/parcel`, unless that parcel is there already.
+    """Write rows as JSON lines to `outbox/parcel`, unless there are none or that parcel is there already.
 
     The parcel is written under a hidden name and then renamed, so consumers see it whole and once.
     """
     folder = Folder(rows.sparkSession, outbox)
-    if folder.has(parcel):
+    if folder.has(parcel) or rows.isEmpty():
         return
     draft = f"_draft-{uuid.uuid4().hex}"
     rows.write.options(**JSON_OPTIONS).json(folder.child(draft))
     folder.move(draft, parcel)
+
+
+def outbox_records(spark: SparkSession, outbox: str, key_fields: Sequence[str]) -> DataFrame:
+    """An outbox as a stream of `key` and `value`, which Spark's Kafka sink can write to a compacted topic."""
+    key = F.to_json(F.array(*(F.get_json_object("value", f"$.{name}") for name in key_fields)))
+    return spark.readStream.option("recursiveFileLookup", "true").text(str(outbox)).select(key.alias("key"), "value")

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwarden.functions.times import nanos_to_time
 from tickwarden.session import configure
@@ -11,7 +12,9 @@ from tickwarden.sinks.folder import Folder
 from tickwarden.sources import broker
 
 # A backlog of files is cut into micro-batches of at most this size, so a failure costs one batch.
-FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30)}
+MAX_BATCH_BYTES = 256 << 30
+LEVELS = "array<struct<price:double,qty:double>>"
+LEVEL_PAIRS = "array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,23 @@ class Feed:
         """The feed as a stream. A plain path stands for a Parquet file or folder."""
         if not isinstance(source, Source):
             source = Source(str(source))
-        reader = configure(spark).readStream.format(source.format)
+        reader = configure(spark).readStream.format(source.format).options(**source.options)
+        # In JSON, a book level is the pair `[price, qty]`.
+        schema = self.schema if source.format == "parquet" else self.schema.replace(LEVELS, LEVEL_PAIRS)
         if source.format == "kafka":
-            records = reader.option("kafka.bootstrap.servers", source.location).load(**source.options)
-            return broker.as_messages(records) if self is RAW_MESSAGES else broker.as_rows(records, self.schema)
-        if "maxFilesPerTrigger" not in source.options:
-            reader = reader.options(**FILE_STREAM_OPTIONS)
-        return reader.load(_stream_path(spark, source.location), schema=self.schema, **source.options)
+            records = reader.option("kafka.bootstrap.servers", source.location).load()
+            rows = broker.as_messages(records) if self is RAW_MESSAGES else broker.as_rows(records, schema)
+        else:
+            if not source.options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
+                reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+            rows = reader.schema(schema).load(_stream_path(spark, source.location))
+        return _with_named_levels(rows)
+
+
+def _with_named_levels(rows: DataFrame) -> DataFrame:
+    level = "pair -> struct(get(pair, 0) AS price, get(pair, 1) AS qty)"
+    paired = [name for name, kind in rows.dtypes if kind == LEVEL_PAIRS]
+    return rows.withColumns({name: F.expr(f"transform({name}, {level})") for name in paired})
 
 
 def _stream_path(spark: SparkSession, location: str) -> str:
@@ -75,8 +88,8 @@ RAW_MESSAGES = Feed(
 )
 BOOK_UPDATES = Feed(
     "book_updates",
-    """update_id bigint, event_time timestamp, symbol string, bids array<struct<price:double,qty:double>>,
-    asks array<struct<price:double,qty:double>>, update_type string, metadata string, received_at timestamp""",
+    f"""update_id bigint, event_time timestamp, symbol string, bids {LEVELS}, asks {LEVELS},
+    update_type string, metadata string, received_at timestamp""",
     time="event_time",
     identity=("update_id",),
 )

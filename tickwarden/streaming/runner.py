@@ -45,7 +45,7 @@ def run_stream(stream: DataFrame, flush: Flush, checkpoint: str, pace: Pace = DR
     After a failure the same batch is flushed again, so `flush` must pass the batch to its writes.
     """
     flusher = _Flusher(flush, pace)
-    writer = stream.writeStream.foreachBatch(flusher).option("checkpointLocation", str(checkpoint))
+    writer = stream.writeStream.outputMode("update").foreachBatch(flusher).option("checkpointLocation", str(checkpoint))
     query = writer.start() if pace.follow else writer.trigger(availableNow=True).start()
     try:
         while not query.awaitTermination(STOP_POLL_SECONDS) and not pace.stop.is_set():
@@ -94,7 +94,7 @@ class _Flusher:
         return self._flush(rows, batch)
 
 
-def run_once(job: Callable[..., DataFrame], spark: SparkSession, *inputs: DataFrame | str) -> DataFrame:
+def run_once(job: Callable[..., DataFrame], spark: SparkSession, *inputs: str, **settings) -> DataFrame:
     """Run a streaming job over all of its inputs, into a new target in the shared folder."""
     folder = new_folder(spark, job.__name__)
-    return job(spark, *inputs, f"{folder}/tables", f"{folder}/checkpoint")
+    return job(spark, *inputs, f"{folder}/tables", f"{folder}/checkpoint", **settings)

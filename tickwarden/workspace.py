@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tickwarden.sinks.folder import Folder
 
+# Size estimates count compressed Parquet, of which this much unpacks to about one shuffle partition.
+ONE_TASK_BYTES = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
@@ -74,12 +77,13 @@ class Iterations:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether the rows are so few, by the optimizer's estimate, that no skew in them can overload a task.
 
-    Rows that Spark would hand whole to every task cannot overload one, whatever their skew.
+    A session that turns broadcast joins off trusts no estimate, and nothing fits.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    broadcast_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= min(ONE_TASK_BYTES, broadcast_limit)
 
 
 @contextmanager
