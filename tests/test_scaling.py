@@ -1,6 +1,7 @@
 """The properties of plans and working space that large inputs depend on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,7 @@ from tickwarden.plans.telemetry.latency import list_slowest_spans
 from tickwarden.plans.telemetry.search import search_logs_by_property
 from tickwarden.plans.telemetry.severity import infer_log_severity
 from tickwarden.sources.feeds import TRADES
-from tickwarden.workspace import materialize, shared_folder
+from tickwarden.workspace import materialize, scratch_space, shared_folder
 
 
 def plan(rows: DataFrame) -> str:
@@ -62,6 +63,15 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(named in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_scratch_space_is_cleared_and_nothing_else(spark):
+    kept = materialize(spark.range(5))
+    with scratch_space(spark):
+        (file,) = materialize(spark.range(5, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert kept.count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

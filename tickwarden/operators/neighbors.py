@@ -2,7 +2,7 @@
 
 Space is split, level by level, until no cell holds more than a few thousand vectors. Each vector lives
 in one cell and also visits the cells nearest to it, so its work is bounded however large the input is.
-Dense regions simply get more levels. No index is broadcast or gathered on the driver.
+Dense regions simply get more levels. The index is never broadcast or gathered in one place.
 """
 
 from collections.abc import Callable

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.sinks.table import Batch
-from tickwarden.workspace import new_folder
+from tickwarden.workspace import new_folder, scratch_space
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +73,8 @@ class _Flusher:
                 raise InterruptedError("the stream is stopping; this batch is left for the next start")
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self._wait_until_due(rows)
-            self._flush_with_retries(rows, Batch(stream_id, number))
+            with scratch_space(rows.sparkSession):
+                self._flush_with_retries(rows, Batch(stream_id, number))
             self.flushed_at = time.monotonic()
 
     def _wait_until_due(self, rows: DataFrame) -> None:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from tickwarden.sinks.folder import Folder
 # Size estimates count compressed Parquet, of which this much unpacks to about one shuffle partition.
 ONE_TASK_BYTES = 4 << 20
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
@@ -40,8 +43,20 @@ def _temporary_folder() -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path under the shared folder, or under the current `scratch_space` within it."""
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the intermediate results of a block in a new folder, and remove that folder when the block ends."""
+    shared, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex[:12]}"
+    outer = _scratch_folder.set(shared.child(name))
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        shared.discard(name)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -99,5 +114,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
