@@ -1,16 +1,17 @@
 """The command line."""
 
 from tests.support import assert_same_rows, data_dir, defined_result
-from tickwarden.catalog import QUERIES, STREAMS
+from tickwarden.catalog import BUILDS, QUERIES, STREAMS
 from tickwarden.cli import main
 from tickwarden.plans.ingest.trading import STORED_TRADES
+from tickwarden.sinks.table import Table
 from tickwarden.sources.feeds import TRADES
 
 
 def test_list_describes_every_job(capsys):
     main(["list"])
-    described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert described.keys() == QUERIES.keys() | STREAMS.keys()
+    described = dict(line.split(maxsplit=2)[1:] for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == {*QUERIES, *BUILDS, *STREAMS}
 
 
 def test_query_writes_its_result(spark, tmp_path):
@@ -23,3 +24,14 @@ def test_stream_fills_its_tables(spark, places):
     folder, (target, checkpoint) = data_dir("sf0.001"), places
     main(["stream", "stream_trades", TRADES.location(folder), "--target", target, "--checkpoint", checkpoint])
     assert_same_rows(STORED_TRADES.table(spark, target).read(), defined_result("ingest_trades", folder))
+
+
+def test_build_and_expire_a_table(spark, tmp_path, capsys):
+    folder, target = data_dir("sf0.001"), str(tmp_path)
+    main(["build", "build_daily_profiles", folder, "--target", target])
+    built = Table(spark, target)
+    assert_same_rows(built.read(), defined_result("daily_user_risk_profile", folder))
+
+    main(["expire", target, "--hours", "1"])
+    assert Table(spark, target).read().where("event_day < current_date() - 1").isEmpty()
+    assert capsys.readouterr().out.count("unused") == len(built.partitions) - len(Table(spark, target).partitions)

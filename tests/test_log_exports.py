@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import column, data_dir, rows_of
 from tickwarden.plans.ingest import logs
-from tickwarden.plans.telemetry.log_exports import extract_log_attributes, unpack_log_exports
+from tickwarden.plans.telemetry.log_exports import extract_log_attributes, unpack_log_exports, unpack_requests
 from tickwarden.plans.telemetry.severity import infer_log_severity
 from tickwarden.sources.broker import LOG_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES
@@ -98,6 +98,15 @@ def test_records_are_routed_before_they_are_transformed(spark, landing, places):
     assert column(logs.QUARANTINE.table(spark, places[0]).read(), "payload") == [None, "[]"]
 
 
+def test_unpacking_quarantines_unreadable_requests_once(spark, landing, tmp_path):
+    land_records(landing, [{}])
+    messages = RAW_MESSAGES.load(spark, landing.add(RAW_MESSAGES, [{"payload": "{"}], topic=LOG_TOPIC))
+    for _ in range(2):
+        assert unpack_requests(messages, tmp_path).count() == 1
+    rejects = logs.QUARANTINE.table(spark, tmp_path).read()
+    assert rows_of(rejects, "payload", "reason") == [("{", "payload is not one JSON object")]
+
+
 def plain(value: dict):
     ((kind, content),) = value.items()
     if kind == "kvlistValue":

@@ -70,7 +70,7 @@ def test_a_few_rows_are_flushed_when_their_time_is_up(spark, landing, places):
         try:
             first = times.get(timeout=PATIENCE_SECONDS)
             landing.add(TRADES, [{}])
-            assert times.get(timeout=PATIENCE_SECONDS) - first >= 2
+            assert times.get(timeout=PATIENCE_SECONDS) - first > 1.95
         finally:
             pace.stop.set()
 

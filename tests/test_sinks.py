@@ -68,8 +68,11 @@ def test_a_partition_can_be_emptied(table, rows):
     assert table.read().columns == ["id", "time", "note"] and table.read().isEmpty()
 
 
-def test_a_table_refuses_another_partitioning(spark, table, rows, tmp_path):
+def test_a_table_remembers_its_layout_and_refuses_another(spark, table, rows, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Table(spark, tmp_path / "a table")
     table.append(rows((1, 0, "")))
+    assert Table(spark, tmp_path / "a table").layout.time == "time"
     with pytest.raises(ValueError, match="partitioned by"):
         Table(spark, tmp_path / "a table", by_month("time"))
 

@@ -12,7 +12,11 @@ from tests.support import Landing, assert_same_rows, at, column, defined_result
 from tickwarden.catalog import QUERIES, STREAMS
 from tickwarden.plans.alerts.live import ORDER_BURSTS, stream_bursts
 from tickwarden.plans.definitions import sql_definitions
-from tickwarden.sources.feeds import FEEDS, USER_ORDERS
+from tickwarden.plans.market.trades import stream_trade_bars
+from tickwarden.plans.telemetry.logs import stream_log_tail
+from tickwarden.plans.upkeep.topics import stream_topic_health
+from tickwarden.sinks.table import Table
+from tickwarden.sources.feeds import FEEDS, LOG_RECORDS, RAW_MESSAGES, TRADES, USER_ORDERS
 
 # For each query: the stream behind it, the feeds that it streams, and the feeds that it only looks up.
 CASES = {
@@ -124,5 +128,28 @@ def test_the_fast_path_keeps_counts_across_a_restart_and_closes_old_windows(spar
     assert json.loads(parcel.read_text())["events"] == 3
 
 
+def test_a_tail_cursor_admits_only_later_nanoseconds(spark, landing, places):
+    source = landing.add(LOG_RECORDS, [{"time_unix_nano": nanos} for nanos in (9, 10, 11, 11)])
+    assert column(stream_log_tail(spark, source, *places, cursor=10), "time_unix_nano") == [11, 11]
+
+
+def test_topic_health_logs_every_batch(spark, landing, places):
+    for size in (3, 2):
+        stream_topic_health(spark, landing.add(RAW_MESSAGES, [{}] * size, topic="t"), *places)
+    batches = Table(spark, f"{places[0]}/batches").read()
+    assert column(batches.where("seconds > 0"), "rows_read", "batch_no") == [3, 2]
+
+
+def test_a_late_trade_rewrites_only_the_bars_of_its_day(spark, landing, places):
+    def run(*days):
+        rows = [{"event_time": at(days=day)} for day in days]
+        source = landing.add(TRADES, rows, symbol="A", side="BUY", taker=True, price=1.0, quantity=1.0)
+        return stream_trade_bars(spark, source, *places)
+
+    before, after = run(0, 1, 2), run(1)
+    assert column(after, "trade_count", "window_start") == [1, 2, 1]
+    assert {path.split("/")[-2] for path in {*before.inputFiles()} ^ {*after.inputFiles()}} == {"day=20260302"}
+
+
 def test_every_other_stream_has_a_case():
     assert {job for job, _, _ in CASES.values()} == STREAMS.keys() - {"stream_bursts"}

@@ -1,4 +1,6 @@
-"""The named queries and streaming jobs, for the command line and the tests."""
+"""The named queries, table builds and streams, for the command line and the tests."""
+
+from collections.abc import Callable
 
 from tickwarden.plans.alerts.account_takeover import new_ip_withdrawal_alerts, stream_takeover_alerts
 from tickwarden.plans.alerts.delivery import (
@@ -24,7 +26,7 @@ from tickwarden.plans.alerts.order_flow import (
     stream_excessive_executions,
     stream_order_velocity,
 )
-from tickwarden.plans.alerts.rules import evaluate_alert_rules
+from tickwarden.plans.alerts.rules import evaluate_alert_rules, run_risk_rules
 from tickwarden.plans.frontend.sessions import (
     frontend_sessions,
     session_backend_errors,
@@ -78,10 +80,16 @@ from tickwarden.plans.risk.orders import (
     upsert_order_state,
 )
 from tickwarden.plans.risk.positions import daily_user_positions
-from tickwarden.plans.risk.profiles import daily_user_risk_profile, user_feature_store
-from tickwarden.plans.risk.scores import token_risk_scores, user_risk_scores
+from tickwarden.plans.risk.profiles import (
+    build_daily_profiles,
+    build_feature_store,
+    daily_user_risk_profile,
+    user_feature_store,
+)
+from tickwarden.plans.risk.round_trips import wash_trade_round_trips
+from tickwarden.plans.risk.scores import build_token_scores, build_user_scores, token_risk_scores, user_risk_scores
 from tickwarden.plans.risk.spoofing import spoofed_orders
-from tickwarden.plans.risk.wash_trading import self_matched_trades, wash_trade_round_trips, wash_trading_rings
+from tickwarden.plans.risk.wash_trading import self_matched_trades, wash_trading_rings
 from tickwarden.plans.social.buzz import (
     buzz_volume,
     negative_buzz_spikes,
@@ -135,7 +143,7 @@ from tickwarden.plans.upkeep.topics import (
 )
 
 
-def _by_name(*functions):
+def _by_name(*functions: Callable) -> dict[str, Callable]:
     return {function.__name__: function for function in functions}
 
 
@@ -194,11 +202,11 @@ QUERIES = _by_name(
     daily_user_positions,
     daily_user_risk_profile,
     user_feature_store,
+    wash_trade_round_trips,
     user_risk_scores,
     token_risk_scores,
     spoofed_orders,
     self_matched_trades,
-    wash_trade_round_trips,
     wash_trading_rings,
     buzz_volume,
     negative_buzz_spikes,
@@ -248,6 +256,14 @@ QUERIES = _by_name(
     payload_field_profile,
 )
 
+BUILDS = _by_name(
+    run_risk_rules,
+    build_daily_profiles,
+    build_feature_store,
+    build_user_scores,
+    build_token_scores,
+)
+
 STREAMS = _by_name(
     stream_takeover_alerts,
     stream_alert_delivery,

@@ -1,4 +1,4 @@
-"""Run a named query or a streaming job from the command line."""
+"""Run queries, table builds, streams and retention from the command line."""
 
 import argparse
 import inspect
@@ -6,11 +6,16 @@ import signal
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from tickwarden.catalog import QUERIES, STREAMS
+from tickwarden.catalog import BUILDS, QUERIES, STREAMS
+from tickwarden.functions.times import HOUR
+from tickwarden.plans.upkeep.retention import FACT_LIFETIME, expire_tables
 from tickwarden.session import build_session
+from tickwarden.sinks.table import Table
 from tickwarden.sources.feeds import Source
 from tickwarden.streaming.runner import Pace
+from tickwarden.workspace import scratch_space
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickwarden", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="describe all queries and streams").set_defaults(run=_list)
+    commands.add_parser("list", help="describe all queries, builds and streams").set_defaults(run=_list)
 
     query = commands.add_parser("query", help="run a query over landed feeds")
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -30,6 +35,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
     query.set_defaults(run=_query)
 
+    build = commands.add_parser("build", help="bring a stored table up to date from landed feeds")
+    build.add_argument("name", choices=BUILDS, metavar="name")
+    build.add_argument("data_dir", help="folder with one <feed>.parquet per feed")
+    build.add_argument("--target", required=True, help="folder of the table")
+    build.set_defaults(run=_build)
+
     stream = commands.add_parser("stream", help="run a streaming job")
     stream.add_argument("name", choices=STREAMS, metavar="name")
     stream.add_argument("inputs", nargs="+", help="the job's source, then any further Parquet inputs it takes")
@@ -42,20 +53,47 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--flush-rows", type=int, default=Pace.flush_rows)
     stream.add_argument("--flush-seconds", type=float, default=Pace.flush_seconds)
     stream.set_defaults(run=_stream)
+
+    expire = commands.add_parser("expire", help="take old rows out of stored tables")
+    expire.add_argument("tables", nargs="+", help="folders of time-partitioned tables")
+    expire.add_argument("--hours", type=float, default=FACT_LIFETIME / HOUR, help="how long rows are kept")
+    expire.set_defaults(run=_expire)
     return parser
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in [*sorted(QUERIES.items()), *sorted(STREAMS.items())]:
-        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+    lines = [
+        f"{command:8}{name:34}{inspect.getdoc(job).splitlines()[0]}"
+        for command, jobs in (("query", QUERIES), ("build", BUILDS), ("stream", STREAMS))
+        for name, job in sorted(jobs.items())
+    ]
+    print("\n".join(lines))
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](build_session(arguments.master), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    spark = build_session(arguments.master)
+    with scratch_space(spark):
+        result = QUERIES[arguments.name](spark, arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
+
+
+def _build(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    with scratch_space(spark):
+        BUILDS[arguments.name](spark, arguments.data_dir, arguments.target)
+
+
+def _expire(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    tables = {path: Table(spark, path) for path in arguments.tables}
+    report = expire_tables(spark, tables, datetime.now(UTC), dict.fromkeys(tables, arguments.hours * HOUR))
+    report.groupBy("table_name").sum().show(len(tables), truncate=False)
+    for table in tables.values():
+        for folder in table.unused_folders():
+            print("unused", folder)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -77,7 +115,3 @@ def _stop_requests() -> Iterator[threading.Event]:
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
-
-
-if __name__ == "__main__":
-    main()

@@ -34,7 +34,7 @@ def notifications(firing: DataFrame, cooldown: timedelta = DEFAULT_COOLDOWN) ->
     instants = firing.groupBy(*SUBJECT, "emitted_at").agg(
         *sql_columns("min(alert_id) AS alert_id", "count(*) AS alerts")
     )
-    # A made-up instant without alerts, one cooldown ahead of the first, marks where the path starts.
+    # An extra instant without alerts, one cooldown ahead of the first, marks where the path starts.
     origins = firing.groupBy(*SUBJECT).agg(F.expr(f"min(emitted_at) - {pause} AS emitted_at"))
     timeline = Ordered.of(stack([instants, origins]), SUBJECT, [F.desc("emitted_at")])
     counted = timeline.running(from_here=total("alerts")).rows

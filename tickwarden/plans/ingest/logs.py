@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.plans.telemetry.log_exports import log_records, with_lifted_attributes, with_own_attributes
+from tickwarden.plans.telemetry.log_exports import QUARANTINE, log_records, with_lifted_attributes, with_own_attributes
 from tickwarden.plans.telemetry.severity import with_severity
 from tickwarden.sinks.layout import by_day
 from tickwarden.sources.feeds import LOG_RECORDS, RAW_MESSAGES, Source
-from tickwarden.streaming.ingest import Route, ingest, quarantine
+from tickwarden.streaming.ingest import Route, ingest
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 # The record attribute with which the browser recorder marks its events.
@@ -51,7 +51,6 @@ def _replays(records: DataFrame) -> DataFrame:
 
 LOGS = Route("logs", by_day("event_time", "service_name", "time_unix_nano"), IDENTITY, _logs)
 SESSIONS = Route("sessions", by_day(LOG_RECORDS.time, "service_name", "time_unix_nano"), IDENTITY, _replays)
-QUARANTINE = quarantine("received_at", RAW_MESSAGES.identity, "payload")
 
 
 def stream_logs(

@@ -18,7 +18,6 @@ from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 # Neighbouring order ids share a bucket, so a batch of recent orders rewrites only a few buckets.
 ORDER_IDS_PER_RUN = 1_000_000
 STATE_COLUMNS = ("user_id", "symbol", "side", "quantity", "filled_quantity", "status")
-OPEN_STATUSES = ("NEW", "PARTIALLY_FILLED")
 
 
 def user_fills(trades: DataFrame, orders: DataFrame) -> DataFrame:
@@ -73,10 +72,26 @@ def leverage_exposure(events: DataFrame, account_changes: DataFrame) -> DataFram
     )
 
 
+def _event_states(events: DataFrame) -> DataFrame:
+    """For each event, the state of an order that has had no other."""
+    return events.selectExpr(
+        "order_id",
+        *STATE_COLUMNS,
+        "event_time AS created_at",
+        "event_time AS updated_at",
+        "1L AS event_count",
+        "(status IN ('NEW', 'PARTIALLY_FILLED')) IS TRUE AS is_open",
+        "event_id AS last_event_id",
+    )
+
+
 def _merge_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("order_id").agg(
-        *sql_columns("max(last) AS last", "min(created_at) AS created_at", "sum(event_count) AS event_count")
+    last = F.struct(*states.drop("order_id", "created_at", "event_count").columns)
+    merged = states.groupBy("order_id").agg(
+        F.max_by(last, F.struct("updated_at", "last_event_id")).alias("last"),
+        *sql_columns("min(created_at) AS created_at", "sum(event_count) AS event_count"),
     )
+    return merged.select("*", "last.*").select(*states.columns)
 
 
 def stream_order_state(
@@ -93,24 +108,11 @@ def stream_order_state(
 
     def flush(events: DataFrame, batch: Batch) -> None:
         insert_new(seen, events, USER_ORDERS.identity, batch)
-        states = seen.added_by(batch).selectExpr(
-            "order_id",
-            f"struct(event_time, event_id, {', '.join(STATE_COLUMNS)}) AS last",
-            "event_time AS created_at",
-            "1L AS event_count",
-        )
-        upsert(orders, states, ["order_id"], _merge_states, batch)
+        upsert(orders, _event_states(seen.added_by(batch)), ["order_id"], _merge_states, batch)
 
     events = USER_ORDERS.stream(spark, source).select("event_id", "event_time", "order_id", *STATE_COLUMNS)
     run_stream(events, flush, checkpoint, pace)
-    return orders.read().selectExpr(
-        "order_id",
-        *(f"last.{name}" for name in STATE_COLUMNS),
-        "created_at",
-        "last.event_time AS updated_at",
-        "event_count",
-        f"(last.status IN {OPEN_STATUSES}) IS TRUE AS is_open",
-    )
+    return orders.read().drop("last_event_id")
 
 
 def upsert_order_state(spark: SparkSession, data_dir: str) -> DataFrame:

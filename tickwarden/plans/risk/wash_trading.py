@@ -1,31 +1,17 @@
-"""Trading that moves no risk: with oneself, straight back again, or around a ring of accounts."""
+"""Trading that moves no risk: with oneself, or around a ring of accounts."""
 
-from collections import defaultdict
-from datetime import timedelta
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import MINUTE, micros
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.joins import lookup
-from tickwarden.operators.sweeps import Rows, sweep
 from tickwarden.plans.risk.orders import landed_fills
 from tickwarden.workspace import materialize
 
 TRADE = ("symbol", "trade_id")
 LOT = ("symbol", "day", "quantity")
 
-CELL = ("user_id", "symbol", "time_cell", "quantity_cell", "price_cell")
-# A cell is this many tolerances wide, so that few fills have to be copied into a neighbouring one.
-TOLERANCES_PER_CELL = 8
-ROUND_TRIP_SCHEMA = """event_id bigint, reversal_event_id bigint, user_id bigint, symbol string, side string,
-    quantity double, event_time timestamp, gap_seconds double"""
-
 
 def self_matches(fills: DataFrame) -> DataFrame:
     """The pairs of a buy and a sell fill of one trade that belong to the same user."""
@@ -46,73 +32,6 @@ def self_matches(fills: DataFrame) -> DataFrame:
     )
 
 
-def round_trips(
-    fills: DataFrame, within: timedelta = MINUTE, quantity_tolerance: float = 0.01, price_tolerance: float = 0.005
-) -> DataFrame:
-    """The fills that their user undoes soon after at nearly the same size and price, each with its first undoing.
-
-    Fills are laid on a grid of time, quantity and price, and copied into the neighbouring cells whose
-    fills they could undo. One pass over a cell in time order then settles each fill, so a busy account
-    spreads over many tasks and its fills are never all paired up.
-    """
-    instant, cell_length = F.unix_micros("event_time"), TOLERANCES_PER_CELL * max(micros(within), 1)
-    own_time = F.floor(instant / cell_length)
-    axes = {
-        "time_cell": (own_time, F.floor((instant - micros(within)) / cell_length), own_time),
-        "quantity_cell": _relative_cells("quantity", quantity_tolerance),
-        "price_cell": _relative_cells("price", price_tolerance),
-    }
-    placed = fills.withColumn("is_home", F.lit(True))
-    for name, (own, first, last) in axes.items():
-        placed = placed.withColumn(name, F.explode(F.sequence(first, last)))
-        placed = placed.withColumn("is_home", F.col("is_home") & (F.col(name) == own))
-
-    cell = Window.partitionBy(*CELL)
-    two_sided = placed.repartition(*CELL).withColumn("two_sided", F.min("side").over(cell) != F.max("side").over(cell))
-    ordered = two_sided.where("two_sided").sortWithinPartitions(*CELL, "event_time", "event_id")
-    return sweep(
-        ordered.select(*CELL, "is_home", "event_time", "event_id", "trade_id", "side", "quantity", "price"),
-        partial(_match_reversals, micros(within), quantity_tolerance, price_tolerance),
-        ROUND_TRIP_SCHEMA,
-    )
-
-
-def _relative_cells(name: str, tolerance: float) -> tuple[Column, Column, Column]:
-    """On a logarithmic grid: a value's cell, and the first and last cell of values it is close enough to."""
-    if not 0 <= tolerance < 0.5:
-        raise ValueError(f"the {name} tolerance must be at least 0 and below 0.5, not {tolerance}")
-    slack = tolerance + 1e-9
-    own, first, last = (
-        F.floor((F.log(name) - F.log(F.lit(ratio))) / (TOLERANCES_PER_CELL * slack))
-        for ratio in (1.0, 1 + slack, 1 - slack)
-    )
-    return own, first, last
-
-
-def _match_reversals(max_gap: int, quantity_tolerance: float, price_tolerance: float, rows: Rows) -> Rows:
-    for (user_id, symbol, *_), fills in groupby(rows, itemgetter(slice(len(CELL)))):
-        # Fills not yet undone: by side, then by quantity and price, then by trade.
-        waiting = {"BUY": {}, "SELL": {}}
-        for *_, is_home, time, event_id, trade_id, side, quantity, price in fills:
-            other_side = "SELL" if side == "BUY" else "BUY"
-            for terms, (last_time, by_trade) in list(waiting[other_side].items()):
-                first_quantity, first_price = terms
-                if (
-                    abs(quantity - first_quantity) <= quantity_tolerance * first_quantity
-                    and abs(price - first_price) <= price_tolerance * first_price
-                ):
-                    undone = [fill for trade in by_trade.keys() - {trade_id} for fill in by_trade.pop(trade)]
-                    for first_time, first_id in undone:
-                        if (gap := time - first_time) <= max_gap:
-                            yield first_id, event_id, user_id, symbol, other_side, first_quantity, first_time, gap / 1e6
-                if not by_trade or time - last_time > max_gap:
-                    del waiting[other_side][terms]
-            if is_home:
-                _, by_trade = waiting[side].get((quantity, price), (None, defaultdict(list)))
-                by_trade[trade_id].append((time, event_id))
-                waiting[side][quantity, price] = time, by_trade
-
-
 def trading_rings(fills: DataFrame) -> DataFrame:
     """Groups of users connected by selling each other the same quantity of a symbol on the same day."""
     pair = sql_columns("least(seller, buyer) AS user_id", "greatest(seller, buyer) AS partner_id")
@@ -148,11 +67,6 @@ def self_matched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return self_matches(landed_fills(spark, data_dir))
 
 
-def wash_trade_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fills reversed within a minute, within 1% of the size and 0.5% of the price."""
-    return round_trips(landed_fills(spark, data_dir))
-
-
 def wash_trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who pass equal quantities back and forth, with the ring that each belongs to."""
     return trading_rings(landed_fills(spark, data_dir))

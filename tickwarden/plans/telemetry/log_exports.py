@@ -7,8 +7,11 @@ from tickwarden.functions.json_values import strict_json
 from tickwarden.functions.values import first_failure
 from tickwarden.operators.projection import with_columns_once
 from tickwarden.plans.telemetry.attribute_text import attribute_entries, lifted_entries, value_text
+from tickwarden.sinks.merge import insert_new
 from tickwarden.sources.broker import LOG_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES
+from tickwarden.streaming.ingest import quarantine
+from tickwarden.workspace import new_folder
 
 # Bodies and attribute values are recursive, so the schema leaves them as variants.
 RECORD_SCHEMA = """struct<
@@ -26,6 +29,8 @@ RECORDS_OF_REQUEST = """flatten(array_compact(transform(request.resourceLogs, lo
 # From the first opening brace to the last closing one, on the first line that has both in that order.
 EMBEDDED_JSON = r"(?md)^[^{\n]*+(\{.*\})"
 
+QUARANTINE = quarantine("received_at", RAW_MESSAGES.identity, "payload")
+
 
 def check_requests(messages: DataFrame) -> DataFrame:
     """The messages of the log topic, with the parsed `request` or the `reason` why there is none."""
@@ -94,15 +99,17 @@ def with_lifted_attributes(records: DataFrame) -> DataFrame:
     )
 
 
-def landed_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all readable requests under `data_dir`, each request taken once."""
-    messages = RAW_MESSAGES.read(spark, data_dir).select("message_id", "topic", "received_at", "payload")
-    return log_records(messages.distinct()).where("record_no IS NOT NULL")
+def distinct_log_records(messages: DataFrame) -> DataFrame:
+    """The records of all readable requests in a batch of messages, each request taken once."""
+    distinct = messages.select("message_id", "topic", "received_at", "payload").distinct()
+    return log_records(distinct).where("record_no IS NOT NULL")
 
 
-def unpack_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported log record as it was sent, with its resource's attributes."""
-    return with_own_attributes(landed_log_records(spark, data_dir)).select(
+def unpack_requests(messages: DataFrame, target: str) -> DataFrame:
+    """The records of a batch of messages as they were sent. Unreadable requests go to `target/quarantine`."""
+    rejects = QUARANTINE.table(messages.sparkSession, target)
+    insert_new(rejects, QUARANTINE.pick(check_requests(messages)), QUARANTINE.identity)
+    return with_own_attributes(distinct_log_records(messages)).select(
         "message_id",
         "record_no",
         "time_unix_nano",
@@ -118,7 +125,12 @@ def unpack_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unpack_log_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported log record as it was sent, with its resource's attributes."""
+    return unpack_requests(RAW_MESSAGES.read(spark, data_dir), new_folder(spark, "log_exports"))
+
+
 def extract_log_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported log record's attributes, extended by the structured content of its body."""
-    records = with_lifted_attributes(landed_log_records(spark, data_dir))
+    records = with_lifted_attributes(distinct_log_records(RAW_MESSAGES.read(spark, data_dir)))
     return records.select("message_id", "record_no", "log_attributes")

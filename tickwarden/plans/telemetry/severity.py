@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.values import mapped
-from tickwarden.plans.telemetry.log_exports import landed_log_records
+from tickwarden.plans.telemetry.log_exports import distinct_log_records
+from tickwarden.sources.feeds import RAW_MESSAGES
 
 # The first OpenTelemetry severity number of each level.
 SEVERITY_NUMBERS = {"trace": 1, "debug": 5, "info": 9, "warn": 13, "error": 17, "fatal": 21}
@@ -46,5 +47,5 @@ def with_severity(records: DataFrame) -> DataFrame:
 
 def infer_log_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported log record's severity, stated or inferred from its body."""
-    records = with_severity(landed_log_records(spark, data_dir))
+    records = with_severity(distinct_log_records(RAW_MESSAGES.read(spark, data_dir)))
     return records.select("message_id", "record_no", "severity_text", "severity_number", "inferred")

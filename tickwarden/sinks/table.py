@@ -43,7 +43,7 @@ class _Version:
 
     number: int = 0
     schema: dict | None = None
-    partitioned_by: str | None = None
+    layout: dict | None = None
     folders: dict[str, int] = field(default_factory=dict)
     streams: dict[str, dict] = field(default_factory=dict)
 
@@ -54,15 +54,19 @@ class Table:
     A table has one writer at a time. A write on top of an outdated version fails and can be retried.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+        """`layout` is needed to create a table. An existing one remembers its own."""
         self.spark = configure(spark)
-        self.layout = layout
         self._folder = Folder(spark, path)
         self._current = self._latest_version()
         self._own_folders: set[str] = set()
         self._retired_at: dict[str, float] = {}
-        if self.exists and self._current.partitioned_by != layout.expression:
-            raise ValueError(f"{path} is partitioned by {self._current.partitioned_by}")
+        stored_layout = Layout(**self._current.layout) if self.exists else layout
+        if stored_layout is None:
+            raise FileNotFoundError(f"no table at {path}")
+        self.layout = layout or stored_layout
+        if self.layout.expression != stored_layout.expression:
+            raise ValueError(f"{path} is partitioned by {stored_layout.expression}")
 
     @property
     def exists(self) -> bool:
@@ -152,7 +156,7 @@ class Table:
         streams = dict(self._current.streams)
         if batch:
             streams[batch.stream_id] = {"batch": batch.number, "folders": written}
-        self._commit(_Version(self.version + 1, rows.schema.jsonValue(), layout.expression, folders, streams))
+        self._commit(_Version(self.version + 1, rows.schema.jsonValue(), asdict(layout), folders, streams))
 
     def _compact(self) -> None:
         """Join the small loads that a stream leaves. Only loads of a kind are joined, so rows are seldom rewritten."""

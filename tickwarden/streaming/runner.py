@@ -24,7 +24,7 @@ class Pace:
     """When a stream flushes and when it ends.
 
     By default it works off what has arrived and ends. With `follow` it runs until `stop` is set, and
-    flushes as soon as `flush_rows` rows are waiting or `flush_seconds` have passed since the last flush.
+    flushes as soon as `flush_rows` rows are waiting or `flush_seconds` have passed since the last began.
     A failed flush is tried `attempts` times in all, with a pause that doubles.
     """
 
@@ -74,8 +74,8 @@ class _Flusher:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self._wait_until_due(rows)
             with scratch_space(rows.sparkSession):
+                self.flushed_at = time.monotonic()
                 self._flush_with_retries(rows, Batch(stream_id, number))
-            self.flushed_at = time.monotonic()
 
     def _wait_until_due(self, rows: DataFrame) -> None:
         pace = self._pace
