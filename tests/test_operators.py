@@ -99,7 +99,7 @@ def test_exact_percentiles(either_spark):
 @pytest.mark.parametrize("threshold", [7, 150])
 def test_slow_drift_is_followed_across_slices(either_spark, threshold):
     rows = either_spark.range(400).selectExpr("if(id < 380, 'hot', 'other') AS key", "id", "id AS value")
-    kept = keep_changes(rows, ["key"], ["id"], ["value"], lambda last, now: now[0] - last[0] >= threshold)
+    kept = keep_changes(Ordered.of(rows, ["key"], ["id"]), ["value"], lambda last, now: now[0] - last[0] >= threshold)
     assert [id_ for (id_,) in rows_of(kept, "id")] == [*range(0, 380, threshold), *range(380, 400, threshold)]
 
 

@@ -40,12 +40,17 @@ def least(value: str) -> Running:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in order within keys. `sliced` holds them with their slice number in the column `SLICE`."""
+    """Rows in order within keys.
+
+    `sliced` holds the rows with their slice number in the column `SLICE`. `borders` lists each slice's
+    first and last key, the only keys that can span slices, and is None if there is just one slice.
+    """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
-    is_split: bool
+    borders: DataFrame | None = None
+    is_in_parts: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
@@ -54,9 +59,15 @@ class Ordered:
             # Slice bounds come from a sample, so they are fixed by writing the slices down.
             ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
             rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-            if not fits_one_task(rows):
-                return cls(rows, tuple(keys), tuple(order), is_split=True)
-        return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order), is_split=False)
+        if fits_one_task(rows):
+            return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order))
+        part = F.struct(SLICE, *keys)
+        ends = rows.groupBy(SLICE).agg(F.array(F.min(part), F.max(part)).alias("ends"))
+        return cls(rows, tuple(keys), tuple(order), borders=ends.select(F.inline(F.array_distinct("ends"))))
+
+    @property
+    def is_split(self) -> bool:
+        return self.borders is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -84,25 +95,29 @@ class Ordered:
         return self._accumulate(self._window().rowsBetween(Window.unboundedPreceding, -1), aggregates)
 
     def border_rows(self) -> DataFrame:
-        """The rows of each slice's first and last key, the only keys that can span slices."""
-        part = F.struct(*self.part)
-        borders = self.sliced.groupBy(SLICE).agg(F.array(F.min(part), F.max(part)).alias("_ends"))
-        return lookup(self.sliced, F.broadcast(borders.select(F.inline("_ends"))), self.part, "left_semi")
+        """The rows of the parts in `borders`, which are at most two per slice."""
+        return lookup(self.sliced, F.broadcast(self.borders), self.part, "left_semi")
 
-    def in_parts(self, sliced: DataFrame | None = None) -> DataFrame:
+    def derived(self, sliced: DataFrame) -> Self:
+        """The same slices for rows that were made from these one by one, at a cost worth paying only once."""
+        return replace(self, sliced=materialize(sliced) if self.is_split else sliced, is_in_parts=False)
+
+    def in_parts(self, sliced: DataFrame) -> DataFrame:
         """The sliced rows, or rows derived from them, with each part whole and in order in one task."""
-        sliced = self.sliced if sliced is None else sliced
-        return sliced.repartition(*self.part).sortWithinPartitions(*self.part, *self.order)
+        if self.is_split:
+            # Slices are even already. Hashing them would pile several into some tasks and none into others.
+            placed = sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+        else:
+            placed = sliced.repartition(*self.part)
+        return placed.sortWithinPartitions(*self.part, *self.order)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.part).orderBy(*self.order)
 
     def _accumulate(self, frame: WindowSpec, aggregates: dict[str, Running]) -> Self:
-        local = self.sliced.withColumns(
-            {name: item.aggregate(item.value).over(frame) for name, item in aggregates.items()}
-        )
+        within_part = {name: item.aggregate(item.value).over(frame) for name, item in aggregates.items()}
         if not self.is_split:
-            return replace(self, sliced=local)
+            return replace(self, sliced=self.sliced.withColumns(within_part))
 
         carried = {name: f"_carried_{name}" for name in aggregates}
         own_totals = [item.aggregate(item.value).alias(name) for name, item in aggregates.items()]
@@ -111,7 +126,8 @@ class Ordered:
             item.aggregate(F.col(name)).over(earlier).alias(carried[name]) for name, item in aggregates.items()
         ]
         carries = self.border_rows().groupBy(*self.part).agg(*own_totals).select(*self.part, *earlier_totals)
+        local = (self.sliced if self.is_in_parts else self.in_parts(self.sliced)).withColumns(within_part)
         merged = lookup(local, F.broadcast(carries), self.part).withColumns(
             {name: item.merge(F.col(carried[name]), F.col(name)) for name, item in aggregates.items()}
         )
-        return replace(self, sliced=merged.drop(*carried.values()))
+        return replace(self, sliced=merged.drop(*carried.values()), is_in_parts=True)

@@ -39,23 +39,16 @@ def _plain_values(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
-def keep_changes(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    watched: Sequence[str],
-    has_changed: Callable[[tuple, tuple], bool],
-) -> DataFrame:
+def keep_changes(ordered: Ordered, watched: Sequence[str], has_changed: Callable[[tuple, tuple], bool]) -> DataFrame:
     """Keep each key's first row, and each later one whose `watched` values changed since the last kept.
 
-    The result has the columns `keys`, `watched` and `order`.
+    The result has the key columns, the watched ones and those of the order.
 
     A key that spans slices needs to know what the slice before kept last. Every slice is first run
     without that knowledge, and run again whenever its predecessor's answer changes. A decisive change
     anywhere in a slice makes its answer final, so this usually settles in two passes.
     """
-    ordered = Ordered.of(rows.select(*keys, *watched, *order), keys, order)
-    columns = [*ordered.part, *watched, *order]
+    columns = [*ordered.part, *watched, *ordered.order]
     part_end, state_end = len(ordered.part), len(ordered.part) + len(watched)
 
     def thin(sliced: DataFrame, inherited: dict[tuple, tuple]) -> DataFrame:
@@ -67,7 +60,7 @@ def keep_changes(
                         kept = row[part_end:state_end]
                         yield row
 
-        parts = ordered.in_parts(sliced).select(*columns)
+        parts = ordered.in_parts(sliced.select(*columns))
         return sweep(parts, step, parts.schema)
 
     inherited = _settle_borders(ordered, watched, thin) if ordered.is_split else {}
@@ -79,7 +72,7 @@ def _settle_borders(
 ) -> dict[tuple, tuple]:
     """What was last kept before each part that continues a key: at most one entry per slice."""
     borders = ordered.border_rows()
-    parts = [tuple(row) for row in borders.select(*ordered.part).distinct().orderBy(*ordered.keys, SLICE).collect()]
+    parts = [tuple(row) for row in ordered.borders.orderBy(*ordered.keys, SLICE).collect()]
     handovers = [(earlier, later) for earlier, later in pairwise(parts) if earlier[1:] == later[1:]]
     inherited: dict[tuple, tuple] = {}
     last_kept: dict[tuple, tuple] = {}

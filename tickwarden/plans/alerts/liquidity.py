@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.times import MINUTE, window_start
 from tickwarden.plans.alerts.recording import record_alerts
 from tickwarden.plans.market.book_analysis import MID_PRICE
-from tickwarden.plans.market.book_replay import replay_quotes
+from tickwarden.plans.market.book_replay import closing_quotes
 from tickwarden.sources.feeds import BOOK_UPDATES
 from tickwarden.workspace import new_folder
 
@@ -17,7 +17,7 @@ def liquidity_drops(
     updates: DataFrame, min_kept_share: float = 0.5, max_spread_bps: float = 50.0, width: timedelta = MINUTE
 ) -> DataFrame:
     """The windows after which a book has less than `min_kept_share` of its top volume, or too wide a spread."""
-    closes = replay_quotes(updates, window_start("event_time", width)).selectExpr(
+    closes = closing_quotes(updates, window_start("event_time", width)).selectExpr(
         "symbol",
         "period AS window_start",
         "bid_volume + ask_volume AS volume",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE, SECOND, interval, window_start
 from tickwarden.functions.values import sql_columns
-from tickwarden.operators.ordered import Ordered, greatest
+from tickwarden.operators.ordered import greatest
 from tickwarden.operators.selection import latest
 from tickwarden.operators.sweeps import keep_changes
 from tickwarden.operators.temporal import asof_join
@@ -15,8 +15,9 @@ from tickwarden.plans.market.book_replay import (
     BEST_FIRST,
     DEFAULT_DEPTH,
     POSITION,
+    closing_quotes,
     level_changes,
-    replay_quotes,
+    quotes_after_updates,
     snapshots_and_deltas,
 )
 from tickwarden.plans.market.trades import taker_trades
@@ -45,12 +46,13 @@ def notable_book_states(updates: DataFrame, threshold: float = 0.25, depth: int
     """The states whose best prices, or volume by more than `threshold`, differ from the last one kept."""
 
     def has_changed(kept: tuple, state: tuple) -> bool:
-        return kept[:2] != state[:2] or abs(state[2] - kept[2]) > threshold * kept[2]
+        kept_volume, volume = kept[2] + kept[3], state[2] + state[3]
+        return kept[:2] != state[:2] or abs(volume - kept_volume) > threshold * kept_volume
 
-    watched = ["best_bid", "best_ask", "volume"]
-    states = replay_quotes(updates, depth=depth).withColumn("volume", F.expr("bid_volume + ask_volume"))
-    kept = keep_changes(states, ["symbol"], ["event_time", "update_id"], watched, has_changed)
-    return kept.select("update_id", "symbol", "event_time", *watched)
+    watched = ["best_bid", "best_ask", "bid_volume", "ask_volume"]
+    return keep_changes(quotes_after_updates(updates, depth), watched, has_changed).selectExpr(
+        "update_id", "symbol", "event_time", "best_bid", "best_ask", "bid_volume + ask_volume AS volume"
+    )
 
 
 def sampled_books(
@@ -60,7 +62,7 @@ def sampled_books(
     step, age = interval(every), interval(max_age)
     next_sample = window_start(f"event_time + {step} - INTERVAL 1 MICROSECOND", every)
     offers = (
-        replay_quotes(updates, next_sample, depth)
+        closing_quotes(updates, next_sample, depth)
         .selectExpr("*", f"explode(sequence(period, period + {age}, {step})) AS sample_time")
         .where(f"sample_time < event_time + {age}")
     )
@@ -78,7 +80,7 @@ def sampled_books(
 
 def slippage(trades: DataFrame, updates: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     """Each trade against the book in force: by how many basis points the taker did worse than its middle."""
-    quotes = replay_quotes(updates).select("symbol", "event_time", "update_id", "best_bid", "best_ask")
+    quotes = quotes_after_updates(updates, depth=1).rows.drop("bid_volume", "ask_volume")
     priced = asof_join(
         taker_trades(trades).distinct(),
         quotes,
@@ -105,20 +107,16 @@ def crossed_periods(updates: DataFrame) -> DataFrame:
 
     Such orders would have traded, so a crossed book means that the feed lost or garbled an update.
     """
-    states = replay_quotes(updates, depth=1).selectExpr(
-        "symbol", "event_time", "update_id", f"1e4 * (best_bid - best_ask) / {MID_PRICE} AS overlap_bps"
-    )
-    crossed = "nvl(overlap_bps >= 0, false)"
+    crossed = "nvl(best_bid >= best_ask, false)"
     # A period and the sound state that ends it all follow the same earlier sound state.
-    ordered = Ordered.of(states, ["symbol"], ["event_time", "update_id"])
-    runs = ordered.before(last_sound=greatest(f"if({crossed}, NULL, {POSITION})")).rows
+    runs = quotes_after_updates(updates, depth=1).before(last_sound=greatest(f"if({crossed}, NULL, {POSITION})")).rows
     periods = runs.groupBy("symbol", "last_sound.update_id").agg(
         *sql_columns(
             f"min_by(update_id, {POSITION}) AS first_update_id",
             "min(event_time) AS started_at",
             f"max(event_time) FILTER (WHERE NOT {crossed}) AS ended_at",
             f"count_if({crossed}) AS updates",
-            "max(overlap_bps) AS max_overlap_bps",
+            f"max(1e4 * (best_bid - best_ask) / {MID_PRICE}) AS max_overlap_bps",
         )
     )
     return periods.where("updates > 0").drop("update_id")

@@ -19,12 +19,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwarden.functions.values import is_non_negative, is_positive, sql_columns
 from tickwarden.operators.ordered import SLICE, Ordered
+from tickwarden.operators.projection import stack
 
 DEFAULT_DEPTH = 10
 POSITION = "struct(event_time, update_id)"
 # Sorting by this puts the best level of either side first.
 BEST_FIRST = "if(side = 'bid', -price, price)"
 
+TIME = pa.timestamp("us", "UTC")
+UPDATE_FIELDS = pa.schema(
+    {SLICE: pa.int32(), "symbol": pa.string(), "period": TIME, "event_time": TIME, "update_id": pa.int64()}
+)
+COUNT_FIELDS = pa.schema(dict.fromkeys(["updates", "snapshots"], pa.int64()))
+QUOTE_FIELDS = pa.schema(dict.fromkeys(["best_bid", "best_ask", "bid_volume", "ask_volume"], pa.float64()))
+LEVEL_FIELDS = pa.schema(dict.fromkeys(["bid_prices", "bid_qtys", "ask_prices", "ask_qtys"], pa.list_(pa.float64())))
+
 
 def snapshots_and_deltas(updates: DataFrame) -> DataFrame:
     """The updates that change a book, copies included."""
@@ -43,19 +52,27 @@ def level_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def replay_quotes(updates: DataFrame, period: Column | None = None, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """`best_bid`, `best_ask` and the `bid_volume` and `ask_volume` of the `depth` best levels.
+def quotes_after_updates(updates: DataFrame, depth: int = DEFAULT_DEPTH) -> Ordered:
+    """After every update: `best_bid`, `best_ask`, and `bid_volume` and `ask_volume` of the `depth` best levels.
+
+    The rows are in order within `symbol`, by `event_time` and `update_id`.
+    """
+    feed = _ordered_feed(updates)
+    quotes = _replay(feed, None, _Reading(partial(_quotes, depth), QUOTE_FIELDS))
+    return feed.derived(quotes.drop("period", *COUNT_FIELDS.names))
+
+
+def closing_quotes(updates: DataFrame, period: Column, depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """The `quotes_after_updates` that end each symbol's periods, with their `updates` and `snapshots`.
 
-    There is one row per update, with `symbol`, `event_time` and `update_id`. Given a `period`, which is
-    a timestamp that never falls as `event_time` rises, there is one row per symbol and period instead:
-    that of its last update, with `period` and its numbers of `updates` and `snapshots`.
+    `period` is a timestamp that never falls as `event_time` rises.
     """
-    return _replay(updates, period, _Reading(partial(_quotes, depth), QUOTE_FIELDS))
+    return _closing_books(updates, period, _Reading(partial(_quotes, depth), QUOTE_FIELDS))
 
 
-def replay_levels(updates: DataFrame, period: Column | None = None, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Like `replay_quotes`, but with the `depth` best levels themselves as `bids` and `asks`."""
-    books = _replay(updates, period, _Reading(partial(_levels, depth), LEVEL_FIELDS))
+def closing_levels(updates: DataFrame, period: Column, depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """Like `closing_quotes`, but with the `depth` best levels themselves as `bids` and `asks`."""
+    books = _closing_books(updates, period, _Reading(partial(_levels, depth), LEVEL_FIELDS))
     level_list = "array<struct<price:double,qty:double>>"
     sides = {f"{side}s": F.arrays_zip(f"{side}_prices", f"{side}_qtys").cast(level_list) for side in ("bid", "ask")}
     return books.withColumns(sides).drop(*LEVEL_FIELDS.names)
@@ -103,13 +120,6 @@ class _Reading(NamedTuple):
     fields: pa.Schema
 
 
-TIME = pa.timestamp("us", "UTC")
-UPDATE_FIELDS = pa.schema({"symbol": pa.string(), "period": TIME, "event_time": TIME, "update_id": pa.int64()})
-COUNT_FIELDS = pa.schema(dict.fromkeys(["updates", "snapshots"], pa.int64()))
-QUOTE_FIELDS = pa.schema(dict.fromkeys(["best_bid", "best_ask", "bid_volume", "ask_volume"], pa.float64()))
-LEVEL_FIELDS = pa.schema(dict.fromkeys(["bid_prices", "bid_qtys", "ask_prices", "ask_qtys"], pa.list_(pa.float64())))
-
-
 def _quotes(depth: int, bids: _Side, asks: _Side) -> tuple:
     best_bid = bids.prices[-1] if bids.prices else None
     best_ask = asks.prices[0] if asks.prices else None
@@ -121,27 +131,32 @@ def _levels(depth: int, bids: _Side, asks: _Side) -> tuple:
     return bids.prices[highest], bids.qtys[highest], asks.prices[:depth], asks.qtys[:depth]
 
 
-def _replay(updates: DataFrame, period: Column | None, reading: _Reading) -> DataFrame:
+def _ordered_feed(updates: DataFrame) -> Ordered:
     distinct = snapshots_and_deltas(updates).dropDuplicates(["update_id"])
-    feed = Ordered.of(distinct, ["symbol"], ["event_time", "update_id"])
-    steps = feed.sliced
-    if feed.is_split:
-        # Opening levels are deltas without a time, which sort ahead of the slice's own updates.
-        steps = steps.unionByName(_opening_levels(feed), allowMissingColumns=True)
-    steps = feed.in_parts(steps).withColumn("period", F.col("event_time") if period is None else period)
-    schema = pa.unify_schemas([UPDATE_FIELDS, COUNT_FIELDS, reading.fields])
-    books = steps.mapInArrow(partial(_walk, reading, schema, period is None), from_arrow_schema(schema))
-    if period is None:
-        return books.drop("period", *COUNT_FIELDS.names)
+    return Ordered.of(distinct, ["symbol"], ["event_time", "update_id"])
+
 
+def _closing_books(updates: DataFrame, period: Column, reading: _Reading) -> DataFrame:
     # A period that spans batches or slices has a row from each of them.
+    pieces = _replay(_ordered_feed(updates), period, reading)
     last = f"max_by(struct(event_time, update_id, {', '.join(reading.fields.names)}), {POSITION}) AS last"
-    merged = books.groupBy("symbol", "period").agg(
+    merged = pieces.groupBy("symbol", "period").agg(
         *sql_columns(last, "sum(updates) AS updates", "sum(snapshots) AS snapshots")
     )
     return merged.select("symbol", "period", *COUNT_FIELDS.names, "last.*")
 
 
+def _replay(feed: Ordered, period: Column | None, reading: _Reading) -> DataFrame:
+    """Read the book at the end of each period, or after every update if there are no periods."""
+    steps = feed.sliced
+    if feed.is_split:
+        # Opening levels are deltas without a time, which sort ahead of the slice's own updates.
+        steps = stack([steps, _opening_levels(feed)])
+    steps = feed.in_parts(steps).withColumn("period", F.col("event_time") if period is None else period)
+    schema = pa.unify_schemas([UPDATE_FIELDS, COUNT_FIELDS, reading.fields])
+    return steps.mapInArrow(partial(_walk, reading, schema, period is None), from_arrow_schema(schema))
+
+
 def _opening_levels(feed: Ordered) -> DataFrame:
     """The levels that stand when a slice begins, for symbols that span slices.
 

@@ -14,8 +14,8 @@ from tickwarden.plans.market.book_replay import (
     BEST_FIRST,
     DEFAULT_DEPTH,
     POSITION,
+    closing_levels,
     level_changes,
-    replay_levels,
     snapshots_and_deltas,
 )
 from tickwarden.sinks.layout import by_day, by_hash
@@ -39,7 +39,7 @@ def top_of_book_view(width: timedelta = DEFAULT_WIDTH, depth: int = DEFAULT_DEPT
     """
 
     def compress(updates: DataFrame) -> DataFrame:
-        return replay_levels(updates, window_start("event_time", width), depth).selectExpr(
+        return closing_levels(updates, window_start("event_time", width), depth).selectExpr(
             "symbol",
             "period AS window_start",
             "bids",

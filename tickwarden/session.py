@@ -1,5 +1,6 @@
 """Spark sessions, and the SQL settings that results depend on."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,7 @@ DEFAULT_SETTINGS = {
 
 # On one machine, listing a folder and starting a task cost next to nothing.
 LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",

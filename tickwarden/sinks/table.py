@@ -123,9 +123,7 @@ class Table:
         """Add rows, unless they come from a `batch` that has been written already."""
         self.replace(rows, (), batch)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Empty the given partitions, or all of them, and add `rows`, in one step."""
         if not self.holds(batch):
             self._write(rows, self._folders(partitions), batch)
@@ -139,10 +137,14 @@ class Table:
                 del self._retired_at[name]
 
     def unused_folders(self) -> list[str]:
-        """Folders left by earlier runs that the table no longer reads, for its owner to clear."""
+        """Folders that neither the table nor a replayed batch reads, for its owner to clear.
+
+        Ask while no job writes to the table: a load in progress looks unused too.
+        """
         loads = self._folder.names_in(".")
         stored = {f"{load}/{name}" for load in loads for name in self._folder.names_in(load)}
-        return [self._folder.child(name) for name in sorted(stored - self._folders())]
+        needed = self._folders().union(*(stream["folders"] for stream in self._current.streams.values()))
+        return [self._folder.child(name) for name in sorted(stored - needed)]
 
     def _write(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, compactions: int = 0) -> None:
         layout, load = self.layout, f"load-{uuid.uuid4().hex[:12]}"
