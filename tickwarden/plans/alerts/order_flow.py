@@ -15,6 +15,7 @@ from tickwarden.plans.risk.orders import user_fills
 from tickwarden.sinks.table import Batch
 from tickwarden.sources.broker import ORDER_CANCEL_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, TRADES, USER_ORDERS, Source
+from tickwarden.sources.messages import message_stream
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 from tickwarden.streaming.views import WindowedView
 
@@ -113,7 +114,7 @@ def stream_aggressive_cancels(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN, **limits
 ) -> DataFrame:
     """Keep `aggressive_cancels_view(**limits)` current under `target`, and return it."""
-    return aggressive_cancels_view(**limits).run(RAW_MESSAGES.stream(spark, source), target, checkpoint, pace)
+    return aggressive_cancels_view(**limits).run(message_stream(spark, source), target, checkpoint, pace)
 
 
 def stream_excessive_executions(

@@ -6,6 +6,7 @@ from tickwarden.plans.telemetry.log_exports import QUARANTINE, log_records, with
 from tickwarden.plans.telemetry.severity import with_severity
 from tickwarden.sinks.layout import by_day
 from tickwarden.sources.feeds import LOG_RECORDS, RAW_MESSAGES, Source
+from tickwarden.sources.messages import message_stream
 from tickwarden.streaming.ingest import Route, ingest
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
@@ -57,7 +58,7 @@ def stream_logs(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `logs`, `sessions` and `quarantine` under `target`, and return the stored logs."""
-    records = log_records(RAW_MESSAGES.stream(spark, source))
+    records = log_records(message_stream(spark, source))
     logs, _, _ = ingest(records, [LOGS, SESSIONS, QUARANTINE], target, checkpoint, pace)
     return logs.read()
 
@@ -66,7 +67,7 @@ def stream_session_replays(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill only `target/sessions`, for sites that keep their logs elsewhere, and return its rows."""
-    (sessions,) = ingest(log_records(RAW_MESSAGES.stream(spark, source)), [SESSIONS], target, checkpoint, pace)
+    (sessions,) = ingest(log_records(message_stream(spark, source)), [SESSIONS], target, checkpoint, pace)
     return sessions.read()
 
 

@@ -18,6 +18,7 @@ from tickwarden.operators.projection import with_columns_once
 from tickwarden.sinks.layout import by_month
 from tickwarden.sources.broker import TICKER_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, Source
+from tickwarden.sources.messages import message_stream
 from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
@@ -32,7 +33,7 @@ TICKS = Route(
     IDENTITY,
     accepted(*IDENTITY, "symbol", "event_time", *PRICES, *VOLUMES, "0L AS trade_count", "payload"),
 )
-QUARANTINE = quarantine("received_at", IDENTITY, "payload")
+QUARANTINE = quarantine("produced_at", IDENTITY, "payload")
 
 
 def check_ticks(messages: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def _items(messages: DataFrame) -> DataFrame:
         with_columns_once(frames.where(~(is_object(frame) & is_absent(data))), items=items)
         .where("items IS NULL OR size(items) > 0")
         .withColumn("payload", F.expr("if(items IS NULL, payload, NULL)"))
-        .selectExpr("message_id", "topic", "received_at", "payload", "posexplode_outer(items) AS (item_no, item)")
+        .selectExpr("message_id", "topic", "produced_at", "payload", "posexplode_outer(items) AS (item_no, item)")
     )
 
 
@@ -88,7 +89,7 @@ def stream_market_ticks(
 
     `Pace(follow=True)` makes this a collector that flushes at 1000 waiting ticks or every 2 seconds.
     """
-    checked = check_ticks(RAW_MESSAGES.stream(spark, source))
+    checked = check_ticks(message_stream(spark, source))
     stored, _ = ingest(checked, [TICKS, QUARANTINE], target, checkpoint, pace)
     return stored.read()
 

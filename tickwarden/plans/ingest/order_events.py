@@ -15,6 +15,7 @@ from tickwarden.operators.projection import with_columns_once
 from tickwarden.sinks.layout import by_month
 from tickwarden.sources.broker import ORDER_CANCEL_TOPIC, ORDER_CREATE_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, Source
+from tickwarden.sources.messages import message_stream
 from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
@@ -85,7 +86,7 @@ ORDERS = Route(
         *(f"coalesce({column}, {kind.default}) AS {column}" for column, (_, kind) in ORDER_FIELDS.items()),
     ),
 )
-QUARANTINE = quarantine("received_at", RAW_MESSAGES.identity, "topic", "payload")
+QUARANTINE = quarantine("produced_at", RAW_MESSAGES.identity, "topic", "payload")
 
 
 def check_order_events(messages: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def stream_order_events(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `target/orders` and `target/quarantine` from raw messages, and return the stored orders."""
-    checked = check_order_events(RAW_MESSAGES.stream(spark, source))
+    checked = check_order_events(message_stream(spark, source))
     orders, _ = ingest(checked, [ORDERS, QUARANTINE], target, checkpoint, pace)
     return orders.read()
 

@@ -11,6 +11,7 @@ from tickwarden.plans.social.labels import LABEL_CODES
 from tickwarden.sinks.layout import by_day
 from tickwarden.sources.broker import SENTIMENT_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, Source
+from tickwarden.sources.messages import message_stream
 from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
@@ -22,7 +23,7 @@ SENTIMENT = Route(
     RAW_MESSAGES.identity,
     accepted("message_id", *MESSAGE_FIELDS[:-1], "label_code", "buzz"),
 )
-QUARANTINE = quarantine("received_at", RAW_MESSAGES.identity, "payload")
+QUARANTINE = quarantine("produced_at", RAW_MESSAGES.identity, "payload")
 
 
 def check_sentiment(messages: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def stream_social_sentiment(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `target/sentiment` and `target/quarantine` from raw messages, and return the stored posts."""
-    checked = check_sentiment(RAW_MESSAGES.stream(spark, source))
+    checked = check_sentiment(message_stream(spark, source))
     sentiment, _ = ingest(checked, [SENTIMENT, QUARANTINE], target, checkpoint, pace)
     return sentiment.read()
 

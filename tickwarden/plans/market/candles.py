@@ -10,19 +10,19 @@ from tickwarden.functions.times import DAY, HOUR, MINUTE, window_start
 from tickwarden.functions.values import sql_columns
 from tickwarden.plans.ingest.market_ticks import ticks
 from tickwarden.sources.feeds import RAW_MESSAGES
+from tickwarden.sources.messages import distinct_messages
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 
 def candles(tick_rows: DataFrame, grains: Mapping[str, timedelta] = GRAINS) -> DataFrame:
-    """Candles of the ticks' last price per symbol, at several grains that are multiples of the finest.
+    """Candles of the last price of distinct ticks per symbol, at several grains that are multiples of the finest.
 
     A tick's own open, high, low and volumes describe the past 24 hours, so a candle takes only its last
     tick's volumes. Ticks are aggregated once; the coarser candles are made from the finest.
     """
     tick = "struct(event_time, message_id, item_no, close_price, base_volume, quote_volume) AS tick"
-    distinct = tick_rows.selectExpr("symbol", tick).distinct()
-    single = distinct.selectExpr(
+    single = tick_rows.selectExpr("symbol", tick).selectExpr(
         "symbol",
         "tick.event_time AS window_start",
         "tick AS first",
@@ -64,4 +64,4 @@ def _merge(parts: DataFrame, *window: Column | str) -> DataFrame:
 
 def tick_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute, hour and day candles per symbol."""
-    return candles(ticks(RAW_MESSAGES.read(spark, data_dir)))
+    return candles(ticks(distinct_messages(RAW_MESSAGES.read(spark, data_dir))))

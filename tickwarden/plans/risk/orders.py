@@ -13,6 +13,7 @@ from tickwarden.sinks.merge import insert_new, upsert
 from tickwarden.sinks.table import Batch, Table
 from tickwarden.sources.broker import ORDER_CANCEL_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, TRADES, USER_ACCOUNTS, USER_ORDERS, Source
+from tickwarden.sources.messages import distinct_messages
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 
 # Neighbouring order ids share a bucket, so a batch of recent orders rewrites only a few buckets.
@@ -127,4 +128,5 @@ def reconcile_order_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_leverage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open futures exposure per user and symbol, with the orders above the user's allowed leverage."""
-    return leverage_exposure(order_events(RAW_MESSAGES.read(spark, data_dir)), USER_ACCOUNTS.read(spark, data_dir))
+    events = order_events(distinct_messages(RAW_MESSAGES.read(spark, data_dir)))
+    return leverage_exposure(events, USER_ACCOUNTS.read(spark, data_dir))

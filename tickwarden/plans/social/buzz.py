@@ -12,6 +12,7 @@ from tickwarden.plans.ingest.social_sentiment import scored_posts
 from tickwarden.plans.market.trades import TOKEN_OF_SYMBOL, taker_trades
 from tickwarden.plans.social.labels import harmonized_labels
 from tickwarden.sources.feeds import RAW_MESSAGES, SOCIAL_POSTS, TRADES, Source
+from tickwarden.sources.messages import message_stream
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 from tickwarden.streaming.views import WindowedView
 
@@ -78,7 +79,7 @@ def stream_buzz_volume(
     width: timedelta = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Keep `buzz_view` current under `target`, and return it."""
-    return buzz_view(width).run(RAW_MESSAGES.stream(spark, source), target, checkpoint, pace)
+    return buzz_view(width).run(message_stream(spark, source), target, checkpoint, pace)
 
 
 def stream_negative_spikes(

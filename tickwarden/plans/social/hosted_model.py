@@ -1,6 +1,7 @@
 """Sentiment, token counts and embeddings from a hosted language model, within rate and cost limits."""
 
 import json
+import math
 import os
 import time
 import urllib.error
@@ -87,7 +88,7 @@ class Limits:
 
     requests_per_minute: float = 3000.0
     connections: int = 8
-    tokens_per_day: int = 50_000_000
+    tokens_per_day: float = 50_000_000
     batch_size: int = DEFAULT_BATCH_SIZE
     attempts: int = 5
     retry_seconds: float = 1.0
@@ -107,7 +108,9 @@ def annotate_posts(posts: DataFrame, target: str, model: Model, limits: Limits =
         "post_id", "event_time", or_empty("token_symbol"), F.expr("nvl(engagement, 0) AS engagement"), "clean_text"
     )
     pending = not_stored(table, clean.where("clean_text != ''"), SOCIAL_POSTS.identity)
-    requests = in_batches(_within_budget(pending, table, limits.tokens_per_day), limits.batch_size).selectExpr(
+    if limits.tokens_per_day < math.inf:
+        pending = _within_budget(pending, table, limits.tokens_per_day)
+    requests = in_batches(pending.drop("engagement"), limits.batch_size).selectExpr(
         "token_symbol", "batch.post_id", "transform(batch.event_time, t -> unix_micros(t)) AS times", "batch.clean_text"
     )
     answers = sweep(
@@ -129,14 +132,14 @@ def annotate_posts(posts: DataFrame, target: str, model: Model, limits: Limits =
     )
 
 
-def _within_budget(pending: DataFrame, table: Table, tokens_per_day: int) -> DataFrame:
+def _within_budget(pending: DataFrame, table: Table, tokens_per_day: float) -> DataFrame:
     day = F.to_date("event_time").alias("day")
     queue = Ordered.of(pending.select("*", day), ["day"], [F.desc("engagement"), F.length("clean_text"), "post_id"])
     costed = queue.running(cost=total(f"ceil(octet_length(clean_text) / {BYTES_PER_TOKEN})")).rows
     if table.exists:
         spent = table.read().groupBy(day).agg(F.sum("tokens_count").alias("spent"))
         costed = lookup(costed, spent, ["day"]).withColumn("cost", F.expr("cost + nvl(spent, 0)"))
-    return costed.where(F.col("cost") <= tokens_per_day).select("post_id", "event_time", "token_symbol", "clean_text")
+    return costed.where(F.col("cost") <= tokens_per_day).select(*pending.columns)
 
 
 def _call_model(model: Model, limits: Limits, requests: Rows) -> Rows:
@@ -168,6 +171,7 @@ def score_posts_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
         model, limits = HttpModel(endpoint), DEFAULT_LIMITS
     else:
         # Nothing is billed or throttled offline.
-        model, limits = offline_model, Limits(float("inf"), spark.sparkContext.defaultParallelism, 2**62)
+        cores = spark.sparkContext.defaultParallelism
+        model, limits = offline_model, Limits(requests_per_minute=math.inf, connections=cores, tokens_per_day=math.inf)
     annotated = annotate_posts(SOCIAL_POSTS.read(spark, data_dir), new_folder(spark, "annotations"), model, limits)
     return annotated.withColumn("model", F.lit("hosted" if endpoint else "offline"))

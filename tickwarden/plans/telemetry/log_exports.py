@@ -10,6 +10,7 @@ from tickwarden.plans.telemetry.attribute_text import attribute_entries, lifted_
 from tickwarden.sinks.merge import insert_new
 from tickwarden.sources.broker import LOG_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES
+from tickwarden.sources.messages import distinct_messages
 from tickwarden.streaming.ingest import quarantine
 from tickwarden.workspace import new_folder
 
@@ -29,7 +30,7 @@ RECORDS_OF_REQUEST = """flatten(array_compact(transform(request.resourceLogs, lo
 # From the first opening brace to the last closing one, on the first line that has both in that order.
 EMBEDDED_JSON = r"(?md)^[^{\n]*+(\{.*\})"
 
-QUARANTINE = quarantine("received_at", RAW_MESSAGES.identity, "payload")
+QUARANTINE = quarantine("produced_at", RAW_MESSAGES.identity, "payload")
 
 
 def check_requests(messages: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def log_records(messages: DataFrame) -> DataFrame:
     """
     numbered = (
         check_requests(messages)
-        .selectExpr("message_id", "received_at", "nvl2(reason, payload, NULL) AS payload", "reason", "request")
+        .selectExpr("message_id", "produced_at", "nvl2(reason, payload, NULL) AS payload", "reason", "request")
         .selectExpr("* EXCEPT (request)", f"posexplode_outer({RECORDS_OF_REQUEST}) AS (record_no, entry)")
         .where("record_no IS NOT NULL OR reason IS NOT NULL")
         .select("*", "entry.*")
@@ -55,7 +56,7 @@ def log_records(messages: DataFrame) -> DataFrame:
     records = numbered.selectExpr(
         "message_id",
         "record_no",
-        "received_at",
+        "produced_at",
         "payload",
         "reason",
         "coalesce(record.timeUnixNano, 0) AS time_unix_nano",
@@ -101,14 +102,13 @@ def with_lifted_attributes(records: DataFrame) -> DataFrame:
 
 def distinct_log_records(messages: DataFrame) -> DataFrame:
     """The records of all readable requests in a batch of messages, each request taken once."""
-    distinct = messages.select("message_id", "topic", "received_at", "payload").distinct()
-    return log_records(distinct).where("record_no IS NOT NULL")
+    return log_records(distinct_messages(messages)).where("record_no IS NOT NULL")
 
 
 def unpack_requests(messages: DataFrame, target: str) -> DataFrame:
     """The records of a batch of messages as they were sent. Unreadable requests go to `target/quarantine`."""
     rejects = QUARANTINE.table(messages.sparkSession, target)
-    insert_new(rejects, QUARANTINE.pick(check_requests(messages)), QUARANTINE.identity)
+    insert_new(rejects, QUARANTINE.pick(check_requests(distinct_messages(messages))), QUARANTINE.identity)
     return with_own_attributes(distinct_log_records(messages)).select(
         "message_id",
         "record_no",

@@ -11,22 +11,23 @@ from tickwarden.plans.ingest.order_events import check_order_events
 from tickwarden.plans.ingest.social_sentiment import check_sentiment
 from tickwarden.plans.telemetry.log_exports import check_requests
 from tickwarden.sources.feeds import RAW_MESSAGES
+from tickwarden.sources.messages import distinct_messages
 from tickwarden.workspace import materialize
 
 CONSUMER_CHECKS = (check_order_events, check_ticks, check_sentiment, check_requests)
 
 
 def rejection_reasons(messages: DataFrame) -> DataFrame:
-    """Per topic, day of arrival and reason: the rows rejected, their share, and a message to look at.
+    """Per topic, day and reason: the rows rejected, their share, and a message to look at.
 
     A row is a message, except on the ticker topic, whose items are checked one by one.
     """
     topic_day = ["topic", "event_day"]
-    distinct = messages.select("message_id", "topic", "received_at", "payload").distinct()
-    verdict = ["message_id", "topic", "received_at", "reason"]
+    distinct = distinct_messages(messages)
+    verdict = ["message_id", "topic", "produced_at", "reason"]
     verdicts = stack(check(distinct).select(*verdict) for check in CONSUMER_CHECKS)
     counts = materialize(
-        verdicts.groupBy("topic", F.to_date("received_at").alias("event_day"), "reason").agg(
+        verdicts.groupBy("topic", F.to_date("produced_at").alias("event_day"), "reason").agg(
             *sql_columns("count(*) AS rejected", "min(message_id) AS example_message_id")
         )
     )

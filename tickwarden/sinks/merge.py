@@ -66,6 +66,6 @@ def upsert(
         return
     with cached(rows):
         nearby = table.read() if keys_move else table.read_near(rows)
-        scope, within = renamed_keys(rows.select(*keys), keys), same_keys(keys)
+        scope, within = renamed_keys(rows.select(*keys).distinct(), keys), same_keys(keys)
         merged = combine(rows.unionByName(nearby.join(scope, within, "left_semi"))) if combine else rows
         restate(table, merged, nearby, scope, within, batch)

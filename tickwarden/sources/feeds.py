@@ -57,6 +57,9 @@ class Feed:
         # In JSON, a book level is the pair `[price, qty]`.
         schema = self.schema if source.format == "parquet" else self.schema.replace(LEVELS, LEVEL_PAIRS)
         if source.format == "kafka":
+            if "minPartitions" not in source.options:
+                # Without this, a topic's busiest partition would be parsed by a single task.
+                reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
             records = reader.option("kafka.bootstrap.servers", source.location).load()
             rows = broker.as_messages(records) if self is RAW_MESSAGES else broker.as_rows(records, schema)
         else:
@@ -83,7 +86,7 @@ RAW_MESSAGES = Feed(
     "raw_messages",
     """message_id bigint, topic string, partition_no int, message_offset bigint, produced_at timestamp,
     payload string, received_at timestamp""",
-    time="received_at",
+    time="produced_at",
     identity=("message_id",),
 )
 BOOK_UPDATES = Feed(
