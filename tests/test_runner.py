@@ -4,6 +4,7 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
+from pathlib import Path
 from queue import Queue
 
 import pytest
@@ -20,6 +21,13 @@ RECORD_SCHEMA = "value binary, topic string, partition int, offset bigint, times
 TRADE = {"symbol": "AAA-USD", "trade_id": 1, "side": "BUY", "price": 2.0, "quantity": 3.0}
 
 
+def wait_for(path: Path) -> None:
+    deadline = time.monotonic() + PATIENCE_SECONDS
+    while not path.exists():
+        assert time.monotonic() < deadline, f"{path} never appeared"
+        time.sleep(0.1)
+
+
 def test_a_failed_flush_is_retried_with_the_same_batch(spark, landing, places):
     attempts = []
 
@@ -53,6 +61,7 @@ def test_a_full_buffer_flushes_at_once_and_a_stop_finishes_the_pending_flush(spa
             landing.add(TRADES, [{}] * 3)
             assert flushed.get(timeout=PATIENCE_SECONDS) == 3
             landing.add(TRADES, [{}] * 2)
+            wait_for(Path(places[1], "offsets", "2"))
             time.sleep(3)
             assert flushed.empty()
         finally:
