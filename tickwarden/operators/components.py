@@ -39,6 +39,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["component"]).unionByName(sizes.withColumn("node", F.col("component")))
 
 
+def join_labels(label: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Add links, given as two rows of node numbers, to labels that name each node's smallest connected node."""
+    while True:
+        ends = label[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return label
+        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
+        while (label[label] != label).any():
+            label = label[label]
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is in no other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
@@ -64,13 +76,6 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batched(batches, BATCHES_PER_COLLAPSE):
         ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
         nodes, ends = np.unique(ends, return_inverse=True)
-        label = np.arange(len(nodes))
-        ends = ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
-            while (label[label] != label).any():
-                label = label[label]
-            ends = label[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        label = join_labels(np.arange(len(nodes)), ends.reshape(2, -1))
         moved = nodes[label] != nodes
         yield pa.record_batch({"node": nodes[moved], "parent": nodes[label[moved]]})
