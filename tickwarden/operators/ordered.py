@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.operators.joins import lookup
-from tickwarden.workspace import fits_one_task, materialize
+from tickwarden.workspace import materialize
 
 SLICE = "_slice"
 
@@ -43,32 +43,25 @@ class Ordered:
     """Rows in order within keys.
 
     `sliced` holds the rows with their slice number in the column `SLICE`. `borders` lists each slice's
-    first and last key, the only keys that can span slices, and is None if there is just one slice.
+    first and last key, the only keys that can span slices.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
-    borders: DataFrame | None = None
+    borders: DataFrame
     is_in_parts: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Slice the rows. Rows equal in keys and order share a slice; small inputs are one slice."""
-        if not fits_one_task(rows):
-            # Slice bounds come from a sample, so they are fixed by writing the slices down.
-            ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-            rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        if fits_one_task(rows):
-            return cls(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order))
+        """Slice the rows. Rows equal in keys and order share a slice."""
+        # Slice bounds come from a sample, so they are fixed by writing the slices down.
+        ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
         part = F.struct(SLICE, *keys)
         ends = rows.groupBy(SLICE).agg(F.array(F.min(part), F.max(part)).alias("ends"))
         return cls(rows, tuple(keys), tuple(order), borders=ends.select(F.inline(F.array_distinct("ends"))))
 
-    @property
-    def is_split(self) -> bool:
-        return self.borders is not None
-
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(SLICE)
@@ -100,15 +93,12 @@ class Ordered:
 
     def derived(self, sliced: DataFrame) -> Self:
         """The same slices for rows that were made from these one by one, at a cost worth paying only once."""
-        return replace(self, sliced=materialize(sliced) if self.is_split else sliced, is_in_parts=False)
+        return replace(self, sliced=materialize(sliced), is_in_parts=False)
 
     def in_parts(self, sliced: DataFrame) -> DataFrame:
         """The sliced rows, or rows derived from them, with each part whole and in order in one task."""
-        if self.is_split:
-            # Slices are even already. Hashing them would pile several into some tasks and none into others.
-            placed = sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
-        else:
-            placed = sliced.repartition(*self.part)
+        # Slices are even already. Hashing them would pile several into some tasks and none into others.
+        placed = sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
         return placed.sortWithinPartitions(*self.part, *self.order)
 
     def _window(self) -> WindowSpec:
@@ -116,9 +106,6 @@ class Ordered:
 
     def _accumulate(self, frame: WindowSpec, aggregates: dict[str, Running]) -> Self:
         within_part = {name: item.aggregate(item.value).over(frame) for name, item in aggregates.items()}
-        if not self.is_split:
-            return replace(self, sliced=self.sliced.withColumns(within_part))
-
         carried = {name: f"_carried_{name}" for name in aggregates}
         own_totals = [item.aggregate(item.value).alias(name) for name, item in aggregates.items()]
         earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

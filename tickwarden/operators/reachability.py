@@ -30,14 +30,13 @@ def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> DataFrame:
         open_hops = lookup(timeline.sliced, reached.where("is_new"), ["graph", "node"]).selectExpr(
             SLICE, "graph", "hop_time", "node", "next_node", "coalesce(reached_at <= hop_time, false) AS is_open"
         )
-        if timeline.is_split:
-            active = open_hops.where("is_open").select(SLICE).distinct().collect()
-            open_hops = open_hops.where(F.col(SLICE).isin([row[0] for row in active]))
+        active = open_hops.where("is_open").select(SLICE).distinct().collect()
+        open_hops = open_hops.where(F.col(SLICE).isin([row[0] for row in active]))
         found = sweep(timeline.in_parts(open_hops), _spread, "graph string, node string, reached_at timestamp")
         known = reached.withColumn("is_new", F.lit(False))
         reached = _earliest(known.unionByName(found.withColumn("is_new", F.lit(True))))
         reached, improved = states.save_and_count(reached, F.col("is_new"))
-        if not improved or not timeline.is_split:
+        if not improved:
             return reached.drop("is_new")
 
 

@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.operators.ordered import Ordered
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest `order` for each key."""
@@ -26,9 +24,7 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Ca
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`."""
-    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to this count Spark applies the limit inside each task, ahead of the shuffle.
-        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    else:
-        ranked = Ordered.of(rows, keys, order).numbered(rank).rows
-    return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("int"))
+    # Spark applies a limit up to this setting inside each task, ahead of the shuffle.
+    rows.sparkSession.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", (1 << 31) - 1)
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= count)

@@ -63,8 +63,7 @@ def keep_changes(ordered: Ordered, watched: Sequence[str], has_changed: Callable
         parts = ordered.in_parts(sliced.select(*columns))
         return sweep(parts, step, parts.schema)
 
-    inherited = _settle_borders(ordered, watched, thin) if ordered.is_split else {}
-    return thin(ordered.sliced, inherited).drop(SLICE)
+    return thin(ordered.sliced, _settle_borders(ordered, watched, thin)).drop(SLICE)
 
 
 def _settle_borders(

@@ -148,10 +148,8 @@ def _closing_books(updates: DataFrame, period: Column, reading: _Reading) -> Dat
 
 def _replay(feed: Ordered, period: Column | None, reading: _Reading) -> DataFrame:
     """Read the book at the end of each period, or after every update if there are no periods."""
-    steps = feed.sliced
-    if feed.is_split:
-        # Opening levels are deltas without a time, which sort ahead of the slice's own updates.
-        steps = stack([steps, _opening_levels(feed)])
+    # Opening levels are deltas without a time, which sort ahead of the slice's own updates.
+    steps = stack([feed.sliced, _opening_levels(feed)])
     steps = feed.in_parts(steps).withColumn("period", F.col("event_time") if period is None else period)
     schema = pa.unify_schemas([UPDATE_FIELDS, COUNT_FIELDS, reading.fields])
     return steps.mapInArrow(partial(_walk, reading, schema, period is None), from_arrow_schema(schema))
