@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_of
+from tickwarden.operators.clustering import kmeans
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.forests import climb
 from tickwarden.operators.ordered import SLICE, Ordered, greatest, least, total
@@ -16,7 +17,7 @@ from tickwarden.operators.percentiles import exact_percentiles
 from tickwarden.operators.reachability import earliest_arrivals
 from tickwarden.operators.selection import latest, top
 from tickwarden.operators.sweeps import keep_changes
-from tickwarden.operators.temporal import asof_join, trailing
+from tickwarden.operators.temporal import asof_join, least_between, trailing
 
 SCHEMA = "key string, time timestamp, id bigint, value bigint"
 
@@ -78,6 +79,36 @@ def test_asof_join(either_spark, forward):
     assert rows_of(result.selectExpr("id", "match.id AS matched")) == [(row[2], match(*row[:2])) for row in rows]
 
 
+def test_least_between(spark_at_scale):
+    random = Random(9)
+    events = [(key, time + timedelta(microseconds=random.randrange(3)), *rest) for key, time, *rest in skewed_rows(9)]
+    lengths = [timedelta(seconds=seconds) for seconds in (0, 1e-6, 0.5, 1, 3, 5)]
+    spans = [(key, time, time + random.choice(lengths), id_) for key, time, id_, _ in skewed_rows(10)]
+    result = least_between(
+        spark_at_scale.createDataFrame(spans, "key string, first timestamp, last timestamp, id bigint"),
+        spark_at_scale.createDataFrame(events, SCHEMA),
+        ["key"],
+        start="first",
+        end="last",
+        longest=lengths[-1],
+        name="lowest",
+    )
+
+    def lowest(key, first, last):
+        return aggregate(min, [event for event in events if key and event[0] == key and first <= event[1] <= last])
+
+    assert rows_of(result, "id", "lowest") == [(span[3], lowest(*span[:3])) for span in spans]
+
+
+def test_kmeans_refills_a_cluster_that_empties(spark, monkeypatch):
+    # From these centres, the middle cluster loses both its items to its neighbours.
+    monkeypatch.setattr("tickwarden.operators.clustering._seed", lambda *_: np.array([[-9.0], [10.0], [29.0]]))
+    items = spark.createDataFrame(enumerate([[0.0], [1.0], [19.0], [21.0]]), "id bigint, vector array<double>")
+    clustered, means = kmeans(items, 3)
+    assert rows_of(clustered, "id", "cluster") == [(0, 0), (1, 0), (2, 1), (3, 2)]
+    assert means.ravel().tolist() == [0.5, 19, 21]
+
+
 def test_top_and_latest(spark):
     rows = spark.range(3000).selectExpr("id % 2 AS key", "id", "if(id > 2990, NULL, id) AS value")
     for count in (2, 1200):
@@ -115,12 +146,13 @@ def test_connected_components(either_spark):
     assert rows_of(result, "node", "component", "size") == expected
 
 
-@pytest.mark.parametrize("max_nodes_in_task", [5, 1000])
-def test_forests(spark_at_scale, max_nodes_in_task):
+@pytest.mark.parametrize("batches_per_chunk", [1, 1000])
+def test_forests(spark_at_scale, batches_per_chunk):
     random = Random(7)
     parents = {("big", node): node - 1 for node in range(1, 40)} | {("big", 0): None, ("big", 40): 999}
     parents |= {("big", 41): 42, ("big", 42): 43, ("big", 43): 41, ("big", 44): 44}
     parents |= {("big", node): random.randrange(node) for node in range(45, 150)}
+    parents |= {("big", -1): 150, ("big", 150): -1, ("big", -2): 149, ("big", 151): -2}
     parents |= {("small", 1): 0, ("small", 2): 1}
     nodes = spark_at_scale.createDataFrame(
         [(*node, parent, 1) for node, parent in parents.items()], "tree string, node long, parent long, weight long"
@@ -139,7 +171,7 @@ def test_forests(spark_at_scale, max_nodes_in_task):
         else (tree, node, None, None, None, None)
         for (tree, node), path in sorted(paths.items())
     ]
-    assert rows_of(climb(nodes, ["tree"], max_nodes_in_task).drop("parent", "weight")) == expected
+    assert rows_of(climb(nodes, ["tree"], batches_per_chunk).drop("parent", "weight")) == expected
 
 
 def test_earliest_arrivals(either_spark):

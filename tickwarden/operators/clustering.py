@@ -43,23 +43,25 @@ def sample_centres(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     return centres
 
 
-def kmeans(
-    items: DataFrame, count: int, max_moved_share: float = 0.005, max_passes: int = 50
-) -> tuple[DataFrame, np.ndarray]:
+def kmeans(items: DataFrame, count: int, max_moved_share: float = 0.005) -> tuple[DataFrame, np.ndarray]:
     """Divide `items` (`id`, `vector`) into `count` non-empty clusters, or one per distinct vector if fewer.
 
     Returns the items with their `cluster`, numbered from 0 by smallest id, and the clusters' means.
     Centres are seeded from a sample drawn by hash, then refined over all items until a pass would move
-    at most `max_moved_share` of them. `items` is read once per pass, so it should be materialized.
+    at most `max_moved_share` of them. A cluster that empties starts again from the worst-placed item.
+    `items` is read once per pass, so it should be materialized.
     """
     centres = _seed(items, count)
     if not len(centres):
         return items.withColumn("cluster", F.lit(0)), centres
     means, first_ids, _ = _assign(items, centres, centres)
-    for _ in range(max_passes):
+    while True:
         next_means, next_first_ids, moved_share = _assign(items, means, centres)
-        if moved_share <= max_moved_share or len(next_means) < len(means):
+        if moved_share <= max_moved_share:
             break
+        while len(next_means) < len(centres):
+            means = np.vstack([next_means, _farthest(items, next_means)])
+            next_means, next_first_ids, _ = _assign(items, means, means)
         centres, means, first_ids = means, next_means, next_first_ids
     order = np.argsort(first_ids)
     numbers = F.lit(np.argsort(order).tolist())
@@ -89,6 +91,14 @@ def _assign(items: DataFrame, centres: np.ndarray, old_centres: np.ndarray) -> t
     return np.array(means), list(first_ids), sum(moved) / sum(sizes)
 
 
+def _farthest(items: DataFrame, centres: np.ndarray) -> list[float]:
+    def gaps(vectors: pa.Array) -> pa.Array:
+        return pa.array(squared_distances(as_matrix(vectors), centres).min(axis=1))
+
+    measured = items.withColumn("gap", F.arrow_udf(gaps, "double")("vector"))
+    return measured.agg(F.expr("max_by(vector, struct(gap, id))")).first()[0]
+
+
 def _nearest_centre(centres: np.ndarray) -> Column:
     def nearest(vectors: pa.Array) -> pa.Array:
         return pa.array(squared_distances(as_matrix(vectors), centres).argmin(axis=1), pa.int32())

@@ -1,11 +1,14 @@
 """Depths, tops and subtree totals in forests given by parent pointers.
 
-Both forms here use pointer doubling: after k steps every node knows its ancestor 2**k levels up and
-the weight less than 2**k levels below it. Groups of a checked size are solved inside tasks with one
-shuffle. Larger ones take one join per step, so that no task holds them.
+Nodes are cut into chunks of bounded size, whatever the size of their groups, and each chunk solves the
+fragments of trees that lie within it. The links between fragments form a much smaller forest, which is
+solved by joins. Both steps use pointer doubling: after k steps every node knows its ancestor 2**k levels
+up and the weight less than 2**k levels below it.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,41 +18,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwarden.operators.joins import lookup
-from tickwarden.workspace import Iterations, fits_one_task, materialize
+from tickwarden.workspace import Iterations, materialize
 
-MAX_NODES_IN_TASK = 50_000
+BATCHES_PER_CHUNK = 25
 RESULTS = ("top", "depth", "is_orphaned", "subtree_weight")
 
 
-def climb(nodes: DataFrame, group: Sequence[str], max_nodes_in_task: int = MAX_NODES_IN_TASK) -> DataFrame:
+def climb(nodes: DataFrame, group: Sequence[str], batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Follow `parent` from every `node` of a group to the node that has no parent in the group.
 
     `nodes` has the columns `group`, `node` (unique in its group), `parent`, a bigint `weight` and any
     others. Added are `top`, `depth`, `is_orphaned` (the top names a missing parent) and
     `subtree_weight` (of the node and all below it). All four are null on or below a cycle.
     """
-    if fits_one_task(nodes):
-        return _climb_in_tasks(nodes, group)
-    nodes = materialize(nodes)
-    large = materialize(nodes.groupBy(*group).count().where(F.col("count") > max_nodes_in_task))
-    if large.isEmpty():
-        return _climb_in_tasks(nodes, group)
-    return _climb_in_tasks(lookup(nodes, large, group, "left_anti"), group).unionByName(
-        _climb_by_joins(lookup(nodes, large, group, "left_semi"), group)
-    )
-
-
-def _climb_by_joins(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
-    parents = nodes.selectExpr(*group, "node AS parent", "true AS _found")
-    state = lookup(nodes, parents, [*group, "parent"]).selectExpr(
-        *nodes.columns,
-        "if(_found, parent, node) AS top",
-        "if(_found, 1L, 0L) AS depth",
-        "parent IS NOT NULL AS is_orphaned",
-        "weight AS subtree_weight",
-        "_found IS NOT NULL AS _climbing",
-    )
-    states = Iterations(nodes.sparkSession, "forest")
+
+    def solve_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.concat_batches, batched(batches, batches_per_chunk)):
+            columns = [*chunk.columns, *_solve(chunk, group), pa.repeat(uuid.uuid4().hex, len(chunk))]
+            yield pa.record_batch(columns, names=[*chunk.schema.names, *RESULTS, "_chunk"])
+
+    schema = StructType(list(nodes.schema.toNullable())).add("top", nodes.schema["node"].dataType)
+    schema.add("depth", "long").add("is_orphaned", "boolean").add("subtree_weight", "long").add("_chunk", "string")
+    together = nodes.hint("rebalance", *group).sortWithinPartitions(*group, "node")
+    local = materialize(together.mapInArrow(solve_chunks, schema))
+
+    # A bridge leads from the top of a fragment to its parent in another chunk.
+    tops = local.where("depth = 0 AND is_orphaned").select(*group, "node", "parent", "subtree_weight")
+    parents = local.selectExpr(*group, "node AS parent", "top", "depth + 1 AS depth", "is_orphaned", "_chunk")
+    bridges = materialize(lookup(tops, parents, [*group, "parent"], "inner"))
+    if bridges.isEmpty():
+        return local.drop("_chunk")
+    bridges = _climb_bridges(bridges, group)
+
+    above = bridges.selectExpr(*group, "node AS top", "struct(top, depth, is_orphaned, _climbing) AS _above")
+    joined = lookup(lookup(local, _gains(local, bridges, group), [*group, "node"]), above, [*group, "top"])
+    results = {
+        "top": "coalesce(_above.top, top)",
+        "depth": "depth + coalesce(_above.depth, 0)",
+        "is_orphaned": "coalesce(_above.is_orphaned, is_orphaned)",
+        "subtree_weight": "subtree_weight + coalesce(_gain, 0)",
+    }
+    unless_cyclic = (f"if(_above._climbing, NULL, {value}) AS {name}" for name, value in results.items())
+    return joined.selectExpr(*nodes.columns, *unless_cyclic)
+
+
+def _climb_bridges(bridges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The results for the bridges themselves. Those still `_climbing` in the end are on or below a cycle."""
+    # A bridge into a cycle within a chunk leads nowhere, which a loop onto itself says as well.
+    bridges = bridges.withColumn("top", F.coalesce("top", "node"))
+    state = lookup(bridges, bridges.selectExpr(*group, "node AS top", "true AS _climbing"), [*group, "top"])
+    states = Iterations(bridges.sparkSession, "forest")
     state, climbing = states.save_and_count(state, F.col("_climbing"))
     climbed_before = None
     # Every step lets some node of a tree arrive, so a count that stays the same counts cycles only.
@@ -58,49 +76,59 @@ def _climb_by_joins(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
         below = state.where("_climbing").groupBy(*group, "top").agg(F.sum("subtree_weight").alias("_below"))
         state = lookup(state, below.withColumnRenamed("top", "node"), [*group, "node"])
         state = lookup(state, above, [*group, "top"]).selectExpr(
-            *nodes.columns,
-            "_above.top",
-            "depth + _above.depth AS depth",
-            "_above.is_orphaned",
+            *bridges.drop(*RESULTS).columns,
+            "coalesce(_above.top, top) AS top",
+            "depth + coalesce(_above.depth, 0) AS depth",
+            "coalesce(_above.is_orphaned, is_orphaned) AS is_orphaned",
             "subtree_weight + coalesce(_below, 0) AS subtree_weight",
             "_above._climbing",
         )
         climbed_before = climbing
         state, climbing = states.save_and_count(state, F.col("_climbing"))
-    return state.selectExpr(*nodes.columns, *(f"if(_climbing, NULL, {name}) AS {name}" for name in RESULTS))
+    return state
 
 
-def _climb_in_tasks(nodes: DataFrame, group: Sequence[str]) -> DataFrame:
-    schema = StructType(list(nodes.schema.toNullable())).add("top", nodes.schema["node"].dataType)
-    schema.add("depth", "long").add("is_orphaned", "boolean").add("subtree_weight", "long")
-    forests = nodes.groupBy(*group).agg(F.collect_list(F.struct(*nodes.columns)).alias("_nodes"))
-    return forests.select("_nodes").mapInArrow(_climb_batches, schema)
-
-
-def _climb_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes = pa.RecordBatch.from_struct_array(batch[0].flatten())
-        top, climbing = _parent_positions(nodes, pc.list_parent_indices(batch[0]).to_numpy())
-        depth, weight = climbing.astype(np.int64), nodes["weight"].to_numpy().copy()
-        climbed_before = None
-        while climbing.sum() not in (0, climbed_before):
-            climbed_before = climbing.sum()
-            np.add.at(weight, top[climbing], weight[climbing])
-            top, depth, climbing = top[top], depth + depth[top], climbing[top]
-        top = pa.array(top, mask=climbing)
-        results = [
-            nodes["node"].take(top),
-            pa.array(depth, mask=climbing),
-            nodes["parent"].is_valid().take(top),
-            pa.array(weight, mask=climbing),
-        ]
-        yield pa.record_batch([*nodes.columns, *results], names=[*nodes.schema.names, *RESULTS])
-
-
-def _parent_positions(nodes: pa.RecordBatch, group_no: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's parent's position, or its own if the parent is not in its group; and which applies."""
+def _gains(local: DataFrame, bridges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The weight that reaches each node over bridges, from one more pass over the chunks in which they end."""
+    arriving = bridges.groupBy(*group, F.col("parent").alias("node")).agg(F.sum("subtree_weight").alias("weight"))
+    links = local.select(*group, "node", "parent", "_chunk")
+    reached = lookup(links, bridges.select("_chunk").distinct(), ["_chunk"], "left_semi")
+    weighted = lookup(reached, arriving, [*group, "node"]).fillna(0, ["weight"])
+
+    def carry_up(chunk: pa.Table) -> pa.Table:
+        weights = _solve(pa.concat_batches(chunk.to_batches()), group)[-1]
+        return chunk.select([*group, "node"]).append_column("_gain", weights)
+
+    schema = arriving.withColumnRenamed("weight", "_gain").schema.toNullable()
+    return weighted.groupBy("_chunk").applyInArrow(carry_up, schema).where("_gain != 0")
+
+
+def _solve(nodes: pa.RecordBatch, group: Sequence[str]) -> list[pa.Array]:
+    """The `RESULTS` as far as one chunk shows them."""
+    top, climbing = _parent_positions(nodes, group)
+    depth, weight = climbing.astype(np.int64), nodes["weight"].to_numpy().copy()
+    climbed_before = None
+    while climbing.sum() not in (0, climbed_before):
+        climbed_before = climbing.sum()
+        np.add.at(weight, top[climbing], weight[climbing])
+        top, depth, climbing = top[top], depth + depth[top], climbing[top]
+    top = pa.array(top, mask=climbing)
+    return [
+        nodes["node"].take(top),
+        pa.array(depth, mask=climbing),
+        nodes["parent"].is_valid().take(top),
+        pa.array(weight, mask=climbing),
+    ]
+
+
+def _parent_positions(nodes: pa.RecordBatch, group: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's parent's position, or its own if the parent is not in the chunk; and which applies."""
+    group_no = np.zeros(len(nodes), np.int64)
+    for name in group:
+        codes = nodes[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        group_no = np.unique(group_no * len(nodes) + codes, return_inverse=True)[1]
     names = nodes["node"].unique()
-    base = pa.array(group_no.astype(np.int64) * len(names))
+    base = pa.array(group_no * len(names))
     node, parent = (pc.add(base, pc.index_in(nodes[column], names)) for column in ("node", "parent"))
     position = pc.index_in(parent, node).fill_null(-1).to_numpy()
     found = position >= 0

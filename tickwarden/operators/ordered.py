@@ -87,6 +87,11 @@ class Ordered:
         """Add aggregates over the key's earlier rows; they are null for its first row."""
         return self._accumulate(self._window().rowsBetween(Window.unboundedPreceding, -1), aggregates)
 
+    def after(self, **aggregates: Running) -> Self:
+        """Add aggregates over the key's later rows, on the same slices. The order must be given by column names."""
+        window = Window.partitionBy(*self.part).orderBy(*map(F.desc, self.order))
+        return self._accumulate(window.rowsBetween(Window.unboundedPreceding, -1), aggregates, F.desc)
+
     def border_rows(self) -> DataFrame:
         """The rows of the parts in `borders`, which are at most two per slice."""
         return lookup(self.sliced, F.broadcast(self.borders), self.part, "left_semi")
@@ -104,11 +109,11 @@ class Ordered:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.part).orderBy(*self.order)
 
-    def _accumulate(self, frame: WindowSpec, aggregates: dict[str, Running]) -> Self:
+    def _accumulate(self, frame: WindowSpec, aggregates: dict[str, Running], direction: Callable = F.asc) -> Self:
         within_part = {name: item.aggregate(item.value).over(frame) for name, item in aggregates.items()}
         carried = {name: f"_carried_{name}" for name in aggregates}
         own_totals = [item.aggregate(item.value).alias(name) for name, item in aggregates.items()]
-        earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*self.keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
         earlier_totals = [
             item.aggregate(F.col(name)).over(earlier).alias(carried[name]) for name, item in aggregates.items()
         ]

@@ -9,17 +9,22 @@ from tickwarden.operators.joins import lookup
 from tickwarden.operators.ordered import Ordered, total
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    """One row per key with a non-null value, and one linearly interpolated percentile per share.
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], sums: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Per key: any `sums` of SQL expressions, and one linearly interpolated percentile of `value` per share.
 
-    Spark's `percentile` gathers a group's values in one buffer. Here the distinct values are ranked
-    across tasks, and only the two around each wanted position reach the final aggregate.
+    Spark's `percentile` gathers a group's values in one buffer. Here the rows are read once, their distinct
+    values are ranked across tasks, and only the two around each wanted position reach the final aggregate.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, F.expr(value).alias("_value")).count()
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("_size"))
-    ranked = Ordered.of(counts, keys, ["_value"]).running(_through=total("count")).rows
+    sums = sums or {}
+    per_value = [F.expr(f"sum({summed}) AS {name}") for name, summed in sums.items()]
+    counts = rows.groupBy(*keys, F.expr(value).alias("_value")).agg(F.expr(f"count({value}) AS _count"), *per_value)
+    ordered = Ordered.of(counts, keys, ["_value"])
+    sizes = ordered.rows.groupBy(*keys).agg(F.sum("_count").alias("_size"))
+    ranked = lookup(ordered.running(_through=total("_count")).rows, sizes, keys)
     percentiles = [_interpolated(share).alias(name) for name, share in shares.items()]
-    return lookup(ranked, sizes, keys).groupBy(*keys).agg(*percentiles)
+    return ranked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums), *percentiles)
 
 
 def _interpolated(share: float) -> Column:

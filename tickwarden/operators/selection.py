@@ -24,7 +24,17 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Ca
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`."""
+    return _leading(rows, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)), count, rank)
+
+
+def top_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """Like `top`, where only copies tie in `order`. They are dropped after the cut, so few rows are shuffled."""
+    return _leading(rows, F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order)), count, rank).distinct()
+
+
+def _leading(rows: DataFrame, place: Column, count: int, rank: str) -> DataFrame:
     # Spark applies a limit up to this setting inside each task, ahead of the shuffle.
     rows.sparkSession.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", (1 << 31) - 1)
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= count)
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import interval, micros, window_start
+from tickwarden.operators.joins import lookup
 from tickwarden.operators.ordered import Ordered, Running, greatest, least
+from tickwarden.workspace import materialize
 
 
 def asof_join(
@@ -72,3 +74,33 @@ def trailing(
         *rows.columns,
         *(item.merge(F.col(f"_tail_{name}"), F.col(name)).alias(name) for name, item in aggregates.items()),
     )
+
+
+def least_between(
+    spans: DataFrame, events: DataFrame, keys: Sequence[str], *, start: str, end: str, longest: timedelta, name: str
+) -> DataFrame:
+    """Give distinct `spans` the least `value` among their key's `events` whose `time` is from `start` to `end`.
+
+    No span may be longer than `longest`. Among blocks of time whose lengths are powers of two, a span is the
+    tail of one block and the head of the next. Both are running minima, so no span is paired with events.
+    """
+    levels = micros(longest).bit_length()
+    first, last = f"unix_micros({start})", f"unix_micros({end})"
+    half = [*keys, "_level", "_block", "_is_head"]
+
+    def halves(rows: DataFrame, tail_at: str, head_at: str) -> DataFrame:
+        parts = f"shiftright({tail_at}, _level), false, -{tail_at}, shiftright({head_at}, _level), true, {head_at}"
+        return rows.selectExpr("*", f"stack(2, {parts}) AS (_block, _is_head, _reach)")
+
+    probes = halves(spans.selectExpr("*", f"least(length(bin({first} ^ {last})) - 1, {levels}) AS _level"), first, last)
+    probes = materialize(probes.withColumn("_is_probe", F.lit(True)))
+    stretches = probes.selectExpr(*keys, f"shiftright(_block, {levels} - _level) AS _stretch").distinct()
+    placed = events.selectExpr(*keys, "value AS _value", "unix_micros(time) AS _at").dropna()
+    placed = placed.withColumn("_stretch", F.shiftright("_at", levels))
+    nearby = lookup(placed, stretches, [*keys, "_stretch"], "left_semi")
+    offered = halves(nearby.selectExpr("*", f"explode(sequence(0, {levels})) AS _level"), "_at", "_at")
+    wanted = lookup(offered, probes.select(*half).distinct(), half, "left_semi")
+
+    sequence = Ordered.of(probes.unionByName(wanted, allowMissingColumns=True), half, ["_reach", "_is_probe"])
+    answered = sequence.running(_least=least("_value")).rows.where("_is_probe")
+    return answered.groupBy(*spans.columns).agg(F.min("_least").alias(name))
