@@ -7,7 +7,12 @@ import pytest
 
 from tests.support import column, data_dir, rows_of
 from tickwarden.plans.ingest import logs
-from tickwarden.plans.telemetry.log_exports import extract_log_attributes, unpack_log_exports, unpack_requests
+from tickwarden.plans.telemetry.log_exports import (
+    extract_log_attributes,
+    log_records,
+    unpack_log_exports,
+    unpack_requests,
+)
 from tickwarden.plans.telemetry.severity import infer_log_severity
 from tickwarden.sources.broker import LOG_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES
@@ -56,12 +61,36 @@ def test_bodies_extend_attributes(spark, landing):
     ]
     not_json = ["[tag] plain", "{tag} plain", "a {b {c} d", "{'a':1}", '{"a":NaN}']
     not_json += ['{"a":1} and {"b":2}', '{"a":1},{"b":2}', '{\n"a":1\n}']
-    cases += [(body, {"own": "x"}, {"own": "x"}) for body in [*not_json, '{"n":' * 5000 + "1" + "}" * 5000]]
+    cases += [(body, {"own": "x"}, {"own": "x"}) for body in not_json]
+    for depth in (1100, 50_000):
+        body = '{"top":true,' + '"n":{' * depth + '"n":1' + "}" * depth + "}"
+        cases.append((body, {"own": "x"}, {"own": "x", "top": "true", ".".join("n" * (depth + 1)): "1"}))
     land_records(landing, [{"body": tagged(body), "attributes": attributes(own)} for body, own, _ in cases])
     lifted = column(extract_log_attributes(spark, landing.dir), "log_attributes", "record_no")
     assert lifted == [tuple(sorted(expected.items())) for *_, expected in cases]
 
 
+def test_a_value_too_deep_for_spark_costs_no_record(spark, landing):
+    deep = '{"kvlistValue":{"values":[{"key":"n]","value":' * 3000 + '{"intValue":"7"}' + "}]}}" * 3000
+    records = [{"body": tagged("fatal")}, {"attributes": [{"key": "a", "value": "DEEP"}], "body": "DEEP"}]
+    payload = json.dumps({"resourceLogs": [{"scopeLogs": [{"logRecords": records}]}]}).replace('"DEEP"', deep)
+    landing.add(RAW_MESSAGES, [{"payload": payload}, {"payload": payload.replace('"7"', "'7'")}], topic=LOG_TOPIC)
+    as_json = '{"n]":' * 3000 + "7" + "}" * 3000
+    unpacked = rows_of(unpack_log_exports(spark, landing.dir), "body", "log_attributes")
+    assert unpacked == [("fatal", ()), (as_json, (("a", as_json),))]
+    assert rows_of(extract_log_attributes(spark, landing.dir))[1][2][0] == ("a" + ".n]" * 3000, "7")
+    assert column(infer_log_severity(spark, landing.dir), "severity_text") == ["fatal", "info"]
+
+
+def test_flat_attributes_are_rendered_without_python(spark, landing):
+    flat = {"text": "é", "on": True, "count": -12, "share": 0.25, "whole": 2.0}
+    source = land_records(landing, [{"attributes": attributes(flat | {"tiny": 1e-7, "list": [1]})}], flat)
+    ((rendered, nested),) = rows_of(log_records(RAW_MESSAGES.load(spark, source)).select("attributes.*"))
+    assert dict(rendered) == {"text": "é", "on": "true", "count": "-12", "share": "0.25", "whole": "2"}
+    assert [entry["key"] for entry in json.loads(nested)] == ["tiny", "list"]
+    assert dict(column(unpack_log_exports(spark, landing.dir), "log_attributes")[0])["tiny"] == "0.0000001"
+
+
 def test_severity_is_inferred_from_the_first_keyword(spark, landing):
     bodies = {
         ("fatal", 21): ["ALERT: vault open", "[t-1] critical disk", "Emerg now", "[FATAL] an error follows"],

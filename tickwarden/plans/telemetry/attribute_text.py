@@ -1,10 +1,14 @@
 """Log bodies and attributes as text.
 
-These values nest to any depth, which column expressions cannot follow, so this one step is Python.
+Flat values, which nearly all are, are rendered by column expressions. Values that nest, to any depth, and
+JSON within a body are beyond those, and only they are sent to Python.
 """
 
 import json
-from collections.abc import Callable, Iterator
+import json.scanner
+import re
+import sys
+from collections.abc import Callable
 from decimal import Decimal, InvalidOperation
 from functools import cache
 
@@ -14,8 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 ENTRIES = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
-# Beyond the range of a double, a number keeps its exponent instead of being written out.
+# No double is beyond this exponent. Such a number keeps it, or ten bytes of input could become gigabytes.
 MAX_PLAIN_EXPONENT = 330
+SHORTEST_PLAIN_NUMBER = r"^(0|-?[1-9]\d*+|-?(0|[1-9]\d*+)\.\d*[1-9])\z"
+
+# Spark's JSON parser gives up at 1000 levels. Objects below this level pass through it as text under this key.
+FOLD_DEPTH, FOLD_KEY = 200, "\0folded"
+JSON_STRUCTURE = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]')
+
+
+def split_attributes(attributes: str) -> str:
+    """SQL that divides a list of `key` and tagged `value` into `flat` entries of text and the `nested` rest as JSON.
+
+    A repeated key keeps its last value.
+    """
+    number = f"coalesce({_tagged_text('intValue')}, {_tagged_text('doubleValue')})"
+    plain_number = f"nullif(regexp_extract({number}, r'{SHORTEST_PLAIN_NUMBER}', 0), '')"
+    text = f"coalesce({_tagged_text('stringValue')}, {_tagged_text('boolValue')}, {plain_number})"
+    entries = f"transform(array_compact({attributes}), a -> struct(nvl(a.key, ''), struct({text} AS text, a.value)))"
+    flat = "transform(filter(listed, a -> a.value.text IS NOT NULL), a -> struct(a.key, a.value.text AS value))"
+    nested = "transform(filter(listed, a -> a.value.text IS NULL), a -> struct(a.key, a.value.value))"
+    nested_json = f"if(exists(listed, a -> a.value.text IS NULL), to_json({nested}), NULL)"
+    divided = f"struct({flat} AS flat, {nested_json} AS nested)"
+    return f"transform(array(map_entries(map_from_entries({entries}))), listed -> {divided})[0]"
 
 
 def value_text(value: Column) -> Column:
@@ -24,50 +49,105 @@ def value_text(value: Column) -> Column:
 
 
 def attribute_entries(attributes: Column) -> Column:
-    """The sorted key and text of each entry of an attribute list, given as JSON."""
-    return _per_distinct_input(lambda text: _entries(_unwrap_entries(_parse(text))), ENTRIES, attributes)
+    """The sorted key and text of each entry of `split_attributes`."""
+    nested = _per_distinct_input(lambda text: _entries(_unwrap_entries(_parse(text))), ENTRIES, attributes["nested"])
+    return _merged(attributes["flat"], nested)
 
 
 def lifted_entries(attributes: Column, embedded: Column, body: Column) -> Column:
-    """Like `attribute_entries`, extended by the JSON `embedded` in a text body or by a map `body`."""
-    return _per_distinct_input(_lift, ENTRIES, attributes, embedded, body)
+    """Like `attribute_entries`, flattened and extended by the JSON `embedded` in a text body or by a map `body`."""
+    return _merged(attributes["flat"], _per_distinct_input(_lift, ENTRIES, attributes["nested"], embedded, body))
+
+
+def folded(payload: Column) -> Column:
+    """For JSON that may nest too deep for Spark, a form that does not, and that this module reads as the same."""
+    return _per_distinct_input(_fold, pa.string(), payload)
+
+
+def _tagged_text(tag: str) -> str:
+    return f"try_variant_get(a.value, '$.{tag}', 'string')"
+
+
+def _merged(flat: Column, later: Column) -> Column:
+    """Later entries replace flat ones of the same key, and one without a value only removes."""
+    by_key = F.map_from_entries(F.concat(F.coalesce(flat, F.array()), F.coalesce(later, F.array())))
+    return F.sort_array(F.map_entries(F.map_filter(by_key, lambda _, value: value.isNotNull())))
 
 
 def _per_distinct_input(convert: Callable, result_type: pa.DataType, *inputs: Column) -> Column:
+    """Rows whose inputs are all null or empty give null."""
+
+    def convert_row(*texts: str | None):
+        if not any(texts):
+            return None
+        # Calls between Python functions take no machine stack, so a value may nest as deep as it is long.
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 2 * sum(map(len, filter(None, texts)))))
+        return convert(*texts)
+
     def convert_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(cache(convert), *(column.to_pylist() for column in columns)), result_type)
+        return pa.array(map(cache(convert_row), *(column.to_pylist() for column in columns)), result_type)
 
     return F.arrow_udf(convert_batch, from_arrow_type(result_type))(*inputs)
 
 
-def _lift(attributes: str | None, embedded: str | None, body: str | None) -> list[tuple[str, str]]:
+def _lift(attributes: str | None, embedded: str | None, body: str | None) -> list[tuple[str, str | None]]:
     found = _parse(embedded) or {}
     own = {key: value for key, value in _unwrap_entries(_parse(attributes)).items() if key not in found}
     body_value = _unwrap(_parse(body))
     from_map = body_value if isinstance(body_value, dict) else {}
-    try:
-        return _entries(dict(_leaves(own)) | dict(_leaves(found)) | from_map)
-    except RecursionError:
-        # A body too deep to follow adds nothing; the record itself must still get through.
-        return _entries(dict(_leaves(_unwrap_entries(_parse(attributes)))))
+    return [(_text(key), None) for key in found] + _entries(_leaves(own) | _leaves(found) | from_map)
+
+
+def _leaves(entries: dict) -> dict:
+    leaves = {}
 
+    def walk(values: dict, path: list[str]) -> None:
+        for key, value in values.items():
+            path.append(key)
+            if isinstance(value, dict):
+                walk(value, path)
+            else:
+                leaves[".".join(path)] = value
+            path.pop()
 
-def _leaves(entries: dict, prefix: str = "") -> Iterator[tuple[str, object]]:
-    for key, value in entries.items():
-        if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{key}.")
-        else:
-            yield prefix + key, value
+    walk(entries, [])
+    return leaves
+
+
+def _fold(text: str) -> str | None:
+    if _parse(text) is None:
+        return None
+    parts, depth, copied, fold_depth = [], 0, 0, None
+    for token in JSON_STRUCTURE.finditer(text):
+        depth += (token[0] in "[{") - (token[0] in "]}")
+        if fold_depth is None and token[0] == "{" and depth > FOLD_DEPTH:
+            parts.append(text[copied : token.start()])
+            copied, fold_depth = token.start(), depth
+        elif fold_depth is not None and depth < fold_depth:
+            parts.append(json.dumps({FOLD_KEY: text[copied : token.end()]}))
+            copied, fold_depth = token.end(), None
+    return "".join([*parts, text[copied:]])
 
 
 def _parse(text: str | None):
     """Strict JSON with exact numbers; None if the text is anything else."""
+    decoder = json.JSONDecoder(object_hook=_unfold, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
     try:
-        return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=int) if text else None
-    except (ValueError, InvalidOperation, RecursionError):
+        try:
+            return decoder.decode(text or "")
+        except RecursionError:
+            decoder.scan_once = json.scanner.py_make_scanner(decoder)
+            return decoder.decode(text)
+    except (ValueError, InvalidOperation):
         return None
 
 
+def _unfold(members: dict) -> dict:
+    inner = members.get(FOLD_KEY)
+    unfolded = _parse(inner) if isinstance(inner, str) else None
+    return unfolded if isinstance(unfolded, dict) else members
+
+
 def _unwrap(tagged):
     match tagged:
         case {"stringValue": value} | {"boolValue": value}:

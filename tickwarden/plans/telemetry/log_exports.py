@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tickwarden.functions.json_values import strict_json
 from tickwarden.functions.values import first_failure
 from tickwarden.operators.projection import with_columns_once
-from tickwarden.plans.telemetry.attribute_text import attribute_entries, lifted_entries, value_text
+from tickwarden.plans.telemetry.attribute_text import (
+    attribute_entries,
+    folded,
+    lifted_entries,
+    split_attributes,
+    value_text,
+)
 from tickwarden.sinks.merge import insert_new
 from tickwarden.sources.broker import LOG_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES
@@ -15,17 +21,21 @@ from tickwarden.streaming.ingest import quarantine
 from tickwarden.workspace import new_folder
 
 # Bodies and attribute values are recursive, so the schema leaves them as variants.
-RECORD_SCHEMA = """struct<
+ATTRIBUTES = "array<struct<key: string, value: variant>>"
+RECORD_SCHEMA = f"""struct<
     timeUnixNano: bigint, traceId: string, spanId: string,
     severity_number: int, severityNumber: int, severity_text: string, severityText: string,
-    attributes: array<struct<key: string, value: variant>>, body: variant>"""
+    attributes: {ATTRIBUTES}, body: variant>"""
 REQUEST_SCHEMA = f"""struct<resourceLogs: array<struct<
-    resource: struct<attributes: variant>,
+    resource: struct<attributes: {ATTRIBUTES}>,
     scopeLogs: array<struct<logRecords: array<{RECORD_SCHEMA}>>>>>>"""
-# All records of a request in one list, each with its resource's attributes.
-RECORDS_OF_REQUEST = """flatten(array_compact(transform(request.resourceLogs, logs -> transform(
-    flatten(array_compact(logs.scopeLogs.logRecords)),
-    record -> named_struct('resource', logs.resource.attributes, 'record', record)))))"""
+# All records of a request in one list, each with its resource's attributes, which are rendered once for all.
+RECORDS_OF_REQUEST = f"""flatten(array_compact(zip_with(
+    request.resourceLogs,
+    transform(request.resourceLogs, logs -> {split_attributes("logs.resource.attributes")}),
+    (logs, resource) -> transform(
+        flatten(array_compact(logs.scopeLogs.logRecords)),
+        record -> named_struct('resource', resource, 'record', record)))))"""
 
 # From the first opening brace to the last closing one, on the first line that has both in that order.
 EMBEDDED_JSON = r"(?md)^[^{\n]*+(\{.*\})"
@@ -37,13 +47,17 @@ def check_requests(messages: DataFrame) -> DataFrame:
     """The messages of the log topic, with the parsed `request` or the `reason` why there is none."""
     request = strict_json("payload").try_cast(REQUEST_SCHEMA)
     parsed = with_columns_once(messages.where(F.col("topic") == LOG_TOPIC), request=request)
+    # One value too deep for Spark's parser must not cost a whole request, so what that refuses is tried again.
+    parsed = parsed.withColumn("retried", folded(F.expr("if(request IS NULL, payload, NULL)")))
+    request = F.coalesce("request", strict_json("retried").try_cast(REQUEST_SCHEMA))
+    parsed = with_columns_once(parsed, read=request).drop("request", "retried").withColumnRenamed("read", "request")
     return parsed.withColumn("reason", first_failure({"payload is not one JSON object": F.expr("request IS NOT NULL")}))
 
 
 def log_records(messages: DataFrame) -> DataFrame:
     """One row per record of the log topic, and one with `payload` and `reason` per unreadable request.
 
-    A record's own attributes are still JSON here; `with_own_attributes` or `with_lifted_attributes`
+    A record's own attributes are not merged yet; `with_own_attributes` or `with_lifted_attributes`
     turns them into `log_attributes`.
     """
     numbered = (
@@ -70,22 +84,22 @@ def log_records(messages: DataFrame) -> DataFrame:
                 WHEN try_variant_get(record.body, '$.kvlistValue') IS NOT NULL THEN 'map'
                 ELSE 'other' END AS body_kind""",
         "record.attributes.key AS attribute_keys",
-        "to_json(record.attributes) AS attributes_json",
-        "to_json(resource) AS resource_json",
+        f"{split_attributes('record.attributes')} AS attributes",
+        "resource",
     )
     rendered = records.withColumns(
         {
-            "body": F.coalesce("text_body", value_text(F.col("tagged_body"))),
-            "resource_attributes": attribute_entries(F.col("resource_json")),
+            "body": F.coalesce("text_body", value_text(F.col("tagged_body")), F.lit("")),
+            "resource_attributes": attribute_entries(F.col("resource")),
         }
     )
     service_name = F.expr("coalesce(map_from_entries(resource_attributes)['service.name'], '')")
-    return rendered.withColumn("service_name", service_name).drop("resource_json")
+    return rendered.withColumn("service_name", service_name).drop("resource")
 
 
 def with_own_attributes(records: DataFrame) -> DataFrame:
     """Add `log_attributes`: the record's attributes as it sent them."""
-    return records.withColumn("log_attributes", attribute_entries(F.col("attributes_json")))
+    return records.withColumn("log_attributes", attribute_entries(F.col("attributes")))
 
 
 def with_lifted_attributes(records: DataFrame) -> DataFrame:
@@ -95,9 +109,7 @@ def with_lifted_attributes(records: DataFrame) -> DataFrame:
     keys. The entries of a map body come last and are not flattened.
     """
     embedded = F.regexp_extract("text_body", EMBEDDED_JSON, 1)
-    return records.withColumn(
-        "log_attributes", lifted_entries(F.col("attributes_json"), embedded, F.col("tagged_body"))
-    )
+    return records.withColumn("log_attributes", lifted_entries(F.col("attributes"), embedded, F.col("tagged_body")))
 
 
 def distinct_log_records(messages: DataFrame) -> DataFrame:

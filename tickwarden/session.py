@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # Days, months and times without a zone are UTC.
     "spark.sql.session.timeZone": "UTC",
-    # A name repeated in a JSON object keeps its last value instead of voiding the object.
+    # A name repeated in a JSON object or an attribute list keeps its last value instead of voiding the rest.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # The default timestamp encoding has no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
