@@ -3,6 +3,7 @@
 Every address, handle, phone number and broken payload here is invented for the tests.
 """
 
+import hashlib
 import json
 from datetime import datetime, timedelta
 from itertools import count
@@ -316,7 +317,7 @@ class _Rows:
             "span_name": self.pick("call", "call", "ledger timeout"),
             "span_kind": self.pick("Server", "Client", None),
             "status_code": self.mostly("Ok", "Error", "Error", "error", None),
-            "resource_attributes": self.attributes(host__name=f"h{self.key(3)}"),
+            "resource_attributes": self.attributes(host__name=f"h{self.key(3)}", build=self.pick("Canary", "stable")),
             "span_attributes": self.attributes(
                 session__id=f"s{self.key(80)}", db__statement=self.pick(*STATEMENTS), http__route=f"/r{self.key(8)}"
             ),
@@ -336,6 +337,32 @@ class _Rows:
             "explicit_bounds": self.mostly(self.pick([1.0, 5.0], [-2.0, 3.0]), *bad_bounds),
         }
 
+    def margin_orders(self) -> dict:
+        return self.user_orders() | {"symbol": "AAA-USD"}
+
+    def margin_trades(self) -> dict:
+        return self.trades() | {"event_time": at(15 * self.key(8))}
+
+    def model_replies(self) -> dict:
+        text = " ".join(self.random.choices(TEXT_PIECES[:8], k=self.pick(0, 1, 2, 2)))
+        return {
+            "reply_id": self.id(),
+            "text_hash": hashlib.sha256(text.encode()).hexdigest(),
+            "http_status": self.pick(200, 200, 200, 429, None),
+            "sentiment_score": self.mostly(self.pick(-1.0, -0.05, 0.05, 1.0), 1.5, *BAD_NUMBERS),
+            "tokens_count": self.mostly(self.key(3), -1, None),
+            "embedding": self.pick([0.5], [], None),
+        }
+
+    def broker_offsets(self) -> dict:
+        return {
+            "poll_id": self.id(),
+            "polled_at": self.time(),
+            "topic": self.pick(*broker.TOPICS, "unread"),
+            "partition_no": self.key(3),
+            "end_offset": self.mostly(self.random.randrange(200), None, -1, 0),
+        }
+
 
 def land_awkward_data(folder: Path, seed: int = 0) -> str:
     """Write every feed to `folder`, with a tenth of the rows delivered twice, and return the folder."""
@@ -344,7 +371,7 @@ def land_awkward_data(folder: Path, seed: int = 0) -> str:
         rows = [getattr(maker, name)() for _ in range(ROWS.get(name, DEFAULT_ROWS))]
         if feed.identity:
             rows = list({tuple(row[column] for column in feed.identity): row for row in rows}.values())
-        if name != "user_accounts":
+        if name not in ("user_accounts", "model_replies"):
             rows += maker.random.sample(rows, len(rows) // 10)
         maker.random.shuffle(rows)
         landing.add(feed, rows)

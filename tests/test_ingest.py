@@ -49,14 +49,16 @@ def test_order_times(spark, landing):
 
 def test_every_order_message_is_stored_or_quarantined(spark, landing, places):
     good = [{}, {"userId": str(2**63 - 1), "leverage": 2**32 - 1, "fee": "-1e-2"}, {"userId": 5.0, "fee": None}]
+    good[2]["leverage"] = "0.250e2"
     bad = [{"userId": 2**63}, {"leverage": 2**32}, {"feeAssetId": -1}, {"userId": 1.5}]
+    bad += [{"userId": value} for value in (1e-30, -1e-30, "1e-999", "1." + "0" * 40 + "1", "15e-1", "1e99999999999")]
     bad += [{"fee": value} for value in ("NaN", "1e999", "1d", "", True, [1])]
     payloads = [{"timestamp": "1772323200", **fields} for fields in good + bad] + ["[]", None]
     orders = order_events.stream_order_events(spark, land_messages(landing, ORDER_CANCEL_TOPIC, payloads), *places)
     assert rows_of(orders, "message_id", "user_id", "leverage", "fee", "symbol", "engine_action") == [
         (1, 0, None, 0.0, "", None),
         (2, 2**63 - 1, 2**32 - 1, -0.01, "", None),
-        (3, 5, None, 0.0, "", None),
+        (3, 5, 25, 0.0, "", None),
     ]
     rejected = order_events.QUARANTINE.table(spark, places[0]).read()
     blamed = [reason.split()[0] for reason in column(rejected, "reason", "message_id")]

@@ -4,7 +4,6 @@ import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
-from pathlib import Path
 from queue import Queue
 
 import pytest
@@ -12,6 +11,7 @@ import pytest
 from tests.support import START, at, column, rows_of
 from tickwarden.plans.ingest.trading import stream_trades
 from tickwarden.plans.market.book_tables import stream_current_book
+from tickwarden.sinks.table import Table
 from tickwarden.sources import broker
 from tickwarden.sources.feeds import RAW_MESSAGES, TRADES, Source
 from tickwarden.streaming.runner import Pace, run_stream
@@ -21,13 +21,6 @@ RECORD_SCHEMA = "value binary, topic string, partition int, offset bigint, times
 TRADE = {"symbol": "AAA-USD", "trade_id": 1, "side": "BUY", "price": 2.0, "quantity": 3.0}
 
 
-def wait_for(path: Path) -> None:
-    deadline = time.monotonic() + PATIENCE_SECONDS
-    while not path.exists():
-        assert time.monotonic() < deadline, f"{path} never appeared"
-        time.sleep(0.1)
-
-
 def test_a_failed_flush_is_retried_with_the_same_batch(spark, landing, places):
     attempts = []
 
@@ -50,38 +43,34 @@ def test_a_flush_that_keeps_failing_ends_the_stream_and_loses_nothing(spark, lan
     assert stream_trades(spark, source, *places).count() == 1
 
 
-def test_a_full_buffer_flushes_at_once_and_a_stop_finishes_the_pending_flush(spark, landing, places):
+def test_no_landed_file_waits_for_the_timer_and_a_stop_finishes_the_pending_flush(spark, landing, places):
     flushed = Queue()
     pace = Pace(follow=True, flush_rows=3, flush_seconds=3600)
+
+    def flush(rows, batch):
+        if batch.number == 3:
+            pace.stop.set()
+            time.sleep(1)
+        flushed.put(rows.count())
+
     stream = TRADES.stream(spark, landing.add(TRADES, [{}]))
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(run_stream, stream, lambda rows, _: flushed.put(rows.count()), places[1], pace)
+        running = pool.submit(run_stream, stream, flush, places[1], pace)
         try:
             assert flushed.get(timeout=PATIENCE_SECONDS) == 1
-            landing.add(TRADES, [{}] * 3)
-            assert flushed.get(timeout=PATIENCE_SECONDS) == 3
-            landing.add(TRADES, [{}] * 2)
-            wait_for(Path(places[1], "offsets", "2"))
-            time.sleep(3)
-            assert flushed.empty()
+            for size in (1, 50, 2):
+                landing.add(TRADES, [{}] * size)
+                assert flushed.get(timeout=PATIENCE_SECONDS) == size
         finally:
             pace.stop.set()
         running.result(PATIENCE_SECONDS)
-    assert flushed.get_nowait() == 2
 
 
-def test_a_few_rows_are_flushed_when_their_time_is_up(spark, landing, places):
-    times = Queue()
-    pace = Pace(follow=True, flush_seconds=2)
-    stream = TRADES.stream(spark, landing.add(TRADES, [{}]))
-    with ThreadPoolExecutor() as pool:
-        pool.submit(run_stream, stream, lambda *_: times.put(time.monotonic()), places[1], pace)
-        try:
-            first = times.get(timeout=PATIENCE_SECONDS)
-            landing.add(TRADES, [{}])
-            assert times.get(timeout=PATIENCE_SECONDS) - first > 1.95
-        finally:
-            pace.stop.set()
+def test_a_followed_broker_is_read_by_the_flush_rule():
+    source = Source("broker.example:9092", "kafka", {"subscribe": "ticks"})
+    limits = {"minOffsetsPerTrigger": "1000", "maxTriggerDelay": "2000ms", "subscribe": "ticks"}
+    assert Pace(follow=True).applied_to(source).options == limits
+    assert Pace().applied_to(source) == source
 
 
 def test_a_source_without_files_gives_empty_tables_that_fill_later(spark, tmp_path, places):
@@ -118,5 +107,19 @@ def test_broker_records_get_one_id_per_position(spark):
 
 def test_broker_records_of_a_typed_feed_are_parsed(spark):
     value = json.dumps({**TRADE, "event_id": 7, "event_time": at(1.5).isoformat()}).encode()
-    records = spark.createDataFrame([(value, "trades", 0, 0, START)], RECORD_SCHEMA)
-    assert rows_of(broker.as_rows(records, TRADES.schema), "event_id", "event_time", "price") == [(7, at(1.5), 2.0)]
+    records = [(value, "trades", 0, 0, START), (value[:-1], "trades", 0, 1, START)]
+    rows = TRADES.parse(broker.as_lines(spark.createDataFrame(records, RECORD_SCHEMA)))
+    assert rows_of(rows.where("unreadable IS NULL"), "event_id", "event_time", "price") == [(7, at(1.5), 2.0)]
+    assert column(rows.dropna(subset=["unreadable"]).select("unreadable.*"), "origin") == ["trades/0/1"]
+
+
+def test_each_broken_line_is_kept_with_its_text_and_the_rest_goes_on(spark, tmp_path, places):
+    good = json.dumps({**TRADE, "event_id": 7, "event_time": START.isoformat()})
+    # These lines are broken on purpose.
+    broken = {good[:20]: "message is not JSON", good + "x": "message is not JSON", "{}": "event_id is missing"}
+    broken[good.replace("2.0", '"two"')] = "message does not fit the schema"
+    (tmp_path / "trades.json").write_text("\n".join([*broken, good, "{}"]))
+    stored = stream_trades(spark, Source(str(tmp_path / "trades.json"), "json"), *places)
+    assert column(stored, "event_id") == [7]
+    kept = rows_of(Table(spark, f"{places[0]}/unreadable").read(), "text", "reason")
+    assert kept == sorted([*broken.items(), ("{}", broken["{}"])])

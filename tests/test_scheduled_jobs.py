@@ -23,7 +23,7 @@ from tickwarden.plans.upkeep.exports import write_logs_csv, write_trade_batches
 from tickwarden.plans.upkeep.retention import expire_tables
 from tickwarden.sinks.layout import by_day
 from tickwarden.sinks.table import Table
-from tickwarden.sources.feeds import LOG_RECORDS, TRADES, USER_ACCOUNTS, USER_ORDERS
+from tickwarden.sources.feeds import LOG_RECORDS, SOCIAL_POSTS, TRADES, USER_ACCOUNTS, USER_ORDERS
 
 TRADE = {"symbol": "AAA-USD", "trade_id": 1, "side": "BUY", "price": 2.0, "quantity": 3.0}
 
@@ -50,6 +50,20 @@ def test_rules_announce_each_alert_once_even_after_a_stop(spark, landing, tmp_pa
         assert sorted(alert["entity_id"] for alert in announced(tmp_path)) == ["1", "2"]
 
 
+def test_an_alert_that_late_rows_disprove_is_withdrawn(spark, landing, tmp_path):
+    def run(name: str, **thresholds):
+        rules = [rule for rule in RISK_RULES if rule.name == name]
+        return column(run_risk_rules(spark, landing.dir, str(tmp_path), rules, {name: thresholds}), "rule_name")
+
+    landing.add(USER_ORDERS, [{"user_id": 1}] * 2, status="NEW")
+    landing.add(SOCIAL_POSTS, [{}] * 5 + [{"event_time": at(1800)}] * 20, token_symbol="AAA", sentiment_label="NEG")
+    run("order_velocity_alerts", max_orders=1)
+    assert run("negative_buzz_spikes") == ["negative_buzz_spikes", "order_velocity_alerts"]
+    landing.add(SOCIAL_POSTS, [{}] * 5, token_symbol="AAA", sentiment_label="NEG")
+    assert run("negative_buzz_spikes") == ["order_velocity_alerts"]
+    assert len(announced(tmp_path)) == 2
+
+
 def test_thresholds_for_unknown_rules_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="typo"):
         run_risk_rules(spark, str(tmp_path), str(tmp_path), thresholds={"typo": {}})
@@ -107,7 +121,7 @@ def test_a_second_replay_adds_nothing(spark, landing, tmp_path):
     late, on_time = date(2026, 2, 28), date(2026, 3, 1)
     assert rows_of(replay_trades(table, retained, START)) == [(late, 0, 1, 1, 6.0), (on_time, 1, 1, 2, 12.0)]
     assert column(replay_trades(table, retained, START), "rows_added") == [0, 0]
-    assert table.partitions == ["202602", "202603"]
+    assert table.partitions == ["20260228", "20260301"]
 
 
 def test_retention_drops_trims_and_leaves_partitions(spark, tmp_path):
@@ -126,6 +140,14 @@ def test_retention_drops_trims_and_leaves_partitions(spark, tmp_path):
     assert column(expire(), "rows_expired") == [0, 0, 0] and tables["facts"].version == 2
 
 
+def test_retention_names_the_expired_folders_of_an_earlier_run(spark, tmp_path):
+    Table(spark, tmp_path, by_day("time")).append(spark.createDataFrame([(at(days=-1),), (at(1),)], "time timestamp"))
+    table = Table(spark, tmp_path)
+    expire_tables(spark, {"facts": table}, at(days=30), {"facts": 30 * DAY})
+    assert column(Table(spark, tmp_path).read(), "time") == [at(1)]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["day=20260228"]
+
+
 def test_csv_files_hold_the_lines_in_order(either_spark, landing, tmp_path):
     body = 'one, "two"\nthré'
     logs = [{"time_unix_nano": -number, "severity_number": number} for number in range(200)]
@@ -140,7 +162,9 @@ def test_each_trade_batch_is_one_file_and_a_rerun_replaces_the_export(either_spa
     rows = [{}] * 25 + [{"symbol": "BBB-USD"}, {"event_time": at(-1)}]
     trades = TRADES.load(either_spark, landing.add(TRADES, rows, **TRADE))
     write_trade_batches(trades, tmp_path / "export", batch_rows=10)
-    files = [path.read_text().splitlines() for path in (tmp_path / "export").glob("load-*/*/*.json")]
+    files = [path.read_text().splitlines() for path in (tmp_path / "export").glob("batches/*/*.json")]
     batches = sorted([json.loads(line)["event_id"] for line in lines] for lines in files)
     assert batches == [list(range(1, 11)), list(range(11, 21)), list(range(21, 26)), [26], [27]]
     assert column(write_trade_batches(trades.where("event_id = 3"), tmp_path / "export"), "event_id") == [3]
+    (file,) = (tmp_path / "export" / "batches").rglob("*.json")
+    assert json.loads(file.read_text())["event_id"] == 3

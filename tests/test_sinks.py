@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, column, rows_of
-from tickwarden.sinks.layout import by_day, by_month
+from tickwarden.sinks.layout import by_day, by_month, by_month_and_day
 from tickwarden.sinks.merge import insert_new, upsert
 from tickwarden.sinks.outbox import outbox_records, publish
 from tickwarden.sinks.table import Batch, Table
@@ -94,21 +94,36 @@ def test_insert_new_skips_stored_and_repeated_rows(table, rows):
     assert column(table.read(), "id") == [1, 2]
 
 
-def test_upsert_rewrites_only_partitions_with_a_match(table, rows):
+def test_upsert_writes_only_the_rows_that_change(table, rows):
     upsert(table, rows((1, 0, "old"), (2, 0, "old"), (3, 1, "old")), ["id"])
-    untouched = set(table.read(["20260302"]).inputFiles())
-    upsert(table, rows((1, 0, "new"), (4, 1, "new")), ["id"])
+    untouched = set(table.read().inputFiles())
+    upsert(table, rows((1, 0, "new"), (2, 0, "old"), (4, 1, "new")), ["id"], batch=Batch("a", 0))
     assert column(table.read(), "note", "id") == ["new", "old", "old", "new"]
     assert untouched < set(table.read().inputFiles())
-
-
-def test_small_loads_are_compacted_as_they_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr("tickwarden.sinks.table.LOADS_PER_COMPACTION", 3)
-    for number in range(6):
-        table.append(rows((number, 0, "")), Batch("a", number))
-    assert len(table.read().inputFiles()) == 2
-    assert column(table.read(), "id") == list(range(6))
-    assert column(table.added_by(Batch("a", 5)), "id") == [5]
+    assert column(table.added_by(Batch("a", 0)), "id") == [1, 4]
+    assert column(table.removed_by(Batch("a", 0)), "id") == [1]
+    upsert(table, rows((1, 0, "old")), ["id"])
+    assert column(table.read(), "note", "id") == ["old", "old", "old", "new"]
+
+
+def test_a_closed_partition_is_compacted_while_a_stream_goes_on(spark, table, rows, tmp_path):
+    for number in range(3):
+        upsert(table, rows((0, 0, str(number)), (number + 1, 0, "")), ["id"], batch=Batch("a", number))
+    keeper = Table(spark, tmp_path / "a table")
+    table.append(rows((4, 0, ""), (5, 1, "")), Batch("a", 3))
+    keeper.compact(["20260301"])
+    assert len(keeper.read().inputFiles()) == 3
+    assert rows_of(keeper.read(), "id", "note") == [(0, "2"), *((number, "") for number in range(1, 6))]
+    assert column(keeper.added_by(Batch("a", 3)), "id") == [4, 5]
+
+
+def test_a_range_reads_only_its_days_also_below_months(spark, rows, tmp_path):
+    table = Table(spark, tmp_path, by_month_and_day("time"))
+    table.append(rows(*((number, number / 2, "") for number in range(-4, 6))))
+    chosen = table.read_between(at(hours=-12), at(days=1))
+    assert column(chosen, "id") == [-1, 0, 1]
+    folders = {"/".join(path.split("/")[-3:-1]) for path in chosen.inputFiles()}
+    assert folders == {"month=202602/day=20260228", "month=202603/day=20260301"}
 
 
 def test_a_parcel_is_published_once(rows, tmp_path: Path):

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -16,7 +17,7 @@ CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def micros(length: timedelta) -> int:
-    return length // timedelta(microseconds=1)
+    return length // MICROSECOND
 
 
 def interval(length: timedelta) -> str:
@@ -35,6 +36,22 @@ def window_start(time: str, width: timedelta) -> Column:
     return F.expr(f"timestamp_micros({instant} - pmod({instant}, {micros(width)}L))").alias("window_start")
 
 
+def as_utc(time: datetime) -> datetime:
+    """The same instant in UTC. A time without a zone is UTC already."""
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def day_name(time: datetime) -> str:
+    """The UTC day as `yyyyMMdd`."""
+    return as_utc(time).date().isoformat().replace("-", "")
+
+
+def in_range(time: str, since: datetime | None, until: datetime | None) -> Column:
+    """Whether `time` is at or after `since` and before `until`. A bound that is None does not apply."""
+    after = F.expr(time) >= as_utc(since) if since else F.lit(True)
+    return after & (F.expr(time) < as_utc(until)) if until else after
+
+
 def seconds_between(start: str, end: str) -> Column:
     """The seconds from `start` to `end`, fractions kept."""
     return F.expr(f"(unix_micros({end}) - unix_micros({start})) / 1e6")

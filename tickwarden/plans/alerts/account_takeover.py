@@ -1,6 +1,6 @@
 """A login from a new address, soon followed by a large withdrawal: the mark of a stolen account."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,11 +11,17 @@ from tickwarden.functions.values import sql_columns
 from tickwarden.operators.joins import lookup, salted_join
 from tickwarden.operators.selection import top
 from tickwarden.plans.risk.activity import LARGE_WITHDRAWAL_USD, large_withdrawals, logins
+from tickwarden.sinks.layout import by_hash
+from tickwarden.sinks.merge import differences, insert_new, stored_for, upsert
+from tickwarden.sinks.table import Batch, Table
 from tickwarden.sources.feeds import FRONTEND_ACTIONS, FUND_TRANSFERS, Source
-from tickwarden.streaming.runner import DRAIN, Pace, run_once
-from tickwarden.streaming.views import KeyedView
+from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
+from tickwarden.streaming.views import WindowedView
+from tickwarden.workspace import materialize
 
 ADDRESS = ("user_id", "client_ip")
+USE = (*ADDRESS, "window_start")
+USES_LAYOUT = by_hash("user_id", "user_id")
 
 
 @dataclass(frozen=True)
@@ -34,11 +40,11 @@ class TakeoverRule:
         large = large_withdrawals(transfers, self.min_usd).select("transfer_id", "user_id", "event_time", "usd_value")
         return logins(actions).dropna().unionByName(large.dropna(), allowMissingColumns=True)
 
-    def alerts(self, events: DataFrame) -> DataFrame:
-        """One row per new login and large withdrawal that follows it, among distinct `events`."""
+    def alerts(self, events: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """One row per login at one of the `arrivals` and large withdrawal that follows it, among distinct `events`."""
         next_window = window_start(f"login_time + {interval(self.within)}", self.within)
         new_logins = (
-            self._new_logins(events.where("client_ip IS NOT NULL"))
+            lookup(events.where("client_ip IS NOT NULL"), arrivals, [*ADDRESS, "event_time"], "left_semi")
             .selectExpr("event_id AS login_event_id", *ADDRESS, "event_time AS login_time")
             .withColumn("window", F.explode(F.array(window_start("login_time", self.within), next_window)))
         )
@@ -54,12 +60,16 @@ class TakeoverRule:
             .withColumn("gap_seconds", seconds_between("login_time", "withdrawal_time"))
         )
 
-    def _new_logins(self, all_logins: DataFrame) -> DataFrame:
-        # Within a period as long as the memory only an address's first login can be new, so the window
-        # below holds one row per period, however often a user logs in.
-        periods = all_logins.groupBy(*ADDRESS, window_start("event_time", self.memory)).agg(
-            *sql_columns("min(event_time) AS event_time", "max(event_time) AS last_time")
-        )
+    def uses(self, events: DataFrame) -> DataFrame:
+        """Each login as a use of its address in a period as long as the memory, for `_merge_uses` to join.
+
+        Within such a period only an address's first login can be new, so its first and last time say it all.
+        """
+        all_logins = events.where("client_ip IS NOT NULL").withColumn("last_time", F.col("event_time"))
+        return all_logins.select(*ADDRESS, window_start("event_time", self.memory), "event_time", "last_time")
+
+    def arrivals(self, periods: DataFrame) -> DataFrame:
+        """The address and `event_time` of the new logins, from all merged `uses` of their users."""
         last_use = F.lag("last_time").over(Window.partitionBy(*ADDRESS).orderBy("window_start"))
         comebacks = periods.withColumn("last_use", last_use).where(
             f"last_use IS NULL OR event_time > last_use + {interval(self.memory)}"
@@ -70,8 +80,11 @@ class TakeoverRule:
         arrivals = lookup(comebacks, origins, ["user_id"], "inner").where(
             "exists(origins, origin -> origin.client_ip != client_ip AND origin.event_time < event_time)"
         )
-        moment = [*ADDRESS, "event_time"]
-        return lookup(all_logins, arrivals.select(*moment), moment, "left_semi")
+        return arrivals.select(*ADDRESS, "event_time")
+
+
+def _merge_uses(uses: DataFrame) -> DataFrame:
+    return uses.groupBy(*USE).agg(*sql_columns("min(event_time) AS event_time", "max(last_time) AS last_time"))
 
 
 DEFAULT_RULE = TakeoverRule()
@@ -79,7 +92,8 @@ DEFAULT_RULE = TakeoverRule()
 
 def takeover_alerts(actions: DataFrame, transfers: DataFrame, rule: TakeoverRule = DEFAULT_RULE) -> DataFrame:
     """The rule's alerts over whole tables."""
-    return rule.alerts(rule.events(actions, transfers).distinct())
+    events = rule.events(actions, transfers)
+    return rule.alerts(events.distinct(), rule.arrivals(_merge_uses(rule.uses(events))))
 
 
 def stream_takeover_alerts(
@@ -91,12 +105,38 @@ def stream_takeover_alerts(
     pace: Pace = DRAIN,
     rule: TakeoverRule = DEFAULT_RULE,
 ) -> DataFrame:
-    """Keep the rule's alerts current under `target`. A late login can add or withdraw an alert."""
-    view = KeyedView(
-        identity=["event_id", "transfer_id"], summarize=rule.alerts, keys=["user_id"], result_time="login_time"
+    """Keep the rule's alerts current under `target`. A late login can add or withdraw an alert.
+
+    The past of an address is kept in `target/addresses`. Of the events themselves, a batch reads only the
+    hours around its own, and around the logins that it makes new or no longer new.
+    """
+    view = WindowedView(
+        identity=["event_id", "transfer_id"],
+        summarize=lambda events: rule.alerts(events, rule.arrivals(addresses.read())),
+        keys=["user_id"],
+        result_time="login_time",
+        block=rule.within,
+        blocks_ahead=1,
     )
+    stored, addresses = view.open(spark, target), Table(spark, f"{target}/addresses", USES_LAYOUT)
+
+    def flush(events: DataFrame, batch: Batch) -> None:
+        insert_new(stored.facts, events, view.identity, batch)
+        fresh = stored.facts.added_by(batch)
+        upsert(addresses, rule.uses(fresh), USE, _merge_uses, batch)
+        if not stored.results.exists:
+            stored.results.append(view.summarize(stored.facts.read()), batch)
+        elif not stored.results.holds(batch):
+            uses = materialize(stored_for(addresses, fresh, ["user_id"]))
+            earlier_uses = uses.exceptAll(addresses.added_by(batch)).union(addresses.removed_by(batch))
+            arrivals = materialize(rule.arrivals(uses))
+            touched = fresh.unionByName(differences(rule.arrivals(earlier_uses), arrivals), allowMissingColumns=True)
+            narrowed = replace(view, summarize=lambda nearby: rule.alerts(nearby, arrivals))
+            narrowed.refresh(touched, stored.facts, stored.results, batch)
+
     events = rule.events(FRONTEND_ACTIONS.stream(spark, actions), FUND_TRANSFERS.stream(spark, transfers))
-    return view.run(events, target, checkpoint, pace)
+    run_stream(events, flush, checkpoint, pace)
+    return stored.results.read()
 
 
 def new_ip_withdrawal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_alert_delivery(
         enriched = enriched_alerts(alerts.drop("details").distinct(), USER_ACCOUNTS.load(spark, accounts))
         insert_new(history, enriched, ALERT_EVENTS.identity, batch)
         queued = history.added_by(batch).where("queued").drop("queued")
-        publish(queued, f"{target}/outbox", f"{batch.stream_id}-{batch.number:010d}")
+        publish(queued, f"{target}/outbox", batch.label)
 
     run_stream(ALERT_EVENTS.stream(spark, source), flush, checkpoint, pace)
     return history.read()

@@ -6,22 +6,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE, window_start
+from tickwarden.operators.selection import latest
 from tickwarden.plans.alerts.recording import record_alerts
 from tickwarden.plans.market.book_analysis import MID_PRICE
-from tickwarden.plans.market.book_replay import closing_quotes
-from tickwarden.sources.feeds import BOOK_UPDATES
+from tickwarden.plans.market.book_replay import DEFAULT_DEPTH, closing_quotes
+from tickwarden.plans.market.book_stream import BookStream
+from tickwarden.sinks.layout import by_month
+from tickwarden.sinks.merge import differences
+from tickwarden.sinks.outbox import publish, read_parcel
+from tickwarden.sinks.table import Batch, Table
+from tickwarden.sources.feeds import BOOK_UPDATES, Source
+from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 from tickwarden.workspace import new_folder
 
+MIN_KEPT_SHARE = 0.5
+MAX_SPREAD_BPS = 50.0
+ALERT_KEYS = ("rule_name", "symbol", "window_start")
+ALERTS_LAYOUT = by_month("window_start", "symbol", "window_start")
+
 
 def liquidity_drops(
-    updates: DataFrame, min_kept_share: float = 0.5, max_spread_bps: float = 50.0, width: timedelta = MINUTE
+    updates: DataFrame,
+    min_kept_share: float = MIN_KEPT_SHARE,
+    max_spread_bps: float = MAX_SPREAD_BPS,
+    width: timedelta = MINUTE,
 ) -> DataFrame:
     """The windows after which a book has less than `min_kept_share` of its top volume, or too wide a spread."""
-    closes = closing_quotes(updates, window_start("event_time", width)).selectExpr(
-        "symbol",
-        "period AS window_start",
-        "bid_volume + ask_volume AS volume",
-        f"1e4 * (best_ask - best_bid) / {MID_PRICE} AS spread_bps",
+    closes = closing_quotes(updates, window_start("event_time", width)).withColumnRenamed("period", "window_start")
+    return _flagged(closes, min_kept_share, max_spread_bps).drop("update_id")
+
+
+def _flagged(quotes: DataFrame, min_kept_share: float, max_spread_bps: float) -> DataFrame:
+    closes = quotes.selectExpr(
+        "*", "bid_volume + ask_volume AS volume", f"1e4 * (best_ask - best_bid) / {MID_PRICE} AS spread_bps"
     )
     # A symbol has one close per window, however many updates it gets.
     previous = F.lag("volume", 1, 0.0).over(Window.partitionBy("symbol").orderBy("window_start"))
@@ -33,15 +50,74 @@ def liquidity_drops(
         "spread_bps",
         (F.col("volume") < min_kept_share * previous).alias("volume_drop"),
         F.coalesce(F.col("spread_bps") > max_spread_bps, F.lit(False)).alias("wide_spread"),
+        "update_id",
     )
     return flagged.where("volume_drop OR wide_spread")
 
 
 def record_liquidity_drops(updates: DataFrame, target: str, **limits) -> DataFrame:
-    """Store `liquidity_drops` under `target`, announce the new ones, and return all stored."""
+    """Store `liquidity_drops` under `target`, announce the new ones, and return those that stand."""
     return record_alerts(liquidity_drops(updates, **limits), ["symbol", "window_start"], target)
 
 
+def stream_liquidity(
+    spark: SparkSession,
+    source: Source | str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    min_kept_share: float = MIN_KEPT_SHARE,
+    max_spread_bps: float = MAX_SPREAD_BPS,
+) -> DataFrame:
+    """Raise an alert per condition, symbol and minute as the book feed comes in, and return those that stand.
+
+    After each batch, the alerts that it `raised`, `changed` or `withdrawn` are published to `target/alerts`.
+    From there they go into `target/history`, and the raised ones into `target/outbox` for a sender.
+    """
+
+    def alerts(closes: DataFrame) -> DataFrame:
+        quotes = closes.selectExpr(
+            "*",
+            *(f"get({side}s, 0).price AS best_{side}" for side in ("bid", "ask")),
+            *(f"aggregate({side}s.qty, 0D, (sum, qty) -> sum + qty) AS {side}_volume" for side in ("bid", "ask")),
+        )
+        conditions = f"""stack(2,
+            'volume_drop', volume_drop, volume, {min_kept_share}D * previous_volume,
+            'wide_spread', wide_spread, spread_bps, {max_spread_bps}D) AS (rule_name, holds, observed, threshold)"""
+        raised = _flagged(quotes, min_kept_share, max_spread_bps).selectExpr("*", conditions).where("holds")
+        return raised.selectExpr(*ALERT_KEYS, "observed", "threshold", "update_id AS last_update_id")
+
+    standing = Table(spark, f"{target}/standing", ALERTS_LAYOUT)
+    history = Table(spark, f"{target}/history", ALERTS_LAYOUT)
+    books = BookStream(spark, target, standing, alerts, MINUTE, DEFAULT_DEPTH)
+
+    def flush(updates: DataFrame, batch: Batch) -> None:
+        books.absorb(updates, batch)
+        news = _news(standing, batch)
+        publish(news, f"{target}/alerts", batch.label)
+        history.append(read_parcel(spark, f"{target}/alerts", batch.label, news.schema), batch)
+        publish(history.added_by(batch).where("change = 'raised'"), f"{target}/outbox", batch.label)
+
+    run_stream(BOOK_UPDATES.stream(spark, source), flush, checkpoint, pace)
+    last = latest(history.read(), ALERT_KEYS, ["revision"])
+    return last.where("change != 'withdrawn'").drop("change", "revision")
+
+
+def _news(standing: Table, batch: Batch) -> DataFrame:
+    """Each alert that a batch touched, with its last figures, the kind of `change` and a rising `revision`."""
+    changes = differences(standing.removed_by(batch), standing.added_by(batch))
+    merged = changes.groupBy(*ALERT_KEYS).agg(
+        F.max_by(F.struct(*changes.drop(*ALERT_KEYS, "_is_new").columns), "_is_new").alias("figures"),
+        F.expr("if(count(*) > 1, 'changed', if(max(_is_new), 'raised', 'withdrawn')) AS change"),
+    )
+    return merged.selectExpr(*ALERT_KEYS, "figures.*", "change", f"{standing.version}L AS revision")
+
+
 def liquidity_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a book's top-10 volume halved or its spread ended above 50 basis points."""
     return record_liquidity_drops(BOOK_UPDATES.read(spark, data_dir), new_folder(spark, "liquidity_drops"))
+
+
+def stream_liquidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume and spread alerts that stand once the live flow has worked off the book feed."""
+    return run_once(stream_liquidity, spark, BOOK_UPDATES.location(data_dir))

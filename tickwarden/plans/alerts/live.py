@@ -2,7 +2,8 @@
 
 The stored views count every row however late it comes, and pay for that by reading tables in each
 batch. These rules read nothing but the batch and fire as soon as a count crosses its limit. In return
-they stop counting into a window once the stream has moved `lateness` beyond it.
+they stop counting into a window once the stream has moved `lateness` beyond it. The journal tells
+how many rows that cost.
 """
 
 from dataclasses import dataclass, replace
@@ -11,10 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import MINUTE, time_span
+from tickwarden.functions.times import MINUTE
 from tickwarden.plans.alerts.recording import AlertRecorder
 from tickwarden.sinks.table import Batch
 from tickwarden.sources.feeds import USER_ORDERS, Feed, Source
+from tickwarden.streaming.journal import Journal
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 from tickwarden.workspace import cached
 
@@ -57,7 +59,11 @@ def stream_bursts(
     pace: Pace = DRAIN,
     rule: BurstRule = ORDER_BURSTS,
 ) -> DataFrame:
-    """Record a rule's bursts under `target`, announcing each when it first crosses the limit."""
+    """Record a rule's bursts under `target`, announcing each when it first crosses the limit.
+
+    Unless `pace` names a journal, the stream keeps its own in `target/journal`.
+    """
+    pace = replace(pace, journal=pace.journal or Journal(f"{target}/journal", "bursts"))
     recorder = AlertRecorder(spark, target, [rule.entity, "window_start"])
 
     def flush(bursts: DataFrame, _: Batch) -> None:
@@ -70,10 +76,5 @@ def stream_bursts(
 
 
 def live_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes in which a user placed more than ten orders, found on the fast path.
-
-    Landed files come in no order, so this replay keeps windows open for the whole span of the data.
-    """
-    first, last = time_span(USER_ORDERS.read(spark, data_dir), USER_ORDERS.time)
-    rule = replace(ORDER_BURSTS, lateness=ORDER_BURSTS.lateness + (last - first))
-    return run_once(stream_bursts, spark, USER_ORDERS.location(data_dir), rule=rule)
+    """Minutes in which a user placed more than ten orders, found on the fast path."""
+    return run_once(stream_bursts, spark, USER_ORDERS.location(data_dir))

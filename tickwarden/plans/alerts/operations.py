@@ -111,14 +111,14 @@ SEARCH_RULES = (
 def run_search_rules(
     sources: Mapping[str, DataFrame], target: str, rules: Sequence[SearchRule] = SEARCH_RULES
 ) -> DataFrame:
-    """Record the rules' alerts over `logs` and `spans` under `target`, and return all stored alerts.
+    """Record the rules' alerts over `logs` and `spans` under `target`, and return those that stand.
 
     Every rule is checked against its source before any of them runs.
     """
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and each its own name")
     alerts = stack(rule.alerts(sources[rule.source]) for rule in rules)
-    return record_alerts(alerts, ["rule_name", *SERVICE_WINDOW], target)
+    return record_alerts(alerts, ["rule_name", *SERVICE_WINDOW], target, [rule.name for rule in rules])
 
 
 def system_warnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE, window_start
 from tickwarden.functions.values import sql_columns
-from tickwarden.operators.joins import lookup
 from tickwarden.operators.ordered import total
+from tickwarden.operators.projection import stack
+from tickwarden.operators.selection import earliest
 from tickwarden.operators.temporal import trailing
 from tickwarden.plans.ingest.order_events import order_events
-from tickwarden.plans.risk.orders import user_fills
-from tickwarden.sinks.table import Batch
+from tickwarden.plans.market.trades import valid_fills
+from tickwarden.plans.risk.orders import ORDER_IDS_PER_RUN, user_fills
+from tickwarden.sinks.layout import by_hash
+from tickwarden.sinks.merge import insert_new, restate, stored_for, upsert
+from tickwarden.sinks.table import Batch, Table
 from tickwarden.sources.broker import ORDER_CANCEL_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, TRADES, USER_ORDERS, Source
 from tickwarden.sources.messages import message_stream
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 from tickwarden.streaming.views import WindowedView
+from tickwarden.workspace import materialize
+
+BY_ORDER = by_hash(f"order_id div {ORDER_IDS_PER_RUN}", "order_id", buckets=1024)
 
 
 def order_velocity_view(max_orders: int = 10, width: timedelta = MINUTE) -> WindowedView:
@@ -118,21 +125,44 @@ def stream_aggressive_cancels(
 
 
 def stream_excessive_executions(
-    spark: SparkSession, source: Source | str, orders: str, target: str, checkpoint: str, pace: Pace = DRAIN, **limits
+    spark: SparkSession,
+    source: Source | str,
+    orders: Source | str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = DRAIN,
+    **limits,
 ) -> DataFrame:
     """Keep `excessive_executions_view(**limits)` current under `target`, and return it.
 
-    Each micro-batch of trades finds its users among the order events then stored at `orders`.
+    Trades and `orders` may arrive in any order. Fills are kept by order, and count for a user as soon as that
+    order's first event is known. If an even earlier event names another user, they move.
     """
     stored = excessive_executions_view(**limits).open(spark, target)
+    fills, owners = (Table(spark, f"{target}/{name}", BY_ORDER) for name in ("fills", "owners"))
+
+    def flush(rows: DataFrame, batch: Batch) -> None:
+        insert_new(fills, rows.dropna(subset=["fill"]).select("fill.*"), TRADES.identity, batch)
+        upsert(owners, rows.dropna(subset=["event"]).select("event.*"), ["order_id"], _first_events, batch)
+        if not stored.results.exists:
+            stored.facts.append(stored.view.select(user_fills(fills.read(), owners.read())), batch)
+            stored.results.append(stored.view.summarize(stored.facts.read()), batch)
+        elif not stored.results.holds(batch):
+            touched = fills.added_by(batch).select("order_id").union(owners.added_by(batch).select("order_id"))
+            affected = materialize(stored_for(fills, touched, ["order_id"]))
+            owned = stored.view.select(user_fills(affected, stored_for(owners, affected, ["order_id"])))
+            restate(stored.facts, stored_for(stored.facts, affected, TRADES.identity), owned, batch)
+            changed = stored.facts.added_by(batch).union(stored.facts.removed_by(batch))
+            stored.view.refresh(changed, stored.facts, stored.results, batch)
+
+    executed = valid_fills(TRADES.stream(spark, source)).dropna(subset=["order_id"]).drop("metadata", "received_at")
+    placed = USER_ORDERS.stream(spark, orders).selectExpr("struct(order_id, user_id, event_time, event_id) AS event")
+    run_stream(stack([executed.selectExpr("struct(*) AS fill"), placed]), flush, checkpoint, pace)
+    return stored.results.read()
 
-    def flush(trades: DataFrame, batch: Batch) -> None:
-        order_ids = trades.select("order_id").distinct()
-        traded = lookup(USER_ORDERS.load(spark, orders), order_ids, ["order_id"], "left_semi")
-        stored.absorb(stored.view.select(user_fills(trades, traded)), batch)
 
-    run_stream(TRADES.stream(spark, source), flush, checkpoint, pace)
-    return stored.results.read()
+def _first_events(events: DataFrame) -> DataFrame:
+    return earliest(events, ["order_id"], ["event_time", "event_id"])
 
 
 def order_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

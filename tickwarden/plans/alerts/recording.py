@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.operators.joins import lookup
 from tickwarden.sinks.layout import by_month
 from tickwarden.sinks.merge import upsert
 from tickwarden.sinks.outbox import publish
-from tickwarden.sinks.table import Table
+from tickwarden.sinks.table import Batch, Table
+from tickwarden.workspace import materialize
+
+RUNS = "run"
 
 
 class AlertRecorder:
@@ -28,14 +32,25 @@ class AlertRecorder:
         return self._table.exists
 
     def alerts(self) -> DataFrame:
-        return self._table.read().drop("first_run")
-
-    def record(self, alerts: DataFrame) -> None:
-        """Add new alerts, and update the figures of those already stored."""
-        if self.has_run and (last_run := self._table.read().agg(F.max("first_run")).first()[0]):
-            self._announce(last_run)
-        run = self._table.version + 1
-        upsert(self._table, alerts.withColumn("first_run", F.lit(run)), self._keys, self._newest_figures)
+        """The alerts that stand."""
+        return self._table.read().where("NOT is_withdrawn").drop("first_run", "is_withdrawn")
+
+    def record(self, alerts: DataFrame, covered: Column | None = None) -> None:
+        """Add new alerts, and update the figures of those already stored.
+
+        `covered` picks the stored alerts that this run looked for again. Those of them that it did not
+        find are marked as withdrawn. One that comes back stands again, and is not announced twice.
+        """
+        last = self._table.last_batch(RUNS)
+        versions = alerts.withColumn("is_withdrawn", F.lit(False))
+        if last:
+            self._announce(last)
+        if last and covered is not None:
+            versions = materialize(versions)
+            stale = lookup(self.alerts().where(covered), versions.select(*self._keys), self._keys, "left_anti")
+            versions = versions.unionByName(stale.withColumn("is_withdrawn", F.lit(True)))
+        run = Batch(RUNS, last.number + 1 if last else 1)
+        upsert(self._table, versions.withColumn("first_run", F.lit(run.number)), self._keys, self._newest_figures, run)
         self._announce(run)
 
     def _newest_figures(self, versions: DataFrame) -> DataFrame:
@@ -43,13 +58,13 @@ class AlertRecorder:
         merged = versions.groupBy(*self._keys).agg(newest.alias("alert"), F.min("first_run").alias("first_run"))
         return merged.select("alert.*", "first_run")
 
-    def _announce(self, run: int) -> None:
-        found = self._table.read().where(F.col("first_run") == run)
-        publish(found.drop("first_run"), self._outbox, f"run-{run:010d}")
+    def _announce(self, run: Batch) -> None:
+        found = self._table.added_by(run).where(F.col("first_run") == run.number)
+        publish(found.drop("first_run", "is_withdrawn"), self._outbox, run.label)
 
 
-def record_alerts(alerts: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-    """Record the alerts of one scheduled run with an `AlertRecorder`, and return all stored alerts."""
+def record_alerts(alerts: DataFrame, keys: Sequence[str], target: str, rules: Sequence[str] = ()) -> DataFrame:
+    """Record all that a scheduled run found, by all rules or by those of these names; return the standing alerts."""
     recorder = AlertRecorder(alerts.sparkSession, target, keys)
-    recorder.record(alerts)
+    recorder.record(alerts, F.col("rule_name").isin(*rules) if rules else F.lit(True))
     return recorder.alerts()

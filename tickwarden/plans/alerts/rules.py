@@ -101,7 +101,7 @@ def run_risk_rules(
     rules: Sequence[RiskRule] = RISK_RULES,
     thresholds: Mapping[str, Mapping[str, object]] | None = None,
 ) -> DataFrame:
-    """Record one alert per rule, entity and minute with findings under `target`; return all stored alerts.
+    """Record one alert per rule, entity and minute with findings under `target`; return those that stand.
 
     `thresholds` holds keyword arguments by rule name: `{"order_velocity_alerts": {"max_orders": 30}}`.
     """
@@ -126,7 +126,7 @@ def run_risk_rules(
         .groupBy("rule_name", "entity_type", "entity_id", window_start("found_at", MINUTE))
         .agg(*sql_columns("count(*) AS findings", "max(value) AS observed"))
     )
-    return record_alerts(alerts, ALERT_KEYS, target)
+    return record_alerts(alerts, ALERT_KEYS, target, [rule.name for rule in rules])
 
 
 def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tickwarden.functions.json_values import is_object, strict_json
 from tickwarden.functions.text import DEFAULT_SALT, salted_hash
 from tickwarden.functions.values import first_failure, or_empty
-from tickwarden.sinks.layout import by_month
+from tickwarden.sinks.layout import by_month_and_day
 from tickwarden.sources.feeds import FRONTEND_ACTIONS, Source
-from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
+from tickwarden.streaming.ingest import Ingest, Route, accepted, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 ACTIONS = Route(
     "actions",
-    by_month("event_time", "session_id", "event_time"),
+    by_month_and_day("event_time", "session_id", "event_time"),
     FRONTEND_ACTIONS.identity,
     accepted("* EXCEPT (reason)"),
 )
@@ -53,8 +53,8 @@ def stream_frontend_actions(
 
     Ids and addresses are easy to enumerate, so a deployment should pass a secret `salt`.
     """
-    checked = check_actions(FRONTEND_ACTIONS.stream(spark, source), salt)
-    actions, _ = ingest(checked, [ACTIONS, QUARANTINE], target, checkpoint, pace)
+    job = Ingest(FRONTEND_ACTIONS, lambda actions: check_actions(actions, salt), [ACTIONS, QUARANTINE])
+    actions, _ = job.run(spark, source, target, checkpoint, pace)
     return actions.read()
 
 

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.values import first_failure, is_positive
-from tickwarden.sinks.layout import by_month
-from tickwarden.sinks.merge import insert_new, upsert
+from tickwarden.sinks.layout import by_hash, by_month_and_day
+from tickwarden.sinks.merge import upsert
 from tickwarden.sinks.table import Batch, Table
 from tickwarden.sources.feeds import FUND_TRANSFERS, Source
-from tickwarden.streaming.ingest import Route, accepted, quarantine
-from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
-from tickwarden.workspace import cached
+from tickwarden.streaming.ingest import Ingest, Route, accepted, quarantine
+from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 HEX_COLUMNS = ("tx_hash", "from_address", "to_address")
-# Crawlers report one on-chain transfer under different ids. Other kinds are told apart by their id.
-TRANSFER_KEY = ("own_id", "network", *HEX_COLUMNS, "asset", "amount")
+# Crawlers report one on-chain transfer under different ids.
+TRANSFER_KEY = ("network", *HEX_COLUMNS, "asset", "amount")
 
-REPORTS = Route("reports", by_month("event_time", "event_time"), FUND_TRANSFERS.identity, accepted("*"))
+REPORTS = Route("reports", by_month_and_day("event_time", "event_time"), FUND_TRANSFERS.identity, accepted("*"))
 QUARANTINE = quarantine("event_time", FUND_TRANSFERS.identity)
-TRANSFERS_LAYOUT = by_month("event_time", "user_id", "event_time")
+TRANSFERS_LAYOUT = by_month_and_day("event_time", "user_id", "event_time")
+ONCHAIN_LAYOUT = by_hash("tx_hash", "tx_hash")
 
 
 def check_transfers(transfers: DataFrame) -> DataFrame:
@@ -34,12 +34,6 @@ def check_transfers(transfers: DataFrame) -> DataFrame:
     return normal.withColumn("reason", first_failure(checks))
 
 
-def _as_transfers(reports: DataFrame) -> DataFrame:
-    return reports.selectExpr(
-        "* EXCEPT (received_at, reason)", "if(kind = 'onchain', NULL, transfer_id) AS own_id", "1L AS reports"
-    )
-
-
 def _collapse(transfers: DataFrame) -> DataFrame:
     """One row per transfer: its report with the smallest id, and the number of reports."""
     first = F.min_by(F.struct(*transfers.drop("reports").columns), "transfer_id")
@@ -50,19 +44,22 @@ def _collapse(transfers: DataFrame) -> DataFrame:
 def stream_fund_transfers(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep `target/transfers` current and return it. Every accepted report stays in `target/reports`."""
-    reports, rejects = REPORTS.table(spark, target), QUARANTINE.table(spark, target)
+    """Keep `target/transfers` current and return it. Every accepted report stays in `target/reports`.
+
+    Reports of one transfer can lie months apart. So they meet in `target/onchain`, which is kept by hash,
+    and the transfers table only follows its changes and is never read.
+    """
+    onchain = Table(spark, f"{target}/onchain", ONCHAIN_LAYOUT)
     transfers = Table(spark, f"{target}/transfers", TRANSFERS_LAYOUT)
 
-    def flush(checked: DataFrame, batch: Batch) -> None:
-        with cached(checked):
-            insert_new(rejects, QUARANTINE.pick(checked), QUARANTINE.identity, batch)
-            insert_new(reports, REPORTS.pick(checked), REPORTS.identity, batch)
-        # Reports of one transfer can differ in time, so its row may move to another month.
-        upsert(transfers, _as_transfers(reports.added_by(batch)), TRANSFER_KEY, _collapse, batch, keys_move=True)
+    def merge(tables: list[Table], batch: Batch) -> None:
+        fresh = tables[0].added_by(batch).selectExpr("* EXCEPT (received_at, reason)", "1L AS reports")
+        upsert(onchain, fresh.where("kind = 'onchain'"), TRANSFER_KEY, _collapse, batch)
+        added = fresh.where("kind != 'onchain'").unionByName(onchain.added_by(batch))
+        transfers.amend(added, onchain.removed_by(batch), batch)
 
-    run_stream(check_transfers(FUND_TRANSFERS.stream(spark, source)), flush, checkpoint, pace)
-    return transfers.read().drop("own_id")
+    Ingest(FUND_TRANSFERS, check_transfers, [REPORTS, QUARANTINE]).run(spark, source, target, checkpoint, pace, merge)
+    return transfers.read()
 
 
 def ingest_fund_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

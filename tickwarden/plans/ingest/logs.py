@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden.plans.telemetry.log_exports import QUARANTINE, log_records, with_lifted_attributes, with_own_attributes
 from tickwarden.plans.telemetry.severity import with_severity
 from tickwarden.sinks.layout import by_day
+from tickwarden.sources.broker import LOG_TOPIC
 from tickwarden.sources.feeds import LOG_RECORDS, RAW_MESSAGES, Source
-from tickwarden.sources.messages import message_stream
-from tickwarden.streaming.ingest import Route, ingest
+from tickwarden.streaming.ingest import Ingest, Route
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 # The record attribute with which the browser recorder marks its events.
@@ -58,8 +58,8 @@ def stream_logs(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `logs`, `sessions` and `quarantine` under `target`, and return the stored logs."""
-    records = log_records(message_stream(spark, source))
-    logs, _, _ = ingest(records, [LOGS, SESSIONS, QUARANTINE], target, checkpoint, pace)
+    job = Ingest(RAW_MESSAGES, log_records, [LOGS, SESSIONS, QUARANTINE], [LOG_TOPIC])
+    logs, _, _ = job.run(spark, source, target, checkpoint, pace)
     return logs.read()
 
 
@@ -67,7 +67,8 @@ def stream_session_replays(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill only `target/sessions`, for sites that keep their logs elsewhere, and return its rows."""
-    (sessions,) = ingest(log_records(message_stream(spark, source)), [SESSIONS], target, checkpoint, pace)
+    job = Ingest(RAW_MESSAGES, log_records, [SESSIONS], [LOG_TOPIC])
+    (sessions,) = job.run(spark, source, target, checkpoint, pace)
     return sessions.read()
 
 

@@ -15,11 +15,10 @@ from tickwarden.functions.json_values import (
 from tickwarden.functions.times import from_epoch_seconds
 from tickwarden.functions.values import first_failure, is_finite
 from tickwarden.operators.projection import with_columns_once
-from tickwarden.sinks.layout import by_month
+from tickwarden.sinks.layout import by_month_and_day
 from tickwarden.sources.broker import TICKER_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, Source
-from tickwarden.sources.messages import message_stream
-from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
+from tickwarden.streaming.ingest import Ingest, Route, accepted, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 # The numbers of a ticker item: column name, then the item's field name.
@@ -29,7 +28,7 @@ VOLUMES = {"base_volume": "v", "quote_volume": "q"}
 IDENTITY = ("message_id", "item_no")
 TICKS = Route(
     "ticks",
-    by_month("event_time", "symbol", "event_time"),
+    by_month_and_day("event_time", "symbol", "event_time"),
     IDENTITY,
     accepted(*IDENTITY, "symbol", "event_time", *PRICES, *VOLUMES, "0L AS trade_count", "payload"),
 )
@@ -87,10 +86,10 @@ def stream_market_ticks(
 ) -> DataFrame:
     """Fill `target/ticks` and `target/quarantine` from raw messages, and return the stored ticks.
 
-    `Pace(follow=True)` makes this a collector that flushes at 1000 waiting ticks or every 2 seconds.
+    `Pace(follow=True)` makes this a collector that flushes by 1000 waiting frames or 2 seconds at the latest.
     """
-    checked = check_ticks(message_stream(spark, source))
-    stored, _ = ingest(checked, [TICKS, QUARANTINE], target, checkpoint, pace)
+    job = Ingest(RAW_MESSAGES, check_ticks, [TICKS, QUARANTINE], [TICKER_TOPIC])
+    stored, _ = job.run(spark, source, target, checkpoint, pace)
     return stored.read()
 
 

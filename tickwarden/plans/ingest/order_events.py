@@ -12,16 +12,16 @@ from tickwarden.functions.json_values import DECIMAL_NUMBER, strict_json
 from tickwarden.functions.times import best_effort_time
 from tickwarden.functions.values import first_failure
 from tickwarden.operators.projection import with_columns_once
-from tickwarden.sinks.layout import by_month
+from tickwarden.sinks.layout import by_month_and_day
 from tickwarden.sources.broker import ORDER_CANCEL_TOPIC, ORDER_CREATE_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, Source
-from tickwarden.sources.messages import message_stream
-from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
+from tickwarden.streaming.ingest import Ingest, Route, accepted, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 UINT32_MAX = 2**32 - 1
 INT64_MAX = 2**63 - 1
 NUMBER = rf"^{DECIMAL_NUMBER}\z"
+NUMBER_PARTS = r"^[+-]?(\d*)\.?(\d*)[eE]?(.*)"
 
 
 class FieldType(NamedTuple):
@@ -38,14 +38,20 @@ def _finite_number(text: Column) -> Column:
 
 
 def _integer_up_to(limit: int, text: Column) -> Column:
-    exact = text.try_cast("decimal(38,18)")
     # Plain digits are by far the usual form, and need no decimal arithmetic.
     integer = F.when(text.rlike(r"^\d++\z"), text.try_cast("bigint")).when(
-        text.rlike(NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
+        text.rlike(NUMBER) & _is_whole(text), text.try_cast("decimal(38,0)").try_cast("bigint")
     )
     return F.when(integer.between(0, limit), integer)
 
 
+def _is_whole(number: Column) -> Column:
+    """Whether no digit but 0 is left behind the point once the exponent has moved it. No rounding is involved."""
+    whole, fraction, exponent = (F.regexp_extract(number, NUMBER_PARTS, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    return (significant == 0) | (significant <= F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0)))
+
+
 TEXT = FieldType("text", lambda text: text, "''")
 AMOUNT = FieldType("finite number", _finite_number, "0D")
 ID = FieldType("63-bit integer", partial(_integer_up_to, INT64_MAX), "0L")
@@ -78,7 +84,7 @@ MESSAGE_SCHEMA = StructType([StructField(name, StringType()) for name, _ in ORDE
 
 ORDERS = Route(
     "orders",
-    by_month("event_time", "symbol", "event_time", "order_id"),
+    by_month_and_day("event_time", "symbol", "event_time", "order_id"),
     RAW_MESSAGES.identity,
     accepted(
         "message_id",
@@ -116,8 +122,8 @@ def stream_order_events(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `target/orders` and `target/quarantine` from raw messages, and return the stored orders."""
-    checked = check_order_events(message_stream(spark, source))
-    orders, _ = ingest(checked, [ORDERS, QUARANTINE], target, checkpoint, pace)
+    job = Ingest(RAW_MESSAGES, check_order_events, [ORDERS, QUARANTINE], [ORDER_CREATE_TOPIC, ORDER_CANCEL_TOPIC])
+    orders, _ = job.run(spark, source, target, checkpoint, pace)
     return orders.read()
 
 

@@ -11,8 +11,7 @@ from tickwarden.plans.social.labels import LABEL_CODES
 from tickwarden.sinks.layout import by_day
 from tickwarden.sources.broker import SENTIMENT_TOPIC
 from tickwarden.sources.feeds import RAW_MESSAGES, Source
-from tickwarden.sources.messages import message_stream
-from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
+from tickwarden.streaming.ingest import Ingest, Route, accepted, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 MESSAGE_FIELDS = ("source", "token_symbol", "event_time", "text", "sentiment_score", "sentiment_label", "buzz")
@@ -71,8 +70,8 @@ def stream_social_sentiment(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `target/sentiment` and `target/quarantine` from raw messages, and return the stored posts."""
-    checked = check_sentiment(message_stream(spark, source))
-    sentiment, _ = ingest(checked, [SENTIMENT, QUARANTINE], target, checkpoint, pace)
+    job = Ingest(RAW_MESSAGES, check_sentiment, [SENTIMENT, QUARANTINE], [SENTIMENT_TOPIC])
+    sentiment, _ = job.run(spark, source, target, checkpoint, pace)
     return sentiment.read()
 
 

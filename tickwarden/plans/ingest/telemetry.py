@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.values import first_failure, is_finite, or_empty
 from tickwarden.sinks.layout import by_day
 from tickwarden.sources.feeds import METRIC_POINTS, TRACE_SPANS, Source
-from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
+from tickwarden.streaming.ingest import Ingest, Route, accepted, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 
@@ -89,8 +89,7 @@ def stream_trace_spans(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `target/traces` and `target/quarantine`, and return the stored spans."""
-    checked = check_spans(TRACE_SPANS.stream(spark, source))
-    traces, _ = ingest(checked, [TRACES, SPAN_QUARANTINE], target, checkpoint, pace)
+    traces, _ = Ingest(TRACE_SPANS, check_spans, [TRACES, SPAN_QUARANTINE]).run(spark, source, target, checkpoint, pace)
     return traces.read()
 
 
@@ -98,8 +97,8 @@ def stream_metric_points(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill one table per metric kind and a quarantine under `target`, and return all stored points."""
-    checked = check_points(METRIC_POINTS.stream(spark, source))
-    gauges, sums, histograms, _ = ingest(checked, [*METRICS.values(), POINT_QUARANTINE], target, checkpoint, pace)
+    job = Ingest(METRIC_POINTS, check_points, [*METRICS.values(), POINT_QUARANTINE])
+    gauges, sums, histograms, _ = job.run(spark, source, target, checkpoint, pace)
     return gauges.read().unionByName(sums.read()).unionByName(histograms.read())
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.values import first_failure, is_non_negative, is_positive, mapped
-from tickwarden.sinks.layout import by_month
+from tickwarden.sinks.layout import by_month_and_day
 from tickwarden.sources.feeds import TRADES, USER_ORDERS, Source
-from tickwarden.streaming.ingest import Route, accepted, ingest, quarantine
+from tickwarden.streaming.ingest import Ingest, Route, accepted, quarantine
 from tickwarden.streaming.runner import DRAIN, Pace, run_once
 
 # The two sides of a trade or order, with their stored codes.
@@ -15,7 +15,7 @@ ORDER_NUMBERS = ("price", "quantity", "filled_quantity")
 
 STORED_TRADES = Route(
     "trades",
-    by_month("event_time", "symbol", "event_time"),
+    by_month_and_day("event_time", "symbol", "event_time"),
     TRADES.identity,
     accepted(
         "event_id",
@@ -33,7 +33,7 @@ STORED_TRADES = Route(
 )
 STORED_ORDERS = Route(
     "user_orders",
-    by_month("event_time", "user_id", "event_time"),
+    by_month_and_day("event_time", "user_id", "event_time"),
     USER_ORDERS.identity,
     accepted(
         "event_id",
@@ -73,8 +73,7 @@ def stream_trades(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `target/trades` and `target/quarantine`, and return the stored trades."""
-    checked = check_trades(TRADES.stream(spark, source))
-    trades, _ = ingest(checked, [STORED_TRADES, QUARANTINE], target, checkpoint, pace)
+    trades, _ = Ingest(TRADES, check_trades, [STORED_TRADES, QUARANTINE]).run(spark, source, target, checkpoint, pace)
     return trades.read()
 
 
@@ -82,8 +81,8 @@ def stream_user_orders(
     spark: SparkSession, source: Source | str, target: str, checkpoint: str, pace: Pace = DRAIN
 ) -> DataFrame:
     """Fill `target/user_orders` and `target/quarantine`, and return the stored order events."""
-    checked = check_user_orders(USER_ORDERS.stream(spark, source))
-    orders, _ = ingest(checked, [STORED_ORDERS, QUARANTINE], target, checkpoint, pace)
+    job = Ingest(USER_ORDERS, check_user_orders, [STORED_ORDERS, QUARANTINE])
+    orders, _ = job.run(spark, source, target, checkpoint, pace)
     return orders.read()
 
 

@@ -2,17 +2,19 @@
 
 The feed is sliced by symbol and time, so the busiest symbol spreads over many tasks even if it never
 sends a snapshot. The book with which each slice opens is worked out by plain aggregation. A task then
-walks its slice once, holding nothing but the current book.
+walks its slice once, holding nothing but the current book. Between two readings it applies only the last
+change of each level, and it takes a snapshot as a whole.
 """
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import compress, islice
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -70,9 +72,12 @@ def closing_quotes(updates: DataFrame, period: Column, depth: int = DEFAULT_DEPT
     return _closing_books(updates, period, _Reading(partial(_quotes, depth), QUOTE_FIELDS))
 
 
-def closing_levels(updates: DataFrame, period: Column, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Like `closing_quotes`, but with the `depth` best levels themselves as `bids` and `asks`."""
-    books = _closing_books(updates, period, _Reading(partial(_levels, depth), LEVEL_FIELDS))
+def closing_levels(updates: DataFrame, period: Column, depth: int, stretch: Column) -> DataFrame:
+    """Like `closing_quotes`, but with the levels themselves as `bids` and `asks`, best first.
+
+    These are at least the `depth` best, and all of them at the end of each `stretch`, which is a run of periods.
+    """
+    books = _closing_books(updates, period, _Reading(partial(_levels, depth), LEVEL_FIELDS), stretch)
     level_list = "array<struct<price:double,qty:double>>"
     sides = {f"{side}s": F.arrays_zip(f"{side}_prices", f"{side}_qtys").cast(level_list) for side in ("bid", "ask")}
     return books.withColumns(sides).drop(*LEVEL_FIELDS.names)
@@ -85,14 +90,18 @@ class _Side:
         self.prices: list[float] = []
         self.qtys: list[float] = []
 
-    def follow(self, listed: pa.ListArray, clears: list[bool]) -> Iterator[None]:
-        """Apply a batch of updates to this side, pausing after each."""
+    def follow(self, listed: pa.ListArray, steps: np.ndarray, clears: np.ndarray) -> Iterator[None]:
+        """Apply a batch of updates to this side in steps, pausing after each.
+
+        `steps` numbers each update's step, or is -1 to skip it. `clears` tells which steps start from nothing.
+        """
         prices, qtys = self.prices, self.qtys
-        levels, counts = _sound_levels(listed)
-        for clear, count in zip(clears, counts):
+        new_prices, new_qtys, offsets = _net_changes(listed, steps, clears)
+        for clear, (start, end) in zip(clears.tolist(), pairwise(offsets)):
             if clear:
-                del prices[:], qtys[:]
-            for price, qty in islice(levels, count):
+                prices[:], qtys[:] = new_prices[start:end], new_qtys[start:end]
+                start = end
+            for price, qty in zip(new_prices[start:end], new_qtys[start:end]):
                 index = bisect_left(prices, price)
                 if index < len(prices) and prices[index] == price:
                     if qty:
@@ -105,40 +114,49 @@ class _Side:
             yield
 
 
-def _sound_levels(listed: pa.ListArray) -> tuple[Iterator[tuple[float, float]], list[int]]:
-    """The price and quantity of all sound levels in some lists, and how many each list has."""
+def _net_changes(listed: pa.ListArray, steps: np.ndarray, clears: np.ndarray) -> tuple[list, list, list]:
+    """The last sound quantity of each price in each step, by step and price, and where each step's begin."""
     prices, qtys = (values.to_numpy(zero_copy_only=False) for values in listed.flatten().flatten())
-    sound = np.isfinite(prices) & np.isfinite(qtys) & (prices > 0) & (qtys >= 0)
-    owners = np.repeat(np.arange(len(listed)), listed.value_lengths().fill_null(0))
-    return zip(prices[sound].tolist(), qtys[sound].tolist()), np.bincount(owners[sound], minlength=len(listed)).tolist()
+    step = np.repeat(steps, listed.value_lengths().fill_null(0))
+    chosen = np.flatnonzero((step >= 0) & np.isfinite(prices) & np.isfinite(qtys) & (prices > 0) & (qtys >= 0))
+    chosen = chosen[np.lexsort((prices[chosen], step[chosen]))]
+    chosen = chosen[_ends_run(step[chosen]) | _ends_run(prices[chosen])]
+    chosen = chosen[(qtys[chosen] > 0) | ~clears[step[chosen]]]
+    offsets = np.searchsorted(step[chosen], np.arange(len(clears) + 1))
+    return prices[chosen].tolist(), qtys[chosen].tolist(), offsets.tolist()
+
+
+def _ends_run(values: np.ndarray) -> np.ndarray:
+    return np.append(values[1:] != values[:-1], True)[: len(values)]
 
 
 class _Reading(NamedTuple):
-    """What is read off a book, and the columns that it fills."""
+    """What is read off a book, given whether a stretch ends there, and the columns that it fills."""
 
-    read: Callable[[_Side, _Side], tuple]
+    read: Callable[[_Side, _Side, bool], tuple]
     fields: pa.Schema
 
 
-def _quotes(depth: int, bids: _Side, asks: _Side) -> tuple:
+def _quotes(depth: int, bids: _Side, asks: _Side, _: bool) -> tuple:
     best_bid = bids.prices[-1] if bids.prices else None
     best_ask = asks.prices[0] if asks.prices else None
     return best_bid, best_ask, sum(bids.qtys[-depth:]), sum(asks.qtys[:depth])
 
 
-def _levels(depth: int, bids: _Side, asks: _Side) -> tuple:
+def _levels(depth: int, bids: _Side, asks: _Side, is_whole: bool) -> tuple:
+    depth = len(bids.prices) + len(asks.prices) if is_whole else depth
     highest = slice(None, -depth - 1, -1)
     return bids.prices[highest], bids.qtys[highest], asks.prices[:depth], asks.qtys[:depth]
 
 
 def _ordered_feed(updates: DataFrame) -> Ordered:
-    distinct = snapshots_and_deltas(updates).dropDuplicates(["update_id"])
-    return Ordered.of(distinct, ["symbol"], ["event_time", "update_id"])
+    """Copies end up side by side, where the walk skips them, so they need no shuffle of their own."""
+    return Ordered.of(snapshots_and_deltas(updates), ["symbol"], ["event_time", "update_id"])
 
 
-def _closing_books(updates: DataFrame, period: Column, reading: _Reading) -> DataFrame:
+def _closing_books(updates: DataFrame, period: Column, reading: _Reading, stretch: Column | None = None) -> DataFrame:
     # A period that spans batches or slices has a row from each of them.
-    pieces = _replay(_ordered_feed(updates), period, reading)
+    pieces = _replay(_ordered_feed(updates), period, reading, stretch)
     last = f"max_by(struct(event_time, update_id, {', '.join(reading.fields.names)}), {POSITION}) AS last"
     merged = pieces.groupBy("symbol", "period").agg(
         *sql_columns(last, "sum(updates) AS updates", "sum(snapshots) AS snapshots")
@@ -146,11 +164,12 @@ def _closing_books(updates: DataFrame, period: Column, reading: _Reading) -> Dat
     return merged.select("symbol", "period", *COUNT_FIELDS.names, "last.*")
 
 
-def _replay(feed: Ordered, period: Column | None, reading: _Reading) -> DataFrame:
+def _replay(feed: Ordered, period: Column | None, reading: _Reading, stretch: Column | None = None) -> DataFrame:
     """Read the book at the end of each period, or after every update if there are no periods."""
     # Opening levels are deltas without a time, which sort ahead of the slice's own updates.
-    steps = stack([feed.sliced, _opening_levels(feed)])
-    steps = feed.in_parts(steps).withColumn("period", F.col("event_time") if period is None else period)
+    steps = feed.in_parts(stack([feed.sliced, _opening_levels(feed)]))
+    steps = steps.withColumn("period", F.col("event_time") if period is None else period)
+    steps = steps.withColumn("stretch", F.col("period") if stretch is None else stretch)
     schema = pa.unify_schemas([UPDATE_FIELDS, COUNT_FIELDS, reading.fields])
     return steps.mapInArrow(partial(_walk, reading, schema, period is None), from_arrow_schema(schema))
 
@@ -187,20 +206,34 @@ def _walk(
     reading: _Reading, schema: pa.Schema, every_update: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     bids, asks, last_part = _Side(), _Side(), None
-    for batch in batches:
-        slices, symbols, periods, is_snapshot = (
-            batch[name].to_numpy(zero_copy_only=False) for name in (SLICE, "symbol", "period", "is_snapshot")
+    for batch in filter(len, _without_copies(batches)):
+        slices, symbols, periods, stretches, is_snapshot = (
+            batch[name].to_numpy(zero_copy_only=False) for name in (SLICE, "symbol", "period", "stretch", "is_snapshot")
         )
-        changes_part = (slices[1:] != slices[:-1]) | (symbols[1:] != symbols[:-1])
-        clears = (is_snapshot | np.append((slices[0], symbols[0]) != last_part, changes_part)).tolist()
+        ends_part = _ends_run(slices) | _ends_run(symbols)
+        clears = is_snapshot | np.append((slices[0], symbols[0]) != last_part, ends_part[:-1])
         last_part = slices[-1], symbols[-1]
         is_update = batch["update_id"].is_valid().to_numpy(zero_copy_only=False)
-        is_wanted = is_update & (every_update | np.append(changes_part | (periods[1:] != periods[:-1]), True))
-
-        steps = zip(bids.follow(batch["bids"], clears), asks.follow(batch["asks"], clears))
-        readings = [reading.read(bids, asks) for _ in compress(steps, is_wanted.tolist())]
+        ends_step = every_update | ends_part | _ends_run(periods)
+        is_wanted = is_update & ends_step
+
+        # Within a step, nothing before its last clearing matters.
+        steps, clearings = np.cumsum(ends_step) - ends_step, np.cumsum(clears)
+        steps = np.where(clearings == clearings[ends_step][steps], steps, -1)
+        step_clears = np.diff(clearings[ends_step], prepend=0) > 0
+        sides = bids.follow(batch["bids"], steps, step_clears), asks.follow(batch["asks"], steps, step_clears)
+        pauses = zip((ends_part | _ends_run(stretches))[ends_step].tolist(), *sides)
+        readings = [reading.read(bids, asks, pause[0]) for pause in compress(pauses, is_update[ends_step].tolist())]
         if readings:
             counts = [np.diff(np.cumsum(flags)[is_wanted], prepend=0) for flags in (is_update, is_snapshot)]
             values = [pa.array(column, field.type) for column, field in zip(zip(*readings), reading.fields)]
             updates = batch.select(UPDATE_FIELDS.names).filter(is_wanted)
             yield pa.record_batch([*updates.columns, *counts, *values], schema=schema)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_id = pa.nulls(1, pa.int64())
+    for batch in filter(len, batches):
+        ids = batch["update_id"]
+        yield batch.filter(pc.not_equal(ids, pa.concat_arrays([last_id, ids[:-1]])).fill_null(True))
+        last_id = ids[-1:]

@@ -5,61 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import DAY, window_start
+from tickwarden.functions.times import window_start
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.ordered import Ordered
 from tickwarden.operators.selection import latest
-from tickwarden.plans.market.book_replay import (
-    BEST_FIRST,
-    DEFAULT_DEPTH,
-    POSITION,
-    closing_levels,
-    level_changes,
-    snapshots_and_deltas,
-)
-from tickwarden.sinks.layout import by_day, by_hash
-from tickwarden.sinks.merge import upsert
+from tickwarden.plans.market.book_replay import BEST_FIRST, DEFAULT_DEPTH, POSITION, level_changes, snapshots_and_deltas
+from tickwarden.plans.market.book_stream import BookStream
+from tickwarden.sinks.layout import by_day, by_hash, by_month_and_day
+from tickwarden.sinks.merge import fold_into
 from tickwarden.sinks.table import Batch, Table
 from tickwarden.sources.feeds import BOOK_UPDATES, Source
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
-from tickwarden.streaming.views import ReplayedView, WindowedView
+from tickwarden.streaming.views import WindowedView
 
 DEFAULT_WIDTH = timedelta(milliseconds=100)
-# Feeds normally send a snapshot far more often than this.
-SNAPSHOT_REACH = DAY
+TOP_OF_BOOK_LAYOUT = by_month_and_day("window_start", "symbol", "window_start")
 BOOK_LAYOUT = by_hash("symbol", "symbol", "side", "price")
 
 
-def top_of_book_view(width: timedelta = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH) -> ReplayedView:
-    """The best levels of each book at the end of every window in which it was updated.
-
-    The raw updates stay in the cold `archive`, from which a late update's symbol is replayed. A window
-    with a snapshot owes nothing to earlier ones, so the replay starts at the last such window.
-    """
-
-    def compress(updates: DataFrame) -> DataFrame:
-        return closing_levels(updates, window_start("event_time", width), depth).selectExpr(
-            "symbol",
-            "period AS window_start",
-            "bids",
-            "asks",
-            "if(snapshots > 0, 'snapshot', 'delta') AS update_type",
-            "updates",
-        )
-
-    return ReplayedView(
-        identity=BOOK_UPDATES.identity,
-        summarize=compress,
-        keys=["symbol"],
-        run_start="window_start",
-        reach=SNAPSHOT_REACH,
-        resumes_at="update_type = 'snapshot'",
-        facts_name="archive",
-        results_name="top_of_book",
-    )
-
-
 def net_deltas_view(width: timedelta = DEFAULT_WIDTH) -> WindowedView:
     """The last quantity that deltas gave each price level per window; 0 marks a removal."""
 
@@ -112,8 +76,19 @@ def stream_top_of_book(
     width: timedelta = DEFAULT_WIDTH,
     depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
-    """Keep the hot `target/top_of_book` and the cold `target/archive` current, and return the former."""
-    return top_of_book_view(width, depth).run(BOOK_UPDATES.stream(spark, source), target, checkpoint, pace)
+    """Keep the hot `target/top_of_book` and the cold `target/archive` current, and return the former.
+
+    It has the best levels of each book at the end of every window in which that was updated.
+    """
+
+    def compress(closes: DataFrame) -> DataFrame:
+        kind = "if(snapshots > 0, 'snapshot', 'delta') AS update_type"
+        return closes.selectExpr("symbol", "window_start", "bids", "asks", kind, "updates")
+
+    hot = Table(spark, f"{target}/top_of_book", TOP_OF_BOOK_LAYOUT)
+    books = BookStream(spark, target, hot, compress, width, depth)
+    run_stream(BOOK_UPDATES.stream(spark, source), books.absorb, checkpoint, pace)
+    return hot.read()
 
 
 def stream_net_deltas(
@@ -135,7 +110,7 @@ def stream_current_book(
     book = Table(spark, f"{target}/book", BOOK_LAYOUT)
 
     def flush(updates: DataFrame, batch: Batch) -> None:
-        upsert(book, _book_entries(updates), ["symbol"], _standing_entries, batch)
+        fold_into(book, _book_entries(updates), _standing_entries, batch)
 
     run_stream(BOOK_UPDATES.stream(spark, source), flush, checkpoint, pace)
     return current_book(spark, target)

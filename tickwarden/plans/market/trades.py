@@ -142,6 +142,7 @@ def stream_volume_anomalies(
 
     def flush(trades: DataFrame, batch: Batch) -> None:
         hourly.absorb(trades, batch)
+        anomalies.release()
         anomalies.replace(volume_anomalies(hourly.results.read(), baseline_hours, min_z_score), batch=batch)
 
     run_stream(taker_trades(TRADES.stream(spark, source)), flush, checkpoint, pace)

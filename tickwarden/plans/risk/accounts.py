@@ -7,7 +7,7 @@ from tickwarden.functions.times import time_span
 from tickwarden.operators.selection import latest
 from tickwarden.operators.temporal import asof_join
 from tickwarden.sinks.layout import by_hash
-from tickwarden.sinks.merge import upsert
+from tickwarden.sinks.merge import fold_into
 from tickwarden.sinks.table import Table
 from tickwarden.sources.feeds import USER_ACCOUNTS
 from tickwarden.workspace import new_folder
@@ -38,7 +38,7 @@ def load_account_changes(changes: DataFrame, target: str) -> DataFrame:
     Deletions stay in the table, so that an older version in a later load cannot bring a user back.
     """
     users = Table(changes.sparkSession, target, USERS_LAYOUT)
-    upsert(users, changes, ["user_id"], latest_versions)
+    fold_into(users, changes, latest_versions)
     return users.read().where("NOT deleted").select(
         "user_id", "change_id", "updated_at", "tier", "status", "country", "risk_config.*"
     )

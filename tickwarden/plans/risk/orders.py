@@ -16,7 +16,7 @@ from tickwarden.sources.feeds import RAW_MESSAGES, TRADES, USER_ACCOUNTS, USER_O
 from tickwarden.sources.messages import distinct_messages
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
 
-# Neighbouring order ids share a bucket, so a batch of recent orders rewrites only a few buckets.
+# Neighbouring order ids share a bucket, so a batch of recent orders reads only a few buckets.
 ORDER_IDS_PER_RUN = 1_000_000
 STATE_COLUMNS = ("user_id", "symbol", "side", "quantity", "filled_quantity", "status")
 

@@ -8,7 +8,7 @@ from tickwarden.functions.values import or_empty, sql_columns
 from tickwarden.operators.selection import top
 from tickwarden.plans.telemetry.severity import IS_ERROR
 from tickwarden.sinks.layout import by_hash
-from tickwarden.sinks.merge import upsert
+from tickwarden.sinks.merge import fold_into
 from tickwarden.sinks.table import Batch, Table
 from tickwarden.sources.feeds import LOG_RECORDS, Source
 from tickwarden.streaming.runner import DRAIN, Pace, run_once, run_stream
@@ -41,7 +41,7 @@ def stream_log_tail(
     tail = Table(spark, f"{target}/tail", TAIL_LAYOUT)
 
     def flush(logs: DataFrame, batch: Batch) -> None:
-        upsert(tail, logs, ["service_name"], lambda lines: newest_logs(lines, length), batch)
+        fold_into(tail, logs, lambda lines: newest_logs(lines, length), batch)
 
     logs = LOG_RECORDS.stream(spark, source)
     run_stream(logs if cursor is None else logs.where(F.col("time_unix_nano") > cursor), flush, checkpoint, pace)

@@ -1,14 +1,15 @@
 """Exports for other systems: logs as CSV, and trades as JSON lines in insert batches."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.operators.ordered import Ordered
-from tickwarden.sinks.layout import Layout
+from tickwarden.sinks.folder import Folder
 from tickwarden.sinks.outbox import JSON_OPTIONS
-from tickwarden.sinks.table import Table
 from tickwarden.sources.feeds import LOG_RECORDS, TRADES
 from tickwarden.workspace import new_folder
 
@@ -36,50 +37,48 @@ def _map_text(text: Column) -> Column:
 
 
 def write_logs_csv(logs: DataFrame, target: str, resource: Mapping[str, str] = DEFAULT_RESOURCE) -> DataFrame:
-    """Write the logs with these resource attributes to the new folder `target`, and return the lines.
-
-    The files, taken in the order of their names, hold the lines in time order.
-    """
+    """Write the logs with these resource attributes to the new folder `target`, in time order; return the lines."""
     for key, value in resource.items():
         logs = logs.where(F.col("resource_attributes")[key] == value)
     lines = logs.select("time_unix_nano", csv_line().alias("csv_line"))
-    numbered = Ordered.of(lines, [], lines.columns).numbered("line_no").rows.select("line_no", *lines.columns)
-    numbered.orderBy("line_no").select("csv_line").write.text(target)
-    return numbered
-
+    return write_lines(lines, lines.columns, target)
 
-class _FilePerBatch(Layout):
-    """Sends each batch whole to one writer. Files are cut at the batch size, so each holds one batch."""
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn(self.partition, F.expr(self.expression))
-        return placed.repartition(self.partition, "batch_no").sortWithinPartitions(self.partition, *self.order)
+def write_lines(lines: DataFrame, order: Sequence[str], target: str) -> DataFrame:
+    """Write each `csv_line` so that the files, taken by name, are in `order`; return the rows with their `line_no`."""
+    numbered = Ordered.of(lines, [], order).numbered("line_no").rows.select("line_no", *lines.columns)
+    numbered.orderBy("line_no").select("csv_line").write.text(target)
+    return numbered
 
 
 def write_trade_batches(trades: DataFrame, target: str, batch_rows: int = 1000) -> DataFrame:
     """Export each trade once, in files of `batch_rows` lines per symbol and month; return what they hold.
 
-    The export takes the place of an earlier one at `target` in one step.
+    `target/batches` holds this export and nothing else, as plain JSON lines for any reader. An earlier
+    export is not deleted: it is kept under `target/_replaced`.
     """
     fields = trades.drop("event_id", "received_at").columns
     dated = trades.dropDuplicates(["event_id"]).withColumn("event_month", F.date_format("event_time", "yyyyMM"))
     numbered = Ordered.of(dated, ["symbol", "event_month"], ["event_time", "event_id"]).numbered("row_no").rows
     batched = numbered.selectExpr("event_id", "event_month", f"(row_no - 1) div {batch_rows} AS batch_no", *fields)
-    layout = _FilePerBatch(
-        partition="series",
-        expression=f"concat(event_month, '-', {PATH_SAFE_SYMBOL})",
-        order=("event_time", "event_id"),
-        format="json",
-        options={**JSON_OPTIONS, "maxRecordsPerFile": str(batch_rows)},
-    )
-    export = Table(trades.sparkSession, target, layout)
-    export.replace(batched)
-    return export.read()
-
 
-def export_logs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Each batch goes whole to one writer. Files are cut at the batch size, so each holds one batch.
+    placed = batched.withColumn("series", F.expr(f"concat(event_month, '-', {PATH_SAFE_SYMBOL})"))
+    placed = placed.repartition("series", "batch_no").sortWithinPartitions("series", "event_time", "event_id")
+    folder, run = Folder(trades.sparkSession, target), uuid.uuid4().hex
+    writer = placed.write.partitionBy("series").options(maxRecordsPerFile=batch_rows, **JSON_OPTIONS)
+    writer.json(folder.child(f"_draft-{run}"))
+    if folder.has("batches"):
+        folder.move("batches", f"_replaced/{run}")
+    folder.move(f"_draft-{run}", "batches")
+    return trades.sparkSession.read.load(folder.child("batches"), "json", batched.schema, **JSON_OPTIONS).drop("series")
+
+
+def export_logs_csv(
+    spark: SparkSession, data_dir: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
     """The logs of the production ledger service as numbered CSV lines."""
-    return write_logs_csv(LOG_RECORDS.read(spark, data_dir), new_folder(spark, "logs_csv"))
+    return write_logs_csv(LOG_RECORDS.read(spark, data_dir, since, until), new_folder(spark, "logs_csv"))
 
 
 def export_trades_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:

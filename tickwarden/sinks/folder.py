@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+import fnmatch
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The entries whose relative names fit a pattern such as `*/day=*`, hidden ones aside."""
+        names = [""]
+        for part in pattern.split("/"):
+            entries = {name: self.names_in(name or ".") if "*" in part else [part] for name in names}
+            names = [posixpath.join(name, entry) for name in names for entry in fnmatch.filter(entries[name], part)]
+        return names
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -48,7 +58,6 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        self._files.mkdirs(self._entry(name).getParent())
         try:
             self.move(draft, name)
         except FileExistsError:
@@ -57,6 +66,7 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry. Raises `FileExistsError` rather than replace another."""
+        self._files.mkdirs(self._entry(new_name).getParent())
         if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(self.child(new_name))
 

@@ -1,13 +1,10 @@
 """How a table's rows are split into folders and ordered within files."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.workspace import fits_one_task
-
 DEFAULT_BUCKETS = 16
 
 
@@ -15,26 +12,28 @@ DEFAULT_BUCKETS = 16
 class Layout:
     """Rows go to the folder `<partition>=<expression>`, sorted by `order`.
 
-    `expression` and `time` are SQL. `time` is set if the partitions are ranges of that time.
+    `expression` and `time` are SQL. `time` is set if the partitions are ranges of that time. With
+    `under_months`, these folders lie within one folder per month.
     """
 
     partition: str
     expression: str
     order: tuple[str, ...] = ()
     time: str | None = None
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=lambda: {"compression": "zstd"})
+    under_months: bool = False
+
+    @property
+    def levels(self) -> dict[str, str]:
+        """The name and expression of each level of folders, from the top."""
+        months = by_month(self.time).levels if self.under_months else {}
+        return months | {self.partition: self.expression}
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and distribute rows into few, evenly sized, sorted files."""
-        small = fits_one_task(rows)
-        rows = rows.withColumn(self.partition, F.expr(self.expression))
-        if small:
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.partition)
-        else:
-            # Rebalancing splits a large partition over as many writers as its size calls for.
-            rows = rows.hint("rebalance", self.partition)
-        return rows.sortWithinPartitions(self.partition, *self.order)
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new folder, in few, evenly sized, sorted files."""
+        placed = rows.withColumns({name: F.expr(value) for name, value in self.levels.items()})
+        # Rebalancing splits a large partition over as many writers as its size calls for.
+        arranged = placed.hint("rebalance", self.partition).sortWithinPartitions(*self.levels, *self.order)
+        arranged.write.parquet(path, partitionBy=list(self.levels), compression="zstd")
 
 
 def by_day(time: str, *order: str) -> Layout:
@@ -45,6 +44,11 @@ def by_month(time: str, *order: str) -> Layout:
     return Layout("month", f"date_format({time}, 'yyyyMM')", order, time)
 
 
+def by_month_and_day(time: str, *order: str) -> Layout:
+    """For monthly tables so large that lookups, compaction and retention should go by the day."""
+    return replace(by_day(time, *order), under_months=True)
+
+
 def by_hash(key: str, *order: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
     """For tables of current state, which are looked up by key rather than by time."""
     return Layout("bucket", f"string(pmod(xxhash64({key}), {buckets}))", order)

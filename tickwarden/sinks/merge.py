@@ -1,17 +1,44 @@
 """Row-level changes to stored tables: insert-if-absent, delete-and-insert and upsert.
 
-Each one reads only the partitions that can hold a match, cuts the stored side down to the keys of
-the change before anything else, and rewrites only partitions in which a row goes.
+Each one reads only the partitions and hours that can hold a match, cuts the stored side down to the
+keys of the change before anything else, and writes only the rows that differ.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickwarden.operators.joins import lookup, renamed_keys, same_keys
+from tickwarden.functions.times import HOUR, micros, window_start
+from tickwarden.operators.joins import lookup
 from tickwarden.sinks.table import Batch, Table
 from tickwarden.workspace import cached
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def stored_near(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows in the partitions that `rows` fall in, and if those are times, in the same hours."""
+    time = table.layout.time
+    if time is None:
+        return table.read(_partitions_of(table, rows))
+    instant = F.expr(f"unix_micros({time})")
+    hours = rows.groupBy(window_start(time, HOUR), F.expr(table.layout.expression))
+    hours = hours.agg(F.min(instant), F.max(instant)).drop("window_start").dropna().collect()
+
+    spans = []
+    for _, first, last in sorted(hours):
+        if spans and first - spans[-1][1] < micros(HOUR):
+            first = spans.pop()[0]
+        spans.append((first, last))
+    within = " OR ".join(f"{time} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for low, high in spans)
+    return table.read({partition for partition, _, _ in hours}).where(within or "false")
+
+
+def stored_for(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with the keys of `rows`. A key's rows must all be `stored_near` any one of them."""
+    return lookup(stored_near(table, rows), rows.select(*keys).distinct(), keys, "left_semi")
+
 
 def not_stored(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows whose `identity` is not in the table yet, once each.
@@ -22,8 +49,7 @@ def not_stored(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFr
     distinct = rows.dropDuplicates(list(identity))
     if not table.exists:
         return distinct
-    known = lookup(table.read_near(rows).select(*identity), distinct.select(*identity), identity, "left_semi")
-    return lookup(distinct, known, identity, "left_anti")
+    return lookup(distinct, stored_for(table, rows, identity).select(*identity), identity, "left_anti")
 
 
 def insert_new(table: Table, rows: DataFrame, identity: Sequence[str], batch: Batch | None = None) -> None:
@@ -32,40 +58,51 @@ def insert_new(table: Table, rows: DataFrame, identity: Sequence[str], batch: Ba
         table.append(not_stored(table, rows, identity), batch)
 
 
-def restate(
-    table: Table, rows: DataFrame, nearby: DataFrame, scope: DataFrame, within: Column, batch: Batch | None
-) -> None:
-    """Put `rows` in place of the stored rows that join `scope` on `within`.
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that are in just one of two sets of distinct rows, with `_is_new` telling in which."""
+    both = new.withColumn("_is_new", F.lit(True)).unionByName(old.withColumn("_is_new", F.lit(False)))
+    sides = both.groupBy(*new.columns).agg(F.max("_is_new").alias("_is_new"), F.count("*").alias("_sides"))
+    return sides.where("_sides = 1").drop("_sides")
 
-    `nearby` is the part of the table that can hold such rows.
-    """
-    partitions = table.partitions_of(nearby.join(scope, within, "left_semi"))
-    kept = table.read(partitions).join(scope, within, "left_anti")
-    table.replace(kept.unionByName(rows), partitions, batch)
+
+def restate(table: Table, stored: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
+    """Put distinct `rows` in place of some `stored` ones. Those that stay the same are not written."""
+    if not table.holds(batch):
+        with cached(differences(stored, rows)) as changes:
+            added, removed = (changes.where(side).drop("_is_new") for side in ("_is_new", "NOT _is_new"))
+            table.amend(added, removed, batch)
 
 
 def upsert(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-    batch: Batch | None = None,
-    keys_move: bool = False,
+    table: Table, rows: DataFrame, keys: Sequence[str], combine: Combine | None = None, batch: Batch | None = None
 ) -> None:
     """Merge rows into a table by key.
 
-    `combine` reduces the new and the stored rows of a key to what is kept; without it the new rows
-    win. Set `keys_move` if a key's stored row can lie in another partition than its new rows.
+    `combine` reduces the new and the stored rows of a key to what is kept; without it the new rows win.
     """
     if table.holds(batch):
         return
-    if combine:
-        rows = combine(rows)
+    rows = combine(rows) if combine else rows
     if not table.exists:
-        table.replace(rows, batch=batch)
+        table.append(rows, batch)
         return
     with cached(rows):
-        nearby = table.read() if keys_move else table.read_near(rows)
-        scope, within = renamed_keys(rows.select(*keys).distinct(), keys), same_keys(keys)
-        merged = combine(rows.unionByName(nearby.join(scope, within, "left_semi"))) if combine else rows
-        restate(table, merged, nearby, scope, within, batch)
+        stored = stored_for(table, rows, keys)
+        restate(table, stored, combine(rows.unionByName(stored)) if combine else rows, batch)
+
+
+def fold_into(table: Table, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
+    """Like `upsert`, for state of bounded size that every batch changes: its partitions are written anew."""
+    if table.holds(batch):
+        return
+    if not table.exists:
+        table.append(combine(rows), batch)
+        return
+    table.release()
+    with cached(combine(rows)) as fresh:
+        partitions = _partitions_of(table, fresh)
+        table.replace(combine(fresh.unionByName(table.read(partitions))), partitions, batch)
+
+
+def _partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    return [partition for (partition,) in rows.selectExpr(table.layout.expression).distinct().collect()]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwarden.sinks.folder import Folder
 
@@ -24,6 +25,12 @@ def publish(rows: DataFrame, outbox: str, parcel: str) -> None:
     folder.move(draft, parcel)
 
 
+def read_parcel(spark: SparkSession, outbox: str, parcel: str, schema: StructType) -> DataFrame:
+    """The rows of a parcel; none if it was never published."""
+    folder = Folder(spark, outbox)
+    return spark.read.load([folder.child(parcel)] if folder.has(parcel) else [], "json", schema, **JSON_OPTIONS)
+
+
 def outbox_records(spark: SparkSession, outbox: str, key_fields: Sequence[str]) -> DataFrame:
     """An outbox as a stream of `key` and `value`, which Spark's Kafka sink can write to a compacted topic."""
     key = F.to_json(F.array(*(F.get_json_object("value", f"$.{name}") for name in key_fields)))

@@ -1,33 +1,32 @@
-"""Partitioned tables whose changes appear all at once.
+"""Partitioned Parquet behind a commit record.
 
-Overwriting partitions in place leaves a half-written table when a job stops, and cannot empty a
-partition. So each write goes to a new *load* folder, by Spark's ordinary writer, and takes effect
-when a small version file names it:
+Spark writes each change to a new folder, and the change takes effect when a small record names it. The
+record also notes the last micro-batch of each stream, which makes replays harmless.
 
-    trades/load-3f9c1a2b77de/month=202602/part-00000.zstd.parquet
+    trades/load-3f9c1a2b77de/month=202602/day=20260209/part-00000.zstd.parquet
     trades/_versions/0000000007.json
 
-The version file also notes the last micro-batch of each stream, which makes replays harmless.
+A correction rewrites nothing: the rows it takes back go to an `undo` folder, and reading subtracts them
+until `compact` writes the partition anew.
 """
 
 import json
-import time
 import uuid
-from collections import defaultdict
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections.abc import Collection, Iterable
+from dataclasses import asdict
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickwarden.functions.times import MICROSECOND, day_name, in_range
 from tickwarden.session import configure
 from tickwarden.sinks.folder import Folder
 from tickwarden.sinks.layout import Layout
 
-VERSIONS = "_versions"
-READER_GRACE_SECONDS = 3600.0
-LOADS_PER_COMPACTION = 16
+LOAD, UNDO = "load", "undo"
 
 
 class Batch(NamedTuple):
@@ -36,16 +35,10 @@ class Batch(NamedTuple):
     stream_id: str
     number: int
 
-
-@dataclass(frozen=True)
-class _Version:
-    """`folders` names the folders in force, each with how often its rows have been compacted."""
-
-    number: int = 0
-    schema: dict | None = None
-    layout: dict | None = None
-    folders: dict[str, int] = field(default_factory=dict)
-    streams: dict[str, dict] = field(default_factory=dict)
+    @property
+    def label(self) -> str:
+        """A name for what the batch leaves behind, which sorts in the order of its stream."""
+        return f"{self.stream_id}-{self.number:010d}"
 
 
 class Table:
@@ -58,66 +51,56 @@ class Table:
         """`layout` is needed to create a table. An existing one remembers its own."""
         self.spark = configure(spark)
         self._folder = Folder(spark, path)
-        self._current = self._latest_version()
-        self._own_folders: set[str] = set()
-        self._retired_at: dict[str, float] = {}
-        stored_layout = Layout(**self._current.layout) if self.exists else layout
+        self._written: set[str] = set()
+        self._open()
+        stored_layout = Layout(**self._record["layout"]) if self.exists else layout
         if stored_layout is None:
             raise FileNotFoundError(f"no table at {path}")
         self.layout = layout or stored_layout
         if self.layout.expression != stored_layout.expression:
             raise ValueError(f"{path} is partitioned by {stored_layout.expression}")
 
-    @property
-    def exists(self) -> bool:
-        return self._current.number > 0
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        return Folder(spark, path).has(_record(1))
 
     @property
-    def version(self) -> int:
-        return self._current.number
+    def exists(self) -> bool:
+        return self.version > 0
 
     @property
     def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(set(map(_partition_of, self._current.folders)))
+        return sorted(set(map(_partition_of, self._record["folders"])))
+
+    def last_batch(self, stream_id: str) -> Batch | None:
+        last = self._record["streams"].get(stream_id)
+        return last and Batch(stream_id, last["batch"])
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this micro-batch has been written already."""
-        last = batch and self._current.streams.get(batch.stream_id)
-        return bool(last) and last["batch"] >= batch.number
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows belong in."""
-        return [row[0] for row in rows.selectExpr(self.layout.expression).distinct().collect()]
+        last = batch and self.last_batch(batch.stream_id)
+        return bool(last) and last.number >= batch.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        return self._read_folders(self._folders(partitions))
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the partitions, and the span of time, that `rows` fall in."""
-        if self.layout.time is None:
-            return self.read(self.partitions_of(rows))
-        instant = f"unix_micros({self.layout.time})"
-        partitions, first, last = rows.selectExpr(
-            f"collect_set({self.layout.expression})", f"nvl(min({instant}), 0)", f"nvl(max({instant}), 0)"
-        ).first()
-        return self.read(partitions).where(
-            f"{self.layout.time} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        )
-
-    def read_since(self, rows: DataFrame, time: str) -> DataFrame:
-        """The stored rows of a table partitioned by a time column, from the least `time` of `rows` on."""
-        earliest = rows.selectExpr(f"min({time}) AS {self.layout.time}")
-        start, first = earliest.selectExpr(self.layout.expression, f"nvl(unix_micros({self.layout.time}), 0)").first()
-        partitions = [partition for partition in self.partitions if start and partition >= start]
-        return self.read(partitions).where(f"{self.layout.time} >= timestamp_micros({first})")
+        names = self._folders(partitions)
+        revised = self._folders({_partition_of(name) for name in names if name.startswith(UNDO)})
+        rows = self._scan(names - revised, LOAD)
+        return rows.union(self._scan(revised, LOAD).exceptAll(self._scan(revised, UNDO))) if revised else rows
+
+    def read_between(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The rows from `since` up to but not including `until`. Only the partitions of that time are read."""
+        first, last = since and day_name(since), until and day_name(until - MICROSECOND)
+        touched = [name for name in self.partitions if (first or name)[: len(name)] <= name <= (last or name)]
+        return self.read(touched).where(in_range(self.layout.time, since, until))
 
     def added_by(self, batch: Batch) -> DataFrame:
         """The rows that a stream's latest micro-batch wrote. They are the same when it is replayed."""
-        return self._read_folders(self._current.streams[batch.stream_id]["folders"])
+        return self._scan(self._record["streams"][batch.stream_id]["folders"], LOAD)
+
+    def removed_by(self, batch: Batch) -> DataFrame:
+        """The rows that a stream's latest micro-batch took back through `amend`."""
+        return self._scan(self._record["streams"][batch.stream_id]["folders"], UNDO)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they come from a `batch` that has been written already."""
@@ -126,75 +109,81 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: Batch | None = None) -> None:
         """Empty the given partitions, or all of them, and add `rows`, in one step."""
         if not self.holds(batch):
-            self._write(rows, self._folders(partitions), batch)
-            self._compact()
+            self._commit(rows.schema, self._write(rows, LOAD), self._folders(partitions), batch)
 
-    def release(self, grace_seconds: float = 0.0) -> None:
-        """Remove the folders that this very object wrote and has since replaced."""
-        for name, retired_at in list(self._retired_at.items()):
-            if time.monotonic() - retired_at >= grace_seconds:
-                self._folder.discard(name)
-                del self._retired_at[name]
+    def amend(self, added: DataFrame, removed: DataFrame, batch: Batch | None = None) -> None:
+        """Add some rows and take back some stored ones, in one step."""
+        if not self.holds(batch):
+            self._commit(added.schema, self._write(added, LOAD) + self._write(removed, UNDO), set(), batch)
+
+    def compact(self, partitions: Collection[str]) -> None:
+        """Write anew those partitions that lie in several folders. A stream may go on writing meanwhile."""
+        scattered = [partition for partition in partitions if len(self._folders([partition])) > 1]
+        if scattered:
+            rows, replaced = self.read(scattered), self._folders(scattered)
+            written = self._write(rows, LOAD)
+            self._open()
+            if replaced <= self._folders():
+                self._commit(rows.schema, written, replaced, None)
+
+    def release(self) -> None:
+        """Remove the folders that this very object wrote and that are no longer needed."""
+        for name in self._written - self._needed():
+            self._folder.discard(name)
+            self._written.remove(name)
 
     def unused_folders(self) -> list[str]:
-        """Folders that neither the table nor a replayed batch reads, for its owner to clear.
-
-        Ask while no job writes to the table: a load in progress looks unused too.
-        """
-        loads = self._folder.names_in(".")
-        stored = {f"{load}/{name}" for load in loads for name in self._folder.names_in(load)}
-        needed = self._folders().union(*(stream["folders"] for stream in self._current.streams.values()))
-        return [self._folder.child(name) for name in sorted(stored - needed)]
-
-    def _write(self, rows: DataFrame, replaced: Collection[str], batch: Batch | None, compactions: int = 0) -> None:
-        layout, load = self.layout, f"load-{uuid.uuid4().hex[:12]}"
-        layout.arrange(rows).write.save(
-            self._folder.child(load), layout.format, partitionBy=layout.partition, **layout.options
-        )
-        written = [f"{load}/{name}" for name in self._folder.names_in(load)]
-        self._own_folders.update(written)
-        folders = {name: count for name, count in self._current.folders.items() if name not in replaced}
-        folders |= dict.fromkeys(written, compactions)
-        streams = dict(self._current.streams)
-        if batch:
-            streams[batch.stream_id] = {"batch": batch.number, "folders": written}
-        self._commit(_Version(self.version + 1, rows.schema.jsonValue(), asdict(layout), folders, streams))
-
-    def _compact(self) -> None:
-        """Join the small loads that a stream leaves. Only loads of a kind are joined, so rows are seldom rewritten."""
-        alike = defaultdict(list)
-        for name, compactions in self._current.folders.items():
-            alike[_partition_of(name), compactions].append(name)
-        for (_, compactions), names in alike.items():
-            if len(names) >= LOADS_PER_COMPACTION:
-                self._write(self._read_folders(names), names, None, compactions + 1)
-
-    def _commit(self, version: _Version) -> None:
+        """Folders for the table's owner to clear. Ask while nothing writes: a load in progress looks unused too."""
+        return [self._folder.child(name) for name in sorted(set(self._partition_folders("*")) - self._needed())]
+
+    def _open(self) -> None:
+        """Records are numbered without gaps, so a binary search finds the last without listing them."""
+        self.version = bisect_left(range(1, 1 << 32), True, key=lambda number: not self._folder.has(_record(number)))
+        empty = {"folders": [], "streams": {}}
+        self._record = json.loads(self._folder.read_text(_record(self.version))) if self.exists else empty
+
+    def _commit(self, schema: StructType, written: list[str], replaced: set[str], batch: Batch | None) -> None:
+        progress = {batch.stream_id: {"batch": batch.number, "folders": written}} if batch else {}
+        record = {
+            "schema": schema.jsonValue(),
+            "layout": asdict(self.layout),
+            "folders": sorted(self._folders().union(written) - replaced),
+            "streams": self._record["streams"] | progress,
+        }
         try:
-            self._folder.create_text(f"{VERSIONS}/{version.number:010d}.json", json.dumps(asdict(version)))
+            self._folder.create_text(_record(self.version + 1), json.dumps(record))
         except FileExistsError:
-            self._current = self._latest_version()
+            self._open()
             raise
-        self._current = version
-        retired = self._own_folders - self._folders()
-        self._own_folders -= retired
-        self._retired_at.update(dict.fromkeys(retired, time.monotonic()))
-        self.release(READER_GRACE_SECONDS)
-
-    def _latest_version(self) -> _Version:
-        names = self._folder.names_in(VERSIONS)
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"{VERSIONS}/{names[-1]}")))
+        self.version, self._record = self.version + 1, record
+
+    def _write(self, rows: DataFrame, kind: str) -> list[str]:
+        name = f"{kind}-{uuid.uuid4().hex[:12]}"
+        self.layout.write(rows, self._folder.child(name))
+        written = self._partition_folders(name)
+        self._written.update(written)
+        return written
+
+    def _scan(self, names: Iterable[str], kind: str) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table at {self._folder.path}")
+        paths = [self._folder.child(name) for name in sorted(names) if name.startswith(kind)]
+        return self.spark.read.schema(StructType.fromJson(self._record["schema"])).parquet(*paths)
 
     def _folders(self, partitions: Collection[str] | None = None) -> set[str]:
-        return {name for name in self._current.folders if partitions is None or _partition_of(name) in partitions}
+        return {name for name in self._record["folders"] if partitions is None or _partition_of(name) in partitions}
+
+    def _needed(self) -> set[str]:
+        """The folders in force, and those that a replayed batch would read."""
+        return self._folders().union(*(stream["folders"] for stream in self._record["streams"].values()))
+
+    def _partition_folders(self, loads: str) -> list[str]:
+        return self._folder.matching("/".join([loads, *(f"{level}=*" for level in self.layout.levels)]))
+
 
-    def _read_folders(self, names: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(self._current.schema)
-        paths = [self._folder.child(name) for name in sorted(names)]
-        return self.spark.read.load(paths, self.layout.format, schema, **self.layout.options)
+def _record(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
+    return folder.rpartition("=")[2]

@@ -39,7 +39,6 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def as_rows(records: DataFrame, schema: str) -> DataFrame:
-    """Kafka records that each hold one JSON row of a typed feed. A malformed one stops the stream."""
-    row = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
-    return records.select(F.inline(F.array(row)))
+def as_lines(records: DataFrame) -> DataFrame:
+    """Kafka records that each hold one JSON row of a typed feed, as their `origin` and `text`."""
+    return records.selectExpr("concat(topic, '/', partition, '/', offset) AS origin", "string(value) AS text")

@@ -1,12 +1,17 @@
 """The venue's feeds and their declared schemas. Nothing is ever inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import nanos_to_time
+from tickwarden.functions.json_values import strict_json
+from tickwarden.functions.times import EPOCH, as_utc, in_range, micros, nanos_to_time
+from tickwarden.functions.values import first_failure
+from tickwarden.operators.projection import with_columns_once
 from tickwarden.session import configure
 from tickwarden.sinks.folder import Folder
 from tickwarden.sources import broker
@@ -15,6 +20,8 @@ from tickwarden.sources import broker
 MAX_BATCH_BYTES = 256 << 30
 LEVELS = "array<struct<price:double,qty:double>>"
 LEVEL_PAIRS = "array<array<double>>"
+UNREADABLE = "unreadable"
+LOG_TIME = nanos_to_time("time_unix_nano")
 
 
 @dataclass(frozen=True)
@@ -28,6 +35,11 @@ class Source:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, source: Self | str) -> Self:
+        """A plain path stands for a Parquet file or folder."""
+        return source if isinstance(source, cls) else cls(str(source))
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,38 +47,70 @@ class Feed:
 
     name: str
     schema: str
-    time: str
+    time: str | None
     identity: tuple[str, ...] = ()
 
     def location(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Everything landed for this feed under `data_dir`, copies included."""
-        return self.load(spark, self.location(data_dir))
+    def read(
+        self, spark: SparkSession, data_dir: str, since: datetime | None = None, until: datetime | None = None
+    ) -> DataFrame:
+        """What has landed for this feed under `data_dir`, copies included, from `since` up to before `until`."""
+        rows = self.load(spark, self.location(data_dir))
+        if self.time != LOG_TIME:
+            return rows.where(in_range(self.time, since, until)) if since or until else rows
+        # Only a condition on the stored nanoseconds lets the scan skip files.
+        for comparison, bound in ((">=", since), ("<", until)):
+            rows = rows.where(f"time_unix_nano {comparison} {micros(as_utc(bound) - EPOCH) * 1000}") if bound else rows
+        return rows
 
     def load(self, spark: SparkSession, location: str) -> DataFrame:
         """The rows now in a Parquet file or folder."""
         return configure(spark).read.schema(self.schema).parquet(str(location))
 
-    def stream(self, spark: SparkSession, source: Source | str) -> DataFrame:
-        """The feed as a stream. A plain path stands for a Parquet file or folder."""
-        if not isinstance(source, Source):
-            source = Source(str(source))
-        reader = configure(spark).readStream.format(source.format).options(**source.options)
-        # In JSON, a book level is the pair `[price, qty]`.
-        schema = self.schema if source.format == "parquet" else self.schema.replace(LEVELS, LEVEL_PAIRS)
+    def stream(self, spark: SparkSession, source: Source | str, keep_unreadable: bool = False) -> DataFrame:
+        """The feed as a stream. A JSON message that is no row of this feed never stops it.
+
+        Such a message is left out, or with `keep_unreadable` is a row whose column `UNREADABLE` holds its
+        `origin`, its `text` and the `reason`.
+        """
+        source = Source.of(source)
+        reader = configure(spark).readStream.options(**source.options)
         if source.format == "kafka":
             if "minPartitions" not in source.options:
                 # Without this, a topic's busiest partition would be parsed by a single task.
                 reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-            records = reader.option("kafka.bootstrap.servers", source.location).load()
-            rows = broker.as_messages(records) if self is RAW_MESSAGES else broker.as_rows(records, schema)
+            records = reader.format("kafka").option("kafka.bootstrap.servers", source.location).load()
+            if self is RAW_MESSAGES:
+                return broker.as_messages(records)
+            lines = broker.as_lines(records)
         else:
             if not source.options.keys() & {"maxFilesPerTrigger", "maxBytesPerTrigger"}:
                 reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-            rows = reader.schema(schema).load(_stream_path(spark, source.location))
-        return _with_named_levels(rows)
+            path = _stream_path(spark, source.location)
+            if source.format != "json":
+                return reader.load(path, source.format, self.schema)
+            lines = reader.text(path).where("value != ''").selectExpr("_metadata.file_path AS origin", "value AS text")
+        rows = self.parse(lines)
+        return rows if keep_unreadable else rows.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The row in each JSON `text`, and the column `UNREADABLE`, which is null if there is one."""
+        # In JSON, a book level is the pair `[price, qty]`.
+        schema = f"{self.schema.replace(LEVELS, LEVEL_PAIRS)}, _corrupt_record string"
+        lines = lines.selectExpr("struct(origin, text) AS _line")
+        parsed = with_columns_once(lines, _row=F.from_json("_line.text", schema))
+        checks = {
+            "message is not JSON": strict_json("_line.text").isNotNull(),
+            "message does not fit the schema": F.col("_corrupt_record").isNull(),
+            **{f"{name} is missing": F.col(name).isNotNull() for name in self.identity},
+            "time is missing": F.expr(self.time or "true").isNotNull(),
+        }
+        checked = with_columns_once(parsed.select("_line", "_row.*"), _reason=first_failure(checks))
+        described = "CAST(struct(_line.origin, _line.text, _reason) AS struct<origin:string,text:string,reason:string>)"
+        fault = f"nvl2(_reason, {described}, NULL) AS {UNREADABLE}"
+        return _with_named_levels(checked.selectExpr("* EXCEPT (_line, _corrupt_record, _reason)", fault))
 
 
 def _with_named_levels(rows: DataFrame) -> DataFrame:
@@ -154,7 +198,7 @@ LOG_RECORDS = Feed(
     """time_unix_nano bigint, service_name string, severity_text string, severity_number int, body string,
     trace_id string, span_id string, resource_attributes map<string,string>,
     log_attributes map<string,string>""",
-    time=nanos_to_time("time_unix_nano"),
+    time=LOG_TIME,
 )
 TRACE_SPANS = Feed(
     "trace_spans",
@@ -170,6 +214,21 @@ METRIC_POINTS = Feed(
     reading double, bucket_counts array<bigint>, explicit_bounds array<double>""",
     time="point_time",
 )
+MARGIN_ORDERS = replace(USER_ORDERS, name="margin_orders")
+MARGIN_TRADES = replace(TRADES, name="margin_trades")
+MODEL_REPLIES = Feed(
+    "model_replies",
+    """reply_id bigint, text_hash string, http_status int, latency_ms bigint, sentiment_score double,
+    tokens_count bigint, embedding array<float>""",
+    time=None,
+    identity=("reply_id",),
+)
+BROKER_OFFSETS = Feed(
+    "broker_offsets",
+    "poll_id bigint, polled_at timestamp, topic string, partition_no int, end_offset bigint",
+    time="polled_at",
+    identity=("poll_id",),
+)
 
 FEEDS = {
     feed.name: feed
@@ -186,5 +245,9 @@ FEEDS = {
         LOG_RECORDS,
         TRACE_SPANS,
         METRIC_POINTS,
+        MARGIN_ORDERS,
+        MARGIN_TRADES,
+        MODEL_REPLIES,
+        BROKER_OFFSETS,
     )
 }

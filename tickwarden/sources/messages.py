@@ -11,7 +11,11 @@ from tickwarden.sources.feeds import RAW_MESSAGES, Source
 
 def message_stream(spark: SparkSession, source: Source | str) -> DataFrame:
     """A stream of raw messages, copies included."""
-    return RAW_MESSAGES.stream(spark, source).hint("rebalance")
+    return spread(RAW_MESSAGES.stream(spark, source))
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    return messages.hint("rebalance")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

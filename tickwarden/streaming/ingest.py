@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwarden.sinks.layout import Layout, by_month
 from tickwarden.sinks.merge import insert_new
 from tickwarden.sinks.table import Batch, Table
+from tickwarden.sources.feeds import UNREADABLE, Feed, Source
+from tickwarden.sources.messages import spread
 from tickwarden.streaming.runner import Pace, run_stream
 from tickwarden.workspace import cached, side_by_side
 
@@ -39,18 +42,48 @@ def quarantine(time: str, identity: Sequence[str], *columns: str) -> Route:
     return Route("quarantine", by_month(time), identity, lambda rows: rows.where("reason IS NOT NULL").select(*kept))
 
 
-def ingest(checked: DataFrame, routes: Sequence[Route], target: str, checkpoint: str, pace: Pace) -> list[Table]:
-    """Append each route's rows of a checked stream to its table under `target`; return the tables."""
-    spark = checked.sparkSession
-    tables = [route.table(spark, target) for route in routes]
-
-    def flush(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            writes = [
-                partial(insert_new, table, route.pick(rows), route.identity, batch)
-                for route, table in zip(routes, tables)
-            ]
-            side_by_side(spark, writes)
-
-    run_stream(checked, flush, checkpoint, pace)
-    return tables
+@dataclass(frozen=True)
+class Ingest:
+    """A job that reads a `feed`, or just some `topics` of it, applies `check` and fills the tables of its `routes`."""
+
+    feed: Feed
+    check: Transform
+    routes: Sequence[Route]
+    topics: Sequence[str] = ()
+
+    def run(
+        self,
+        spark: SparkSession,
+        source: Source | str,
+        target: str,
+        checkpoint: str,
+        pace: Pace,
+        then: Callable[[list[Table], Batch], None] | None = None,
+    ) -> list[Table]:
+        """Append each route's new rows to its table under `target`, and return the tables.
+
+        JSON messages that are no row of the feed go, with their text, to `target/unreadable`. `then` is
+        called with the tables after each batch is stored.
+        """
+        tables = [route.table(spark, target) for route in self.routes]
+
+        def flush(rows: DataFrame, batch: Batch) -> None:
+            if UNREADABLE in rows.columns:
+                faults = rows.dropna(subset=[UNREADABLE]).selectExpr(f"{UNREADABLE}.*", "now() AS received_at")
+                Table(spark, f"{target}/{UNREADABLE}", by_month("received_at")).append(faults, batch)
+                rows = rows.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE)
+            with cached(self.check(spread(rows) if self.topics else rows)) as checked:
+                writes = [
+                    partial(insert_new, table, route.pick(checked), route.identity, batch)
+                    for route, table in zip(self.routes, tables)
+                ]
+                side_by_side(spark, writes)
+            if then:
+                then(tables, batch)
+
+        stream = self.feed.stream(spark, pace.applied_to(source), keep_unreadable=True)
+        if self.topics:
+            is_unreadable = F.col(UNREADABLE).isNotNull() if UNREADABLE in stream.columns else F.lit(False)
+            stream = stream.where(F.col("topic").isin(*self.topics) | is_unreadable)
+        run_stream(stream, flush, checkpoint, pace)
+        return tables

@@ -1,14 +1,20 @@
-"""Drives a stream through a flush function, with pacing, retries and a clean stop."""
+"""Drives a stream through a flush function, with pacing, retries, a journal and a clean stop."""
 
 import logging
 import threading
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from tickwarden.functions.times import EPOCH, MICROSECOND
+from tickwarden.sinks.folder import Folder
 from tickwarden.sinks.table import Batch
+from tickwarden.sources.feeds import Source
+from tickwarden.streaming.journal import Journal
 from tickwarden.workspace import new_folder, scratch_space
 
 logger = logging.getLogger(__name__)
@@ -21,10 +27,12 @@ IDLE_BATCH = Batch("idle", 0)
 
 @dataclass(frozen=True)
 class Pace:
-    """When a stream flushes and when it ends.
+    """When a stream flushes, when it ends, and where it reports.
+
+    By default it works off what has arrived and ends. With `follow` it runs until `stop` is set. A broker's
+    records are then flushed once `flush_rows` are waiting or `flush_seconds` have passed. A file is its
+    producer's batch already, and is flushed as soon as it lands.
 
-    By default it works off what has arrived and ends. With `follow` it runs until `stop` is set, and
-    flushes as soon as `flush_rows` rows are waiting or `flush_seconds` have passed since the last began.
     A failed flush is tried `attempts` times in all, with a pause that doubles.
     """
 
@@ -34,6 +42,15 @@ class Pace:
     attempts: int = 3
     retry_seconds: float = 1.0
     stop: threading.Event = field(default_factory=threading.Event)
+    journal: Journal | None = None
+
+    def applied_to(self, source: Source | str) -> Source:
+        """The source with the flush rule as its read limits. Only the source can see what is waiting."""
+        source = Source.of(source)
+        if not self.follow or source.format != "kafka":
+            return source
+        limits = {"minOffsetsPerTrigger": str(self.flush_rows), "maxTriggerDelay": f"{self.flush_seconds * 1000:.0f}ms"}
+        return replace(source, options={**limits, **source.options})
 
 
 DRAIN = Pace()
@@ -44,55 +61,90 @@ def run_stream(stream: DataFrame, flush: Flush, checkpoint: str, pace: Pace = DR
 
     After a failure the same batch is flushed again, so `flush` must pass the batch to its writes.
     """
-    flusher = _Flusher(flush, pace)
+    spark = stream.sparkSession
+    flusher = _Flusher(flush, pace, Folder(spark, checkpoint))
     writer = stream.writeStream.outputMode("update").foreachBatch(flusher).option("checkpointLocation", str(checkpoint))
     query = writer.start() if pace.follow else writer.trigger(availableNow=True).start()
     try:
-        while not query.awaitTermination(STOP_POLL_SECONDS) and not pace.stop.is_set():
-            continue
+        has_ended, reported = False, None
+        while not has_ended:
+            has_ended = query.awaitTermination(STOP_POLL_SECONDS) or pace.stop.is_set()
+            if pace.journal:
+                reported = _report_late_rows(spark, query, pace.journal, reported)
+    except StreamingQueryException as error:
+        if pace.journal and not flusher.has_given_up:
+            pace.journal.record_failure(spark, error)
+        raise
     finally:
         with flusher.busy:
             flusher.is_closed = True
         query.stop()
-    if flusher.flushed_at is None:
+    if not flusher.has_flushed:
         # A stream that brought nothing still creates its tables.
-        flush(stream.sparkSession.createDataFrame([], stream.schema).limit(0), IDLE_BATCH)
+        with scratch_space(spark):
+            flush(spark.createDataFrame([], stream.schema).limit(0), IDLE_BATCH)
 
 
 class _Flusher:
-    def __init__(self, flush: Flush, pace: Pace):
+    def __init__(self, flush: Flush, pace: Pace, checkpoint: Folder):
         self._flush = flush
         self._pace = pace
+        self._checkpoint = checkpoint
         self.busy = threading.Lock()
-        self.is_closed = False
-        self.flushed_at: float | None = None
+        self.is_closed = self.has_flushed = self.has_given_up = False
 
     def __call__(self, rows: DataFrame, number: int) -> None:
         with self.busy:
             if self.is_closed:
                 raise InterruptedError("the stream is stopping; this batch is left for the next start")
-            stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._wait_until_due(rows)
+            batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            started = time.monotonic()
             with scratch_space(rows.sparkSession):
-                self.flushed_at = time.monotonic()
-                self._flush_with_retries(rows, Batch(stream_id, number))
-
-    def _wait_until_due(self, rows: DataFrame) -> None:
-        pace = self._pace
-        if not pace.follow or self.flushed_at is None:
-            return
-        due = self.flushed_at + pace.flush_seconds
-        if time.monotonic() < due and rows.limit(pace.flush_rows).count() < pace.flush_rows:
-            pace.stop.wait(due - time.monotonic())
+                self._flush_with_retries(rows, batch)
+            self.has_flushed = True
+            if self._pace.journal:
+                self._report(rows, batch, time.monotonic() - started)
 
     def _flush_with_retries(self, rows: DataFrame, batch: Batch) -> None:
-        for attempt in range(self._pace.attempts - 1):
+        for attempt in range(1, self._pace.attempts + 1):
             try:
-                return self._flush(rows, batch)
-            except Exception:
+                self._flush(rows, batch)
+                return
+            except Exception as error:
+                if self._pace.journal:
+                    self._pace.journal.record_failure(rows.sparkSession, error, batch)
+                self.has_given_up = attempt == self._pace.attempts
+                if self.has_given_up:
+                    raise
                 logger.warning("flush of batch %d failed and will be retried", batch.number, exc_info=True)
-                time.sleep(self._pace.retry_seconds * 2**attempt)
-        return self._flush(rows, batch)
+                time.sleep(self._pace.retry_seconds * 2 ** (attempt - 1))
+
+    def _report(self, rows: DataFrame, batch: Batch, seconds: float) -> None:
+        """Spark's own progress counts a row each time a flush reads it, and is lost if the stream dies first."""
+        arrival = "unix_micros(received_at)" if "received_at" in rows.columns else "bigint(NULL)"
+        count, last = rows.selectExpr("count(*)", f"max({arrival})").first()
+        # After a version and the settings, a batch's offset file has a line for each source.
+        positions = self._checkpoint.read_text(f"offsets/{batch.number}").splitlines()[2:]
+        self._pace.journal.record_batch(
+            rows.sparkSession,
+            batch,
+            source_position=" ".join(positions),
+            rows_read=count,
+            last_received_at=None if last is None else EPOCH + last * MICROSECOND,
+            duration_ms=round(1000 * seconds),
+        )
+
+
+def _report_late_rows(spark: SparkSession, query: StreamingQuery, journal: Journal, reported: str | None) -> str | None:
+    """Record what a watermark dropped since the progress report of the time `reported`; return the newest time."""
+    newest = query.lastProgress
+    if newest is None or newest.timestamp == reported:
+        return reported
+    for progress in query.recentProgress:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if dropped and progress.timestamp > (reported or ""):
+            journal.record_late_rows(spark, Batch(str(progress.id), progress.batchId), dropped)
+    return newest.timestamp
 
 
 def run_once(job: Callable[..., DataFrame], spark: SparkSession, *inputs: str, **settings) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A watermark would drop late rows and forget old ids, and without one Spark's own state grows for ever.
 So a view keeps its distinct input facts in a narrow, day-partitioned table, which retention can trim.
-Each micro-batch adds its new facts there and recomputes only the results that they can change.
+Each micro-batch adds its new facts there and recomputes only the results that they can change, and
+of those it writes only the ones that did.
 """
 
 from abc import ABC, abstractmethod
@@ -14,10 +15,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import interval, window_start
+from tickwarden.functions.times import MICROSECOND, interval, time_span, window_start
 from tickwarden.operators.joins import lookup, renamed_keys, same_keys
 from tickwarden.sinks.layout import Layout, by_day, by_month
-from tickwarden.sinks.merge import insert_new, restate
+from tickwarden.sinks.merge import insert_new, restate, stored_near
 from tickwarden.sinks.table import Batch, Table
 from tickwarden.streaming.runner import DRAIN, Pace, run_stream
 from tickwarden.workspace import cached
@@ -105,7 +106,7 @@ class WindowedView(View):
             )
             inputs = self._read_blocks(facts, needed).join(needed, of_fact, "left_semi")
             rows = self.summarize(inputs).join(changed, of_result, "left_semi")
-            restate(results, rows, self._read_blocks(results, changed), changed, of_result, batch)
+            restate(results, self._read_blocks(results, changed).join(changed, of_result, "left_semi"), rows, batch)
 
     def _widen(self, touched: DataFrame, back: int, ahead: int) -> DataFrame:
         step = interval(self.block)
@@ -113,8 +114,9 @@ class WindowedView(View):
         return touched.withColumn("_block", F.expr(blocks)).drop("window_start")
 
     def _read_blocks(self, table: Table, blocks: DataFrame) -> DataFrame:
-        last_instant = f"_block + {interval(self.block - timedelta(microseconds=1))}"
-        return table.read_near(blocks.selectExpr(f"explode(array(_block, {last_instant})) AS {table.layout.time}"))
+        last = f"_block + {interval(self.block - MICROSECOND)}"
+        instants = f"array_append(sequence(_block, {last}, INTERVAL 30 MINUTES), {last})"
+        return stored_near(table, blocks.selectExpr(f"explode({instants}) AS {table.layout.time}"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,43 +125,22 @@ class ReplayedView(View):
 
     A run begins at its column `run_start`, and no fact later than `reach` after its `result_time` joins
     it. A key is replayed from the run that its earliest fresh fact falls in.
-
-    If runs build on those before them, the SQL condition `resumes_at` picks the ones that do not. The
-    replay then starts from the last of those, which is looked for within `reach` first.
     """
 
     run_start: str
     reach: timedelta
-    resumes_at: str | None = None
 
     def refresh(self, fresh: DataFrame, facts: Table, results: Table, batch: Batch) -> None:
+        if fresh.isEmpty():
+            return
         touched = fresh.groupBy(*self.keys).agg(F.min(self.fact_time).alias("_fresh_at"))
-        starts = self._starts(touched, results.read_since(touched, f"_fresh_at - {interval(self.reach)}"))
-        if self.resumes_at and not starts.where("_resumed_at IS NULL").isEmpty():
-            starts = self._starts(touched, results.read())
+        recent = results.read_between(time_span(fresh, self.fact_time)[0] - self.reach)
+        earlier = lookup(recent, touched, self.keys, "inner").where(f"{self.run_start} <= _fresh_at")
+        starts = earlier.unionByName(touched, allowMissingColumns=True).groupBy(*self.keys)
+        starts = starts.agg(F.expr(f"coalesce(max({self.run_start}), min(_fresh_at)) AS _start"))
         with cached(renamed_keys(starts, self.keys)) as scope:
+            since, _ = time_span(scope, "_start")
             of_fact = same_keys(self.keys) & F.expr(f"{self.fact_time} >= _start")
             of_result = same_keys(self.keys) & F.expr(f"{self.run_start} >= _start")
-            rows = self.summarize(facts.read_since(scope, "_start").join(scope, of_fact, "left_semi"))
-            restate(results, rows, results.read_since(scope, "_start"), scope, of_result, batch)
-
-    def _starts(self, touched: DataFrame, runs: DataFrame) -> DataFrame:
-        """Where to replay each key from: the last of `runs` that allows it, or else the key's very first."""
-        earlier = lookup(runs, touched, self.keys, "inner").where(f"{self.run_start} <= _fresh_at")
-        resumed_at = f"max({self.run_start}) FILTER (WHERE {self.resumes_at or 'true'})"
-        first = f"min(least({self.run_start}, _fresh_at))"
-        return (
-            earlier.unionByName(touched, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.expr(f"{resumed_at} AS _resumed_at"), F.expr(f"coalesce({resumed_at}, {first}) AS _start"))
-        )
-
-
-@dataclass(frozen=True, kw_only=True)
-class KeyedView(View):
-    """For results that depend on a key's whole past. Keys with fresh facts are recomputed in full."""
-
-    def refresh(self, fresh: DataFrame, facts: Table, results: Table, batch: Batch) -> None:
-        scope, within = renamed_keys(fresh.select(*self.keys).distinct(), self.keys), same_keys(self.keys)
-        rows = self.summarize(facts.read().join(scope, within, "left_semi"))
-        restate(results, rows, results.read(), scope, within, batch)
+            rows = self.summarize(facts.read_between(since).join(scope, of_fact, "left_semi"))
+            restate(results, results.read_between(since).join(scope, of_result, "left_semi"), rows, batch)

@@ -5,7 +5,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tickwarden.sinks.folder import Folder
 
-# Size estimates count compressed Parquet, of which this much unpacks to about one shuffle partition.
-ONE_TASK_BYTES = 4 << 20
-
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -91,16 +88,6 @@ class Iterations:
         return state, observation.get["rows"]
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are so few, by the optimizer's estimate, that no skew in them can overload a task.
-
-    A session that turns broadcast joins off trusts no estimate, and nothing fits.
-    """
-    broadcast_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= min(ONE_TASK_BYTES, broadcast_limit)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost blocks are recomputed from their lineage."""
@@ -111,8 +98,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
