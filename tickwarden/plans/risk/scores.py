@@ -12,7 +12,7 @@ from tickwarden.plans.alerts.liquidity import liquidity_drops
 from tickwarden.plans.market.trades import TOKEN_OF_SYMBOL, taker_trades
 from tickwarden.plans.risk.orders import landed_fills
 from tickwarden.plans.risk.profiles import daily_profiles
-from tickwarden.plans.risk.wash_trading import self_matches
+from tickwarden.plans.risk.wash_trading import self_match_counts
 from tickwarden.plans.social.labels import harmonized_labels
 from tickwarden.sinks.layout import by_hash, by_month
 from tickwarden.sinks.table import Table
@@ -42,7 +42,7 @@ def user_totals(orders: DataFrame, fills: DataFrame, transfers: DataFrame, actio
     figures = stack(
         [
             daily_profiles(orders, fills, transfers, actions).selectExpr("* EXCEPT (event_day)", "1 AS active_days"),
-            self_matches(fills).selectExpr("user_id", "1 AS self_matches"),
+            self_match_counts(fills).select("user_id", "self_matches"),
             takeover_alerts(actions, transfers).selectExpr("user_id", "1 AS new_ip_withdrawals"),
         ]
     )

@@ -12,5 +12,5 @@ WHERE o.side IN ('BUY', 'SELL')
   AND isfinite(o.quantity)
   AND f.event_time BETWEEN o.event_time AND canceled_at
   AND o.order_id NOT IN (SELECT order_id FROM user_orders WHERE isfinite(filled_quantity) AND filled_quantity > 0)
-QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY f.event_time DESC, f.event_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY f.quantity, f.event_id) = 1
     AND o.quantity >= 2 * f.quantity

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE, interval
 from tickwarden.functions.values import is_positive, sql_columns
-from tickwarden.operators.temporal import asof_join
-from tickwarden.plans.risk.orders import landed_fills
-from tickwarden.sources.feeds import USER_ORDERS
+from tickwarden.operators.temporal import least_between
+from tickwarden.plans.risk.orders import landed_fills, user_fills
+from tickwarden.sources.feeds import MARGIN_ORDERS, MARGIN_TRADES, USER_ORDERS
 
 
 def spoofs(orders: DataFrame, fills: DataFrame, max_life: timedelta = MINUTE, min_ratio: float = 2.0) -> DataFrame:
     """Orders cancelled unfilled within `max_life`, during which their user traded the other way.
 
-    Each comes with the last such fill, and must be at least `min_ratio` times its size.
+    Each comes with the smallest such fill, and must be at least `min_ratio` times its size.
     """
     placement = "struct(event_time AS placed_at, event_id, user_id, symbol, side, quantity)"
     lives = orders.groupBy("order_id").agg(
@@ -28,14 +28,18 @@ def spoofs(orders: DataFrame, fills: DataFrame, max_life: timedelta = MINUTE, mi
     fleeting = (
         lives.where(f"NOT was_filled AND canceled_at <= placement.placed_at + {interval(max_life)}")
         .select("order_id", "placement.*", "canceled_at")
-        .where(is_positive("quantity"))
+        .where(is_positive("quantity") & F.expr("placed_at <= canceled_at"))
     )
     opposed = fills.selectExpr(
-        "user_id", "symbol", "if(side = 'BUY', 'SELL', 'BUY') AS side", "event_time", "event_id", "quantity"
+        "user_id",
+        "symbol",
+        "if(side = 'BUY', 'SELL', 'BUY') AS side",
+        "event_time AS time",
+        "struct(quantity, event_id) AS value",
     )
     keys = ["user_id", "symbol", "side"]
-    matched = asof_join(fleeting, opposed, keys, at="canceled_at", order=["event_time", "event_id"], name="fill")
-    return matched.where(f"fill.event_time >= placed_at AND quantity >= {min_ratio}D * fill.quantity").selectExpr(
+    found = least_between(fleeting, opposed, keys, start="placed_at", end="canceled_at", longest=max_life, name="fill")
+    return found.where(f"quantity >= {min_ratio}D * fill.quantity").selectExpr(
         "order_id",
         *keys,
         "quantity",
@@ -49,3 +53,9 @@ def spoofs(orders: DataFrame, fills: DataFrame, max_life: timedelta = MINUTE, mi
 def spoofed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large orders withdrawn within a minute, after their user got a smaller fill on the other side."""
     return spoofs(USER_ORDERS.read(spark, data_dir), landed_fills(spark, data_dir))
+
+
+def spoofed_margin_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search for spoofed orders on the margin engine."""
+    orders = MARGIN_ORDERS.read(spark, data_dir)
+    return spoofs(orders, user_fills(MARGIN_TRADES.read(spark, data_dir), orders))

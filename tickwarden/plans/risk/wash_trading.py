@@ -5,27 +5,35 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.components import connected_components
-from tickwarden.operators.joins import lookup
+from tickwarden.operators.joins import lookup, salted_join
 from tickwarden.plans.risk.orders import landed_fills
 from tickwarden.workspace import materialize
 
 TRADE = ("symbol", "trade_id")
+OWN_TRADE = ("trade_id", "symbol", "user_id")
 LOT = ("symbol", "day", "quantity")
 
 
+def self_match_counts(fills: DataFrame) -> DataFrame:
+    """The number of `self_matches` of each user and trade that has any: its buys times its sells."""
+    pairs = F.expr("count_if(side = 'BUY') * count_if(side = 'SELL') AS self_matches")
+    return fills.groupBy(*OWN_TRADE).agg(pairs).where("self_matches > 0")
+
+
 def self_matches(fills: DataFrame) -> DataFrame:
     """The pairs of a buy and a sell fill of one trade that belong to the same user."""
-    keys = ["trade_id", "symbol", "user_id"]
+    # Few trades have any, so only these are salted.
+    matched = materialize(lookup(fills, self_match_counts(fills).select(*OWN_TRADE), OWN_TRADE, "left_semi"))
     buys, sells = (
-        fills.where(F.col("side") == side.upper()).selectExpr(
-            *keys, f"struct(event_id, event_time, price, quantity) AS {side}"
+        matched.where(F.col("side") == side.upper()).selectExpr(
+            *OWN_TRADE, f"struct(event_id, event_time, price, quantity) AS {side}"
         )
         for side in ("buy", "sell")
     )
-    return buys.join(sells, keys).selectExpr(
+    return salted_join(buys, sells, OWN_TRADE).selectExpr(
         "buy.event_id AS buy_event_id",
         "sell.event_id AS sell_event_id",
-        *keys,
+        *OWN_TRADE,
         "greatest(buy.event_time, sell.event_time) AS trade_time",
         "least(buy.quantity, sell.quantity) AS quantity",
         "least(buy.quantity, sell.quantity) * buy.price AS notional",
