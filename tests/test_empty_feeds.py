@@ -18,4 +18,8 @@ class TestEmptyFeeds:
         return run_ahead(lambda name: QUERIES[name](spark, landing.dir).collect())
 
     def test_query_returns_no_rows(self, results, name):
-        assert results[name].result() == []
+        rows = results[name].result()
+        if name == "monitor_ingest_streams":
+            assert [(row.rows_read, row.rows_stored, row.rows_rejected, row.failures) for row in rows] == [(0,) * 4] * 7
+        else:
+            assert rows == []

@@ -12,10 +12,12 @@ from tests.support import data_dir
 from tickwarden.operators.joins import lookup, salted_join
 from tickwarden.plans.market.book_analysis import book_top_levels
 from tickwarden.plans.market.trades import taker_trades
+from tickwarden.plans.risk.wash_trading import self_match_counts
 from tickwarden.plans.telemetry.latency import list_slowest_spans
 from tickwarden.plans.telemetry.search import search_logs_by_property
 from tickwarden.plans.telemetry.severity import infer_log_severity
-from tickwarden.sources.feeds import TRADES
+from tickwarden.plans.upkeep.topics import newest_messages
+from tickwarden.sources.feeds import RAW_MESSAGES, TRADES
 from tickwarden.workspace import materialize, scratch_space, shared_folder
 
 
@@ -41,8 +43,16 @@ def test_a_salted_join_spreads_the_matches_of_one_key(spark):
     assert sum(sizes) == 300**2 and max(sizes) < sum(sizes) / 3
 
 
-def test_top_rows_are_cut_before_the_shuffle(spark):
-    assert re.search(r"WindowGroupLimit.*Partial", plan(list_slowest_spans(spark, data_dir("sf0.001"))))
+def test_top_rows_are_cut_before_the_first_shuffle(spark):
+    folder = data_dir("sf0.001")
+    for rows in (list_slowest_spans(spark, folder), newest_messages(RAW_MESSAGES.read(spark, folder))):
+        assert re.search(r"WindowGroupLimit.*Partial", plan(rows).rpartition("Exchange")[2])
+
+
+def test_self_matches_are_counted_without_pairs(spark):
+    sides = spark.range(200_000).selectExpr("if(id % 2 = 0, 'BUY', 'SELL') AS side")
+    counts = self_match_counts(sides.selectExpr("side", "1 AS trade_id", "'A' AS symbol", "7 AS user_id"))
+    assert "Join" not in plan(counts) and counts.first().self_matches == 100_000**2
 
 
 def test_filters_and_columns_reach_the_scan(spark):
@@ -50,9 +60,13 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull" in scan and "metadata" not in scan
 
 
-@pytest.mark.parametrize(
-    ("query", "shuffles"), [(search_logs_by_property, 0), (infer_log_severity, 1), (book_top_levels, 1)]
-)
+def test_severity_sends_python_only_the_payloads_that_spark_cannot_parse(spark):
+    text = plan(infer_log_severity(spark, data_dir("sf0.001")))
+    (python_step,) = (line for line in text.splitlines() if "Python" in line)
+    assert text.count("Exchange") == 1 and re.search(r"if \(isnull\(request#\d+\)\) payload#\d+ else null", python_step)
+
+
+@pytest.mark.parametrize(("query", "shuffles"), [(search_logs_by_property, 0), (book_top_levels, 1)])
 def test_row_wise_jobs_stay_in_the_jvm_and_shuffle_only_for_copies(spark, query, shuffles):
     text = plan(query(spark, data_dir("sf0.001")))
     assert text.count("Exchange") == shuffles and "Python" not in text

@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, at, column, data_dir, defined_result, rows_of
-from tickwarden.plans.social import hosted_model
-from tickwarden.plans.social.hosted_model import Annotation, HttpModel, Limits, annotate_posts
+from tickwarden.plans.social.annotation import annotate_posts, score_posts_hosted_model
+from tickwarden.plans.social.hosted_model import API_KEY_VARIABLE, Annotation, HttpCall, ServiceModel
 from tickwarden.plans.social.lexicon import lexicon_scorer
 from tickwarden.plans.social.scoring import score_posts, score_social_posts
+from tickwarden.sinks.table import Table
 from tickwarden.sources.feeds import SOCIAL_POSTS
 
 
@@ -50,55 +51,54 @@ def test_scores_out_of_range_are_refused(spark, landing):
         score_posts(posts, lambda texts: [2.0]).collect()
 
 
-def test_the_budget_goes_to_the_most_engaging_posts_and_none_is_paid_twice(spark, landing, tmp_path):
-    def model(score):
-        return lambda texts: [Annotation(score, 2, [1.0]) for _ in texts]
+def test_the_budget_goes_to_the_most_engaging_texts_and_none_is_paid_twice(spark, landing, tmp_path):
+    def run(score: float):
+        model = ServiceModel(lambda texts: [Annotation(score, len(text), [1.0]) for text in texts])
+        return score_posts_hosted_model(spark, landing.dir, model, str(tmp_path / "t"), budget=3)
 
-    rows = [{"engagement": 1}, {"engagement": 9}, {"engagement": 5}, {"text": None}, {"event_time": at(days=1)}]
-    posts = SOCIAL_POSTS.load(spark, landing.add(SOCIAL_POSTS, rows, text="12345678"))
-    first = annotate_posts(posts, tmp_path / "t", model(0.25), Limits(tokens_per_day=2))
-    assert column(first, "status", "post_id") == ["deferred", "annotated", "deferred", "empty", "annotated"]
-    second = annotate_posts(posts, tmp_path / "t", model(0.5), Limits(tokens_per_day=4))
-    assert column(second, "sentiment_score", "post_id") == [None, 0.25, 0.5, None, 0.25]
+    texts = ("a b", 1), ("ask a@b.example", 9), ("e f", 5), (None, 7), ("ask  c@d.example", 0)
+    landing.add(SOCIAL_POSTS, [{"text": text, "engagement": engagement} for text, engagement in texts])
+    assert column(run(0.25), "status", "post_id") == ["pending", "scored", "pending", "empty", "scored"]
+    outcomes = [row[1:] for row in rows_of(run(0.5), "post_id", "run_no", "sentiment_score", "tokens_count")]
+    first = 1, 0.25, len("ask <email>")
+    assert outcomes == [(None,) * 3, first, (2, 0.5, 3), (None,) * 3, first]
 
 
-def test_requests_are_spaced_and_retried(spark, landing, tmp_path):
+def test_requests_are_bounded_spaced_retried_and_logged(spark, landing, tmp_path):
     calls = []
 
     def tell_time(texts):
         calls.append(texts)
         if len(calls) == 2:
             raise TimeoutError
-        return [Annotation(0.0, int(time.monotonic() * 1000), [])]
+        return [Annotation(len(texts) / 10, int(time.monotonic() * 1000), [])] * len(texts)
 
-    source = landing.add(SOCIAL_POSTS, [{"event_time": at(minutes=n)} for n in range(4)], text="x")
-    posts = SOCIAL_POSTS.load(spark, source)
-    limits = Limits(requests_per_minute=600, connections=1, retry_seconds=0)
-    times = column(annotate_posts(posts, tmp_path / "t", tell_time, limits), "tokens_count")
-    assert len(times) == 4 and np.diff(times).min() >= 95
+    posts = SOCIAL_POSTS.load(spark, landing.add(SOCIAL_POSTS, [{"text": str(number)} for number in range(8)]))
+    model = ServiceModel(tell_time, retry_seconds=0)
+    annotated = annotate_posts(posts, str(tmp_path), model, budget=8, requests_per_minute=600, batch_size=2)
+    assert column(annotated, "sentiment_score") == [0.2] * 8 and column(annotated, "attempts") == [1] * 6 + [2] * 2
+    assert np.diff(column(annotated, "tokens_count")[::2]).min() >= 95
+    failures = Table(spark, tmp_path / "tries").read().where("error IS NOT NULL AND latency_ms >= 0")
+    assert column(failures, "error") == ["no answer"] * 2
 
 
-def test_http_model(monkeypatch):
+def test_a_refused_key_ends_the_run_and_uses_up_no_try(spark, landing, tmp_path):
+    def refuse(texts):
+        raise urllib.error.HTTPError("https://model.example/annotate", 401, "", {}, None)
+
+    posts = SOCIAL_POSTS.load(spark, landing.add(SOCIAL_POSTS, [{"text": "x"}]))
+    with pytest.raises(Exception, match="refused the key"):
+        annotate_posts(posts, str(tmp_path), ServiceModel(refuse), budget=1)
+    assert not Table.is_at(spark, tmp_path / "tries")
+
+
+def test_http_call(monkeypatch):
     def answer(request, timeout):
-        (text,) = json.loads(request.data)["texts"]
-        if text.isdigit():
-            raise urllib.error.HTTPError(request.full_url, int(text), "", {}, None)
+        assert json.loads(request.data) == {"texts": ["hello"]}
         assert request.get_header("Authorization") == "Bearer not-a-key"
         return io.BytesIO(b'{"results": [{"sentiment_score": 0.5, "tokens_count": 3, "embedding": [1.0]}]}')
 
     # The key is made up for the test.
-    monkeypatch.setenv(hosted_model.API_KEY_VARIABLE, "not-a-key")
+    monkeypatch.setenv(API_KEY_VARIABLE, "not-a-key")
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    model = HttpModel("https://model.example/annotate")
-    assert model(["hello"]) == [Annotation(0.5, 3, [1.0])]
-    with pytest.raises(OSError):
-        model(["429"])
-    with pytest.raises(RuntimeError, match="401"):
-        model(["401"])
-
-
-def test_without_an_endpoint_the_result_says_that_it_is_offline(spark, awkward_dir):
-    annotated = hosted_model.score_posts_hosted_model(spark, awkward_dir)
-    assert annotated.count() == defined_result("redact_social_posts", awkward_dir).num_rows
-    kinds = annotated.selectExpr("model", "status", "array_size(embedding)").distinct()
-    assert rows_of(kinds) == [("offline", "annotated", 16), ("offline", "empty", None)]
+    assert HttpCall("https://model.example/annotate")(["hello"]) == [Annotation(0.5, 3, [1.0])]

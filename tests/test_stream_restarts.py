@@ -15,8 +15,8 @@ from tickwarden.plans.definitions import sql_definitions
 from tickwarden.plans.market.trades import stream_trade_bars
 from tickwarden.plans.telemetry.logs import stream_log_tail
 from tickwarden.plans.upkeep.topics import stream_topic_health
-from tickwarden.sinks.table import Table
 from tickwarden.sources.feeds import FEEDS, LOG_RECORDS, RAW_MESSAGES, TRADES, USER_ORDERS
+from tickwarden.streaming.journal import read_errors, read_progress
 
 # For each query: the stream behind it, the feeds that it streams, and the feeds that it only looks up.
 CASES = {
@@ -26,7 +26,7 @@ CASES = {
     "compact_alerts": ("stream_alert_compaction", ["alert_events"], []),
     "compress_order_book": ("stream_top_of_book", ["book_updates"], []),
     "deliver_alerts": ("stream_alert_delivery", ["alert_events"], ["user_accounts"]),
-    "excessive_executions": ("stream_excessive_executions", ["trades"], ["user_orders"]),
+    "excessive_executions": ("stream_excessive_executions", ["trades", "user_orders"], []),
     "gauge_last_values": ("stream_gauges", ["metric_points"], []),
     "ingest_frontend_actions": ("stream_frontend_actions", ["frontend_actions"], []),
     "ingest_fund_transfers": ("stream_fund_transfers", ["fund_transfers"], []),
@@ -41,6 +41,7 @@ CASES = {
     "ingest_trades": ("stream_trades", ["trades"], []),
     "ingest_user_orders": ("stream_user_orders", ["user_orders"], []),
     "live_tail_logs": ("stream_log_tail", ["log_records"], []),
+    "live_trace_search": ("stream_trace_tail", ["trace_spans"], []),
     "negative_buzz_spikes": ("stream_negative_spikes", ["social_posts"], []),
     "new_ip_withdrawal_alerts": ("stream_takeover_alerts", ["frontend_actions", "fund_transfers"], []),
     "order_velocity_alerts": ("stream_order_velocity", ["user_orders"], []),
@@ -49,6 +50,7 @@ CASES = {
     "refresh_trade_aggregates": ("stream_trade_bars", ["trades"], []),
     "score_social_posts": ("stream_post_scoring", ["social_posts"], []),
     "sessionize_by_gap": ("stream_gap_sessions", ["frontend_actions"], []),
+    "stream_liquidity_alerts": ("stream_liquidity", ["book_updates"], []),
     "suppress_alerts": ("stream_alert_suppression", ["alert_events"], []),
     "trade_volume_anomalies": ("stream_volume_anomalies", ["trades"], []),
     "upsert_order_state": ("stream_order_state", ["user_orders"], []),
@@ -124,6 +126,7 @@ def test_the_fast_path_keeps_counts_across_a_restart_and_closes_old_windows(spar
     assert run({"event_id": 101}, {"event_id": 103}) == [3]
     assert run({"event_id": 104}, {"event_time": at(hours=1)}) == [4]
     assert run({"event_id": 105}) == [4]
+    assert column(read_errors(spark, f"{places[0]}/journal"), "rows_lost") == [1]
     (parcel,) = Path(places[0]).glob("outbox/*/*.json")
     assert json.loads(parcel.read_text())["events"] == 3
 
@@ -136,8 +139,8 @@ def test_a_tail_cursor_admits_only_later_nanoseconds(spark, landing, places):
 def test_topic_health_logs_every_batch(spark, landing, places):
     for size in (3, 2):
         stream_topic_health(spark, landing.add(RAW_MESSAGES, [{}] * size, topic="t"), *places)
-    batches = Table(spark, f"{places[0]}/batches").read()
-    assert column(batches.where("seconds > 0"), "rows_read", "batch_no") == [3, 2]
+    batches = read_progress(spark, f"{places[0]}/journal")
+    assert column(batches.where("duration_ms > 0"), "rows_read", "batch_no") == [3, 2]
 
 
 def test_a_late_trade_rewrites_only_the_bars_of_its_day(spark, landing, places):
@@ -152,4 +155,4 @@ def test_a_late_trade_rewrites_only_the_bars_of_its_day(spark, landing, places):
 
 
 def test_every_other_stream_has_a_case():
-    assert {job for job, _, _ in CASES.values()} == STREAMS.keys() - {"stream_bursts"}
+    assert {job for job, _, _ in CASES.values()} == STREAMS.keys() - {"stream_bursts", "stream_business_feeds"}

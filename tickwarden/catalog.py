@@ -15,7 +15,7 @@ from tickwarden.plans.alerts.incidents import (
     stream_alert_suppression,
     suppress_alerts,
 )
-from tickwarden.plans.alerts.liquidity import liquidity_drop_alerts
+from tickwarden.plans.alerts.liquidity import liquidity_drop_alerts, stream_liquidity, stream_liquidity_alerts
 from tickwarden.plans.alerts.live import live_order_bursts, stream_bursts
 from tickwarden.plans.alerts.operations import saved_search_alerts, system_warnings
 from tickwarden.plans.alerts.order_flow import (
@@ -88,8 +88,9 @@ from tickwarden.plans.risk.profiles import (
 )
 from tickwarden.plans.risk.round_trips import wash_trade_round_trips
 from tickwarden.plans.risk.scores import build_token_scores, build_user_scores, token_risk_scores, user_risk_scores
-from tickwarden.plans.risk.spoofing import spoofed_orders
+from tickwarden.plans.risk.spoofing import spoofed_margin_orders, spoofed_orders
 from tickwarden.plans.risk.wash_trading import self_matched_trades, wash_trading_rings
+from tickwarden.plans.social.annotation import annotate_posts_within_budget, build_annotations, score_posts_hosted_model
 from tickwarden.plans.social.buzz import (
     buzz_volume,
     negative_buzz_spikes,
@@ -99,7 +100,6 @@ from tickwarden.plans.social.buzz import (
 )
 from tickwarden.plans.social.classifier import train_sentiment_classifier
 from tickwarden.plans.social.embeddings import cluster_post_topics, similar_posts, split_post_embeddings
-from tickwarden.plans.social.hosted_model import score_posts_hosted_model
 from tickwarden.plans.social.labels import harmonize_sentiment_labels
 from tickwarden.plans.social.redaction import redact_social_posts
 from tickwarden.plans.social.scoring import score_social_posts, stream_post_scoring
@@ -122,6 +122,13 @@ from tickwarden.plans.telemetry.logs import (
 from tickwarden.plans.telemetry.metrics import counter_rates, gauge_last_values, histogram_quantiles, stream_gauges
 from tickwarden.plans.telemetry.search import search_logs_by_property, search_telemetry
 from tickwarden.plans.telemetry.severity import infer_log_severity
+from tickwarden.plans.telemetry.stored import (
+    build_dashboard,
+    chart_stored_telemetry,
+    export_log_search,
+    query_stored_logs,
+)
+from tickwarden.plans.telemetry.trace_tail import live_trace_search, stream_trace_tail
 from tickwarden.plans.telemetry.traces import (
     correlate_logs_with_spans,
     operation_self_time,
@@ -131,9 +138,11 @@ from tickwarden.plans.telemetry.traces import (
 )
 from tickwarden.plans.upkeep.backfill import backfill_trades
 from tickwarden.plans.upkeep.exports import export_logs_csv, export_trades_json_lines
+from tickwarden.plans.upkeep.monitoring import monitor_ingest_streams, stream_business_feeds
 from tickwarden.plans.upkeep.rejects import rejected_message_report
 from tickwarden.plans.upkeep.retention import apply_retention
 from tickwarden.plans.upkeep.topics import (
+    consumer_lag,
     ingest_health,
     message_offset_gaps,
     payload_field_profile,
@@ -155,6 +164,7 @@ QUERIES = _by_name(
     escalate_alert_incidents,
     alert_rule_performance,
     liquidity_drop_alerts,
+    stream_liquidity_alerts,
     live_order_bursts,
     system_warnings,
     saved_search_alerts,
@@ -206,6 +216,7 @@ QUERIES = _by_name(
     user_risk_scores,
     token_risk_scores,
     spoofed_orders,
+    spoofed_margin_orders,
     self_matched_trades,
     wash_trading_rings,
     buzz_volume,
@@ -216,6 +227,7 @@ QUERIES = _by_name(
     similar_posts,
     cluster_post_topics,
     score_posts_hosted_model,
+    annotate_posts_within_budget,
     harmonize_sentiment_labels,
     redact_social_posts,
     score_social_posts,
@@ -240,6 +252,9 @@ QUERIES = _by_name(
     search_telemetry,
     search_logs_by_property,
     infer_log_severity,
+    query_stored_logs,
+    chart_stored_telemetry,
+    live_trace_search,
     span_tree,
     service_dependencies,
     operation_self_time,
@@ -254,6 +269,8 @@ QUERIES = _by_name(
     peek_topics,
     message_offset_gaps,
     payload_field_profile,
+    consumer_lag,
+    monitor_ingest_streams,
 )
 
 BUILDS = _by_name(
@@ -262,6 +279,9 @@ BUILDS = _by_name(
     build_feature_store,
     build_user_scores,
     build_token_scores,
+    build_annotations,
+    export_log_search,
+    build_dashboard,
 )
 
 STREAMS = _by_name(
@@ -298,4 +318,7 @@ STREAMS = _by_name(
     stream_gauges,
     stream_topic_health,
     stream_topic_peek,
+    stream_liquidity,
+    stream_trace_tail,
+    stream_business_feeds,
 )

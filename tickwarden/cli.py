@@ -1,12 +1,14 @@
-"""Run queries, table builds, streams and retention from the command line."""
+"""Run queries, table builds, streams, compaction and retention from the command line."""
 
 import argparse
 import inspect
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import get_args
 
 from tickwarden.catalog import BUILDS, QUERIES, STREAMS
 from tickwarden.functions.times import HOUR
@@ -14,9 +16,19 @@ from tickwarden.plans.upkeep.retention import FACT_LIFETIME, expire_tables
 from tickwarden.session import build_session
 from tickwarden.sinks.table import Table
 from tickwarden.sources.feeds import Source
+from tickwarden.streaming.journal import Journal
 from tickwarden.streaming.runner import Pace
 from tickwarden.workspace import scratch_space
 
+# How the text of a `--set` becomes a parameter of each type. Times are ISO, and lengths of time are seconds.
+READERS = {
+    str: str,
+    int: int,
+    float: float,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -35,9 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
     query.set_defaults(run=_query)
 
-    build = commands.add_parser("build", help="bring a stored table up to date from landed feeds")
+    build = commands.add_parser("build", help="write a table, export or dashboard, or bring it up to date")
     build.add_argument("name", choices=BUILDS, metavar="name")
-    build.add_argument("data_dir", help="folder with one <feed>.parquet per feed")
+    build.add_argument("data_dir", help="folder of landed feeds, or of the stored tables that the job reads")
     build.add_argument("--target", required=True, help="folder of the table")
     build.set_defaults(run=_build)
 
@@ -50,10 +62,21 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--format", choices=["parquet", "json", "kafka"], default="parquet")
     source.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
     stream.add_argument("--follow", action="store_true", help="run until interrupted, not just until caught up")
-    stream.add_argument("--flush-rows", type=int, default=Pace.flush_rows)
-    stream.add_argument("--flush-seconds", type=float, default=Pace.flush_seconds)
+    source.add_argument("--flush-rows", type=int, default=Pace.flush_rows, help="broker records to wait for")
+    source.add_argument("--flush-seconds", type=float, default=Pace.flush_seconds, help="longest wait for them")
+    stream.add_argument("--journal", help="folder of the progress and error tables to record to")
     stream.set_defaults(run=_stream)
 
+    for command in (query, build, stream):
+        command.add_argument(
+            "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a parameter of the job"
+        )
+
+    compact = commands.add_parser("compact", help="write the scattered partitions of stored tables anew")
+    compact.add_argument("tables", nargs="+", help="folders of tables")
+    compact.add_argument("--all", action="store_true", help="include the newest day or month, which may be open")
+    compact.set_defaults(run=_compact)
+
     expire = commands.add_parser("expire", help="take old rows out of stored tables")
     expire.add_argument("tables", nargs="+", help="folders of time-partitioned tables")
     expire.add_argument("--hours", type=float, default=FACT_LIFETIME / HOUR, help="how long rows are kept")
@@ -70,10 +93,23 @@ def _list(_: argparse.Namespace) -> None:
     print("\n".join(lines))
 
 
+def _with_settings(job: Callable, settings: Sequence[tuple[str, str]]) -> Callable:
+    """The job with the parameters of `--set`, each read as the type that its signature declares."""
+    readers = {
+        name: READERS[kind]
+        for name, parameter in inspect.signature(job).parameters.items()
+        for kind in get_args(parameter.annotation)[:1] or [parameter.annotation]
+        if kind in READERS and parameter.annotation in (kind, kind | None)
+    }
+    if unknown := dict(settings).keys() - readers.keys():
+        raise SystemExit(f"{job.__name__} has no parameter {sorted(unknown)}; it takes {sorted(readers)}")
+    return partial(job, **{name: readers[name](value) for name, value in settings})
+
+
 def _query(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     with scratch_space(spark):
-        result = QUERIES[arguments.name](spark, arguments.data_dir)
+        result = _with_settings(QUERIES[arguments.name], arguments.set)(spark, arguments.data_dir)
         if arguments.output:
             result.write.parquet(arguments.output)
         else:
@@ -83,7 +119,15 @@ def _query(arguments: argparse.Namespace) -> None:
 def _build(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     with scratch_space(spark):
-        BUILDS[arguments.name](spark, arguments.data_dir, arguments.target)
+        _with_settings(BUILDS[arguments.name], arguments.set)(spark, arguments.data_dir, arguments.target)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    for table in (Table(spark, path) for path in arguments.tables):
+        table.compact(table.partitions[:-1] if table.layout.time and not arguments.all else table.partitions)
+        for folder in table.unused_folders():
+            print("unused", folder)
 
 
 def _expire(arguments: argparse.Namespace) -> None:
@@ -100,9 +144,11 @@ def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     location, *others = arguments.inputs
     source = Source(location, arguments.format, dict(arguments.option))
+    journal = Journal(arguments.journal, arguments.name) if arguments.journal else None
     with _stop_requests() as stop:
-        pace = Pace(arguments.follow, arguments.flush_rows, arguments.flush_seconds, stop=stop)
-        STREAMS[arguments.name](spark, source, *others, arguments.target, arguments.checkpoint, pace)
+        pace = Pace(arguments.follow, arguments.flush_rows, arguments.flush_seconds, stop=stop, journal=journal)
+        job = _with_settings(STREAMS[arguments.name], arguments.set)
+        job(spark, pace.applied_to(source), *others, arguments.target, arguments.checkpoint, pace)
 
 
 @contextmanager

@@ -1,42 +1,36 @@
-"""Sentiment, token counts and embeddings from a hosted language model, within rate and cost limits."""
+"""The models that annotate posts: a hosted service, or a replay of its recorded replies."""
 
+import hashlib
 import json
 import math
 import os
 import time
 import urllib.error
 import urllib.request
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.values import mapped, or_empty
-from tickwarden.operators.joins import lookup
-from tickwarden.operators.ordered import Ordered, total
+from tickwarden.operators.selection import top
 from tickwarden.operators.sweeps import Rows, sweep
-from tickwarden.plans.social.embeddings import DIMENSIONS
-from tickwarden.plans.social.labels import LONG_LABELS, label_of_score
-from tickwarden.plans.social.lexicon import lexicon_scorer
-from tickwarden.plans.social.redaction import redacted_posts
-from tickwarden.plans.social.scoring import BUZZ_LAYOUT
-from tickwarden.plans.social.selection import DEFAULT_BATCH_SIZE, in_batches
-from tickwarden.sinks.merge import not_stored
-from tickwarden.sinks.table import Table
-from tickwarden.sources.feeds import SOCIAL_POSTS
-from tickwarden.workspace import materialize, new_folder
-
-ENDPOINT_SETTING = "spark.tickwarden.model.endpoint"
+
 API_KEY_VARIABLE = "TICKWARDEN_MODEL_KEY"
-# The HTTP statuses after which the same request may succeed.
-TRANSIENT_STATUSES = (408, 429, 500, 502, 503, 504)
-# The usual size of a model token, by which a text's cost is estimated before it is sent.
-BYTES_PER_TOKEN = 4
+ANSWERED = 200
+# The HTTP statuses that fault the caller's key, not the texts. They end a run instead of using up its tries.
+KEY_REFUSALS = (401, 403)
+# A task that is lost pays again for what it had asked, so each is given little.
+REQUESTS_PER_TASK = 20
+REPLIES = """text_hash string, attempt int, http_status int, latency_ms bigint, sentiment_score double,
+    tokens_count bigint, embedding array<float>"""
+
+
+class Model(Protocol):
+    def answer(self, requests: DataFrame, requests_per_minute: float) -> DataFrame:
+        """The `REPLIES` to `requests`, each a batch of `texts` at one `attempt`. A text may get none."""
 
 
 class Annotation(NamedTuple):
@@ -45,12 +39,12 @@ class Annotation(NamedTuple):
     embedding: list[float]
 
 
-# Takes the redacted texts of one batch. It raises `OSError` for failures that are worth another attempt.
-Model = Callable[[Sequence[str]], Sequence[Annotation]]
+# Takes the texts of one batch, and raises `OSError` if the service fails or does not answer.
+Call = Callable[[Sequence[str]], Sequence[Annotation]]
 
 
 @dataclass(frozen=True)
-class HttpModel:
+class HttpCall:
     """A service that answers `{"texts": [...]}` with `{"results": [...]}`, one `Annotation` object each.
 
     The key is read from the executor's environment, so it is never part of a job.
@@ -62,116 +56,56 @@ class HttpModel:
     def __call__(self, texts: Sequence[str]) -> list[Annotation]:
         headers = {"Content-Type": "application/json", "Authorization": f"Bearer {os.environ[API_KEY_VARIABLE]}"}
         request = urllib.request.Request(self.endpoint, json.dumps({"texts": list(texts)}).encode(), headers)
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                results = json.load(response)["results"]
-        except urllib.error.HTTPError as error:
-            if error.code in TRANSIENT_STATUSES:
-                raise
-            raise RuntimeError(f"the model service refused a request with status {error.code}") from error
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            results = json.load(response)["results"]
         return [Annotation(*(result[name] for name in Annotation._fields)) for result in results]
 
 
-def offline_model(texts: Sequence[str]) -> list[Annotation]:
-    """For sites without a model service: word-list scores, and words hashed into a unit vector."""
-    annotations = []
-    for text, score in zip(texts, lexicon_scorer(texts)):
-        words = text.lower().split()
-        counts = np.bincount([zlib.crc32(word.encode()) % DIMENSIONS for word in words], minlength=DIMENSIONS)
-        annotations.append(Annotation(score, len(words), (counts / max(np.linalg.norm(counts), 1)).tolist()))
-    return annotations
-
-
 @dataclass(frozen=True)
-class Limits:
-    """What a run may use. `tokens_per_day` is the budget for the posts of one day, over all runs."""
-
-    requests_per_minute: float = 3000.0
-    connections: int = 8
-    tokens_per_day: float = 50_000_000
-    batch_size: int = DEFAULT_BATCH_SIZE
-    attempts: int = 5
+class ServiceModel:
+    """Makes one `call` per request from the executors. A task waits `retry_seconds`, doubled each time, to retry."""
+
+    call: Call
     retry_seconds: float = 1.0
 
+    def answer(self, requests: DataFrame, requests_per_minute: float) -> DataFrame:
+        tasks = math.ceil(requests.count() / REQUESTS_PER_TASK) or 1
+        spacing = 60 * min(tasks, requests.sparkSession.sparkContext.defaultParallelism) / requests_per_minute
+        queues = requests.select("attempt", "texts").repartition(tasks).sortWithinPartitions("attempt")
+        return sweep(queues, partial(_send, self.call, spacing, self.retry_seconds), REPLIES)
 
-DEFAULT_LIMITS = Limits()
 
+@dataclass(frozen=True)
+class RecordedModel:
+    """Answers a text's nth attempt with the nth of its recorded `replies`. Nothing is sent, so no rate applies."""
 
-def annotate_posts(posts: DataFrame, target: str, model: Model, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Have `model` annotate the posts that the table at `target` lacks, the most engaging first.
+    replies: DataFrame
 
-    Returns every post with its `status`: `annotated`, `empty`, or `deferred` if its day's budget ran
-    out. A later run with more budget takes up the deferred posts, and pays for no stored post again.
-    """
-    table = Table(posts.sparkSession, target, BUZZ_LAYOUT)
-    clean = redacted_posts(posts).select(
-        "post_id", "event_time", or_empty("token_symbol"), F.expr("nvl(engagement, 0) AS engagement"), "clean_text"
-    )
-    pending = not_stored(table, clean.where("clean_text != ''"), SOCIAL_POSTS.identity)
-    if limits.tokens_per_day < math.inf:
-        pending = _within_budget(pending, table, limits.tokens_per_day)
-    requests = in_batches(pending.drop("engagement"), limits.batch_size).selectExpr(
-        "token_symbol", "batch.post_id", "transform(batch.event_time, t -> unix_micros(t)) AS times", "batch.clean_text"
-    )
-    answers = sweep(
-        requests.repartition(limits.connections),
-        partial(_call_model, model, limits),
-        """post_id bigint, event_time timestamp, token_symbol string, sentiment_score double, tokens_count bigint,
-        embedding array<float>""",
-    )
-    # Answers cost money, so they are written down before any later step can fail and ask for them again.
-    table.append(materialize(answers))
-
-    stored = table.read().drop("event_time", "token_symbol")
-    every_post = clean.selectExpr("post_id", "event_time", "token_symbol", "clean_text = '' AS is_empty").distinct()
-    return (
-        every_post.join(stored, "post_id", "left")
-        .withColumn("sentiment_label", mapped(label_of_score(), LONG_LABELS))
-        .withColumn("status", F.expr("nvl2(tokens_count, 'annotated', if(is_empty, 'empty', 'deferred'))"))
-        .drop("is_empty")
-    )
-
-
-def _within_budget(pending: DataFrame, table: Table, tokens_per_day: float) -> DataFrame:
-    day = F.to_date("event_time").alias("day")
-    queue = Ordered.of(pending.select("*", day), ["day"], [F.desc("engagement"), F.length("clean_text"), "post_id"])
-    costed = queue.running(cost=total(f"ceil(octet_length(clean_text) / {BYTES_PER_TOKEN})")).rows
-    if table.exists:
-        spent = table.read().groupBy(day).agg(F.sum("tokens_count").alias("spent"))
-        costed = lookup(costed, spent, ["day"]).withColumn("cost", F.expr("cost + nvl(spent, 0)"))
-    return costed.where(F.col("cost") <= tokens_per_day).select(*pending.columns)
-
-
-def _call_model(model: Model, limits: Limits, requests: Rows) -> Rows:
-    """Send one connection's requests, spaced so that all connections together keep to the rate."""
-    spacing = 60 * limits.connections / limits.requests_per_minute
-    for token_symbol, post_ids, times, texts in requests:
-        for attempt in range(1, limits.attempts + 1):
-            due = time.monotonic() + spacing
-            try:
-                annotations = model(texts)
-                break
-            except OSError:
-                if attempt == limits.attempts:
-                    raise
-                time.sleep(max(spacing, limits.retry_seconds * 2 ** (attempt - 1)))
-        for post_id, event_time, annotation in zip(post_ids, times, annotations, strict=True):
-            yield post_id, event_time, token_symbol, *annotation
-        if (pause := due - time.monotonic()) > 0:
-            time.sleep(pause)
-
-
-def score_posts_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post annotated by the service named in `ENDPOINT_SETTING`, or by `offline_model` if none is.
-
-    The column `model` tells which of the two it was.
-    """
-    endpoint = spark.conf.get(ENDPOINT_SETTING, None)
-    if endpoint:
-        model, limits = HttpModel(endpoint), DEFAULT_LIMITS
-    else:
-        # Nothing is billed or throttled offline.
-        cores = spark.sparkContext.defaultParallelism
-        model, limits = offline_model, Limits(requests_per_minute=math.inf, connections=cores, tokens_per_day=math.inf)
-    annotated = annotate_posts(SOCIAL_POSTS.read(spark, data_dir), new_folder(spark, "annotations"), model, limits)
-    return annotated.withColumn("model", F.lit("hosted" if endpoint else "offline"))
+    def answer(self, requests: DataFrame, requests_per_minute: float) -> DataFrame:
+        asked = requests.select("attempt", F.explode("texts")).select(F.sha2("col", 256).alias("text_hash"), "attempt")
+        last_attempt = requests.agg(F.max("attempt")).first()[0] or 1
+        numbered = top(self.replies, ["text_hash"], ["reply_id"], last_attempt, "attempt")
+        return asked.join(numbered, ["text_hash", "attempt"]).drop("reply_id")
+
+
+def _send(call: Call, spacing: float, retry_seconds: float, requests: Rows) -> Rows:
+    """Send one task's requests, spaced so that all running tasks together keep to the rate."""
+    began = time.monotonic()
+    for attempt, texts in requests:
+        _sleep_until(began + retry_seconds * (2 ** (attempt - 1) - 1))
+        sent = time.monotonic()
+        try:
+            status, annotations = ANSWERED, call(texts)
+        except OSError as error:
+            status = error.code if isinstance(error, urllib.error.HTTPError) else None
+            if status in KEY_REFUSALS:
+                raise PermissionError(f"the model service refused the key with status {status}") from error
+            annotations = [(None, None, None)] * len(texts)
+        latency_ms = round(1000 * (time.monotonic() - sent))
+        for text, annotation in zip(texts, annotations, strict=True):
+            yield hashlib.sha256(text.encode()).hexdigest(), attempt, status, latency_ms, *annotation
+        _sleep_until(sent + spacing)
+
+
+def _sleep_until(instant: float) -> None:
+    time.sleep(max(instant - time.monotonic(), 0))

@@ -1,7 +1,7 @@
 """Time charts by an attribute that may have millions of values."""
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +59,25 @@ def chart_spans(spans: DataFrame, attribute: str = "http.route", grain: timedelt
     return points.fillna(0, list(SPAN_COUNTS))
 
 
-def chart_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_top_groups(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    attribute: str = "client.id",
+    grain: timedelta = HOUR,
+) -> DataFrame:
     """Hourly log volume of the ten busiest clients and of all others."""
-    return chart_logs(LOG_RECORDS.read(spark, data_dir))
+    return chart_logs(LOG_RECORDS.read(spark, data_dir, since, until), attribute, grain)
 
 
-def chart_route_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_route_latency(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    attribute: str = "http.route",
+    grain: timedelta = HOUR,
+) -> DataFrame:
     """Hourly calls, errors and latency of the five busiest HTTP routes and of all others."""
-    return chart_spans(TRACE_SPANS.read(spark, data_dir))
+    return chart_spans(TRACE_SPANS.read(spark, data_dir, since, until), attribute, grain)

@@ -10,8 +10,8 @@ from tickwarden.functions.times import DAY, HOUR, MINUTE, window_start
 from tickwarden.functions.values import or_empty, sql_columns
 from tickwarden.operators.ordered import Ordered
 from tickwarden.operators.percentiles import exact_percentiles
-from tickwarden.operators.selection import top
-from tickwarden.plans.telemetry.spans import HAS_FAILED, IS_TIMED, LATENCY_MS, SLOW_NS, distinct_spans
+from tickwarden.operators.selection import top_distinct
+from tickwarden.plans.telemetry.spans import HAS_FAILED, IS_TIMED, LATENCY_MS, SLOW_NS, WHOLE_MS, distinct_spans
 from tickwarden.sources.feeds import TRACE_SPANS
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -27,10 +27,10 @@ STATEMENT_REWRITES = (
 
 def slowest_spans(spans: DataFrame, count: int = 100) -> DataFrame:
     """Each service's slowest spans in the default trace view."""
-    timed = distinct_spans(
-        spans.where(IS_TIMED), or_empty("service_name"), "start_time", "status_code", "duration_ns", "span_name"
+    timed = spans.where(IS_TIMED).select(
+        *TRACE_SPANS.identity, or_empty("service_name"), "start_time", "status_code", "duration_ns", "span_name"
     )
-    slowest = top(timed, ["service_name"], [F.desc("duration_ns"), "trace_id", "span_id"], count, "slow_rank")
+    slowest = top_distinct(timed, ["service_name"], [F.desc("duration_ns"), "trace_id", "span_id"], count, "slow_rank")
     return slowest.selectExpr(
         "service_name",
         "slow_rank",
@@ -38,7 +38,7 @@ def slowest_spans(spans: DataFrame, count: int = 100) -> DataFrame:
         "span_id",
         "start_time",
         "status_code",
-        "bigint(bround(duration_ns * 0.000001BD)) AS duration_ms",
+        f"{WHOLE_MS} AS duration_ms",
         "span_name",
     )
 
@@ -49,16 +49,16 @@ def operation_performance(spans: DataFrame, width: timedelta = 5 * MINUTE) -> Da
     calls = distinct_spans(
         spans, or_empty("service_name"), "span_name", window_start("start_time", width), "status_code", "duration_ns"
     )
-    totals = calls.groupBy(*keys).agg(
-        *sql_columns(
-            "count(*) AS requests",
-            f"count(*) / {width.total_seconds()}D AS requests_per_second",
-            f"count_if({HAS_FAILED}) / count(*) AS error_share",
-            f"avg({LATENCY_MS}) AS mean_ms",
-        )
-    )
+    sums = {"requests": "1L", "errors": f"int({HAS_FAILED})", "timed": f"int({IS_TIMED})", "total_ms": LATENCY_MS}
     shares = {f"{name}_ms": share for name, share in PERCENTILES.items()}
-    return totals.join(exact_percentiles(calls, keys, LATENCY_MS, shares), keys, "left")
+    return exact_percentiles(calls, keys, LATENCY_MS, shares, sums).selectExpr(
+        *keys,
+        "requests",
+        f"requests / {width.total_seconds()}D AS requests_per_second",
+        "errors / requests AS error_share",
+        "try_divide(total_ms, timed) AS mean_ms",
+        *shares,
+    )
 
 
 def sketched_latencies(spans: DataFrame, rank_error: float = 0.0005) -> DataFrame:

@@ -6,7 +6,9 @@ joined by `OR`. Parentheses group, and a leading `-` or `NOT` reverses. It becom
 
 import re
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,26 @@ from tickwarden.sources.feeds import LOG_RECORDS, TRACE_SPANS
 TEXT_SEARCH = '(ledger AND timeout) OR "connection reset"'
 PROPERTY_SEARCH = "level:err http.status_code:50 -deployment.environment:staging"
 
-# Search fields that stand for a column. Any other field is an attribute key.
-FIELD_COLUMNS = {"level": "severity_text", "service": "service_name"}
-
 TOKEN = re.compile(r'[()-]|(?:[^\s()"]|"[^"]*")+')
 END = ""
 
 
+class Fields(NamedTuple):
+    """The search fields that stand for `columns`. Any other is a key of the row's `attributes`, or of its resource."""
+
+    columns: Mapping[str, str]
+    attributes: str
+
+    def value(self, field: str) -> Column:
+        if field in self.columns:
+            return F.col(self.columns[field])
+        return F.coalesce(F.col(self.attributes)[field], F.col("resource_attributes")[field])
+
+
+LOG_FIELDS = Fields({"level": "severity_text", "service": "service_name"}, "log_attributes")
+SPAN_FIELDS = Fields({"status": "status_code", "service": "service_name", "name": "span_name"}, "span_attributes")
+
+
 class SearchError(ValueError):
     """A search expression that cannot be understood."""
 
@@ -70,25 +85,18 @@ def matches_text(text: str, search: str) -> Column:
     return F.col(text).isNotNull() & search_condition(search, term)
 
 
-def matches_properties(search: str) -> Column:
-    """Whether a log matches `field:value` terms, each of which asks that the field contain the value."""
+def matches_properties(search: str, fields: Fields = LOG_FIELDS) -> Column:
+    """Whether a row matches `field:value` terms, each of which asks that the field contain the value."""
 
     def term(token: str) -> Column:
         field, _, value = token.partition(":")
         if not field or not value or '"' in field:
             raise SearchError(f"expected field:value, not {token!r}")
-        return log_field(field).rlike(_literal(value))
+        return fields.value(field).rlike(_literal(value))
 
     return search_condition(search, term)
 
 
-def log_field(field: str) -> Column:
-    """A log's value for a search field. The log's own attribute goes before that of its resource."""
-    if field in FIELD_COLUMNS:
-        return F.col(FIELD_COLUMNS[field])
-    return F.coalesce(F.col("log_attributes")[field], F.col("resource_attributes")[field])
-
-
 def _literal(token: str) -> str:
     return "(?i)" + re.escape(token.replace('"', ""))
 
@@ -109,16 +117,27 @@ def search_text(logs: DataFrame, spans: DataFrame, search: str = TEXT_SEARCH) ->
 
 def search_properties(logs: DataFrame, search: str = PROPERTY_SEARCH) -> DataFrame:
     """The logs that match a `field:value` search, in the default log view plus their HTTP status."""
-    return logs.where(matches_properties(search)).select(
-        "time_unix_nano", "service_name", "severity_text", "body", log_field("http.status_code").alias("http_status")
-    )
+    hits = logs.where(matches_properties(search)).withColumn("http_status", LOG_FIELDS.value("http.status_code"))
+    return hits.select("time_unix_nano", "service_name", "severity_text", "body", "http_status")
 
 
-def search_telemetry(spark: SparkSession, data_dir: str, search: str = TEXT_SEARCH) -> DataFrame:
+def search_telemetry(
+    spark: SparkSession,
+    data_dir: str,
+    search: str = TEXT_SEARCH,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
     """Logs and spans that match a full-text search."""
-    return search_text(LOG_RECORDS.read(spark, data_dir), TRACE_SPANS.read(spark, data_dir), search)
+    return search_text(*(feed.read(spark, data_dir, since, until) for feed in (LOG_RECORDS, TRACE_SPANS)), search)
 
 
-def search_logs_by_property(spark: SparkSession, data_dir: str, search: str = PROPERTY_SEARCH) -> DataFrame:
+def search_logs_by_property(
+    spark: SparkSession,
+    data_dir: str,
+    search: str = PROPERTY_SEARCH,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
     """Logs that match a search by level, service or attribute."""
-    return search_properties(LOG_RECORDS.read(spark, data_dir), search)
+    return search_properties(LOG_RECORDS.read(spark, data_dir, since, until), search)

@@ -7,6 +7,7 @@ from tickwarden.sources.feeds import TRACE_SPANS
 HAS_FAILED = "status_code <=> 'Error'"
 IS_TIMED = "duration_ns >= 0"
 LATENCY_MS = f"if({IS_TIMED}, duration_ns / 1e6, NULL)"
+WHOLE_MS = f"if({IS_TIMED}, bigint(bround(duration_ns * 0.000001BD)), NULL)"
 SLOW_NS = 100_000_000
 
 
