@@ -4,11 +4,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, rows_of
+from tests.support import at, column, rows_of
+from tickwarden.operators.ordered import SLICE, Ordered
 from tickwarden.plans.alerts.incidents import alert_rule_performance
 from tickwarden.plans.alerts.live import live_order_bursts
 from tickwarden.plans.market.book_analysis import crossed_book_periods
 from tickwarden.plans.risk.positions import daily_user_positions
+from tickwarden.plans.risk.round_trips import round_trips
 from tickwarden.plans.risk.spoofing import spoofed_margin_orders, spoofed_orders
 from tickwarden.plans.telemetry.charts import chart_route_latency
 from tickwarden.plans.telemetry.logs import log_patterns
@@ -35,6 +37,16 @@ def test_a_later_large_fill_does_not_hide_a_spoof(spark, landing, query, orders,
     assert rows_of(query(spark, landing.dir), "order_id", "fill_quantity") == [(1, 10.0)]
 
 
+def test_one_bots_fills_are_matched_across_the_tasks_that_share_them(spark_at_scale, monkeypatch):
+    slicings, original = [], Ordered.of
+    monkeypatch.setattr(Ordered, "of", lambda *arguments: slicings.append(original(*arguments)) or slicings[-1])
+    terms = "7L AS user_id", "'A' AS symbol", "2D AS price", "3D AS quantity"
+    turns = "if(id < 3000, 'BUY', 'SELL') AS side", "timestamp_millis(99000 + id) AS event_time"
+    fills = spark_at_scale.range(4000).selectExpr("id AS event_id", "id AS trade_id", *turns, *terms)
+    assert rows_of(round_trips(fills), "event_id", "reversal_event_id") == [(buy, 3000) for buy in range(3000)]
+    assert max(column(slicings[0].sliced.groupBy(SLICE).count(), "count")) < 4000 / 3
+
+
 def test_rule_performance(spark, landing):
     story = [("a", 0, "firing"), ("a", 30, "firing"), ("a", 60, "resolved"), ("b", 0, "firing"), ("b", 160, "resolved")]
     alerts = [{"entity": entity, "emitted_at": at(second), "alert_state": state} for entity, second, state in story]

@@ -7,6 +7,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.times import time_span
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.ordered import SLICE, Ordered
 from tickwarden.operators.sweeps import Rows, sweep
@@ -20,14 +21,16 @@ def earliest_arrivals(starts: DataFrame, hops: DataFrame) -> DataFrame:
     `hop_time`, `node`, `next_node`) can be taken if its node was reached at or before its time.
 
     The hops are sliced by time, and one ordered sweep follows paths of any length within a slice. A
-    pass is thus needed only each time a path moves on to a later slice, not for each hop, and it runs
-    only the slices that hold a hop out of a newly reached node.
+    pass is thus needed only each time a path moves on to a later slice, not for each hop. It reads only
+    the hops after the earliest new arrival, and runs only the slices that hold a hop out of such a node.
     """
     timeline = Ordered.of(hops, ["graph"], ["hop_time", "node", "next_node"])
     states = Iterations(hops.sparkSession, "arrivals")
     reached = _earliest(starts.withColumn("is_new", F.lit(True)))
     while True:
-        open_hops = lookup(timeline.sliced, reached.where("is_new"), ["graph", "node"]).selectExpr(
+        news = reached.where("is_new")
+        ahead = timeline.sliced.where(F.col("hop_time") >= time_span(news, "reached_at")[0])
+        open_hops = lookup(ahead, news, ["graph", "node"]).selectExpr(
             SLICE, "graph", "hop_time", "node", "next_node", "coalesce(reached_at <= hop_time, false) AS is_open"
         )
         active = open_hops.where("is_open").select(SLICE).distinct().collect()

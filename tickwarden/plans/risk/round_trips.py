@@ -3,25 +3,30 @@
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections import deque
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE, micros
+from tickwarden.operators.joins import lookup
+from tickwarden.operators.ordered import SLICE, Ordered
+from tickwarden.operators.selection import earliest
 from tickwarden.operators.sweeps import Rows, sweep
 from tickwarden.plans.risk.orders import landed_fills
+from tickwarden.workspace import materialize
 
 OPPOSITE = {"BUY": "SELL", "SELL": "BUY"}
 CELL = ("user_id", "symbol", "time_cell", "quantity_cell", "price_cell")
 # A cell is this many tolerances wide, so that few fills have to be copied into a neighbouring one.
 TOLERANCES_PER_CELL = 8
-ROUND_TRIP_SCHEMA = """event_id bigint, reversal_event_id bigint, user_id bigint, symbol string, side string,
-    quantity double, event_time timestamp, gap_seconds double"""
+PART = (SLICE, *CELL)
+FILL = ("side", "price", "quantity", "event_time", "event_id", "trade_id")
 
 
 def round_trips(
@@ -30,8 +35,8 @@ def round_trips(
     """The fills that their user undoes soon after at nearly the same size and price, each with its first undoing.
 
     Fills are laid on a grid of time, quantity and price, and copied into the neighbouring cells whose
-    fills they could undo. One pass over a cell in time order then settles each fill, so a busy account
-    spreads over many tasks and its fills are never all paired up.
+    fills they could undo. Cells are sliced by time, so even one bot's fills of a single size spread over many
+    tasks. One pass over each slice settles most fills, and those left open go on to their cell's later slices.
     """
     instant, cell_length = F.unix_micros("event_time"), TOLERANCES_PER_CELL * max(micros(within), 1)
     own_time = F.floor(instant / cell_length)
@@ -45,13 +50,23 @@ def round_trips(
         placed = placed.withColumn(name, F.explode(F.sequence(first, last)))
         placed = placed.withColumn("is_home", F.col("is_home") & (F.col(name) == own))
 
-    cell = Window.partitionBy(*CELL)
-    two_sided = placed.repartition(*CELL).withColumn("two_sided", F.min("side").over(cell) != F.max("side").over(cell))
-    ordered = two_sided.where("two_sided").sortWithinPartitions(*CELL, "event_time", "event_id")
-    return sweep(
-        ordered.select(*CELL, "is_home", "side", "price", "quantity", "event_time", "event_id", "trade_id"),
-        partial(_match_reversals, micros(within), quantity_tolerance, price_tolerance),
-        ROUND_TRIP_SCHEMA,
+    two_sided = placed.groupBy(*CELL).agg(F.expr("count_if(side = 'BUY') NOT IN (0, count(*)) AS has_both"))
+    placed = lookup(placed.select(*CELL, *FILL, "is_home"), two_sided.where("has_both"), CELL, "left_semi")
+    cells = Ordered.of(placed, CELL, ["event_time", "event_id"])
+
+    def walk(rows: DataFrame) -> DataFrame:
+        step = partial(_match_reversals, micros(within), quantity_tolerance, price_tolerance)
+        outcome = rows.selectExpr(*PART, *FILL, "bigint(NULL) AS reversal_event_id", "double(NULL) AS gap_seconds")
+        return sweep(cells.in_parts(rows).select(*PART, "is_home", *FILL), step, outcome.schema)
+
+    walked = materialize(walk(cells.sliced))
+    parts = F.broadcast(cells.borders.withColumnRenamed(SLICE, "later"))
+    handed_on = lookup(walked.where("reversal_event_id IS NULL"), parts, CELL, "inner").where(f"later > {SLICE}")
+    handed_on = handed_on.selectExpr(f"later AS {SLICE}", *CELL, *FILL, "true AS is_home")
+    walked_on = walk(handed_on.unionByName(cells.border_rows().withColumn("is_home", F.lit(False))))
+    found = walked.union(walked_on).where("reversal_event_id IS NOT NULL")
+    return earliest(found, ["event_id"], ["gap_seconds", "reversal_event_id"]).select(
+        "event_id", "reversal_event_id", "user_id", "symbol", "side", "quantity", "event_time", "gap_seconds"
     )
 
 
@@ -87,6 +102,9 @@ class _OpenFills:
         self._by_terms: list[_Fill] = []
         self._by_time: deque[_Fill] = deque()
 
+    def __iter__(self) -> Iterator[_Fill]:
+        return iter(self._by_terms)
+
     def add(self, fill: _Fill) -> None:
         insort(self._by_terms, fill)
         self._by_time.append(fill)
@@ -119,17 +137,20 @@ class _OpenFills:
 
 
 def _match_reversals(max_gap: int, quantity_tolerance: float, price_tolerance: float, rows: Rows) -> Rows:
-    for (user_id, symbol, *_), cell in groupby(rows, itemgetter(slice(len(CELL)))):
+    """Each home fill that its part undoes, and without a reversal those that are still open at the part's end."""
+    for part, members in groupby(rows, itemgetter(slice(len(PART)))):
         waiting = {side: _OpenFills(quantity_tolerance, price_tolerance) for side in OPPOSITE}
-        for row in cell:
-            is_home, side, *terms = row[len(CELL) :]
+        for row in members:
+            is_home, side, *terms = row[len(PART) :]
             later, first_side = _Fill(*terms), OPPOSITE[side]
             waiting[first_side].forget_before(later.time - max_gap)
             for first in waiting[first_side].take_undone_by(later):
-                gap = (later.time - first.time) / 1e6
-                yield first.event_id, later.event_id, user_id, symbol, first_side, first.quantity, first.time, gap
+                yield *part, first_side, *first, later.event_id, (later.time - first.time) / 1e6
             if is_home:
                 waiting[side].add(later)
+        for side, still_open in waiting.items():
+            still_open.forget_before(later.time - max_gap)
+            yield from ((*part, side, *fill, None, None) for fill in still_open)
 
 
 def wash_trade_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
