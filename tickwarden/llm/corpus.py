@@ -30,9 +30,15 @@ def one_row_per_document(docs: DataFrame, columns: Sequence[Column | str]) -> Da
     return rows.groupBy("doc_id").agg(F.max("_row").alias("_row")).select("doc_id", "_row.*").drop("_lot")
 
 
+def is_drawn(lot: Column | str, rows: Column, size: int) -> Column:
+    """Whether a row's hash `lot` puts it among a few more than `size` of so many `rows`.
+
+    Thinning by this before an exact cut keeps every task from handing on `size` rows of its own.
+    """
+    return F.pmod(lot, F.lit(LOTS)) / LOTS * rows < 1.1 * size + 100
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most `size` rows, chosen and ordered by a hash of `key`, so that partitioning does not matter."""
     lot = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(LOTS))
-    # Thinning first keeps every task from handing on `size` rows of its own.
-    share = min(1.0, (1.1 * size + 100) / max(rows.count(), 1))
-    return rows.where(lot < int(share * LOTS)).orderBy(lot, *rows.columns).limit(size)
+    return rows.where(is_drawn(lot, F.lit(rows.count()), size)).orderBy(lot, *rows.columns).limit(size)

@@ -27,9 +27,10 @@ from tickwarden.llm.batches import (
     run_offsets,
     split_words,
 )
-from tickwarden.llm.corpus import WORD
+from tickwarden.llm.corpus import WORD, is_drawn
 from tickwarden.llm.crf import ChainCrf, Sequences
 from tickwarden.operators.selection import top
+from tickwarden.workspace import materialize, scratch_space
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -95,7 +96,8 @@ def fit_language_model(docs: DataFrame, passages_per_language: int = 1000, seed:
     The sample is chosen by hash and holds at most `passages_per_language` passages of `PASSAGE_WORDS`
     words for each language, of which there may be `MAX_LANGUAGES`.
     """
-    passages = _sample_passages(docs, passages_per_language, seed).toArrow()
+    with scratch_space(docs.sparkSession):
+        passages = _sample_passages(docs, passages_per_language, seed).toArrow()
     passages = passages.sort_by([("lang", "ascending"), ("draw", "ascending")])
     languages = tuple(passages["lang"].unique().to_pylist()) or (UNDETERMINED,)
     words = _letters(pc.list_flatten(passages["words"]).cast(pa.string()).combine_chunks())
@@ -113,20 +115,23 @@ def fit_language_model(docs: DataFrame, passages_per_language: int = 1000, seed:
 
 
 def _sample_passages(docs: DataFrame, count: int, seed: int) -> DataFrame:
-    """Draw `count` documents per language, cut them whole into passages, and draw `count` of those."""
+    """Draw about `count` documents per language, cut them whole into passages, and draw `count` of those."""
     usable = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
-    drawn = top(usable.select("lang", "lot"), ["lang"], ["lot"], count, "draw")
-    last_lots = drawn.groupBy("lang").agg(F.max("lot")).take(MAX_LANGUAGES + 1)
-    if len(last_lots) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
-    last_lot = F.create_map(*(F.lit(value) for row in last_lots for value in row)).cast("map<string,bigint>")
-    chosen = usable.where(F.col("lot") <= last_lot[F.col("lang")]).distinct()
+    chosen = _thinned(usable.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")), count).distinct()
     chosen = chosen.select("lang", "lot", F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(WORD), 0).alias("all"))
     cut = f"transform(sequence(1, size(all), {PASSAGE_WORDS}), start -> slice(all, start, {PASSAGE_WORDS}))"
     passages = chosen.selectExpr("lang", "lot", f"posexplode({cut}) AS (number, words)")
-    return top(passages, ["lang"], [F.xxhash64("lot", "number", "words")], count, "draw")
+    passages = materialize(passages.withColumn("lot", F.xxhash64("lot", "number", "words")))
+    return top(_thinned(passages, count), ["lang"], ["lot"], count, "draw")
+
+
+def _thinned(rows: DataFrame, count: int) -> DataFrame:
+    """A few more than `count` rows of each language, by their `lot`. No row is shuffled."""
+    sizes = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,bigint>")
+    return rows.where(is_drawn("lot", size_of[F.col("lang")], count))
 
 
 def _code_switched_batches(words: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
