@@ -104,7 +104,9 @@ def plan_mix(
     uses = uses.selectExpr(
         "doc_id", "epoch", "source", f"middle DIV {block_words} AS block", f"xxhash64({seed}, epoch, doc_id) AS place"
     )
-    return Mix(documents.drop("end", "wanted"), quotas, lookup(uses, blocks, ["source", "block"], "inner"), shards)
+    # Spark would judge the blocks by the few quota rows that they unfold from, and broadcast them.
+    draws = lookup(uses, blocks.hint("merge"), ["source", "block"], "inner")
+    return Mix(documents.drop("end", "wanted"), quotas, draws, shards)
 
 
 def _with_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
