@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.batches import lengths_of, map_texts, owners, sigmoid, text_slices, with_valid_text
+from tickwarden.llm.corpus import is_drawn
 from tickwarden.llm.pii_candidates import KINDS, Candidate, candidates
 from tickwarden.llm.pii_labelers import AGAINST, FOR, LABELERS, votes_on
+from tickwarden.operators.joins import lookup
 from tickwarden.operators.selection import top
 from tickwarden.workspace import materialize, scratch_space
 
@@ -31,6 +33,7 @@ PRIOR_RELIABILITY, PRIOR_VOTES = 0.95, 20
 FEATURE_SLOTS = 1 << 16
 TRAINING_STEPS = 200
 SPANS = "spans array<struct<kind:string,start:bigint,end:bigint,score:double>>"
+PATTERN = ("kind", "votes")
 VOTED = pa.schema({"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
 
 
@@ -88,17 +91,18 @@ class PiiModel:
 def fit_pii_model(docs: DataFrame, spans_per_pattern: int = 100) -> PiiModel:
     """Learn from `docs.text`. Reliabilities rest on every candidate.
 
-    The classifier is fitted on at most `spans_per_pattern` candidates of each kind and pattern of
-    votes. How many patterns there can be depends on the labelers, not on the corpus.
+    The classifier is fitted on at most `spans_per_pattern` distinct candidates of each kind and pattern
+    of votes. How many patterns there can be depends on the labelers, not on the corpus.
     """
     with scratch_space(docs.sparkSession):
         voted = with_valid_text(docs).mapInArrow(_voted, "kind string, votes array<tinyint>, features array<int>")
-        voted = materialize(voted)
-        patterns = voted.groupBy("votes").count().orderBy("votes").toArrow()
-        drawn = voted.withColumn("lot", F.xxhash64("features"))
-        sample = top(drawn, ["kind", "votes"], ["lot"], spans_per_pattern, "draw").toArrow().sort_by("lot")
+        voted = materialize(voted.groupBy(*PATTERN, "features").count().withColumn("lot", F.xxhash64("features")))
+        sizes = materialize(voted.groupBy(*PATTERN).agg(F.sum("count").alias("spans"), F.count("*").alias("distinct")))
+        drawn = lookup(voted, sizes, PATTERN, "inner").where(is_drawn("lot", F.col("distinct"), spans_per_pattern))
+        sample = top(drawn, PATTERN, ["lot"], spans_per_pattern, "draw").toArrow().sort_by("lot")
+        patterns = sizes.orderBy(*PATTERN).toArrow()
 
-    reliability = estimate_reliabilities(_vote_matrix(patterns), patterns["count"].to_numpy())
+    reliability = estimate_reliabilities(_vote_matrix(patterns), patterns["spans"].to_numpy())
     targets = sigmoid(PRIOR_LOG_ODDS + _vote_matrix(sample) @ _log_odds(reliability))
     names = (labeler.__name__ for labeler in LABELERS)
     return PiiModel(dict(zip(names, reliability.tolist())), _fit_logistic(sample["features"].combine_chunks(), targets))
