@@ -2,7 +2,8 @@
 
 Exact copies are one vector with a weight. The vectors of one filter are compared in tiles of bounded
 size, and a tile returns link counts and one link per vector, never its pairs. A pair that shares
-several filters counts only in the first of them.
+several filters counts only in the fullest of them, so a crowd of near copies is compared once and not
+again in each of its filters.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.values import sql_columns
 from tickwarden.llm.batches import lengths_of, offsets_of, owners, runs, whole_groups
 from tickwarden.llm.product_code import ProductCode
 from tickwarden.llm.vectors import IS_USABLE, count_and_width, directions, matrix
@@ -19,7 +21,8 @@ from tickwarden.operators.components import connected_components, join_labels
 from tickwarden.operators.joins import lookup
 from tickwarden.workspace import materialize
 
-TILE = ("label", "filter", "low", "high")
+BUCKET = ("label", "filter")
+TILE = (*BUCKET, "low", "high")
 
 
 def embedding_groups(
@@ -65,20 +68,37 @@ def embedding_groups(
     return result.withColumn("kept", F.expr("vec_id = component_id"))
 
 
-def _tiles(distinct: DataFrame, tile_rows: int) -> DataFrame:
-    """The vectors of every filter that holds several, dealt into parts, with every two parts forming a tile."""
+def _visits(distinct: DataFrame) -> DataFrame:
+    """Each vector in each filter that it shares, with the fuller shared filters that come `earlier`."""
     members = distinct.select("id", "label", F.explode("filters").alias("filter"))
-    crowds = members.groupBy("label", "filter").count().where("count > 1")
-    shared = lookup(members, crowds, ["label", "filter"], "inner")
-    shared = shared.selectExpr("id", "filter", f"ceil(count / {tile_rows}) AS parts")
-    filled = shared.join(distinct.drop("content"), "id").selectExpr(
-        "* EXCEPT (filters, parts)",
-        "filter(filters, number -> number < filter) AS earlier",
-        "pmod(xxhash64(id), parts) AS part",
-        "explode(sequence(0, parts - 1)) AS partner",
+    shared = lookup(members, members.groupBy(*BUCKET).count().where("count > 1"), BUCKET, "inner")
+    in_turn = F.expr("sort_array(collect_list(struct(-count, filter))).filter AS filters")
+    ranked = materialize(shared.groupBy("id", "label").agg(in_turn))
+    visits = ranked.selectExpr("*", "posexplode(filters) AS (place, filter)")
+    return visits.selectExpr("id", *BUCKET, "slice(filters, 1, place) AS earlier", "get(earlier, 0) AS fullest")
+
+
+def _tiles(distinct: DataFrame, tile_rows: int) -> DataFrame:
+    """A filter's vectors dealt into parts, with every two parts that may hold a new pair forming a tile.
+
+    The largest set of them that came through the same fullest filter is settled: its parts need not meet.
+    """
+    visits = _visits(distinct)
+    sets = visits.groupBy(*BUCKET, "fullest").count().groupBy(*BUCKET)
+    sizes = sets.agg(*sql_columns("sum(count) AS total", "max(nvl2(fullest, struct(count, fullest), NULL)) AS settled"))
+    sizes = sizes.selectExpr(
+        *BUCKET,
+        "settled.fullest AS settled_in",
+        f"ceil((total - nvl(settled.count, 0)) / {tile_rows}) AS open_parts",
+        f"ceil(nvl(settled.count, 0) / {tile_rows}) AS settled_parts",
     )
-    tiled = filled.selectExpr("* EXCEPT (partner)", "least(part, partner) AS low", "greatest(part, partner) AS high")
-    return tiled.repartition(*TILE).sortWithinPartitions(*TILE, "id")
+    part = "if(fullest = settled_in, open_parts + pmod(xxhash64(id), settled_parts), pmod(xxhash64(id), open_parts))"
+    partners = "sequence(0, open_parts + if(part < open_parts, settled_parts, 0) - 1)"
+    dealt = lookup(visits, sizes.where("open_parts > 0"), BUCKET, "inner").withColumn("part", F.expr(part))
+    filled = dealt.join(distinct.select("id", "copies", "embedding"), "id")
+    paired = filled.selectExpr("id", "copies", "embedding", *BUCKET, "earlier", "part", f"explode({partners}) AS other")
+    tiled = paired.selectExpr("* EXCEPT (other)", "least(part, other) AS low", "greatest(part, other) AS high")
+    return tiled.repartition(*TILE).sortWithinPartitions(*TILE, "part", "id")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], width: int, min_cosine: float) -> Iterator[pa.RecordBatch]:
@@ -92,21 +112,23 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, min_cosine: float) ->
         links, linked_ids = np.zeros(len(batch), np.int64), ids.copy()
         for start, end in runs(*keys):
             tile = slice(start, end)
-            # A tile of two parts compares across them only; each part also has a tile of its own.
-            sides = ids[tile] if low[start] == high[start] else part[tile]
-            is_link = (points[tile] @ points[tile].T >= min_cosine) & (sides[:, None] < sides)
+            left, right = (np.flatnonzero(part[tile] == side[start]) for side in (low, high))
+            is_link = (points[tile][left] @ points[tile][right].T >= min_cosine) & (left[:, None] < right)
             if not is_link.any():
                 continue
-            is_link &= ~_share_any(earlier[earlier_offsets[start] : earlier_offsets[end]], earlier_counts[tile])
-            links[tile] = (is_link | is_link.T) @ copies[tile]
-            linked_ids[tile] = ids[tile][join_labels(np.arange(end - start), np.stack(np.nonzero(is_link)))]
+            passed = _memberships(earlier[earlier_offsets[start] : earlier_offsets[end]], earlier_counts[tile])
+            is_link &= passed[left] @ passed[right].T == 0
+            links[start + left] += is_link @ copies[start + right]
+            links[start + right] += is_link.T @ copies[start + left]
+            one, other = np.nonzero(is_link)
+            linked_ids[tile] = ids[tile][join_labels(np.arange(end - start), np.stack([left[one], right[other]]))]
         yield pa.record_batch({"id": ids, "links": links, "linked_id": linked_ids}).filter(links > 0)
 
 
-def _share_any(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For every two lists, whether they have a value in common."""
+def _memberships(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row per list, with a 1 in the column of each of its values that another list has too."""
     _, column, uses = np.unique(values, return_inverse=True, return_counts=True)
     is_shared = uses > 1
     holds = np.zeros((len(lengths), is_shared.sum()), np.float32)
     holds[owners(lengths)[is_shared[column]], (np.cumsum(is_shared) - 1)[column[is_shared[column]]]] = 1
-    return holds @ holds.T > 0
+    return holds
