@@ -49,6 +49,9 @@ def test_blocks_reach_aliases_but_not_those_explicitly_allowed(either_spark):
         ("http://bad.test/2", "x" * 2_000_000 + canonical("http://front.test/?a=1&amp;b=2"), "block"),
         ("http://front.test?a=1&b=2", None, "block"),
         ("http://front.test/?a=2", None, "allow"),
+        ("http://www.front.test/index.html?a=1&utm_source=feed&b=2", None, "block"),
+        ("http://m.mirror.test/1/?utm_medium=mail", None, "block"),
+        ("http://m.mirror.test/1/2", None, "allow"),
         ("http://mixed.test/news/a/b", canonical("./../../ads/1"), "block"),
         ("http://mixed.test/news/c", canonical("ads/1"), "allow"),
         ("http://clean.test/1", f"<!-- {canonical('http://bad.test/1')} -->", "allow"),

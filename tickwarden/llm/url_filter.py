@@ -1,7 +1,8 @@
 """URL filtering that follows redirects and canonical links, in DataFrame operations only.
 
 Addresses that redirects or canonical links connect, in either direction, are aliases of one page. A
-block rule on any of them blocks the others too, unless an allow rule fits the alias itself.
+block rule on any of them blocks the others too, unless an allow rule fits the alias itself. Crawls seldom
+record the redirects that nearly every site has, such as from `www.` to the bare host, so those are inferred.
 """
 
 from collections.abc import Iterable
@@ -21,6 +22,14 @@ CANONICAL_TAG = r"""(?is)^link(?=.*\srel\s*+=\s*+["']?canonical\b)"""
 CANONICAL_TARGET = r"""(?i)\shref\s*+=\s*+["']?\s*+([^"'\s]*)"""
 REFRESH_TAG = r"""(?is)^meta(?=.*\shttp-equiv\s*+=\s*+["']?refresh\b)"""
 REFRESH_TARGET = r"""(?i)[;,]\s*+url\s*+=\s*+["']?([^"'\s]*)"""
+# What sites customarily redirect away: host prefixes, index pages and closing slashes, and tracking parameters.
+CUSTOMARY_EXTRAS = {
+    r"^(?:www|m)\.(?=[^/]*\.)": "",
+    r"(?<=[?&])(?:utm_[a-z]++|fbclid|gclid)=[^&]*+&?": "",
+    r"[?&]\z": "",
+    r"^([^?]*/)index\.html?(?=\?|\z)": "$1",
+    r"^([^/]*+/[^?]+)/(?=\?|\z)": "$1",
+}
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
@@ -54,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     urls = urls.select("page_id", "is_page", _host("url"), _path("url"), _address("url").alias("address"))
     ruled = lookup(urls, _winning_rules(urls.select("host", "path").distinct(), rules), ["host", "path"])
 
-    groups = alias_groups(links.select(_address("url"), _address("target")))
+    customary = urls.select("address", _customary(F.col("address")))
+    groups = alias_groups(links.select(_address("url"), _address("target")).union(customary))
     grouped = lookup(ruled, groups, ["address"]).withColumn("alias_group", F.coalesce("alias_group", "address"))
     grouped = materialize(grouped)
     blocks = grouped.where("action = 'block'").groupBy("alias_group").agg(F.min("address").alias("blocked_alias"))
@@ -162,6 +172,12 @@ def _address(url: str) -> Column:
     return F.concat(F.nullif(_host(url), F.lit("")), path, _url_part(url, 3))
 
 
+def _customary(address: Column) -> Column:
+    for pattern, replacement in CUSTOMARY_EXTRAS.items():
+        address = F.regexp_replace(address, pattern, replacement)
+    return address
+
+
 def _url_part(url: str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), URL_PARTS, group)
 
