@@ -48,3 +48,10 @@ def test_a_failed_stream_is_restarted_and_counts_its_rows_once(spark, landing, p
     ]
     positions = column(read_progress(spark, f"{places[0]}/journal"), "source_position")
     assert positions == ['{"logOffset":0}', '{"logOffset":0}', '{"logOffset":1}']
+
+
+def test_a_stream_without_its_source_is_reported_and_stops_no_other(spark, landing, places):
+    streams = [stream for stream in BUSINESS_STREAMS if stream.feed in (TRADES, USER_ORDERS)]
+    landing.add(USER_ORDERS, [{"side": "BUY"}])
+    report = stream_business_feeds(spark, landing.dir, *places, Pace(retry_seconds=0), streams, restarts=1)
+    assert rows_of(report, "rows_stored", "failures") == [(0, 2), (1, 0)]

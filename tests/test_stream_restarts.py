@@ -89,6 +89,8 @@ def run_with_a_crash(spark, name: str, whole_dir: str, folder: Path):
     run(slice(0, 40))
     undo_last_write(target)
     forget_last_commit(checkpoint)
+    run()
+    # One more start finds nothing new, and must change nothing.
     return run().toArrow()
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +77,11 @@ def stream_business_feeds(
                 return
             except StreamingQueryException:
                 logger.exception("stream %s failed", stream.name)
-                if pace.stop.wait(pace.retry_seconds * 2**failures):
-                    return
+            except AnalysisException as error:
+                logger.exception("stream %s could not start", stream.name)
+                own_pace.journal.record_failure(spark, error)
+            if pace.stop.wait(pace.retry_seconds * 2**failures):
+                return
 
     side_by_side(spark, [partial(keep_running, stream) for stream in streams])
     return stream_report(spark, target, streams)

@@ -4,7 +4,9 @@ import logging
 import threading
 import time
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
+from itertools import count
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,15 @@ from tickwarden.sinks.folder import Folder
 from tickwarden.sinks.table import Batch
 from tickwarden.sources.feeds import Source
 from tickwarden.streaming.journal import Journal
-from tickwarden.workspace import new_folder, scratch_space
+from tickwarden.workspace import cached, new_folder, scratch_space
 
 logger = logging.getLogger(__name__)
 
 Flush = Callable[[DataFrame, Batch], None]
 
 STOP_POLL_SECONDS = 0.2
+# Spark remembers the progress of 100 batches, which take longer than this many polls.
+POLLS_PER_REPORT = 100
 IDLE_BATCH = Batch("idle", 0)
 
 
@@ -66,11 +70,12 @@ def run_stream(stream: DataFrame, flush: Flush, checkpoint: str, pace: Pace = DR
     writer = stream.writeStream.outputMode("update").foreachBatch(flusher).option("checkpointLocation", str(checkpoint))
     query = writer.start() if pace.follow else writer.trigger(availableNow=True).start()
     try:
-        has_ended, reported = False, None
-        while not has_ended:
+        for polls in count(1):
             has_ended = query.awaitTermination(STOP_POLL_SECONDS) or pace.stop.is_set()
-            if pace.journal:
-                reported = _report_late_rows(spark, query, pace.journal, reported)
+            if pace.journal and (has_ended or polls % POLLS_PER_REPORT == 0):
+                _report_late_rows(spark, query, pace.journal)
+            if has_ended:
+                break
     except StreamingQueryException as error:
         if pace.journal and not flusher.has_given_up:
             pace.journal.record_failure(spark, error)
@@ -97,13 +102,14 @@ class _Flusher:
         with self.busy:
             if self.is_closed:
                 raise InterruptedError("the stream is stopping; this batch is left for the next start")
-            batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
-            started = time.monotonic()
-            with scratch_space(rows.sparkSession):
+            spark, journal, started = rows.sparkSession, self._pace.journal, time.monotonic()
+            batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            with scratch_space(spark), cached(rows) if journal else nullcontext():
+                figures = journal and self._measure(rows, batch)
                 self._flush_with_retries(rows, batch)
             self.has_flushed = True
-            if self._pace.journal:
-                self._report(rows, batch, time.monotonic() - started)
+            if journal:
+                journal.record_batch(spark, batch, duration_ms=round(1000 * (time.monotonic() - started)), **figures)
 
     def _flush_with_retries(self, rows: DataFrame, batch: Batch) -> None:
         for attempt in range(1, self._pace.attempts + 1):
@@ -119,32 +125,23 @@ class _Flusher:
                 logger.warning("flush of batch %d failed and will be retried", batch.number, exc_info=True)
                 time.sleep(self._pace.retry_seconds * 2 ** (attempt - 1))
 
-    def _report(self, rows: DataFrame, batch: Batch, seconds: float) -> None:
+    def _measure(self, rows: DataFrame, batch: Batch) -> dict:
         """Spark's own progress counts a row each time a flush reads it, and is lost if the stream dies first."""
         arrival = "unix_micros(received_at)" if "received_at" in rows.columns else "bigint(NULL)"
-        count, last = rows.selectExpr("count(*)", f"max({arrival})").first()
-        # After a version and the settings, a batch's offset file has a line for each source.
-        positions = self._checkpoint.read_text(f"offsets/{batch.number}").splitlines()[2:]
-        self._pace.journal.record_batch(
-            rows.sparkSession,
-            batch,
-            source_position=" ".join(positions),
-            rows_read=count,
-            last_received_at=None if last is None else EPOCH + last * MICROSECOND,
-            duration_ms=round(1000 * seconds),
-        )
-
-
-def _report_late_rows(spark: SparkSession, query: StreamingQuery, journal: Journal, reported: str | None) -> str | None:
-    """Record what a watermark dropped since the progress report of the time `reported`; return the newest time."""
+        rows_read, last = rows.selectExpr("count(*)", f"max({arrival})").first()
+        return {
+            # After a version and the settings, a batch's offset file has a line for each source.
+            "source_position": " ".join(self._checkpoint.read_text(f"offsets/{batch.number}").splitlines()[2:]),
+            "rows_read": rows_read,
+            "last_received_at": None if last is None else EPOCH + last * MICROSECOND,
+        }
+
+
+def _report_late_rows(spark: SparkSession, query: StreamingQuery, journal: Journal) -> None:
     newest = query.lastProgress
-    if newest is None or newest.timestamp == reported:
-        return reported
-    for progress in query.recentProgress:
-        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if dropped and progress.timestamp > (reported or ""):
+    for progress in query.recentProgress if newest and newest.stateOperators else ():
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
             journal.record_late_rows(spark, Batch(str(progress.id), progress.batchId), dropped)
-    return newest.timestamp
 
 
 def run_once(job: Callable[..., DataFrame], spark: SparkSession, *inputs: str, **settings) -> DataFrame:
