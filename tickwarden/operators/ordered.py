@@ -50,6 +50,7 @@ class Ordered:
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
     borders: DataFrame
+    slices: int
     is_in_parts: bool = False
 
     @classmethod
@@ -60,7 +61,8 @@ class Ordered:
         rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
         part = F.struct(SLICE, *keys)
         ends = rows.groupBy(SLICE).agg(F.array(F.min(part), F.max(part)).alias("ends"))
-        return cls(rows, tuple(keys), tuple(order), borders=ends.select(F.inline(F.array_distinct("ends"))))
+        borders = ends.select(F.inline(F.array_distinct("ends")))
+        return cls(rows, tuple(keys), tuple(order), borders, slices=len(rows.inputFiles()) or 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -103,8 +105,7 @@ class Ordered:
     def in_parts(self, sliced: DataFrame) -> DataFrame:
         """The sliced rows, or rows derived from them, with each part whole and in order in one task."""
         # Slices are even already. Hashing them would pile several into some tasks and none into others.
-        placed = sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
-        return placed.sortWithinPartitions(*self.part, *self.order)
+        return sliced.repartitionById(self.slices, SLICE).sortWithinPartitions(*self.part, *self.order)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.part).orderBy(*self.order)
