@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tickwarden.functions.times import DAY, HOUR, interval, seconds_between, window_start
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.joins import lookup, salted_join
+from tickwarden.operators.ordered import Ordered, total
+from tickwarden.operators.projection import stack
 from tickwarden.operators.selection import top
 from tickwarden.plans.risk.activity import LARGE_WITHDRAWAL_USD, large_withdrawals, logins
 from tickwarden.sinks.layout import by_hash
@@ -44,7 +46,7 @@ class TakeoverRule:
         """One row per login at one of the `arrivals` and large withdrawal that follows it, among distinct `events`."""
         next_window = window_start(f"login_time + {interval(self.within)}", self.within)
         new_logins = (
-            lookup(events.where("client_ip IS NOT NULL"), arrivals, [*ADDRESS, "event_time"], "left_semi")
+            _new_logins(events, arrivals)
             .selectExpr("event_id AS login_event_id", *ADDRESS, "event_time AS login_time")
             .withColumn("window", F.explode(F.array(window_start("login_time", self.within), next_window)))
         )
@@ -83,6 +85,10 @@ class TakeoverRule:
         return arrivals.select(*ADDRESS, "event_time")
 
 
+def _new_logins(events: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return lookup(events.where("client_ip IS NOT NULL"), arrivals, [*ADDRESS, "event_time"], "left_semi")
+
+
 def _merge_uses(uses: DataFrame) -> DataFrame:
     return uses.groupBy(*USE).agg(*sql_columns("min(event_time) AS event_time", "max(last_time) AS last_time"))
 
@@ -90,10 +96,18 @@ def _merge_uses(uses: DataFrame) -> DataFrame:
 DEFAULT_RULE = TakeoverRule()
 
 
-def takeover_alerts(actions: DataFrame, transfers: DataFrame, rule: TakeoverRule = DEFAULT_RULE) -> DataFrame:
-    """The rule's alerts over whole tables."""
-    events = rule.events(actions, transfers)
-    return rule.alerts(events.distinct(), rule.arrivals(_merge_uses(rule.uses(events))))
+def suspect_withdrawals(actions: DataFrame, transfers: DataFrame, rule: TakeoverRule = DEFAULT_RULE) -> DataFrame:
+    """The withdrawals that the rule fires on over whole tables, each with its number of `alerts`.
+
+    A new login counts from its time until it is too old, so a running sum stands in for the pairs.
+    """
+    events = rule.events(actions, transfers).distinct()
+    steps = f"stack(2, event_time, 1L, event_time + {interval(rule.within)}, -1L) AS (event_time, change)"
+    changes = _new_logins(events, rule.arrivals(_merge_uses(rule.uses(events)))).selectExpr("user_id", steps)
+    timeline = stack([changes, events.where("transfer_id IS NOT NULL")])
+    counted = Ordered.of(timeline, ["user_id"], ["event_time", "transfer_id"]).running(alerts=total("change")).rows
+    fired = counted.where("transfer_id IS NOT NULL AND alerts > 0")
+    return fired.select("transfer_id", "user_id", "event_time", "usd_value", "alerts")
 
 
 def stream_takeover_alerts(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden.functions.times import MINUTE, window_start
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.projection import stack
-from tickwarden.plans.alerts.account_takeover import TakeoverRule, takeover_alerts
+from tickwarden.plans.alerts.account_takeover import TakeoverRule, suspect_withdrawals
 from tickwarden.plans.alerts.liquidity import liquidity_drops
 from tickwarden.plans.alerts.order_flow import order_velocity_view
 from tickwarden.plans.alerts.recording import record_alerts
@@ -33,7 +33,8 @@ ALERT_KEYS = ("rule_name", "entity_id", "window_start")
 class RiskRule:
     """`find` takes the rows of `feeds`, and any thresholds by keyword, and returns findings.
 
-    `entity`, `time` and `value` name the columns of a finding that go into the alert.
+    `entity`, `time` and `value` name the columns of a finding that go into the alert. A row may stand
+    for several `findings`.
     """
 
     name: str
@@ -43,17 +44,19 @@ class RiskRule:
     entity: str
     time: str
     value: str
+    findings: str = "1"
 
 
 RISK_RULES = (
     RiskRule(
         "new_ip_withdrawal_alerts",
         [FRONTEND_ACTIONS, FUND_TRANSFERS],
-        lambda actions, transfers, **limits: takeover_alerts(actions, transfers, TakeoverRule(**limits)),
+        lambda actions, transfers, **limits: suspect_withdrawals(actions, transfers, TakeoverRule(**limits)),
         entity_type="user",
         entity="user_id",
-        time="withdrawal_time",
+        time="event_time",
         value="usd_value",
+        findings="alerts",
     ),
     RiskRule(
         "self_matched_trades",
@@ -119,12 +122,13 @@ def run_risk_rules(
             f"string({rule.entity}) AS entity_id",
             f"{rule.time} AS found_at",
             f"double({rule.value}) AS value",
+            f"bigint({rule.findings}) AS findings",
         )
 
     alerts = (
         stack(map(findings, rules))
         .groupBy("rule_name", "entity_type", "entity_id", window_start("found_at", MINUTE))
-        .agg(*sql_columns("count(*) AS findings", "max(value) AS observed"))
+        .agg(*sql_columns("sum(findings) AS findings", "max(value) AS observed"))
     )
     return record_alerts(alerts, ALERT_KEYS, target, [rule.name for rule in rules])
 

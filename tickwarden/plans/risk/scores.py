@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.operators.projection import stack
-from tickwarden.plans.alerts.account_takeover import takeover_alerts
+from tickwarden.plans.alerts.account_takeover import suspect_withdrawals
 from tickwarden.plans.alerts.liquidity import liquidity_drops
 from tickwarden.plans.market.trades import TOKEN_OF_SYMBOL, taker_trades
 from tickwarden.plans.risk.orders import landed_fills
@@ -43,7 +43,7 @@ def user_totals(orders: DataFrame, fills: DataFrame, transfers: DataFrame, actio
         [
             daily_profiles(orders, fills, transfers, actions).selectExpr("* EXCEPT (event_day)", "1 AS active_days"),
             self_match_counts(fills).select("user_id", "self_matches"),
-            takeover_alerts(actions, transfers).selectExpr("user_id", "1 AS new_ip_withdrawals"),
+            suspect_withdrawals(actions, transfers).selectExpr("user_id", "alerts AS new_ip_withdrawals"),
         ]
     )
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in figures.drop("user_id").columns]
