@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import data_dir, rows_of
 from tickwarden.llm.pii import estimate_reliabilities, fit_pii_model
 from tickwarden.llm.pii_candidates import candidates
+from tickwarden.llm.pii_labelers import ABSTAIN, FOR, LABELERS
 from tickwarden.llm.queries import personal_data_spans
 
 PLAIN_PATTERNS = {
@@ -82,6 +83,17 @@ def test_personal_data_is_redacted_and_look_alikes_are_not(spark):
     assert rows_of(fit_pii_model(docs).redact(docs)) == expected
 
 
+def test_the_classifier_carries_a_private_gazetteer_over_to_names_that_it_lacks(spark):
+    def by_staff_list(span) -> int:
+        return FOR if span.value.startswith("Zorvan") else ABSTAIN
+
+    names = sorted({word.strip(".,").capitalize() for word in prose(2, 80, "bb").split() if len(word) > 3})
+    texts = [f"approved by Zorvan {name}" for name in names] + [f"sails to Port {name} daily" for name in names]
+    model = fit_pii_model(documents(spark, texts), [*LABELERS, by_staff_list])
+    unseen = documents(spark, ["approved by Quelly Drammet", "sails to Quelly Drammet daily"])
+    assert rows_of(model.redact(unseen)) == [(0, "approved by <NAME>"), (1, "sails to Quelly Drammet daily")]
+
+
 def test_very_long_runs_take_linear_time_and_are_searched_to_the_end(spark):
     runs = [*(piece * 200_000 for piece in ("aa", "77", "1 ", "a=")), "0" * 9000 + "9999.1.1.1", "+1" + "(" * 400_000]
     docs = documents(spark, [f"{run}; x@y.zz [at] 1" for run in runs])

@@ -3,7 +3,8 @@
 Regex, gazetteer and context labelers vote on every candidate of the corpus. Expectation-maximisation
 over the counts of all vote patterns estimates how reliable each labeler is, from how it agrees with the
 others (Ratner et al., "Data Programming", 2016). The resulting probabilities are the targets of a
-logistic span classifier, which sees a span's shape and surroundings as well as the votes.
+logistic span classifier. It sees a span's shape and surroundings as well as the votes, and so also finds
+spans on which every labeler abstains.
 """
 
 import math
@@ -17,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwarden.llm.batches import lengths_of, map_texts, owners, sigmoid, text_slices, with_valid_text
 from tickwarden.llm.corpus import is_drawn
 from tickwarden.llm.pii_candidates import KINDS, Candidate, candidates
-from tickwarden.llm.pii_labelers import AGAINST, FOR, LABELERS, votes_on
+from tickwarden.llm.pii_labelers import AGAINST, FOR, LABELERS, Labeler
 from tickwarden.operators.joins import lookup
 from tickwarden.operators.selection import top
 from tickwarden.workspace import materialize, scratch_space
@@ -30,7 +32,7 @@ from tickwarden.workspace import materialize, scratch_space
 PRIOR_LOG_ODDS = math.log(1 / 4)
 # Each labeler starts as if it had been right this often in so many votes, which decides where it votes alone.
 PRIOR_RELIABILITY, PRIOR_VOTES = 0.95, 20
-FEATURE_SLOTS = 1 << 16
+HASHED_SLOTS = 1 << 16
 TRAINING_STEPS = 200
 SPANS = "spans array<struct<kind:string,start:bigint,end:bigint,score:double>>"
 PATTERN = ("kind", "votes")
@@ -46,13 +48,14 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The estimated reliability of each labeler, and the weights of the span classifier.
+    """The labelers with the estimated reliability of each, and the weights of the span classifier.
 
     Every row gives one row, repeated rows included. Texts are searched whole, and null is the empty text.
     A model fitted on no candidates finds base spans only.
     """
 
-    reliabilities: dict[str, float]
+    labelers: tuple[Labeler, ...]
+    reliabilities: np.ndarray
     weights: np.ndarray
 
     def find(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), threshold: float = 0.5) -> DataFrame:
@@ -78,8 +81,8 @@ class PiiModel:
         return changed.withColumn("text", F.coalesce("_redacted", "text")).drop("_redacted")
 
     def _choose(self, text: str, found: Sequence[Candidate], threshold: float) -> list[Span]:
-        evidence = np.array([self.weights[_features(span, votes_on(span))].sum() for span in found])
-        scores = sigmoid(PRIOR_LOG_ODDS + evidence)
+        features = map(_features, found, _votes(found, self.labelers))
+        scores = sigmoid(PRIOR_LOG_ODDS + np.array([self.weights[own].sum() for own in features]))
         chosen, is_taken = [], bytearray(len(text))
         for score, span in sorted(zip(scores.tolist(), found), key=lambda scored: -scored[0]):
             if span.is_base or (score >= threshold and not any(is_taken[span.start : span.end])):
@@ -88,24 +91,27 @@ class PiiModel:
         return sorted(chosen, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
-def fit_pii_model(docs: DataFrame, spans_per_pattern: int = 100) -> PiiModel:
-    """Learn from `docs.text`. Reliabilities rest on every candidate.
+def fit_pii_model(docs: DataFrame, labelers: Sequence[Labeler] = LABELERS, spans_per_pattern: int = 100) -> PiiModel:
+    """Learn from `docs.text` and the votes of `labelers`, built in or your own. Reliabilities rest on every candidate.
 
     The classifier is fitted on at most `spans_per_pattern` distinct candidates of each kind and pattern
     of votes. How many patterns there can be depends on the labelers, not on the corpus.
     """
+    voted = with_valid_text(docs).mapInArrow(lambda batches: _voted(batches, labelers), from_arrow_schema(VOTED))
     with scratch_space(docs.sparkSession):
-        voted = with_valid_text(docs).mapInArrow(_voted, "kind string, votes array<tinyint>, features array<int>")
         voted = materialize(voted.groupBy(*PATTERN, "features").count().withColumn("lot", F.xxhash64("features")))
         sizes = materialize(voted.groupBy(*PATTERN).agg(F.sum("count").alias("spans"), F.count("*").alias("distinct")))
         drawn = lookup(voted, sizes, PATTERN, "inner").where(is_drawn("lot", F.col("distinct"), spans_per_pattern))
         sample = top(drawn, PATTERN, ["lot"], spans_per_pattern, "draw").toArrow().sort_by("lot")
         patterns = sizes.orderBy(*PATTERN).toArrow()
 
-    reliability = estimate_reliabilities(_vote_matrix(patterns), patterns["spans"].to_numpy())
-    targets = sigmoid(PRIOR_LOG_ODDS + _vote_matrix(sample) @ _log_odds(reliability))
-    names = (labeler.__name__ for labeler in LABELERS)
-    return PiiModel(dict(zip(names, reliability.tolist())), _fit_logistic(sample["features"].combine_chunks(), targets))
+    def vote_matrix(rows: pa.Table) -> np.ndarray:
+        return np.array(rows["votes"].to_pylist(), float).reshape(-1, len(labelers))
+
+    reliability = estimate_reliabilities(vote_matrix(patterns), patterns["spans"].to_numpy())
+    targets = sigmoid(PRIOR_LOG_ODDS + vote_matrix(sample) @ _log_odds(reliability))
+    weights = _fit_classifier(sample, targets, HASHED_SLOTS + 2 * len(labelers))
+    return PiiModel(tuple(labelers), reliability, weights)
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> np.ndarray:
@@ -125,31 +131,46 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, tolerance: flo
         reliability = updated
 
 
-def _voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _votes(spans: Sequence[Candidate], labelers: Sequence[Labeler]) -> list[list[int]]:
+    return [[labeler(span) for labeler in labelers] for span in spans]
+
+
+def _voted(batches: Iterator[pa.RecordBatch], labelers: Sequence[Labeler]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches):
         spans = [span for _, _, found in candidates(texts) for span in found]
-        votes = list(map(votes_on, spans))
+        votes = _votes(spans, labelers)
         yield pa.record_batch([[span.kind for span in spans], votes, list(map(_features, spans, votes))], schema=VOTED)
 
 
 def _features(span: Candidate, votes: Sequence[int]) -> list[int]:
-    """Votes have slots of their own. Kind, outline and the words nearby are hashed into the rest."""
+    """Kind, outline and the words nearby are hashed. Behind their slots, each labeler has one per side."""
     outline = re.sub(r"\d+", "9", re.sub(r"[^\W\d]+", "a", span.value))
     traits = [span.kind, f"{span.kind} {outline}", f"{span.kind} {len(span.value).bit_length()}"]
     traits += [f"before {word}" for word in span.before[-2:]] + [f"after {word}" for word in span.after[:1]]
-    vote_slots = 2 * len(LABELERS)
-    hashed = [vote_slots + zlib.crc32(trait.encode()) % (FEATURE_SLOTS - vote_slots) for trait in traits]
-    return [2 * labeler + (vote == FOR) for labeler, vote in enumerate(votes) if vote] + hashed
+    hashed = [zlib.crc32(trait.encode()) % HASHED_SLOTS for trait in traits]
+    return hashed + [HASHED_SLOTS + 2 * labeler + (vote == FOR) for labeler, vote in enumerate(votes) if vote]
+
 
+def _fit_classifier(sample: pa.Table, targets: np.ndarray, slots: int) -> np.ndarray:
+    """Logistic regression on soft targets, by Adagrad. Hashed traits, which are many and noisy, are shrunk more.
 
-def _fit_logistic(features: pa.ListArray, targets: np.ndarray) -> np.ndarray:
-    """Adagrad on the cross-entropy with soft targets. Hashed traits, which are many and noisy, are shrunk more."""
-    span, slot = owners(lengths_of(features)), features.flatten().to_numpy()
-    shrinkage = np.where(np.arange(FEATURE_SLOTS) < 2 * len(LABELERS), 0.01, 1.0)
-    weights, squares = np.zeros(FEATURE_SLOTS), np.full(FEATURE_SLOTS, 1.0)
+    Votes alone would explain the targets, so each span is shown a second time without them. That copy
+    weighs as much as its pattern does among the corpus's spans of its kind.
+    """
+    spans = sample.select(["kind", "spans"]).to_pandas().assign(votes=list(map(tuple, sample["votes"].to_pylist())))
+    stands_for = spans["spans"] / spans.groupby(list(PATTERN))["spans"].transform("size")
+    importance = np.concatenate([np.ones(len(spans)), stands_for / stands_for.groupby(spans["kind"]).transform("mean")])
+    features = sample["features"].combine_chunks()
+    example, slot = owners(lengths_of(features)), features.flatten().to_numpy()
+    is_trait = slot < HASHED_SLOTS
+    example, slot = np.append(example, example[is_trait] + len(spans)), np.append(slot, slot[is_trait])
+
+    shrinkage = np.where(np.arange(slots) < HASHED_SLOTS, 1.0, 0.01)
+    weights, squares = np.zeros(slots), np.ones(slots)
     for _ in range(TRAINING_STEPS):
-        errors = sigmoid(PRIOR_LOG_ODDS + np.bincount(span, weights[slot], len(targets))) - targets
-        gradient = np.bincount(slot, errors[span], FEATURE_SLOTS) + shrinkage * weights
+        chances = sigmoid(PRIOR_LOG_ODDS + np.bincount(example, weights[slot], len(importance)))
+        errors = importance * (chances - np.tile(targets, 2))
+        gradient = np.bincount(slot, errors[example], slots) + shrinkage * weights
         squares += gradient**2
         weights -= gradient / np.sqrt(squares)
     return weights
@@ -165,9 +186,5 @@ def _masked(text: str, spans: Sequence[Span]) -> str:
     return "".join([*parts, text[position:]])
 
 
-def _vote_matrix(rows: pa.Table) -> np.ndarray:
-    return np.array(rows["votes"].to_pylist(), float).reshape(-1, len(LABELERS))
-
-
 def _log_odds(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))

@@ -1,11 +1,14 @@
 """Weak labelers. Each looks at one thing, and votes for a candidate, against it, or not at all."""
 
 import re
+from collections.abc import Callable
 
 from tickwarden.llm.pii_candidates import Candidate
 
 FOR, AGAINST, ABSTAIN = 1, -1, 0
 
+Labeler = Callable[[Candidate], int]
+
 
 def _words(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -122,7 +125,3 @@ REGEX_LABELERS = (by_checksum, by_layout, by_date_or_amount, by_placeholder, by_
 GAZETTEER_LABELERS = (by_given_name, by_family_name, by_place_or_body, by_street_type, by_issuer)
 CONTEXT_LABELERS = (by_cue, by_counter_cue)
 LABELERS = (*REGEX_LABELERS, *GAZETTEER_LABELERS, *CONTEXT_LABELERS)
-
-
-def votes_on(span: Candidate) -> list[int]:
-    return [labeler(span) for labeler in LABELERS]
