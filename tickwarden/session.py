@@ -1,4 +1,4 @@
-"""Spark sessions, and the SQL settings that results depend on."""
+"""Spark sessions, and the SQL settings that the jobs depend on."""
 
 import os
 from collections.abc import Mapping
@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # The default timestamp encoding has no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Otherwise a cached micro-batch takes one task per shuffle partition, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 DEFAULT_SETTINGS = {
