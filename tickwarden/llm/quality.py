@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwarden.llm.batches import code_points, lengths_of, lists_of, map_texts, owners, run_offsets, split_words
 from tickwarden.llm.boosted_trees import BoostedTrees
@@ -45,17 +46,21 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on a hash sample of at most `sample_rows` documents whose `labels.quality` is 0 or 1.
 
-    Texts are reduced to their statistics first, so the join with the labels moves no text.
+    The sample is drawn on ids alone, so no text is shuffled and only its own texts are measured.
     """
 
     def columns(texts: pa.StringArray) -> list:
         values = _matrix(texts)
         return [lists_of(values.ravel(), np.full(len(values), values.shape[1]))]
 
-    measured = map_texts(docs, columns, "values array<double>", slice_bytes=SLICE_BYTES)
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct()
     with scratch_space(docs.sparkSession):
-        sample = bounded_sample(materialize(measured.join(known, "doc_id")), "doc_id", sample_rows).toArrow()
+        known = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
+        drawn = F.broadcast(bounded_sample(known, "doc_id", sample_rows))
+        chosen = docs.select("doc_id", "text").join(drawn, "doc_id")
+        measured = map_texts(chosen, columns, "values array<double>", known.columns, SLICE_BYTES)
+        sample = measured.groupBy(*known.columns).agg(F.max("values").alias("values")).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in known.columns])
     values = pc.list_flatten(sample["values"]).to_numpy().reshape(len(sample), -1 if len(sample) else 0)
     return QualityModel(BoostedTrees.fit(values, sample["quality"].to_numpy(), trees, depth, learning_rate))
 
