@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.batches import (
-    SLICE_BYTES,
     code_points,
     lengths_of,
     lists_of,
@@ -40,6 +39,8 @@ LONGEST_NGRAM, LONGEST_AFFIX = 3, 4
 LEXICON_WORDS_PER_LANGUAGE = 2000
 PASSAGE_WORDS, MEAN_RUN_WORDS, BATCH_WORDS = 64, 10, 4096
 EPOCHS, MIN_STEPS = 2, 60
+# Bytes of text times numbers held per word: some for its features, and some more for each language.
+SLICE_BUDGET = 16 << 20
 PREDICTION = "lang_pred string, score double, segments array<struct<lang:string,start:int,end:int>>"
 
 
@@ -62,9 +63,7 @@ class LanguageModel:
         `score` is that share. `segments` are the runs of words whose likeliest language is the same,
         counted in words between white space, with the end excluded.
         """
-        # Forward-backward holds a few numbers per word and language.
-        slice_bytes = SLICE_BYTES * 4 // max(4, len(self.languages))
-        return map_texts(docs, self._identify, PREDICTION, keep, slice_bytes)
+        return map_texts(docs, self._identify, PREDICTION, keep, SLICE_BUDGET // (len(self.languages) + 4))
 
     def _identify(self, texts: pa.StringArray) -> tuple:
         chunks = split_words(texts)
