@@ -91,7 +91,7 @@ def test_cutting_and_merging_any_text(library, vocabulary, texts):
 @given(st.dictionaries(st.text("abé", max_size=5), st.lists(st.integers(0, 3), max_size=4)), st.lists(st.text("abé")))
 def test_the_transducer_is_its_lexicon(lexicon, others):
     words = [*others, *lexicon]
-    known, ids = Transducer(compile_transducer(lexicon)).translate(pa.array(words, pa.string()))
+    known, ids = Transducer(compile_transducer(lexicon.items())).translate(pa.array(words, pa.string()))
     assert known.tolist() == [word in lexicon for word in words]
     assert ids.to_pylist() == [lexicon[word] for word in words if word in lexicon]
 
@@ -100,4 +100,4 @@ def test_words_with_different_ids_share_their_endings():
     stems, endings = {"talk": [1], "walk": [2]}, {"": [], "ed": [8], "ing": [9]}
     lexicon = {stem + ending: stems[stem] + endings[ending] for stem in stems for ending in endings}
     # The start, four states through "?alk", "e", "i", "in", the one before the end, and the end.
-    assert Transducer(compile_transducer(lexicon)).states == 10
+    assert Transducer(compile_transducer(lexicon.items())).states == 10

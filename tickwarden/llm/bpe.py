@@ -103,7 +103,7 @@ def compile_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 1 <
     vocabulary = Vocabulary(tokenizer_path)
     with scratch_space(spark):
         words = _most_frequent(word_counts(docs, vocabulary), lexicon_words)
-    image = compile_transducer(dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist())))
+    image = compile_transducer((word.as_py(), ids.as_py()) for word, ids in zip(words, vocabulary.merge(words)))
     folder, name = Folder(spark, new_folder(spark, "lexicon")), f"{uuid.uuid4().hex}.lexicon"
     folder.create_file(name, image)
     # Spark gives each executor a local copy to map, also those that start later.

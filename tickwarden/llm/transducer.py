@@ -5,8 +5,9 @@ an arc agree on it, and states with equal arcs are one state, so words share suf
 prefixes (Mihov and Maurel, "Direct Construction of Minimal Acyclic Subsequential Transducers", 2001).
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import chain, groupby, pairwise
+from array import array
+from collections.abc import Iterable, Sequence
+from itertools import groupby, pairwise
 from os.path import commonprefix
 from typing import Self
 
@@ -15,21 +16,29 @@ import pyarrow as pa
 
 from tickwarden.llm.batches import concatenated, offsets_of, raw_bytes
 
-END = 256
-LABELS = 257
+# No UTF-8 text holds this byte, so it can mark the end of a word.
+END = 0xFF
+LABELS = 256
 FINAL_STATE = 0
 CELL = np.dtype("<i4")
 
 
-def compile_transducer(lexicon: Mapping[str, Sequence[int]]) -> bytes:
-    """The file image of the smallest transducer for a lexicon.
+def compile_transducer(lexicon: Iterable[tuple[str, Sequence[int]]]) -> bytes:
+    """The file image of the smallest transducer for distinct words and their ids.
 
     It is a row of 32-bit integers: the start state and the number of arcs, then the arcs' keys in
     order, their targets, the offsets of their outputs, and those outputs.
     """
-    entries = sorted(((*word.encode(), END), tuple(ids)) for word, ids in lexicon.items())
-    agreed = [len(commonprefix([upper[1], lower[1]])) for upper, lower in pairwise(entries)]
-    states = {(): FINAL_STATE}
+    entries = sorted((word.encode() + bytes([END]), array("i", ids)) for word, ids in lexicon)
+    agreed = [len(commonprefix([list(upper[1]), list(lower[1])])) for upper, lower in pairwise(entries)]
+    states = {b"": FINAL_STATE}
+    keys, targets, offsets, outputs = array("i"), array("i"), array("i", [0]), array("i")
+
+    def add_arc(key: int, target: int, ids: Sequence[int]) -> None:
+        keys.append(key)
+        targets.append(target)
+        outputs.extend(ids)
+        offsets.append(len(outputs))
 
     def state_for(words: Sequence[int], depth: int, emitted: int) -> int:
         arcs = []
@@ -39,14 +48,16 @@ def compile_transducer(lexicon: Mapping[str, Sequence[int]]) -> bytes:
             common = min(agreed[behind[0] : behind[-1]], default=len(ids))
             target = FINAL_STATE if label == END else state_for(behind, depth + 1, common)
             arcs.append((label, target, ids[emitted:common]))
-        return states.setdefault(tuple(arcs), len(states))
+        signature = b"".join(array("i", [label, target, len(ids)]) + ids for label, target, ids in arcs)
+        if signature not in states:
+            for label, target, ids in arcs:
+                add_arc(len(states) * LABELS + label, target, ids)
+        return states.setdefault(signature, len(states))
 
     start = state_for(range(len(entries)), 0, 0)
-    arcs = [(state * LABELS + label, target, ids) for own, state in states.items() for label, target, ids in own]
     # A last arc that no state has keeps every search inside the table.
-    keys, targets, outputs = zip(*arcs, (len(states) * LABELS, FINAL_STATE, ()))
-    offsets = offsets_of([len(ids) for ids in outputs]).tolist()
-    return np.array([start, len(keys), *keys, *targets, *offsets, *chain.from_iterable(outputs)], CELL).tobytes()
+    add_arc(len(states) * LABELS, FINAL_STATE, ())
+    return np.concatenate([[start, len(keys)], keys, targets, offsets, outputs], dtype=CELL).tobytes()
 
 
 class Transducer:
