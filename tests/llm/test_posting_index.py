@@ -51,6 +51,21 @@ def test_recall_with_a_crowd_many_copies_and_small_tiles(spark_at_scale):
     assert recall(rows_of(index.search(queries, 10, pruning, tile_rows=20)), vectors, 10) >= 0.95
 
 
+def test_shelves_and_tiles_do_not_change_the_answer(spark):
+    rows = table(spark, enumerate(clustered(600)), EMBEDDINGS)
+    index, queries = PostingIndex.build(rows, list_size=8), rows.where("vec_id % 20 = 0")
+    split, shelved, whole = (rows_of(index.search(queries, 5, Pruning(4, 1.1), size)) for size in (6, 100, 10_000))
+    assert split == shelved == whole and len(whole) == 30 * 5
+
+
+def test_a_table_of_nothing_but_copies_answers_with_the_smallest_ids(spark):
+    rows = table(spark, enumerate([[3, 4]] * 500), EMBEDDINGS)
+    index = PostingIndex.build(rows, list_size=8)
+    assert index.list_sizes.max() > index.crowded_size
+    result = rows_of(index.search(rows.where("vec_id IN (0, 499)"), 2))
+    assert result == [(0, 1, 1, 25.0), (0, 2, 2, 25.0), (499, 1, 0, 25.0), (499, 2, 1, 25.0)]
+
+
 def test_the_tightest_pruning_still_fills_every_answer(spark):
     vectors = clustered(600)
     rows = table(spark, enumerate(vectors), EMBEDDINGS)

@@ -6,6 +6,9 @@ to several of them. Only the centroids are held in memory, in a graph. A query w
 reads the lists whose centroid is within some ratio of its nearest centroid's distance.
 
 What ratio is enough depends on the data, so it is set by measuring recall against brute force.
+
+Neighbouring lists are searched together, as a shelf. A vector or query travels to a shelf once, however
+many of its lists stand there.
 """
 
 import math
@@ -15,10 +18,10 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.llm.batches import lengths_of, lists_of, offsets_of
+from tickwarden.llm.batches import lengths_of, lists_of, offsets_of, owners, runs
 from tickwarden.llm.centroid_graph import ROWS_AT_ONCE, CentroidGraph, balanced_centroids
 from tickwarden.llm.corpus import bounded_sample
 from tickwarden.llm.nearest import HIT_LISTS, Hits, ranked
@@ -28,6 +31,7 @@ from tickwarden.workspace import materialize
 
 SAMPLE_ROWS_PER_LIST = 8
 POSTING_BEAM = 24
+SCORES_AT_ONCE = 1 << 21
 # Distances below this are rounding, and would make every ratio huge.
 LEAST_DISTANCE = 1e-3
 
@@ -44,6 +48,8 @@ class Pruning(NamedTuple):
 class PostingIndex:
     """`vectors` holds every `vec_id` and `embedding` with its `lists`; `list_sizes` counts the postings per list.
 
+    A list longer than `crowded_size` holds a crowd that clustering could not divide, such as many copies.
+
     Vectors that are null, zero or hold a null or non-finite value take no part, as rows or as queries, and
     neither do rows without an id. Rows that share an id are one vector, the greatest. Shorter vectors are
     padded with zeros. An empty table on either side gives an empty result.
@@ -53,6 +59,7 @@ class PostingIndex:
     centroids: np.ndarray
     list_sizes: np.ndarray
     replicas: int
+    crowded_size: int
 
     @classmethod
     def build(
@@ -69,7 +76,7 @@ class PostingIndex:
         table, as far as the sample has `SAMPLE_ROWS_PER_LIST` for each. A vector joins up to `replicas`
         lists whose centroids are within `boundary_ratio` of its nearest.
         """
-        vectors = materialize(_usable(embeddings))
+        vectors = _usable(embeddings)
         count, width = count_and_width(vectors)
         sample = bounded_sample(vectors, "vec_id", sample_rows).toArrow()["embedding"]
         points = directions(matrix(sample.combine_chunks(), width)).astype(np.float32)
@@ -82,15 +89,16 @@ class PostingIndex:
             found, distances = graph.nearest(points, POSTING_BEAM)
             return found, _boundary_lists(graph.centroids[found], distances, replicas, boundary_ratio)
 
-        vectors = materialize(_with_lists(vectors, width, postings))
-        return cls(vectors, centroids, _uses_per_list(vectors, len(centroids)), replicas)
+        vectors = materialize(_with_lists(_one_per_id(vectors), width, postings))
+        crowded_size = 2 * replicas * math.ceil(count / lists)
+        return cls(vectors, centroids, _uses(vectors, "lists", len(centroids)), replicas, crowded_size)
 
-    def search(self, queries: DataFrame, k: int, pruning: Pruning | None = None, tile_rows: int = 2048) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, pruning: Pruning | None = None, tile_rows: int = 32768) -> DataFrame:
         """For each of `queries` (`vec_id`, `embedding`), the `k` rows found with the largest inner product.
 
         Returns `query_id`, `rank`, `vec_id` and the exact `score`, with ties to the smaller id. A row is not
-        its own neighbour, and a query gets `k` rows whenever there are that many. Long lists and their
-        queries meet in tiles of about `tile_rows` a side, so a crowded list is shared among tasks.
+        its own neighbour, and a query gets `k` rows whenever there are that many. Shelves and their
+        queries meet in tiles of up to about `tile_rows` a side, so a crowded list is shared among tasks.
         """
         queries = materialize(self._fitted(queries))
         pruning = pruning or self.tune(queries, k)
@@ -103,17 +111,10 @@ class PostingIndex:
             return numbers[found], is_short | (_ratios(distances) <= pruning.ratio)
 
         queries = materialize(_with_lists(queries, width, probes))
-        # Equal vectors tie, so only the k + 1 smallest ids of a group of copies can be among anyone's nearest.
-        rows = materialize(top(self.vectors, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy"))
-
-        def scan(tile: pa.Table) -> pa.Table:
-            ids, vectors = tile["vec_id"].to_numpy(), matrix(tile["embedding"].combine_chunks(), width)
-            asks = tile["is_query"].to_numpy()
-            hits = Hits.between(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k) if not asks.all() else Hits()
-            return pa.table(hits.as_lists())
-
-        tiles = _tiles(rows, queries, len(self.centroids), tile_rows)
-        return ranked(tiles.groupBy("list", "page", "block").applyInArrow(scan, HIT_LISTS), k)
+        lists_per_shelf = max(1, tile_rows // math.ceil(sizes.mean() or 1))
+        tiles = _tiles(self._contenders(k), queries, len(self.centroids), lists_per_shelf, tile_rows)
+        hits = tiles.groupBy("shelf", "page", "block").applyInArrow(lambda tile: _scan(tile, width, k), HIT_LISTS)
+        return ranked(hits, k)
 
     def tune(self, queries: DataFrame, k: int, recall: float = 0.96, sample_queries: int = 256) -> Pruning:
         """The tightest pruning that finds the share `recall` of the true neighbours of at most `sample_queries`."""
@@ -145,7 +146,13 @@ class PostingIndex:
 
     def _fitted(self, queries: DataFrame) -> DataFrame:
         """Values beyond the longest indexed vector meet only zeros."""
-        return _usable(queries).withColumn("embedding", F.slice("embedding", 1, self.width))
+        return _one_per_id(_usable(queries)).withColumn("embedding", F.slice("embedding", 1, self.width))
+
+    def _contenders(self, k: int) -> DataFrame:
+        """The vectors, less the copies in crowded lists that lose every tie to `k` + 1 smaller ids."""
+        is_crowded = F.col("lists")[0].isin(np.flatnonzero(self.list_sizes > self.crowded_size).tolist())
+        first_copies = top(self.vectors.where(is_crowded), ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
+        return self.vectors.where(~is_crowded).unionByName(materialize(first_copies))
 
     def _graph_of_filled_lists(self) -> tuple[np.ndarray, CentroidGraph]:
         numbers = np.flatnonzero(self.list_sizes >= min(1, self.list_sizes.max()))
@@ -153,8 +160,11 @@ class PostingIndex:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {IS_USABLE}")
-    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {IS_USABLE}")
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _ratios(distances: np.ndarray) -> np.ndarray:
@@ -188,24 +198,28 @@ def _with_lists(vectors: DataFrame, width: int, choose) -> DataFrame:
     return vectors.withColumn("lists", F.arrow_udf(lists, "array<int>")("embedding"))
 
 
-def _uses_per_list(vectors: DataFrame, lists: int) -> np.ndarray:
-    counts = vectors.select(F.explode("lists").alias("list")).groupBy("list").count().toArrow()
-    return np.bincount(counts["list"].to_numpy(), counts["count"].to_numpy(), lists).astype(np.int64)
+def _uses(vectors: DataFrame, numbers: Column | str, count: int) -> np.ndarray:
+    """How often each number below `count` occurs in the arrays `numbers`."""
+    counts = vectors.select(F.explode(numbers).alias("number")).groupBy("number").count().toArrow()
+    return np.bincount(counts["number"].to_numpy(), counts["count"].to_numpy(), count).astype(np.int64)
 
 
-def _tiles(rows: DataFrame, queries: DataFrame, lists: int, tile_rows: int) -> DataFrame:
-    """Deal each list's postings into pages and its queries into blocks, so that every page meets every block."""
-    pages, blocks = (-(-_uses_per_list(side, lists) // tile_rows) for side in (rows, queries))
-    shapes = pa.table({"list": np.arange(lists), "pages": pages, "blocks": blocks})
-    # One row per centroid, of which the sample allows only so many.
+def _tiles(rows: DataFrame, queries: DataFrame, lists: int, lists_per_shelf: int, tile_rows: int) -> DataFrame:
+    """Deal each shelf's vectors into pages and its queries into blocks, so that every page meets every block."""
+    shelves = F.expr(f"array_distinct(transform(lists, list -> list DIV {lists_per_shelf}))")
+    count = math.ceil(lists / lists_per_shelf)
+    pages, blocks = (-(-_uses(side, shelves, count) // tile_rows) for side in (rows, queries))
+    shapes = pa.table({"shelf": np.arange(count), "pages": pages, "blocks": blocks})
+    # At most one row per centroid, of which the sample allows only so many.
     shapes = F.broadcast(rows.sparkSession.createDataFrame(shapes).where("pages > 0 AND blocks > 0"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        listed = side.select("vec_id", "embedding", F.explode("lists").alias("list")).join(shapes, "list")
-        return listed.selectExpr(
+        shelved = side.withColumn("shelf", F.explode(shelves)).join(shapes, "shelf")
+        return shelved.selectExpr(
             "vec_id",
             "embedding",
-            "list",
+            "shelf",
+            f"filter(lists, list -> list DIV {lists_per_shelf} = shelf) AS lists",
             f"pmod(xxhash64(vec_id), {own}s) AS {own}",
             f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
@@ -214,6 +228,34 @@ def _tiles(rows: DataFrame, queries: DataFrame, lists: int, tile_rows: int) -> D
     return postings.unionByName(dealt(queries, "block", "page").withColumn("is_query", F.lit(True)))
 
 
+def _scan(tile: pa.Table, width: int, k: int) -> pa.Table:
+    """Each query's best `k` vectors of a tile. It is compared only with those in the lists that it reads."""
+    ids, asks = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
+    embeddings, lists = (tile[name].combine_chunks() for name in ("embedding", "lists"))
+    postings = _by_list(lists, np.flatnonzero(~asks))
+
+    def side(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return ids[rows], matrix(embeddings.take(rows), width)
+
+    def best(queries: np.ndarray) -> pa.RecordBatch:
+        readers = _by_list(lists, queries)
+        found = (Hits.between(*side(readers[own]), *side(postings[own]), k) for own in readers.keys() & postings)
+        return Hits.best_of([Hits(), *found], k).as_lists()
+
+    scores_per_query = max([k * len(postings), *map(len, postings.values())])
+    blocks = np.array_split(np.flatnonzero(asks), asks.sum() * scores_per_query // SCORES_AT_ONCE + 1)
+    return pa.Table.from_batches(map(best, blocks))
+
+
+def _by_list(lists: pa.ListArray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    """For each list number, those of `rows` that name it."""
+    named = lists.take(rows)
+    numbers = named.flatten().to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    numbers, rows = numbers[order], rows[owners(lengths_of(named))[order]]
+    return {numbers[start]: rows[start:end] for start, end in runs(numbers)}
+
+
 def _brute_force(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """The true neighbours of a few queries, from one pass over all vectors."""
 
