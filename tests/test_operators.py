@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_of
+from tickwarden.operators.changes import keep_changes
 from tickwarden.operators.clustering import kmeans
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.forests import climb
@@ -16,7 +17,6 @@ from tickwarden.operators.ordered import SLICE, Ordered, greatest, least, total
 from tickwarden.operators.percentiles import exact_percentiles
 from tickwarden.operators.reachability import earliest_arrivals
 from tickwarden.operators.selection import latest, top
-from tickwarden.operators.sweeps import keep_changes
 from tickwarden.operators.temporal import asof_join, least_between, trailing
 
 SCHEMA = "key string, time timestamp, id bigint, value bigint"
@@ -134,6 +134,29 @@ def test_slow_drift_is_followed_across_slices(either_spark, threshold):
     assert [id_ for (id_,) in rows_of(kept, "id")] == [*range(0, 380, threshold), *range(380, 400, threshold)]
 
 
+@pytest.mark.parametrize("threshold", [2, 9])
+def test_kept_changes_are_those_of_one_pass_over_each_key(spark, threshold):
+    def has_changed(kept, state):
+        return kept[0] != state[0] or abs(state[1] - kept[1]) > threshold
+
+    random, rows, expected, price, volume = Random(threshold), [], [], None, 0
+    for key, length in {None: 900, "hot": 1900, "rare": 3, "other": 400}.items():
+        kept = None
+        for _ in range(length):
+            price = random.choice([None, 1.0, 2.0]) if random.random() < 0.003 else price
+            volume += random.choice([-1, 0, 1])
+            if kept is None or has_changed(kept, (price, volume)):
+                kept = price, volume
+                expected.append((len(rows),))
+            rows.append((key, len(rows), price, volume))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    table = session.createDataFrame(rows, "key string, id bigint, price double, volume bigint")
+    assert rows_of(keep_changes(Ordered.of(table, ["key"], ["id"]), ["price", "volume"], has_changed), "id") == expected
+
+
 def test_connected_components(either_spark):
     random = Random(6)
     nodes = random.sample(range(-5000, 5000), 700)

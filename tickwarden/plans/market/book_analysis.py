@@ -1,5 +1,6 @@
 """Depth, spread and slippage, read from the book feed."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE, SECOND, interval, window_start
 from tickwarden.functions.values import sql_columns
+from tickwarden.operators.changes import keep_changes
 from tickwarden.operators.ordered import greatest
 from tickwarden.operators.selection import latest
-from tickwarden.operators.sweeps import keep_changes
 from tickwarden.operators.temporal import asof_join
 from tickwarden.plans.market.book_replay import (
     BEST_FIRST,
@@ -46,13 +47,11 @@ def notable_book_states(updates: DataFrame, threshold: float = 0.25, depth: int
     """The states whose best prices, or volume by more than `threshold`, differ from the last one kept."""
 
     def has_changed(kept: tuple, state: tuple) -> bool:
-        kept_volume, volume = kept[2] + kept[3], state[2] + state[3]
-        return kept[:2] != state[:2] or abs(volume - kept_volume) > threshold * kept_volume
+        return kept[:2] != state[:2] or abs(state[2] - kept[2]) > threshold * kept[2]
 
-    watched = ["best_bid", "best_ask", "bid_volume", "ask_volume"]
-    return keep_changes(quotes_after_updates(updates, depth), watched, has_changed).selectExpr(
-        "update_id", "symbol", "event_time", "best_bid", "best_ask", "bid_volume + ask_volume AS volume"
-    )
+    quotes, watched = quotes_after_updates(updates, depth), ["best_bid", "best_ask", "volume"]
+    quotes = replace(quotes, sliced=quotes.sliced.withColumn("volume", F.expr("bid_volume + ask_volume")))
+    return keep_changes(quotes, watched, has_changed).select("update_id", "symbol", "event_time", *watched)
 
 
 def sampled_books(
