@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
 from tickwarden.operators.joins import lookup, salted_join
 from tickwarden.plans.market.book_analysis import book_top_levels
 from tickwarden.plans.market.trades import taker_trades
-from tickwarden.plans.risk.wash_trading import self_match_counts
+from tickwarden.plans.risk.wash_trading import self_match_counts, self_matches_per_minute
 from tickwarden.plans.telemetry.latency import list_slowest_spans
 from tickwarden.plans.telemetry.search import search_logs_by_property
 from tickwarden.plans.telemetry.severity import infer_log_severity
@@ -55,6 +55,20 @@ def test_self_matches_are_counted_without_pairs(spark):
     assert "Join" not in plan(counts) and counts.first().self_matches == 100_000**2
 
 
+def test_self_matches_per_minute_pair_minutes_and_not_fills(spark):
+    fills = spark.range(200_000).selectExpr(
+        "1 AS trade_id",
+        "'A' AS symbol",
+        "7 AS user_id",
+        "if(id % 2 = 0, 'BUY', 'SELL') AS side",
+        "timestamp_seconds(if(id < 20000, 0, 60) + id % 60) AS event_time",
+        "if(id = 0, 5D, 2D) AS price",
+        "CASE id WHEN 0 THEN 4D WHEN 199999 THEN 3D ELSE 1D END AS quantity",
+    )
+    minutes = rows_of(self_matches_per_minute(fills), "self_matches", "notional")
+    assert minutes == [(10_000**2, 5.0), (100_000**2 - 10_000**2, 15.0)]
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     scan = plan(taker_trades(TRADES.read(spark, data_dir("sf0.001")))).splitlines()[-1]
     assert "PushedFilters: [IsNotNull" in scan and "metadata" not in scan

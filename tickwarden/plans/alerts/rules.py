@@ -13,7 +13,7 @@ from tickwarden.plans.alerts.liquidity import liquidity_drops
 from tickwarden.plans.alerts.order_flow import order_velocity_view
 from tickwarden.plans.alerts.recording import record_alerts
 from tickwarden.plans.risk.orders import user_fills
-from tickwarden.plans.risk.wash_trading import self_matches
+from tickwarden.plans.risk.wash_trading import self_matches_per_minute
 from tickwarden.plans.social.buzz import negative_spikes_view
 from tickwarden.sources.feeds import (
     BOOK_UPDATES,
@@ -61,11 +61,12 @@ RISK_RULES = (
     RiskRule(
         "self_matched_trades",
         [TRADES, USER_ORDERS],
-        lambda trades, orders: self_matches(user_fills(trades, orders)),
+        lambda trades, orders: self_matches_per_minute(user_fills(trades, orders)),
         entity_type="user",
         entity="user_id",
-        time="trade_time",
+        time="window_start",
         value="notional",
+        findings="self_matches",
     ),
     RiskRule(
         "order_velocity_alerts",

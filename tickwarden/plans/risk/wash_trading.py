@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.functions.times import MINUTE, window_start
 from tickwarden.functions.values import sql_columns
 from tickwarden.operators.components import connected_components
 from tickwarden.operators.joins import lookup, salted_join
@@ -22,15 +23,7 @@ def self_match_counts(fills: DataFrame) -> DataFrame:
 
 def self_matches(fills: DataFrame) -> DataFrame:
     """The pairs of a buy and a sell fill of one trade that belong to the same user."""
-    # Few trades have any, so only these are salted.
-    matched = materialize(lookup(fills, self_match_counts(fills).select(*OWN_TRADE), OWN_TRADE, "left_semi"))
-    buys, sells = (
-        matched.where(F.col("side") == side.upper()).selectExpr(
-            *OWN_TRADE, f"struct(event_id, event_time, price, quantity) AS {side}"
-        )
-        for side in ("buy", "sell")
-    )
-    return salted_join(buys, sells, OWN_TRADE).selectExpr(
+    return _paired(_of_self_matched_trades(fills), "event_id, event_time, price, quantity").selectExpr(
         "buy.event_id AS buy_event_id",
         "sell.event_id AS sell_event_id",
         *OWN_TRADE,
@@ -40,6 +33,34 @@ def self_matches(fills: DataFrame) -> DataFrame:
     )
 
 
+def self_matches_per_minute(fills: DataFrame) -> DataFrame:
+    """The number of each user's `self_matches` per `window_start` minute, and their greatest `notional`.
+
+    A trade's sells of one minute are paired as one, and so are its buys of one minute and price.
+    """
+    cell = (*OWN_TRADE, "side", window_start("event_time", MINUTE), F.expr("if(side = 'BUY', price, NULL) AS price"))
+    cells = fills.groupBy(*cell).agg(*sql_columns("count(*) AS fills", "max(quantity) AS quantity"))
+    pairs = _paired(_of_self_matched_trades(cells), "window_start, price, quantity, fills")
+    return pairs.groupBy("user_id", F.expr("greatest(buy.window_start, sell.window_start) AS window_start")).agg(
+        F.expr("sum(buy.fills * sell.fills) AS self_matches"),
+        F.expr("max(least(buy.quantity, sell.quantity) * buy.price) AS notional"),
+    )
+
+
+def _of_self_matched_trades(fills: DataFrame) -> DataFrame:
+    """Few trades have a self-match, so only these need to be salted."""
+    return materialize(lookup(fills, self_match_counts(fills).select(*OWN_TRADE), OWN_TRADE, "left_semi"))
+
+
+def _paired(fills: DataFrame, fields: str) -> DataFrame:
+    """Each `buy` with each `sell` of the same user and trade, both as structs of `fields`."""
+    buys, sells = (
+        fills.where(F.col("side") == side.upper()).selectExpr(*OWN_TRADE, f"struct({fields}) AS {side}")
+        for side in ("buy", "sell")
+    )
+    return salted_join(buys, sells, OWN_TRADE)
+
+
 def trading_rings(fills: DataFrame) -> DataFrame:
     """Groups of users connected by selling each other the same quantity of a symbol on the same day."""
     pair = sql_columns("least(seller, buyer) AS user_id", "greatest(seller, buyer) AS partner_id")
