@@ -51,6 +51,14 @@ def test_unusable_vectors_null_labels_and_repeated_rows(spark):
     assert rows_of(embedding_groups(rows)) == [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False), *singles]
 
 
+def test_an_id_with_two_different_vectors_is_linked_through_one_of_them(spark):
+    rows = table(spark, [(0, [1, 0], 1), (1, [0, 1], 1), (2, [1, 0], 1), (2, [0, 1], 1)], EMBEDDINGS)
+    assert rows_of(embedding_groups(rows)) in (
+        [(0, 1, 0, True), (1, 0, 1, True), (2, 1, 0, False)],
+        [(0, 0, 0, True), (1, 1, 1, True), (2, 1, 1, False)],
+    )
+
+
 def test_an_empty_table(spark):
     assert rows_of(embedding_groups(table(spark, [], EMBEDDINGS))) == []
 

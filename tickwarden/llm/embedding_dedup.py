@@ -36,15 +36,15 @@ def embedding_groups(
 
     A null label, or a vector that is null, zero or holds a null or non-finite value, links with nothing.
     Shorter vectors are padded with zeros. Rows without an id are left out, and rows that share one are a
-    single vector, the greatest usable one.
+    single vector, the usable one with the greatest hash.
     """
     row = f"if(label IS NOT NULL AND {IS_USABLE}, struct(bigint(label) AS label, embedding), NULL)"
     rows = embeddings.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS vec_id", f"{row} AS row")
-    rows = rows.groupBy("vec_id").agg(F.max("row").alias("row"))
-    rows = materialize(rows.selectExpr("vec_id", "row", "unhex(sha2(to_json(row), 256)) AS content"))
-
-    distinct = rows.where("row IS NOT NULL").groupBy("content")
-    distinct = distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("row").alias("row"))
+    # Ids and copies are settled on 128-bit hashes, so that the vectors themselves are shuffled and stored once.
+    rows = rows.withColumn("content", F.expr("nvl2(row, struct(xxhash64(0, row), xxhash64(1, row)), NULL)"))
+    contents = materialize(rows.groupBy("vec_id").agg(F.max("content").alias("content")))
+    weights = contents.groupBy("content").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = rows.groupBy("content").agg(F.first("row").alias("row")).join(weights, "content")
     count, width = count_and_width(rows.select("row.embedding"))
     code = ProductCode.draw(count, width, min_cosine, safety, seed)
 
@@ -63,7 +63,7 @@ def embedding_groups(
 
     groups = distinct.join(links, "id", "left").join(components, "id", "left").fillna(0, ["links"])
     groups = groups.selectExpr("content", "copies - 1 + links AS links", "coalesce(component, id) AS least")
-    result = lookup(rows.select("vec_id", "content"), groups, ["content"])
+    result = lookup(contents, groups, ["content"])
     result = result.selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(least, vec_id) AS component_id")
     return result.withColumn("kept", F.expr("vec_id = component_id"))
 
