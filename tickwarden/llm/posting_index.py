@@ -32,6 +32,7 @@ from tickwarden.workspace import materialize
 SAMPLE_ROWS_PER_LIST = 8
 POSTING_BEAM = 24
 SCORES_AT_ONCE = 1 << 21
+SHELVES_PER_CORE = 3
 # Distances below this are rounding, and would make every ratio huge.
 LEAST_DISTANCE = 1e-3
 
@@ -111,7 +112,8 @@ class PostingIndex:
             return numbers[found], is_short | (_ratios(distances) <= pruning.ratio)
 
         queries = materialize(_with_lists(queries, width, probes))
-        lists_per_shelf = max(1, tile_rows // math.ceil(sizes.mean() or 1))
+        least_shelves = SHELVES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+        lists_per_shelf = max(1, min(tile_rows // math.ceil(sizes.mean() or 1), len(sizes) // least_shelves))
         tiles = _tiles(self._contenders(k), queries, len(self.centroids), lists_per_shelf, tile_rows)
         hits = tiles.groupBy("shelf", "page", "block").applyInArrow(lambda tile: _scan(tile, width, k), HIT_LISTS)
         return ranked(hits, k)
