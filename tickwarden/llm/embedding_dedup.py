@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.values import sql_columns
@@ -23,6 +23,8 @@ from tickwarden.workspace import materialize
 
 BUCKET = ("label", "filter")
 TILE = (*BUCKET, "low", "high")
+SAMPLE_EVERY = 32
+MAX_CROWDED_FILTERS = 1 << 16
 
 
 def embedding_groups(
@@ -40,7 +42,7 @@ def embedding_groups(
     """
     row = f"if(label IS NOT NULL AND {IS_USABLE}, struct(bigint(label) AS label, embedding), NULL)"
     rows = embeddings.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS vec_id", f"{row} AS row")
-    # Ids and copies are settled on 128-bit hashes, so that the vectors themselves are shuffled and stored once.
+    # Ids and copies are settled on 128-bit hashes, which are far cheaper to shuffle than vectors.
     rows = rows.withColumn("content", F.expr("nvl2(row, struct(xxhash64(0, row), xxhash64(1, row)), NULL)"))
     contents = materialize(rows.groupBy("vec_id").agg(F.max("content").alias("content")))
     weights = contents.groupBy("content").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
@@ -68,12 +70,26 @@ def embedding_groups(
     return result.withColumn("kept", F.expr("vec_id = component_id"))
 
 
+def _shared_filters(distinct: DataFrame) -> DataFrame:
+    """Each vector in each filter that another passes too, with the filter's `count` of vectors.
+
+    A sample points out up to `MAX_CROWDED_FILTERS` whose vectors must not meet in one task; their counts are
+    summed and broadcast. The other filters are counted in a single shuffle. Both ways are exact.
+    """
+    members = distinct.select("id", "label", F.explode("filters").alias("filter"))
+    sample = members.where(f"pmod(xxhash64('crowds', id), {SAMPLE_EVERY}) = 0")
+    crowded = sample.groupBy(*BUCKET).count().where(F.col("count") > max(1, sample.count() // MAX_CROWDED_FILTERS))
+    crowded = members.join(F.broadcast(crowded), list(BUCKET), "left_semi").groupBy(*BUCKET).count()
+    crowded = F.broadcast(materialize(crowded))
+    others = members.join(crowded, list(BUCKET), "left_anti")
+    counted = others.withColumn("count", F.count("*").over(Window.partitionBy(*BUCKET))).where("count > 1")
+    return counted.unionByName(members.join(crowded, list(BUCKET)))
+
+
 def _visits(distinct: DataFrame) -> DataFrame:
     """Each vector in each filter that it shares, with the fuller shared filters that come `earlier`."""
-    members = distinct.select("id", "label", F.explode("filters").alias("filter"))
-    shared = lookup(members, members.groupBy(*BUCKET).count().where("count > 1"), BUCKET, "inner")
     in_turn = F.expr("sort_array(collect_list(struct(-count, filter))).filter AS filters")
-    ranked = materialize(shared.groupBy("id", "label").agg(in_turn))
+    ranked = materialize(_shared_filters(distinct).groupBy("id", "label").agg(in_turn))
     visits = ranked.selectExpr("*", "posexplode(filters) AS (place, filter)")
     return visits.selectExpr("id", *BUCKET, "slice(filters, 1, place) AS earlier", "get(earlier, 0) AS fullest")
 
