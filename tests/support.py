@@ -91,6 +91,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its shuffles wrote."""
+    result.collect()
+    steps, written = [result._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            written += step.metrics().apply("shuffleRecordsWritten").value()
+        steps.extend(step.children().apply(number) for number in range(step.children().size()))
+    return written
+
+
 def _as_tuples(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, data_dir, rows_of, run_sql
+from tests.support import assert_same_rows, at, data_dir, rows_of, run_sql, shuffled_rows
+from tickwarden.operators.cell_tree import CellTree
 from tickwarden.operators.neighbors import nearest_neighbors
 from tickwarden.plans.frontend.usage import active_users, approx_active_users
 from tickwarden.plans.social.embeddings import similar_posts
@@ -125,6 +126,32 @@ def test_neighbors_through_several_levels_with_crowds_of_equal_and_nearly_equal_
     assert neighbor_hit_share(nearest_neighbors(items, 5, cell_size=16), list(range(len(vectors))), vectors) > 0.9
 
 
+def random_items(spark, count: int):
+    vectors = np.random.default_rng(0).normal(size=(count, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+
+
+def test_a_vector_is_not_shuffled_for_every_cell_that_it_visits(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    neighbors = nearest_neighbors(random_items(spark, 2000), 5, cell_size=16, probes=24)
+    assert 2000 < shuffled_rows(neighbors) < 2000 * 24
+
+
+def test_neighbors_do_not_depend_on_how_the_search_is_divided(spark, monkeypatch):
+    items = random_items(spark, 1000)
+    expected = rows_of(nearest_neighbors(items, 5, cell_size=8))
+    monkeypatch.setattr("tickwarden.operators.neighbors.SHELF_VALUES", 100)
+    monkeypatch.setattr("tickwarden.operators.neighbors.VISITOR_VALUES", 600)
+    assert rows_of(nearest_neighbors(items, 5, cell_size=8)) == expected
+
+
+def test_cells_grow_where_the_tree_would_get_too_wide(spark, monkeypatch):
+    monkeypatch.setattr("tickwarden.operators.cell_tree.MAX_CELLS_PER_LEVEL", 10)
+    tree = CellTree.of(random_items(spark, 1000).withColumnRenamed("id", "point"), cell_size=8)
+    assert len(tree.sizes) == 10 and sum(tree.sizes.values()) == 1000
+
+
 def test_few_posts_are_all_each_others_neighbors(spark, landing):
     vectors = np.eye(16)[:3] + 1
     landing.add(SOCIAL_POSTS, [{"embedding": vector} for vector in [*vectors.tolist(), None]])
