@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, rows_of
-from tickwarden.operators.joins import lookup, salted_join
+from tickwarden.operators.joins import likely_matches, lookup, salted_join
 from tickwarden.plans.market.book_analysis import book_top_levels
 from tickwarden.plans.market.trades import taker_trades
 from tickwarden.plans.risk.wash_trading import self_match_counts, self_matches_per_minute
@@ -43,6 +43,12 @@ def test_a_salted_join_spreads_the_matches_of_one_key(spark):
     assert sum(sizes) == 300**2 and max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1024, 1300)])
+def test_likely_matches_lose_no_row_however_full_their_filter_is(spark, words, most):
+    passed = likely_matches(spark.range(10_000), spark.range(0, 10_000, 10), ["id"], words)
+    assert passed.where("id % 10 = 0").count() == 1000 and passed.count() <= most
+
+
 def test_top_rows_are_cut_before_the_first_shuffle(spark):
     folder = data_dir("sf0.001")
     for rows in (list_slowest_spans(spark, folder), newest_messages(RAW_MESSAGES.read(spark, folder))):

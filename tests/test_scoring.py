@@ -5,13 +5,14 @@ import json
 import time
 import urllib.error
 import urllib.request
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, at, column, data_dir, defined_result, rows_of
+from tests.support import assert_same_rows, at, column, data_dir, defined_result, rows_of, shuffled_rows
 from tickwarden.plans.social.annotation import annotate_posts, score_posts_hosted_model
-from tickwarden.plans.social.hosted_model import API_KEY_VARIABLE, Annotation, HttpCall, ServiceModel
+from tickwarden.plans.social.hosted_model import API_KEY_VARIABLE, Annotation, HttpCall, RecordedModel, ServiceModel
 from tickwarden.plans.social.lexicon import lexicon_scorer
 from tickwarden.plans.social.scoring import score_posts, score_social_posts
 from tickwarden.sinks.table import Table
@@ -92,6 +93,42 @@ def test_a_refused_key_ends_the_run_and_uses_up_no_try(spark, landing, tmp_path)
     assert not Table.is_at(spark, tmp_path / "tries")
 
 
+def test_a_replay_shuffles_only_the_replies_to_the_texts_asked(spark_at_scale):
+    replies = spark_at_scale.range(20_000).selectExpr("id AS reply_id", "sha2(string(id div 2), 256) AS text_hash")
+    requests = spark_at_scale.createDataFrame([(1, ["3", "x"]), (2, ["5"])], "attempt int, texts array<string>")
+    answers = RecordedModel(replies.selectExpr("*", "reply_id AS latency_ms")).answer(requests, 60)
+    assert 0 < shuffled_rows(answers) < 50
+    assert rows_of(answers, "attempt", "latency_ms") == [(1, 6), (2, 11)]
+
+
+def test_an_interrupted_run_goes_on_from_each_texts_last_try(spark, landing, tmp_path):
+    def succeed_at_named_attempt(requests, _):
+        return requests.selectExpr("attempt", "explode(texts) AS text").selectExpr(
+            "sha2(text, 256) AS text_hash",
+            "attempt",
+            "if(attempt = int(text), 200, 500) AS http_status",
+            "0.5D AS sentiment_score",
+            "1L AS tokens_count",
+            "array(1F) AS embedding",
+        )
+
+    def break_off_at_retries(requests, rate):
+        if requests.first().attempt > 1:
+            raise InterruptedError
+        return succeed_at_named_attempt(requests, rate)
+
+    def run(answer, max_attempts):
+        annotated = annotate_posts(posts, str(tmp_path), SimpleNamespace(answer=answer), 3, max_attempts=max_attempts)
+        return rows_of(annotated, "post_id", "status", "attempts")
+
+    posts = SOCIAL_POSTS.load(spark, landing.add(SOCIAL_POSTS, [{"text": text} for text in "134"]))
+    with pytest.raises(InterruptedError):
+        run(break_off_at_retries, 3)
+    for max_attempts in 3, 1:
+        assert run(succeed_at_named_attempt, max_attempts) == [(1, "scored", 1), (2, "scored", 3), (3, "failed", 3)]
+    assert column(Table(spark, tmp_path / "tries").read(), "attempt") == [1, 1, 1, 2, 2, 3, 3]
+
+
 def test_http_call(monkeypatch):
     def answer(request, timeout):
         assert json.loads(request.data) == {"texts": ["hello"]}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.values import first_failure, mapped, sql_columns
-from tickwarden.operators.joins import lookup
+from tickwarden.operators.joins import likely_matches, lookup
 from tickwarden.operators.ordered import Ordered, total
 from tickwarden.operators.selection import latest
 from tickwarden.plans.social.hosted_model import ANSWERED, HttpCall, Model, RecordedModel, ServiceModel
@@ -22,6 +22,10 @@ from tickwarden.workspace import materialize, new_folder
 REQUESTS_PER_MINUTE = 3000.0
 TRIES_LAYOUT = Layout("run", "string(run_no)", ("text_hash",))
 ANNOTATIONS_LAYOUT = by_month("event_time", "event_time")
+# A hash takes more room than a typical compressed post, so it is computed where needed and not carried along.
+TEXT_HASH = "sha2(clean_text, 256)"
+DIGEST = "unhex(text_hash) AS digest"
+SAME_TEXT = f"unhex({TEXT_HASH}) = digest"
 
 
 def annotate_posts(
@@ -44,25 +48,28 @@ def annotate_posts(
     annotations = Table(posts.sparkSession, f"{target}/annotations", ANNOTATIONS_LAYOUT)
     run_no = annotations.version + 1
     clean = redacted_posts(posts.select("post_id", "event_time", "engagement", "author", "text").distinct())
-    clean = materialize(clean.withColumn("text_hash", F.sha2("clean_text", 256)))
+    clean = materialize(clean.select("post_id", "event_time", "engagement", "clean_text", "tokens_count"))
     is_finished = F.expr(f"error IS NULL OR attempt >= {max_attempts}")
+    was_finished = is_finished & (F.col("run_no") < run_no)
 
-    waiting = _texts(clean)
+    waiting = clean.where("clean_text != ''")
     if tries.exists:
-        waiting = waiting.join(tries.read().where(is_finished & (F.col("run_no") < run_no)), "text_hash", "left_anti")
-    queue = Ordered.of(waiting, [], [F.desc("engagement"), "cost", "post_id"])
-    chosen = materialize(queue.running(spent=total("cost"), place=total("1L")).rows.where(F.col("spent") <= budget))
+        waiting = waiting.join(tries.read().where(was_finished).selectExpr(DIGEST), F.expr(SAME_TEXT), "left_anti")
+    queue = Ordered.of(_texts(waiting), [], [F.desc("engagement"), "cost", "post_id"])
+    chosen = queue.running(spent=total("cost"), place=total("1L")).rows.where(F.col("spent") <= budget)
 
+    due = chosen.selectExpr("clean_text", "place", "1 AS attempt")
+    if tries.exists:
+        past = tries.read().where(~was_finished).groupBy(F.expr(DIGEST))
+        past = past.agg(F.max("attempt").alias("last"), F.bool_or(is_finished).alias("done"))
+        due = chosen.join(past, F.expr(SAME_TEXT), "left").where("done IS NOT TRUE")
+        due = due.selectExpr("clean_text", "place", "nvl(last, 0) + 1 AS attempt")
     for _ in range(max_attempts):
-        due = chosen.withColumn("attempt", F.lit(1))
-        if tries.exists:
-            past = tries.read().groupBy("text_hash")
-            past = past.agg(F.max("attempt").alias("last"), F.bool_or(is_finished).alias("done"))
-            due = chosen.join(past, "text_hash", "left").where("done IS NOT TRUE")
-            due = due.withColumn("attempt", F.expr("nvl(last, 0) + 1"))
-        tries.append(_try(materialize(due), model, batch_size, requests_per_minute).withColumn("run_no", F.lit(run_no)))
-
-    rows = _annotations(clean, latest(tries.read().where(is_finished), ["text_hash"], ["attempt"]))
+        batches = materialize(_batches(due, batch_size))
+        tries.append(_try(batches, model, requests_per_minute).withColumn("run_no", F.lit(run_no)))
+        due = _retries(batches, tries.read().where(~is_finished & (F.col("run_no") == run_no)))
+
+    rows = _annotations(clean, _last_tries(tries.read(), max_attempts))
     if annotations.exists:
         restate(annotations, annotations.read().join(clean, "post_id", "left_semi"), rows)
     else:
@@ -71,29 +78,53 @@ def annotate_posts(
 
 
 def _texts(clean: DataFrame) -> DataFrame:
-    named = clean.where("clean_text != ''").groupBy("text_hash", "clean_text", F.col("tokens_count").alias("cost"))
+    named = clean.groupBy("clean_text", F.col("tokens_count").alias("cost"))
     return named.agg(*sql_columns("max(nvl(engagement, 0)) AS engagement", "min(post_id) AS post_id"))
 
 
-def _try(due: DataFrame, model: Model, batch_size: int, requests_per_minute: float) -> DataFrame:
-    """One try of each due text, with the `error` that makes it a failure, if any."""
+def _batches(due: DataFrame, batch_size: int) -> DataFrame:
     batches = due.groupBy("attempt", F.expr(f"(place - 1) div {batch_size} AS batch_no"))
+    return batches.agg(F.expr("collect_list(struct(clean_text, place)) AS batch"))
+
+
+def _sent(batches: DataFrame) -> DataFrame:
+    return batches.selectExpr("attempt", "inline(batch)").withColumn("text_hash", F.expr(TEXT_HASH))
+
+
+def _try(batches: DataFrame, model: Model, requests_per_minute: float) -> DataFrame:
+    """One try of each text in `batches`, with the `error` that makes it a failure, if any."""
+    requests = batches.selectExpr("attempt", "batch_no", "batch.clean_text AS texts")
     # Answers cost money, so they are written down before any later step can fail and ask for them again.
-    replies = materialize(model.answer(batches.agg(F.collect_list("clean_text").alias("texts")), requests_per_minute))
+    replies = materialize(model.answer(requests, requests_per_minute))
     checks = {
         "no answer": F.expr("http_status IS NOT NULL"),
         "request failed": F.col("http_status") == ANSWERED,
         "score is not from -1 to 1": F.expr("sentiment_score BETWEEN -1 AND 1"),
         "token count is missing or negative": F.expr("tokens_count >= 0"),
     }
-    tried = due.select("text_hash", "attempt").join(replies, ["text_hash", "attempt"], "left")
-    return tried.withColumn("error", first_failure(checks))
+    asked, answered = (rows.selectExpr(DIGEST, "attempt") for rows in (_sent(batches), replies))
+    unanswered = asked.join(answered, ["digest", "attempt"], "left_anti")
+    unanswered = unanswered.selectExpr("lower(hex(digest)) AS text_hash", "attempt")
+    return unanswered.unionByName(replies, allowMissingColumns=True).withColumn("error", first_failure(checks))
+
+
+def _retries(batches: DataFrame, failures: DataFrame) -> DataFrame:
+    """The texts in `batches` whose try is among `failures`, at their next attempt."""
+    keys = ["text_hash", "attempt"]
+    failed = likely_matches(_sent(batches), failures, keys).join(failures, keys, "left_semi")
+    return failed.selectExpr("clean_text", "place", "attempt + 1 AS attempt")
+
+
+def _last_tries(tries: DataFrame, max_attempts: int) -> DataFrame:
+    """The last try of each finished text. Nothing follows a success, so only tries at the limit are compared."""
+    succeeded = tries.where(f"error IS NULL AND attempt < {max_attempts}")
+    return succeeded.unionByName(latest(tries.where(f"attempt >= {max_attempts}"), ["text_hash"], ["attempt"]))
 
 
 def _annotations(clean: DataFrame, last_tries: DataFrame) -> DataFrame:
-    posts = clean.selectExpr("post_id", "event_time", "text_hash", "clean_text = '' AS is_empty")
+    posts = clean.selectExpr("post_id", "event_time", f"unhex({TEXT_HASH}) AS digest", "clean_text = '' AS is_empty")
     score = "if(error IS NULL, sentiment_score, NULL)"
-    return lookup(posts, last_tries, ["text_hash"]).select(
+    return lookup(posts, last_tries.selectExpr("*", DIGEST), ["digest"]).select(
         "post_id",
         "event_time",
         F.expr("if(is_empty, 'empty', nvl2(attempt, nvl2(error, 'failed', 'scored'), 'pending')) AS status"),

@@ -15,6 +15,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.operators.joins import likely_matches
 from tickwarden.operators.selection import top
 from tickwarden.operators.sweeps import Rows, sweep
 
@@ -84,8 +85,10 @@ class RecordedModel:
     def answer(self, requests: DataFrame, requests_per_minute: float) -> DataFrame:
         asked = requests.select("attempt", F.explode("texts")).select(F.sha2("col", 256).alias("text_hash"), "attempt")
         last_attempt = requests.agg(F.max("attempt")).first()[0] or 1
-        numbered = top(self.replies, ["text_hash"], ["reply_id"], last_attempt, "attempt")
-        return asked.join(numbered, ["text_hash", "attempt"]).drop("reply_id")
+        replies = likely_matches(self.replies, asked, ["text_hash"])
+        numbered = top(replies, ["text_hash"], ["reply_id"], last_attempt, "reply_no")
+        # A plain equality would become a join key, for which the numbered replies would be shuffled again.
+        return asked.join(numbered, "text_hash").where("reply_no - attempt = 0").drop("reply_id", "reply_no")
 
 
 def _send(call: Call, spacing: float, retry_seconds: float, requests: Rows) -> Rows:
